@@ -101,8 +101,10 @@ def estimate_most_rated(ratings: DataFrame, share: float = HEAVY_SHARE) -> DataF
         .groupBy(F.spark_partition_id() % SKETCH_MERGE_TASKS)
         .agg(F.expr(f"approx_top_k_accumulate(place_id, {tracked}) AS sketch"), F.count("*").alias("n"))
     )
+    # Grouping by a constant gives no row when there are no sketches, which Spark cannot combine.
     return (
-        parts.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n"))
+        parts.groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n"))
         .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (place_id, approx_ratings)")
         .where(F.col("approx_ratings") >= F.col("n") * (0.75 * share))
         .drop("n")

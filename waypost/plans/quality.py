@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waypost.operators.validation import place_problems, with_rating_status
 from waypost.plans.outputs import Outputs
-from waypost.schemas import INPUT_TABLES, PLACES, RATINGS
+from waypost.schemas import DISTRICTS, PLACES, RATINGS
 from waypost.sources.screened import ScreeningCounts
 from waypost.sources.tables import require_columns
 
@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 def validate_places(places: DataFrame, districts: DataFrame, outputs: Outputs) -> None:
     """Write every problem of every place to ``place_problems``."""
     places = require_columns(places, PLACES, "places")
-    districts = require_columns(districts, INPUT_TABLES["districts"], "districts")
+    districts = require_columns(districts, DISTRICTS, "districts")
     outputs.place_problems.replace(place_problems(places, districts))
 
 

@@ -38,6 +38,8 @@ DATED_RATINGS = record(user_id=LONG, place_id=LONG, rating=DOUBLE, rated_at=TIME
 RATINGS = record(user_id=LONG, place_id=LONG, rating=DOUBLE, rated_at=TIME, received_at=TIME)
 CANDIDATE_SCORES = record(user_id=LONG, place_id=LONG, score=DOUBLE)
 EXPORT_FILES = record(file_id=LONG, csv_text=TEXT)
+DISTRICTS = record(district=TEXT, province=TEXT)
+TAG_RULES = record(rule_id=LONG, keyword=TEXT, tag=TEXT)
 TYPE_COUNTS = record(district=TEXT, place_type=TEXT, n_places=LONG, grade_a_count=LONG)
 
 INPUT_TABLES = {
@@ -49,6 +51,6 @@ INPUT_TABLES = {
     "ratings": RATINGS,
     "rating_files": EXPORT_FILES,
     "candidate_scores": CANDIDATE_SCORES,
-    "districts": record(district=TEXT, province=TEXT),
-    "tag_rules": record(rule_id=LONG, keyword=TEXT, tag=TEXT),
+    "districts": DISTRICTS,
+    "tag_rules": TAG_RULES,
 }

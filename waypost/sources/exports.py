@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from waypost.functions.ratings import is_on_scale
 from waypost.schemas import EXPORT_FILES, LISTING_COLUMNS, LISTINGS, RATING_VALUES
-from waypost.sources.files import Folder
-from waypost.sources.tables import InputError, read_checked
+from waypost.sources.tables import CSV_FILES, InputError, holds_csv, read_checked
 
 # The header lines of the two kinds of export.
 PLACE_HEADER = "Type,Name,Address,Grade,District,AGA Division,PS/MC/UC"
@@ -28,13 +27,6 @@ HEADER_OR_RECORD = rf"\A[^\n]*+\n?|({ANY_FIELD}(?:,{ANY_FIELD})*+)(?:\r?\n|\z)"
 WHOLE_LISTING = rf"\A{WHOLE_FIELD}(?:,{WHOLE_FIELD}){{{len(LISTING_COLUMNS) - 1}}}\z"
 WHOLE_RATING = r"\A[0-9]++,[0-9]++,-?[0-9]++(?:\.[0-9]++)?\z"
 
-CSV_FILES = "*.csv"
-
-
-def is_csv_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds CSV files as they landed rather than a Parquet archive of them."""
-    return str(path).endswith(".csv") or bool(Folder(spark, path).matches(CSV_FILES))
-
 
 def file_id_of_path() -> Column:
     """The number that a file is named after, or else a hash of its name."""
@@ -44,7 +36,7 @@ def file_id_of_path() -> Column:
 
 def read_export_files(spark: SparkSession, path: str, header: str) -> DataFrame:
     """``file_id`` and ``csv_text`` of every export under ``path``."""
-    if not is_csv_folder(spark, path):
+    if not holds_csv(spark, path):
         return read_checked(spark, path, EXPORT_FILES)
     texts = spark.read.text(str(path), wholetext=True, pathGlobFilter=CSV_FILES)
     if texts.where(F.substring_index("value", "\n", 1).contains(header)).isEmpty():

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from waypost.functions.ratings import day_of
 from waypost.schemas import INPUT_TABLES
-from waypost.sources.exports import CSV_FILES, file_id_of_path
-from waypost.sources.tables import read_table, table_path
+from waypost.sources.exports import file_id_of_path
+from waypost.sources.tables import CSV_FILES, read_table, table_path
 from waypost.workspace import new_folder
 
 REPLAY_BATCHES = 3

@@ -25,10 +25,13 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._to_path(self.path))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything inside the folder matches a glob."""
+        return bool(self._glob(pattern))
+
     def matches(self, pattern: str) -> list[str]:
         """The full paths inside the folder that match a glob."""
-        found = self._system.globStatus(self._to_path(f"{self.path}/{pattern}"))
-        return [status.getPath().toString() for status in found or ()]
+        return [status.getPath().toString() for status in self._glob(pattern) or ()]
 
     def make_folder(self, name: str) -> None:
         self._system.mkdirs(self._to_path(f"{self.path}/{name}"))
@@ -36,3 +39,6 @@ class Folder:
     def make_marker(self, name: str) -> None:
         """Create an empty file; fail if it is there already."""
         self._system.create(self._to_path(f"{self.path}/{name}"), False).close()
+
+    def _glob(self, pattern: str):
+        return self._system.globStatus(self._to_path(f"{self.path}/{pattern}"))

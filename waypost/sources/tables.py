@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from waypost.schemas import INPUT_TABLES
+from waypost.schemas import INPUT_TABLES, PLACES, TEXT, record
 from waypost.sources.files import Folder
-from waypost.sources.store import Table
+from waypost.sources.store import CSV, KeyedTable, Table
+
+CSV_FILES = "*.csv"
+FOREIGN_CSV = {"header": "true", "multiLine": "true", "escape": '"', "mode": "FAILFAST"}
+
+# The column names in the registry's CSV files and in catalogues made from them.
+REGISTRY_NAMES = {
+    "Type": "place_type",
+    "Name": "place_name",
+    "Address": "address",
+    "Grade": "grade",
+    "District": "district",
+    "AGA Division": "division",
+    "PS/MC/UC": "local_authority",
+    "City": "city",
+    "Tags": "tags",
+}
 
 
 class InputError(ValueError):
@@ -42,16 +60,33 @@ def require_columns(rows: DataFrame, schema: StructType, what: str) -> DataFrame
     return rows.select(*schema.names)
 
 
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a CSV file or a folder of them. Raises ``InputError`` if it is missing."""
+    folder = Folder(spark, path)
+    if not folder.exists():
+        raise InputError(f"{path} does not exist")
+    return folder.path.endswith(".csv") or folder.has_match(CSV_FILES)
+
+
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read plain Parquet, or a table that another job wrote, after checking its columns.
+    """Read Parquet, CSV with a header, or a table that another job wrote, after checking its columns.
 
     A declared schema alone would turn a missing column into nulls without a word.
     """
-    if not Folder(spark, path).exists():
-        raise InputError(f"{path} does not exist")
-    table = Table(spark, path, schema)
-    if table.is_started():
-        require_columns(spark.read.parquet(table.location()), schema, path)
-        return table.read()
-    require_columns(spark.read.parquet(str(path)), schema, path)
-    return spark.read.schema(schema).parquet(str(path))
+    if holds_csv(spark, path):
+        return _read_csv(spark, path, schema, FOREIGN_CSV)
+    # The catalogue is the one input that may have had changes merged into it.
+    table = KeyedTable(spark, path, schema, ["place_id"]) if schema == PLACES else Table(spark, path, schema)
+    if not table.is_started():
+        return require_columns(spark.read.parquet(str(path)), schema, path)
+    if holds_csv(spark, table.location()):
+        return _read_csv(spark, table.location(), schema, {**CSV.options, "enforceSchema": "true"})
+    require_columns(spark.read.parquet(table.location()), schema, path)
+    return table.read()
+
+
+def _read_csv(spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str]) -> DataFrame:
+    header = spark.read.options(**options).csv(str(path)).columns
+    names = [REGISTRY_NAMES.get(name, name) for name in header]
+    declared = record(**{name: schema[name].dataType if name in schema.names else TEXT for name in names})
+    return require_columns(spark.read.options(**options).schema(declared).csv(str(path)), schema, path)
