@@ -16,7 +16,8 @@ from waypost.queries import clusters
 from waypost.schemas import PLACES
 from waypost.sources.tables import read_table
 
-NO_TYPE = "\0"
+# Stands for a null type in pandas, which leaves nulls out of its cross-tabulations.
+NO_TYPE = "\x01"
 
 
 def read_places(data_dir: str) -> pd.DataFrame:

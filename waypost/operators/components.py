@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -19,19 +20,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     long chains included (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via
     Local Contractions", 2018). No task ever holds a whole neighbourhood.
     """
-    roots = None
+    merges = []
     for step in count():
         around = edges.selectExpr("stack(4, node, node, node, other, other, other, other, node) AS (node, near)")
         lowest = F.min(F.struct(F.xxhash64(F.lit(step), "near"), "near"))["near"]
         parents = lookup(around.groupBy("node").agg(lowest.alias("root")))
-        roots = parents if roots is None else pin(_follow(roots, "root", parents))
+        merges.append(parents)
         contracted = _follow(_follow(edges, "node", parents), "other", parents)
         edges, n_left = pin_counted(contracted.where("node != other").distinct())
         if not n_left:
             break
+
+    # Later passes are smaller, so working backwards joins the full set of nodes only once.
+    roots = pin(reduce(lambda later, earlier: _follow(earlier, "root", later), reversed(merges)))
     names = lookup(roots.groupBy("root").agg(F.min("node").alias("component")))
     return roots.join(names, "root").select("node", "component")
 
 
 def _follow(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    return rows.join(parents.toDF(column, "parent"), column).withColumn(column, F.col("parent")).drop("parent")
+    """Replace each node in ``column`` by its parent. One without a parent is a finished root, and stays."""
+    followed = rows.join(parents.toDF(column, "parent"), column, "left")
+    return followed.withColumn(column, F.coalesce("parent", column)).select(*rows.columns)
