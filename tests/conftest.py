@@ -6,7 +6,7 @@ import pytest
 
 from tests.odd_tables import odd_tables
 from tests.support import settings, write_tables
-from waypost.operators import content, joins, peers, profiles, set_neighbours, similarity, tiles
+from waypost.operators import content, joins, overlaps, peers, profiles, set_neighbours, similarity, tiles
 from waypost.schemas import INPUT_TABLES
 from waypost.session import get_session
 from waypost.sources import report, store
@@ -59,6 +59,8 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(set_neighbours, "WIDEST_INDEXED_SET", 2)
     monkeypatch.setattr(similarity, "PROLIFIC_FROM", 12)
     monkeypatch.setattr(similarity, "MAX_PROLIFIC", 9)
+    monkeypatch.setattr(overlaps, "HISTORY_PART", 5)
+    monkeypatch.setattr(overlaps, "PARTNERS_PER_BUCKET", 60)
     monkeypatch.setattr(peers, "RUN_LENGTH", 5)
     monkeypatch.setattr(profiles, "COUNTS_PER_PARTITION", 20)
     monkeypatch.setattr(content, "SPARE_PLACES", 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -58,9 +60,13 @@ def tags_of(
     place_name: Column | str, place_type: Column | str, keywords: Mapping[str, str] = STANDARD_KEYWORDS
 ) -> Column:
     """The type's slug and every tag with a keyword in the name or type, sorted and space-joined."""
-    present = words(listing_text(place_name, place_type))
-    earned = [F.when(F.arrays_overlap(present, F.split(F.lit(triggers), " ")), tag) for tag, triggers in keywords.items()]
-    return F.array_join(F.sort_array(F.array_distinct(F.array(type_slug(place_type), *earned))), " ")
+    tags_by_word = defaultdict(list)
+    for tag, triggers in keywords.items():
+        for word in triggers.split():
+            tags_by_word[word].append(tag)
+    rules = F.from_json(F.lit(json.dumps(tags_by_word)), "map<string, array<string>>")
+    earned = F.transform(words(listing_text(place_name, place_type)), lambda word: F.coalesce(rules[word], F.array()))
+    return F.array_join(F.sort_array(F.array_union(F.array(type_slug(place_type)), F.flatten(earned))), " ")
 
 
 def tag_list(tags: Column | str = "tags") -> Column:

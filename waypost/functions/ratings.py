@@ -45,6 +45,11 @@ def day_of(time: str) -> Column:
     return F.col(time).cast("date")
 
 
+def week_of(time: str) -> Column:
+    """The Monday on or before a wall-clock time or a day."""
+    return F.trunc(day_of(time), "week")
+
+
 def to_half_steps(value: Column) -> Column:
     """The nearest value on the half-step rating scale."""
     return F.greatest(F.lit(LOWEST_RATING), F.least(F.lit(HIGHEST_RATING), F.rint(value * 2) / 2))

@@ -27,8 +27,11 @@ def title_case(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The lower-cased runs of letters, digits and underscores; adjacent separators give ''."""
-    return F.split(F.lower(text), NON_WORD)
+    """The lower-cased runs of letters, digits and underscores; adjacent separators give ''.
+
+    ``split`` compiles a pattern anew for every row unless it is one character, hence the two steps.
+    """
+    return F.split(F.regexp_replace(F.lower(text), f"[^ {WORD_CHARACTERS}]", " "), " ")
 
 
 def with_word_edges(text: Column | str) -> Column:

@@ -27,8 +27,8 @@ from waypost.workspace import pin
 SIDES = ("place", "user")
 FACTORS = record(side=TEXT, entity_id=LONG, n_ratings=LONG, factors=ArrayType(FloatType()))
 MAX_SLOTS = 2**31 - 1
-MIN_BLOCKS = 8
-RATINGS_PER_BLOCK = 20_000_000
+RATINGS_FOR_ONE_BLOCK = 5_000
+MAX_RATINGS_PER_BLOCK = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -103,7 +103,7 @@ class TrainingSet:
         """Fit one model. The number of blocks follows the data, not the cluster, so a seed repeats."""
         if not self.n_ratings:
             return RatingModel(self.ratings.sparkSession.createDataFrame([], FACTORS), settings)
-        blocks = max(MIN_BLOCKS, math.ceil(self.n_ratings / RATINGS_PER_BLOCK))
+        blocks = _block_count(self.n_ratings)
         fitted = ALS(
             userCol="user_slot",
             itemCol="place_slot",
@@ -113,7 +113,6 @@ class TrainingSet:
             seed=settings.seed,
             numUserBlocks=blocks,
             numItemBlocks=blocks,
-            checkpointInterval=3,
         ).fit(self.by_slot())
         vectors = fitted.userFactors.union(fitted.itemFactors).toDF("slot", "factors")
         factors = vectors.join(broadcast_if_few(*self.slots), "slot")
@@ -164,3 +163,9 @@ def solve_side(model: RatingModel, ratings: DataFrame, side: str) -> DataFrame:
             yield batch.drop_columns("moments").append_column("factors", to_lists(vectors, np.full(vectors.shape, True)))
 
     return moments.select(F.lit(side).alias("side"), "*").mapInArrow(solve, FACTORS)
+
+
+def _block_count(n_ratings: int) -> int:
+    """Blocks exchange factors pairwise, so their number doubles only with eight times the ratings, until they are full."""
+    balanced = 2 ** round(math.log(max(n_ratings / RATINGS_FOR_ONE_BLOCK, 1), 8))
+    return max(balanced, math.ceil(n_ratings / MAX_RATINGS_PER_BLOCK))

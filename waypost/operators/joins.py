@@ -24,9 +24,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def is_few(n_rows: int) -> bool:
+    """Whether so many narrow rows fit on every executor. Each broadcast in the library is bounded by a count."""
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast narrow rows whose count is known to be small; leave the others to a shuffle join."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_few(n_rows) else rows
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -45,7 +50,7 @@ def near_keys(stored: DataFrame, arrived: DataFrame, n_arrived: int, keys: Seque
     The key hashes of a small delivery are broadcast, so a large table is filtered where it lies
     instead of being shuffled for the join that follows.
     """
-    if n_arrived > MAX_BROADCAST_ROWS:
+    if not is_few(n_arrived):
         return stored
     wanted = F.broadcast(arrived.select(F.xxhash64(*keys).alias("wanted_hash")))
     return stored.join(wanted, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")

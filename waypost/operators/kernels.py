@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import sys
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,11 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_SCORES_AT_ONCE = 1_000_000
-FIRST_SCAN_WIDTH = 512
+# About a megabyte of scores, so that repeated passes over them stay in the processor's cache.
+SCORES_AT_ONCE = 2**18
+SEGMENT_LENGTH = 1024
 TAGS_AT_ONCE = 256
+LARGEST_EXACT_FLOAT32 = 2**24
 # Predictions are single precision, so a bound on them needs this much slack.
 LENGTH_SLACK = 1 + 1e-6
 
@@ -44,15 +47,19 @@ def strike_out(scores: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> Non
     scores[rows[inside], columns[inside]] = -np.inf
 
 
-def best_columns(scores: np.ndarray, tie_order: np.ndarray, k: int) -> np.ndarray:
-    """The columns of each row's ``k`` highest eligible scores, best first and padded with -1."""
-    cut = max(scores.shape[1] - k, 0)
-    floors = np.maximum(np.partition(scores, cut, axis=1)[:, cut], np.finfo(scores.dtype).min)
-    rows, columns = np.divmod(np.flatnonzero(scores >= floors[:, None]), scores.shape[1])
-    columns = columns[np.lexsort((tie_order[columns], -scores[rows, columns], rows))]
-    ranks = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    best = np.full((len(scores), k), -1)
-    best[rows[ranks < k], ranks[ranks < k]] = columns[ranks < k]
+def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's ``k`` highest eligible scores, best first and padded with -1.
+
+    Ties go to the earlier column. Taking the maximum ``k`` times costs the same however many
+    scores are equal, which a partial sort does not.
+    """
+    best = np.empty((len(scores), k), np.int64)
+    for chunk in _chunks(np.arange(len(scores)), scores.shape[1]):
+        remaining, rows = scores[chunk], np.arange(len(chunk))
+        for rank in range(k):
+            columns = remaining.argmax(axis=1)
+            best[chunk, rank] = np.where(remaining[rows, columns] > -np.inf, columns, -1)
+            remaining[rows, columns] = -np.inf
     return best
 
 
@@ -64,23 +71,28 @@ def scan_longest_first(
     A dot product is at most the product of the two lengths, so a user is finished as soon as the
     next vector is too short to reach their k-th score. That length is the third result.
     """
-    next_length = np.append(np.linalg.norm(vectors, axis=1), -np.inf)
     user_lengths = np.maximum(np.linalg.norm(users, axis=1) * LENGTH_SLACK, np.finfo(np.float32).tiny)
     best_ids = np.zeros((len(users), k), np.int64)
     best_scores = np.full((len(users), k), -np.inf)
-    unfinished, width = np.arange(len(users)), min(FIRST_SCAN_WIDTH, len(ids))
-    while len(unfinished):
-        for rows in np.array_split(unfinished, math.ceil(len(unfinished) * width / MAX_SCORES_AT_ONCE)):
-            scores = (users[rows] @ vectors[:width].T).astype(np.float32)
+    for start in range(0, len(ids), SEGMENT_LENGTH):
+        by_id = start + np.argsort(ids[start : start + SEGMENT_LENGTH])
+        segment_ids, segment = ids[by_id], vectors[by_id].T
+        unfinished = np.flatnonzero(best_scores[:, -1] <= user_lengths * np.linalg.norm(vectors[start]))
+        for rows in _chunks(unfinished, SEGMENT_LENGTH):
+            scores = users[rows] @ segment
+            has_rival = scores.max(axis=1).astype(np.float32) >= best_scores[rows, -1]
+            rows, scores = rows[has_rival], scores[has_rival].astype(np.float32)
             seen = skipped.take(rows)
-            strike_out(scores, pc.list_parent_indices(seen).to_numpy(), positions(seen.flatten(), pa.array(ids[:width])))
-            columns = best_columns(scores, ids, k)
-            best_ids[rows] = ids[columns]
-            best_scores[rows] = np.where(columns >= 0, np.take_along_axis(scores, columns, axis=1), -np.inf)
-        shortest_rival = np.maximum(best_scores[:, -1] / user_lengths, 0)
-        unfinished = unfinished[shortest_rival[unfinished] <= next_length[width]]
-        width = min(width * 3, len(ids))
-    return best_ids, best_scores, shortest_rival
+            strike_out(scores, _list_rows(seen), positions(seen.flatten(), pa.array(segment_ids)))
+
+            columns = best_columns(scores, k)
+            found = np.where(columns >= 0, np.take_along_axis(scores, columns, axis=1), -np.inf)
+            merged_ids = np.hstack([best_ids[rows], segment_ids[columns]])
+            merged_scores = np.hstack([best_scores[rows], found])
+            order = np.lexsort((merged_ids, -merged_scores))[:, :k]
+            best_ids[rows] = np.take_along_axis(merged_ids, order, axis=1)
+            best_scores[rows] = np.take_along_axis(merged_scores, order, axis=1)
+    return best_ids, best_scores, np.maximum(best_scores[:, -1] / user_lengths, 0)
 
 
 def solve_ridge(moments: np.ndarray, regularisation: float) -> np.ndarray:
@@ -90,6 +102,17 @@ def solve_ridge(moments: np.ndarray, regularisation: float) -> np.ndarray:
     return np.linalg.solve(systems[:, :, :size] + regularisation * np.eye(size), systems[:, :, size:])[:, :, 0]
 
 
+def count_partners(lists: pa.Table) -> pa.Table:
+    """In how many of a ``slot``'s lists of ``partners`` each one stands, where that is at least ``needed``."""
+    slots, first_rows, owner_of_row = np.unique(lists["slot"], return_index=True, return_inverse=True)
+    partners = pc.list_flatten(lists["partners"]).to_numpy()
+    span = partners.max() + 1
+    cells, counts = np.unique(owner_of_row[_list_rows(lists["partners"])] * span + partners, return_counts=True)
+    owners = cells // span
+    kept = counts >= lists["needed"].to_numpy()[first_rows][owners]
+    return pa.table({"slot": slots[owners[kept]], "other_slot": cells[kept] % span, "n_users": counts[kept]})
+
+
 def dot_products(queries: pa.Table, items: pa.Table) -> np.ndarray:
     """The product of each query's ``vector`` with each item's, in single precision."""
     return (to_matrix(queries["vector"]) @ to_matrix(items["vector"]).T).astype(np.float32)
@@ -102,19 +125,30 @@ def negated_distances(queries: pa.Table, items: pa.Table) -> np.ndarray:
 
 
 def summed_tag_weights(queries: pa.Table, items: pa.Table) -> np.ndarray:
-    """For each query, the sum of its ``weights`` over an item's ``tags``; no overlap is ineligible."""
+    """For each query, the sum of its whole-numbered ``weights`` over an item's ``tags``."""
     vocabulary = pc.unique(pc.list_flatten(items["tags"]))
     weights = pc.list_flatten(queries["weights"]).to_numpy()
-    scores = np.zeros((len(queries), len(items)))
-    for start in range(0, len(vocabulary), TAGS_AT_ONCE):
-        tags = vocabulary[start : start + TAGS_AT_ONCE]
-        scores += _tag_matrix(queries["tags"], tags, weights) @ _tag_matrix(items["tags"], tags, 1).T
-    scores[scores == 0] = -np.inf
-    return scores
+    exact = np.float32 if weights.sum() <= LARGEST_EXACT_FLOAT32 else np.float64
+    tag_groups = (vocabulary[start : start + TAGS_AT_ONCE] for start in range(0, len(vocabulary), TAGS_AT_ONCE))
+    products = (
+        _tag_matrix(queries["tags"], tags, exact(weights)) @ _tag_matrix(items["tags"], tags, exact(1)).T
+        for tags in tag_groups
+    )
+    return reduce(np.add, products)
 
 
-def _tag_matrix(tag_lists: pa.ChunkedArray, tags: pa.Array, values: np.ndarray | int) -> np.ndarray:
+def _tag_matrix(tag_lists: pa.ChunkedArray, tags: pa.Array, values: np.ndarray | np.floating) -> np.ndarray:
     # Tags outside ``tags`` get position -1 and so land in a spare last column.
-    matrix = np.zeros((len(tag_lists), len(tags) + 1))
-    matrix[pc.list_parent_indices(tag_lists).to_numpy(), positions(pc.list_flatten(tag_lists), tags)] = values
+    matrix = np.zeros((len(tag_lists), len(tags) + 1), values.dtype)
+    matrix[_list_rows(tag_lists), positions(pc.list_flatten(tag_lists), tags)] = values
     return matrix[:, :-1]
+
+
+def _list_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """For each element of the flattened lists, the row that it came from."""
+    return pc.list_parent_indices(lists).to_numpy()
+
+
+def _chunks(rows: np.ndarray, width: int) -> list[np.ndarray]:
+    step = max(SCORES_AT_ONCE // width, 1)
+    return [rows[start : start + step] for start in range(0, len(rows), step)]

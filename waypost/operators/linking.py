@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.functions.text import spelling_key
@@ -18,6 +18,9 @@ PLACEHOLDERS = ("", "na", "none", "unknown")
 SHORTEST_TEXT_WITH_A_TYPO = 6
 NUMBER_WITH_UNIT = r"(\p{Nd}+)(?:[-/ ]?(\p{L})(?![\p{L}'.]))?"
 
+# What is left of a listing once case, spacing and punctuation are set aside.
+FORM = ("name_key", "address_key", "numbers")
+
 
 def spellings(raw: DataFrame) -> DataFrame:
     """Each distinct trimmed name and address, with its ``n_rows``."""
@@ -25,6 +28,7 @@ def spellings(raw: DataFrame) -> DataFrame:
 
 
 def with_spelling_keys(listings: DataFrame) -> DataFrame:
+    """Add ``name_key`` and ``address_key``, which hold lower-cased letters and digits only."""
     return listings.withColumns({"name_key": spelling_key("place_name"), "address_key": spelling_key("address")})
 
 
@@ -51,44 +55,40 @@ def link_businesses(raw: DataFrame) -> DataFrame:
     misspelling of itself, and is linked to the first listing in each of them.
     """
     listings = number_rows(spellings(raw), LISTING_KEY, "listing_id").rows
-    keyed = pin(
-        with_spelling_keys(listings).select(
-            "listing_id", "name_key", "address_key", F.concat_ws("|", *map(_numbers, LISTING_KEY)).alias("numbers")
-        )
-    ).where(~F.col("name_key").isin(*PLACEHOLDERS) & ~F.col("address_key").isin(*PLACEHOLDERS))
-
-    # One field must match exactly and the other may hold the typo. Most listings are alone in
-    # both of their blocks, and only the rest pay for a bucket per letter.
-    blocked = keyed.selectExpr(
-        "listing_id",
+    listings = pin(with_spelling_keys(listings).withColumn("numbers", F.concat_ws("|", *map(_numbers, LISTING_KEY))))
+    usable = listings.where(~F.col("name_key").isin(*PLACEHOLDERS) & ~F.col("address_key").isin(*PLACEHOLDERS))
+    forms = pin(usable.groupBy(*FORM).agg(F.min("listing_id").alias("node")))
+    businesses = forms.join(connected_components(pin(_typo_links(forms))), "node", "left")
+    return listings.join(businesses, list(FORM), "left").selectExpr(
+        "listing_id", *LISTING_KEY, "n_rows", "coalesce(component, node, listing_id) AS business_id"
+    )
+
+
+def _typo_links(forms: DataFrame) -> DataFrame:
+    """Edges ``(node, other)`` between distinct forms that agree in one field and nearly in the other."""
+    blocked = forms.selectExpr(
+        "node",
         "numbers",
         "stack(2, 'address', address_key, name_key, 'name', name_key, address_key) AS (field, exact, text)",
-    ).select("listing_id", "text", _digest("field", "numbers", "exact").alias("block"))
-    crowded = lookup(blocked.groupBy("block").count().where("count > 1").select("block"))
-    members = pin(
-        blocked.join(crowded, "block")
+    ).selectExpr("node", "field", "text", "md5(concat_ws('/', field, numbers, exact)) AS block")
+    # Most forms are alone in both of their blocks, and only the rest pay for a bucket per letter.
+    sizes = blocked.groupBy("block").agg(F.count("*").alias("size"), F.min("node").alias("first_in_block"))
+    members = (
+        blocked.join(lookup(sizes.where("size > 1").drop("size")), "block")
         .withColumn("cut", F.explode(_letters_to_drop("text")))
-        .withColumn("variant", F.expr("left(text, cut) || substr(text, cut + 2)"))
-        .select("listing_id", _digest("block", "variant").alias("bucket"))
-    )
-    shared = members.groupBy("bucket").agg(F.min("listing_id").alias("other"), F.max("listing_id").alias("last"))
-    edges = members.join(lookup(shared.where("other < last").drop("last")), "bucket").where("listing_id != other")
-    components = connected_components(pin(edges.selectExpr("listing_id AS node", "other").distinct()))
-
-    return listings.join(components.toDF("listing_id", "first_listing"), "listing_id", "left").selectExpr(
-        "listing_id", *LISTING_KEY, "n_rows", "coalesce(first_listing, listing_id) AS business_id"
+        .selectExpr("node", "first_in_block", "xxhash64(field, left(text, cut) || substr(text, cut + 2)) AS variant")
     )
+    # A bucket holds only texts that are one letter longer than its variant, so the alphabet bounds it.
+    first_in_bucket = F.min("node").over(Window.partitionBy("variant", "first_in_block"))
+    return members.select("node", first_in_bucket.alias("other")).where("node != other").distinct()
 
 
 def _numbers(field: str) -> Column:
+    """The field's numbers in order, each with its unit letter: '1/2, Unit 12-A' gives '1,2,12a'."""
     found = F.regexp_extract_all(F.lower(field), F.lit(NUMBER_WITH_UNIT), 0)
     return F.translate(F.array_join(found, ","), "-/ ", "")
 
 
-def _digest(*columns: str) -> Column:
-    return F.md5(F.concat_ws("/", *columns))
-
-
 def _letters_to_drop(text: str) -> Column:
     """Every position and one past the end; only the latter where a typo could be another word."""
     length = F.length(text)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from waypost.workspace import pin, pin_counted
 
 NULL_TYPE_NAME = "null"
-COUNTS_PER_PARTITION = 250_000
+COUNTS_PER_PARTITION = 100_000
 MAX_TYPES_SETTING = "spark.sql.pivotMaxValues"
 
 

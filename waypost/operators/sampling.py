@@ -12,7 +12,7 @@ from waypost.functions.draws import DEFAULT_SEED, Draws
 from waypost.functions.ratings import STANDARD_AFFINITY, Affinity, to_half_steps
 from waypost.operators.joins import broadcast_if_few
 from waypost.operators.ranking import Numbered, number_rows
-from waypost.workspace import in_parallel
+from waypost.workspace import in_parallel, partitions_for
 
 DRAWS_PER_TASK = 1_000_000
 
@@ -112,5 +112,4 @@ def sample_ratings(travellers: Numbered, places: Numbered, sampling: Sampling =
 
 
 def _ids(spark: SparkSession, name: str, size: int) -> DataFrame:
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / DRAWS_PER_TASK))
-    return spark.range(1, size + 1, numPartitions=tasks).toDF(name)
+    return spark.range(1, size + 1, numPartitions=partitions_for(spark, size, DRAWS_PER_TASK)).toDF(name)

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.listings import tag_set
-from waypost.operators.joins import lookup
-from waypost.operators.ranking import top_per_group
+from waypost.operators import overlaps
+from waypost.operators.joins import broadcast_if_few
+from waypost.operators.ranking import number_rows, top_per_group
 from waypost.operators.recommending import rated_pairs
 from waypost.operators.set_neighbours import nearest_sets
-from waypost.operators.tiles import tiled_join
-from waypost.workspace import pin
+from waypost.workspace import pin, pin_measured
 
 N_SIMILAR = 10
 MIN_SHARED_RATERS = 2
 SIMILARITY_DECIMALS = 9
-PROLIFIC_FROM = 1_000
+PROLIFIC_FROM = 5_000
+# As many users as a 64-bit mask has bits beside its sign.
 MAX_PROLIFIC = 63
 
 
@@ -34,44 +35,80 @@ def similar_by_raters(ratings: DataFrame, k: int = N_SIMILAR, min_shared: int =
     Following a user from place to place costs the square of what they rated, which a crawler or
     a shared account makes ruinous. So the most prolific users are never followed. Each is one bit
     on the places they rated, and their share of an overlap is a bit count. Places that have only
-    such users in common are found by a set search. Other long histories are cut into tiles.
+    such users in common are found by a set search. Everyone else goes into a sparse product.
     """
-    pairs = pin(rated_pairs(ratings))
-    activity = pairs.groupBy("user_id").count().where(F.col("count") >= PROLIFIC_FROM)
-    prolific = [row.user_id for row in activity.orderBy(F.desc("count"), "user_id").limit(MAX_PROLIFIC).collect()]
-    pairs = pairs.withColumn("bit", F.array_position(F.lit(prolific).cast("array<bigint>"), F.col("user_id")))
-
-    mask = F.expr("bit_or(if(bit > 0, shiftleft(1L, int(bit) - 1), 0L)) AS mask")
-    places = lookup(pairs.groupBy("place_id").agg(F.count("*").alias("size"), mask).where(F.col("size") >= min_shared))
-    cosine = F.expr("n_shared / sqrt(double(size) * other_size)")
-
-    def best(overlaps: DataFrame) -> DataFrame:
-        sizes = places.select("place_id", "size")
-        sized = overlaps.join(sizes, "place_id").join(sizes.toDF("other_place_id", "other_size"), "other_place_id")
-        order = [F.round("similarity", SIMILARITY_DECIMALS).desc(), "other_place_id"]
-        ranked = top_per_group(sized.withColumn("similarity", cosine), ["place_id"], order, k)
-        return ranked.select("place_id", "rank", "other_place_id", "n_shared", "similarity")
-
-    followed = best(_overlaps(pairs.where("bit = 0").join(places, "place_id"), min_shared))
-    if not prolific:
-        return followed
-    bits = f"filter(sequence(0, {len(prolific) - 1}), bit -> getbit(mask, bit) = 1)"
+    visits, n_prolific, n_partners = _visits(ratings)
+    places = _rated_places(visits, min_shared)
+
+    lists = overlaps.partner_lists(visits.where("bit = 0").join(places, "place_id"))
+    counted = overlaps.count_in_buckets(lists.where("NOT is_hot"), n_partners)
+    if places.where("is_hot").count():
+        counted = counted.union(overlaps.count_in_place(lists.where("is_hot")))
+
+    own = places.select("slot", "place_id", "size", "mask")
+    other = own.toDF("other_slot", "other_place_id", "other_size", "other_mask")
+    both_ways = "stack(2, place_id, size, other_place_id, other_size, other_place_id, other_size, place_id, size)"
+    followed = (
+        counted.join(own, "slot")
+        .join(other, "other_slot")
+        .withColumn("n_shared", F.expr("n_users + bit_count(mask & other_mask)"))
+        .where(F.col("n_shared") >= min_shared)
+        .selectExpr(f"{both_ways} AS (place_id, size, other_place_id, other_size)", "n_shared")
+    )
+    best = _most_similar(followed.withColumn("similarity", _cosine()), k)
+    if n_prolific < min_shared:
+        return best
+
+    bits = f"filter(sequence(0, {n_prolific - 1}), bit -> getbit(mask, bit) = 1)"
     items = places.selectExpr("place_id AS id", "0 AS scope", f"{bits} AS members", "size")
-    unfollowed = nearest_sets(items, cosine, k, min_shared)
-    return best(followed.union(unfollowed).groupBy("place_id", "other_place_id").agg(F.max("n_shared").alias("n_shared")))
+    # A pair that both searches found has its true overlap in the one that counted all users.
+    either = best.union(nearest_sets(items, _cosine(), k, min_shared)).groupBy("place_id", "other_place_id")
+    return _most_similar(either.agg(F.max("n_shared").alias("n_shared"), F.max("similarity").alias("similarity")), k)
+
 
+def _visits(ratings: DataFrame) -> tuple[DataFrame, int, float]:
+    """The distinct rated pairs, the number of prolific users, and what following the others costs.
 
-def _overlaps(visits: DataFrame, min_shared: int) -> DataFrame:
-    """``n_shared`` for the places that a followed user links. Counted once, returned in both orders."""
-    linked = tiled_join(
-        visits.selectExpr("user_id", "place_id AS query", "mask"),
-        visits.selectExpr("user_id", "place_id AS item", "mask AS other_mask"),
-        ["user_id"],
+    Each pair carries its user's ``bit``, from 1 or else 0, and the ``parts`` of their history.
+    """
+    pairs = pin(rated_pairs(ratings))
+    n_places = F.col("count")
+    activity, measured = pin_measured(
+        pairs.groupBy("user_id").count().withColumn("parts", overlaps.history_parts(n_places)),
+        squares=F.sum(n_places**2),
+        n_long=F.count_if(F.col("parts") > 1),
+        n_prolific=F.count_if(n_places >= PROLIFIC_FROM),
     )
-    return (
-        linked.where("query < item")
-        .groupBy("query", "item")
-        .agg(F.expr("count(*) + max(bit_count(mask & other_mask)) AS n_shared"))
-        .where(F.col("n_shared") >= min_shared)
-        .selectExpr("stack(2, query, item, item, query) AS (place_id, other_place_id)", "n_shared")
+    n_prolific = min(measured["n_prolific"], MAX_PROLIFIC)
+    prolific = dict(activity.orderBy(n_places.desc(), "user_id").select("user_id", "count").take(n_prolific))
+    long_histories = broadcast_if_few(activity.where("parts > 1").drop("count"), measured["n_long"])
+    visits = (
+        pairs.withColumn("bit", F.array_position(F.lit(list(prolific)).cast("array<bigint>"), F.col("user_id")))
+        .join(long_histories, "user_id", "left")
+        .fillna({"parts": 1})
+    )
+    return visits, n_prolific, ((measured["squares"] or 0) - sum(n**2 for n in prolific.values())) / 2
+
+
+def _rated_places(visits: DataFrame, min_shared: int) -> DataFrame:
+    """The places with enough raters: their ``size``, the ``mask`` of prolific ones, and their ``slot``."""
+    sized = visits.groupBy("place_id").agg(
+        F.count("*").alias("size"),
+        F.expr("bit_or(if(bit > 0, shiftleft(1L, int(bit) - 1), 0L)) AS mask"),
+        F.expr("sum(if(bit = 0, parts, 0)) AS n_parts"),
     )
+    places, n_places = number_rows(sized.where(F.col("size") >= min_shared), ["size", "place_id"], "slot")
+    is_hot = overlaps.overflows_bucket(F.col("n_parts"), n_places - F.col("slot"))
+    return broadcast_if_few(places.withColumns({"needed": min_shared - F.bit_count("mask"), "is_hot": is_hot}), n_places)
+
+
+def _cosine() -> Column:
+    return F.expr("n_shared / sqrt(double(size) * other_size)")
+
+
+def _most_similar(pairs: DataFrame, k: int) -> DataFrame:
+    # This orders as ``F.round`` would, which goes through a decimal for every row.
+    rounded = F.floor(F.col("similarity") * 10**SIMILARITY_DECIMALS + 0.5)
+    narrow = pairs.select("place_id", "other_place_id", "n_shared", "similarity")
+    ranked = top_per_group(narrow, ["place_id"], [rounded.desc(), "other_place_id"], k)
+    return ranked.select("place_id", "rank", "other_place_id", "n_shared", "similarity")

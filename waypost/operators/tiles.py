@@ -82,7 +82,7 @@ def best_matches(
             return pa.table({"query": asking["query"][:0], "item": offered["item"][:0], "score": np.zeros(0)})
         scores = scorer(asking, offered)
         strike_out(scores, positions(barred["query"], asking["query"]), positions(barred["item"], offered["item"]))
-        best = best_columns(scores if decimals is None else scores.round(decimals), np.arange(len(offered)), k)
+        best = best_columns(scores if decimals is None else scores.round(decimals), k)
         rows, columns = np.nonzero(best >= 0)[0], best[best >= 0]
         found = scores[rows, columns].astype(np.float64)
         return pa.table({"query": asking["query"].take(rows), "item": offered["item"].take(columns), "score": found})

@@ -3,6 +3,9 @@
 Spark's multi-line CSV reader cannot tell a file that was cut off inside its last field from a
 whole one, and it rewrites line endings inside quotes. So records are first cut out and checked
 with a pattern, and only whole ones go to ``from_csv`` with the declared schema.
+
+One file may hold much of a delivery, and parsing a record costs far more than moving it. So the
+records are spread evenly over the tasks as soon as they are cut out.
 """
 
 from __future__ import annotations
@@ -20,10 +23,10 @@ RATING_HEADER = "user_id,place_id,rating"
 
 # Every repeat is possessive, so matching needs neither backtracking nor stack on long fields.
 OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
-BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
-ANY_FIELD = rf'(?:{OPEN_QUOTE}"?+)?+{BARE_TEXT}'
+AT_FIELD_START = r"(?<![^,\n])"
+ANY_RECORD = rf'(?:[^"\r\n]++|{AT_FIELD_START}{OPEN_QUOTE}"?+|"|\r(?!\n))*+'
+HEADER_OR_RECORD = rf"\A[^\n]*+\n?|({ANY_RECORD})(?:\r?\n|\z)"
 WHOLE_FIELD = rf'(?:{OPEN_QUOTE}"|(?!")[^,]*+)'
-HEADER_OR_RECORD = rf"\A[^\n]*+\n?|({ANY_FIELD}(?:,{ANY_FIELD})*+)(?:\r?\n|\z)"
 WHOLE_LISTING = rf"\A{WHOLE_FIELD}(?:,{WHOLE_FIELD}){{{len(LISTING_COLUMNS) - 1}}}\z"
 WHOLE_RATING = r"\A[0-9]++,[0-9]++,-?[0-9]++(?:\.[0-9]++)?\z"
 
@@ -47,13 +50,13 @@ def read_export_files(spark: SparkSession, path: str, header: str) -> DataFrame:
 def split_records(files: DataFrame) -> DataFrame:
     """``file_id`` and the text of each ``record`` after the header; a quoted field may span lines."""
     texts = F.regexp_extract_all("csv_text", F.lit(HEADER_OR_RECORD), 1)
-    return files.select("file_id", F.explode(texts).alias("record")).where("record != ''")
+    return files.select("file_id", F.explode(texts).alias("record")).where("record != ''").hint("rebalance")
 
 
 def split_lines(files: DataFrame) -> DataFrame:
     """``file_id`` and each non-empty line after the header, as ``record``."""
     lines = files.select("file_id", F.posexplode(F.split("csv_text", r"\r?\n")).alias("position", "record"))
-    return lines.where("position > 0 AND record != ''").drop("position")
+    return lines.where("position > 0 AND record != ''").drop("position").hint("rebalance")
 
 
 def parse_listings(records: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from waypost.sources.tables import CSV_FILES, read_table, table_path
 from waypost.workspace import new_folder
 
 REPLAY_BATCHES = 3
+MIN_FILES_PER_BATCH = 3
 
 
 def parquet_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -38,9 +39,10 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = R
     shared folder in smaller files, since a batch cannot be less than a file.
     """
     stored, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(stored.inputFiles()) < batches:
+    fewest_files = batches * MIN_FILES_PER_BATCH
+    if len(stored.inputFiles()) < fewest_files:
         folder = new_folder(spark, f"{name}-replay")
-        stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / batches)).parquet(folder)
+        stored.write.option("maxRecordsPerFile", math.ceil(stored.count() / fewest_files)).parquet(folder)
         stored = spark.read.schema(stored.schema).parquet(folder)
     return parquet_feed(spark, folder, INPUT_TABLES[name], math.ceil(len(stored.inputFiles()) / batches))
 

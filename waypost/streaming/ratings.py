@@ -3,12 +3,12 @@
 Lateness is judged by a rating's own two times, never by a watermark. A watermark would make the
 result depend on the order in which files land, and one rating dated in the future would make it
 drop all that follow. Jobs that would need one to bound their state keep that state in tables by
-day instead, and read only the days that a batch touches.
+week instead, and read only the weeks that a batch touches.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from waypost.functions.listings import UNKNOWN
-from waypost.functions.ratings import day_of, is_late, is_valid
+from waypost.functions.ratings import day_of, is_late, is_valid, week_of
 from waypost.operators.joins import near_keys
 from waypost.operators.ranking import top_per_group
 from waypost.schemas import DATE, DATED_RATINGS, DOUBLE, INT, LONG, RATINGS, TEXT, TIME, record
@@ -28,7 +28,7 @@ from waypost.workspace import pin_measured
 REJECTED_RATINGS = StructType([*RATINGS, *record(reason=TEXT)])
 DAILY_FIGURES = record(rated_on=DATE, district=TEXT, n_ratings=LONG, rating_sum=DOUBLE, n_late=LONG)
 PLACE_STATS = record(place_id=LONG, n_ratings=LONG, mean_rating=DOUBLE, last_rated_at=TIME)
-DAILY_PLACE_COUNTS = record(place_id=LONG, n_ratings=LONG)
+DAILY_PLACE_COUNTS = record(place_id=LONG, rated_on=DATE, n_ratings=LONG)
 LEADERS = record(window_start=DATE, rank=INT, place_id=LONG, n_ratings=LONG)
 
 WINDOW_DAYS = 7
@@ -40,7 +40,7 @@ class DistinctRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.ratings = DailyTable(spark, f"{self.folder}/ratings", DATED_RATINGS)
+        self.ratings = DailyTable(spark, f"{self.folder}/ratings", DATED_RATINGS, "week")
         self.quarantine = Table(spark, f"{self.folder}/quarantine", REJECTED_RATINGS)
 
     def sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
@@ -55,8 +55,9 @@ class DistinctRatings(StreamJob):
         return self.ratings.read().select(*DATED_RATINGS.names)
 
     def _store(self, accepted: DataFrame, label: str) -> None:
-        arrived, n_arrived, days = _pin_with_days(accepted.distinct().withColumn("rated_on", day_of("rated_at")))
-        stored = near_keys(self.ratings.read(days), arrived, n_arrived, DATED_RATINGS.names)
+        distinct = accepted.distinct().withColumn("week", week_of("rated_at"))
+        arrived, batch = pin_measured(distinct, size=F.count("*"), weeks=F.collect_set("week"))
+        stored = near_keys(self.ratings.read(batch["weeks"]), arrived, batch["size"], DATED_RATINGS.names)
         self.ratings.append(arrived.join(stored, DATED_RATINGS.names, "left_anti"), label)
 
 
@@ -111,13 +112,14 @@ class PlaceRatingStats(StreamJob):
 class TrendingPlaces(StreamJob):
     """The most rated places of every window of seven calendar days.
 
-    Ratings are counted per place and day before they are spread over their seven windows, and a
-    batch ranks again only the windows that it falls into.
+    Ratings are counted per place and day, which leaves a hot place no more rows than any other.
+    The counts are spread over their seven windows only after the shuffle, and a batch ranks again
+    only the windows that it falls into.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.daily_counts = DailyTable(spark, f"{self.folder}/daily_counts", DAILY_PLACE_COUNTS)
+        self.daily_counts = DailyTable(spark, f"{self.folder}/daily_counts", DAILY_PLACE_COUNTS, "week")
         self.leaders = KeyedTable(spark, f"{self.folder}/leaders", LEADERS, ["window_start", "rank"])
 
     def sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
@@ -128,22 +130,21 @@ class TrendingPlaces(StreamJob):
         return self.leaders.read_or_empty()
 
     def _store(self, ratings: DataFrame, label: str) -> None:
-        arrived, _, days = _pin_with_days(ratings.groupBy("place_id", "rated_on").agg(F.count("*").alias("n_ratings")))
-        self.daily_counts.append(arrived, label)
+        per_day = ratings.groupBy("place_id", "rated_on").agg(F.count("*").alias("n_ratings"))
+        arrived, batch = pin_measured(per_day, days=F.collect_set("rated_on"))
+        self.daily_counts.append(arrived.withColumn("week", week_of("rated_on")), label)
 
-        starts = {day - timedelta(days=back) for day in days for back in range(WINDOW_DAYS)}
-        covered = {start + timedelta(days=ahead) for start in starts for ahead in range(WINDOW_DAYS)}
+        starts = {day - timedelta(days=back) for day in batch["days"] for back in range(WINDOW_DAYS)}
+        ends = {start + timedelta(days=WINDOW_DAYS - 1) for start in starts}
+        weeks = {day - timedelta(days=day.weekday()) for day in starts | ends}
         in_windows = (
-            self.daily_counts.read(covered)
+            self.daily_counts.read(weeks)
+            .repartition("place_id")
             .withColumn("days_back", F.explode(F.lit(list(range(WINDOW_DAYS)))))
             .withColumn("window_start", F.date_sub("rated_on", "days_back"))
             .where(F.col("window_start").isin(sorted(starts)))
             .groupBy("window_start", "place_id")
             .agg(F.sum("n_ratings").alias("n_ratings"))
         )
-        self.leaders.upsert(top_per_group(in_windows, ["window_start"], [F.desc("n_ratings"), "place_id"], N_LEADERS), label)
-
-
-def _pin_with_days(rows: DataFrame) -> tuple[DataFrame, int, list[date]]:
-    pinned, measured = pin_measured(rows, n_rows=F.count("*"), days=F.collect_set("rated_on"))
-    return pinned, measured["n_rows"], measured["days"]
+        leaders = top_per_group(in_windows, ["window_start"], [F.desc("n_ratings"), "place_id"], N_LEADERS)
+        self.leaders.upsert(leaders, label)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
@@ -71,6 +72,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, size: int, size_per_task: int) -> int:
+    """Enough partitions to keep each within ``size_per_task``, and at least one for every core."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / size_per_task))
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Any], Any], arguments: Iterable[Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
