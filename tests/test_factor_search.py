@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_same_rows, frame
 from waypost.operators import tiles
 from waypost.operators.factor_search import top_places
+from waypost.operators.shortlist import Scouting, nearly_top_places, shortlist
 
 
 def side(spark, name: str, vectors: np.ndarray):
@@ -44,11 +45,24 @@ def test_lists_whose_best_scores_are_all_negative(spark):
     assert_same_rows(top_places(side(spark, "user", users), side(spark, "place", places), head_size=12), brute_force(users, places, 10))
 
 
-@pytest.mark.parametrize("head_size", [20, 400])
-def test_an_approximate_search_keeps_its_promised_share(spark, head_size):
+def random_model() -> tuple[np.ndarray, np.ndarray]:
     random = np.random.default_rng(2)
-    users, places = (random.normal(0.6, 0.3, (n, 10)).astype(np.float32).astype(float) for n in (200, 3000))
-    found = top_places(side(spark, "user", users), side(spark, "place", places), head_size=head_size, proven_share=0.9).collect()
+    return tuple(random.normal(0.6, 0.3, (n, 10)).astype(np.float32).astype(float) for n in (200, 3000))
+
+
+@pytest.mark.parametrize("n_scouts", [2, 60])
+def test_an_approximate_search_keeps_its_promised_share(spark, n_scouts):
+    users, places = random_model()
+    scouting = Scouting(n_scouts=n_scouts, exact_up_to=0)
+    found = nearly_top_places(side(spark, "user", users), side(spark, "place", places), scouting=scouting).collect()
     truth = {(user, place) for user, _, place, _ in brute_force(users, places, 10)}
     assert len(found) == len(truth)
     assert sum((row.user_id, row.place_id) in truth for row in found) >= 0.9 * len(truth)
+
+
+def test_a_shortlist_is_short_and_knows_its_recall(spark):
+    users, places = random_model()
+    shortlisted, recall = shortlist(side(spark, "user", users), side(spark, "place", places), 10, Scouting(n_scouts=60))
+    kept = {row.place_id for row in shortlisted.collect()}
+    assert len(kept) < len(places) / 10
+    assert recall == pytest.approx(np.mean([place in kept for *_, place, _ in brute_force(users, places, 10)]), abs=0.02)

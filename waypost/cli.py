@@ -8,10 +8,17 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waypost.functions.draws import DEFAULT_SEED
+from waypost.operators.clustering import N_CLUSTERS
+from waypost.operators.factor_search import LIST_LENGTH
+from waypost.operators.factorisation import STANDARD_MODEL, ModelSettings
+from waypost.operators.sampling import Sampling
 from waypost.operators.serving import numbered_users
 from waypost.plans import ingest, merge, quality
 from waypost.plans.outputs import Outputs
@@ -41,6 +48,35 @@ STREAMS = {
     "trending-places": (TrendingPlaces, RATINGS),
 }
 
+OPTION_HELP = {
+    "candidates": "table of user_id, place_id and score",
+    "catalogue": "table of places: Parquet, CSV, or the places folder of an output",
+    "clusters": "number of district clusters",
+    "data": "folder that holds the standard input tables",
+    "delivery": "table of newly received ratings",
+    "districts": "the official table of districts and provinces",
+    "every": "keep running, with this pause between batches",
+    "factors": "length of each user's and place's vector",
+    "files_per_batch": "most files to take into one batch",
+    "iterations": "passes of alternating least squares",
+    "job": f"one of {', '.join(STREAMS)}",
+    "label": "name of the delivery, by which a repeat is recognised",
+    "list_length": "places per user",
+    "name": "a name from list-queries",
+    "output": "folder that holds the written tables",
+    "ratings": "table of ratings",
+    "regularisation": "penalty on long vectors",
+    "run_id": "name of the run; giving it again does only what is left",
+    "save_to": "new folder for the whole result, as Parquet",
+    "seed": "seed of all random choices",
+    "source": "folder, or file, in which the input lands",
+    "start_from": "catalogue to copy if the output has none yet",
+    "travellers": "table of user profiles",
+    "unseen_only": "leave out the places that a user has rated",
+    "updates": "the registry's change feed",
+    "user_id": "the user to look up",
+}
+
 
 def refresh(spark: SparkSession, source: str, output: str, run_id: str = "") -> None:
     """Run prepare, analyse and recommend in order, resuming a run that was stopped."""
@@ -49,42 +85,60 @@ def refresh(spark: SparkSession, source: str, output: str, run_id: str = "") ->
     _print_rows(reconcile(outputs))
 
 
-def prepare(spark: SparkSession, source: str, output: str) -> None:
+def prepare(spark: SparkSession, source: str, output: str, seed: int = DEFAULT_SEED) -> None:
     """Turn the registry's CSV exports into a catalogue with stand-in users and ratings."""
-    prepare_data(source, Outputs(spark, output))
+    _print_record(prepare_data(source, Outputs(spark, output), Sampling(seed=seed)))
 
 
-def analyse(spark: SparkSession, catalogue: str, output: str) -> None:
+def analyse(spark: SparkSession, catalogue: str, output: str, clusters: int = N_CLUSTERS) -> None:
     """Publish the analytics document of a catalogue."""
-    analytics_report(catalogue, Outputs(spark, output))
-
-
-def recommend(spark: SparkSession, ratings: str, catalogue: str, output: str, unseen_only: bool = False) -> None:
+    _print_record(analytics_report(catalogue, Outputs(spark, output), clusters))
+
+
+def recommend(
+    spark: SparkSession,
+    ratings: str,
+    catalogue: str,
+    output: str,
+    unseen_only: bool = False,
+    list_length: int = LIST_LENGTH,
+    factors: int = STANDARD_MODEL.n_factors,
+    iterations: int = STANDARD_MODEL.iterations,
+    regularisation: float = STANDARD_MODEL.regularisation,
+    seed: int = DEFAULT_SEED,
+) -> None:
     """Train the rating model and publish every user's list."""
-    recommend_places(ratings, catalogue, Outputs(spark, output), unseen_only=unseen_only)
+    settings = ModelSettings(factors, iterations, regularisation, seed)
+    n_users = recommend_places(ratings, catalogue, Outputs(spark, output), settings, list_length, unseen_only)
+    print(json.dumps({"users_served": n_users}))
 
 
 def publish(spark: SparkSession, candidates: str, catalogue: str, output: str) -> None:
     """Publish lists from an outside ranker's scores."""
     scores = read_checked(spark, candidates, CANDIDATE_SCORES)
-    publish_candidates(scores, read_checked(spark, catalogue, PLACES), Outputs(spark, output))
+    n_users = publish_candidates(scores, read_checked(spark, catalogue, PLACES), Outputs(spark, output))
+    print(json.dumps({"users_served": n_users}))
 
 
 def ingest_places(spark: SparkSession, source: str, output: str) -> None:
     """Read the registry's CSV exports into a table, quarantining malformed records."""
-    ingest.ingest_place_files(source, Outputs(spark, output))
+    _print_record(ingest.ingest_place_files(source, Outputs(spark, output)))
 
 
 def ingest_ratings(spark: SparkSession, source: str, output: str) -> None:
     """Read rating CSV exports into a table, quarantining unusable lines."""
-    ingest.ingest_rating_files(source, Outputs(spark, output))
+    _print_record(ingest.ingest_rating_files(source, Outputs(spark, output)))
 
 
-def export_csv(spark: SparkSession, catalogue: str, output: str) -> None:
-    """Write a catalogue as CSV files and print their folder."""
-    export = Outputs(spark, output).places_csv
-    export.replace(read_checked(spark, catalogue, PLACES))
-    print(export.location())
+def export_csv(spark: SparkSession, output: str, catalogue: str = "", travellers: str = "", ratings: str = "") -> None:
+    """Write a catalogue, user profiles or ratings as CSV files, and print their folders."""
+    if not (catalogue or travellers or ratings):
+        raise InputError("export-csv needs --catalogue, --travellers or --ratings")
+    outputs = Outputs(spark, output)
+    for export, source in {outputs.places_csv: catalogue, outputs.users_csv: travellers, outputs.ratings_csv: ratings}.items():
+        if source:
+            export.replace(read_checked(spark, source, export.schema))
+            print(export.location())
 
 
 def validate_places(spark: SparkSession, catalogue: str, districts: str, output: str) -> None:
@@ -96,7 +150,8 @@ def validate_places(spark: SparkSession, catalogue: str, districts: str, output:
 def validate_ratings(spark: SparkSession, ratings: str, travellers: str, catalogue: str, output: str) -> None:
     """Separate sound ratings from those with bad values or unknown ids."""
     users, places = read_checked(spark, travellers, TRAVELLERS), read_checked(spark, catalogue, PLACES)
-    quality.validate_ratings(read_checked(spark, ratings, RATINGS), users, places, Outputs(spark, output))
+    arrived = read_checked(spark, ratings, RATINGS)
+    _print_record(quality.validate_ratings(arrived, users, places, Outputs(spark, output)))
 
 
 def merge_places(spark: SparkSession, updates: str, output: str, start_from: str = "") -> None:
@@ -151,6 +206,12 @@ def lookup(spark: SparkSession, output: str, user_id: int) -> None:
     print(json.dumps([entry.asDict() for entry in Outputs(spark, output).recommendations.lookup(user_id)]))
 
 
+def list_queries() -> None:
+    """Print the name and purpose of every named query."""
+    for name, function in all_queries().items():
+        print(f"{name:30} {function.__doc__}")
+
+
 def query(spark: SparkSession, name: str, data: str, save_to: str = "") -> None:
     """Run a named query on a folder of input tables; show its first rows, or save all as Parquet."""
     queries = all_queries()
@@ -180,6 +241,7 @@ COMMANDS = (
     show_analytics,
     show_users,
     lookup,
+    list_queries,
     query,
 )
 
@@ -192,13 +254,9 @@ def build_parser() -> argparse.ArgumentParser:
     for command in COMMANDS:
         options = subcommands.add_parser(_dashed(command.__name__), help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
-        for parameter in list(inspect.signature(command, eval_str=True).parameters.values())[1:]:
-            flag = f"--{_dashed(parameter.name)}"
-            if parameter.annotation is bool:
-                options.add_argument(flag, action="store_true")
-            else:
-                is_required = parameter.default is parameter.empty
-                options.add_argument(flag, type=parameter.annotation, required=is_required, default=parameter.default)
+        for parameter in inspect.signature(command, eval_str=True).parameters.values():
+            if parameter.annotation is not SparkSession:
+                _add_option(options, parameter)
     return parser
 
 
@@ -208,18 +266,36 @@ def main(argv: Sequence[str] | None = None) -> int:
     command, local_cores = arguments.pop("command"), arguments.pop("local_cores")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("waypost").setLevel(logging.INFO)
+    if "spark" in inspect.signature(command).parameters:
+        arguments["spark"] = SparkSession.getActiveSession() or get_session(f"waypost {command.__name__}", local_cores)
     try:
-        command(SparkSession.getActiveSession() or get_session(f"waypost {command.__name__}", local_cores), **arguments)
+        command(**arguments)
     except tuple(EXIT_CODES) as error:
         print(f"waypost: {error}", file=sys.stderr)
         return EXIT_CODES[type(error)]
     return 0
 
 
+def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag, meaning = f"--{_dashed(parameter.name)}", OPTION_HELP[parameter.name]
+    if parameter.annotation is bool:
+        options.add_argument(flag, action="store_true", help=meaning)
+    elif parameter.default is parameter.empty:
+        options.add_argument(flag, type=parameter.annotation, required=True, help=meaning)
+    else:
+        shown = f"{meaning} (default: {parameter.default})" if parameter.default else meaning
+        options.add_argument(flag, type=parameter.annotation, default=parameter.default, help=shown)
+
+
 def _dashed(name: str) -> str:
     return name.replace("_", "-")
 
 
+def _print_record(figures: Any) -> None:
+    """Print a job's closing figures, a dataclass, as one JSON line."""
+    print(json.dumps(asdict(figures)))
+
+
 def _print_rows(rows: DataFrame) -> None:
     """Print JSON lines, fetching one partition at a time."""
     for (line,) in rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():

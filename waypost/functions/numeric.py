@@ -19,3 +19,8 @@ def two_decimals(value: Column | str) -> Column:
 def dot(left: str, right: str, size: int) -> Column:
     """The dot product of two array columns, written out so that it stays in generated code."""
     return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(size)))
+
+
+def norm(vector: str) -> Column:
+    """The Euclidean length of an array column."""
+    return F.expr(f"sqrt(aggregate({vector}, 0D, (total, x) -> total + double(x) * x))")

@@ -84,6 +84,16 @@ def cluster_districts(profiles: Profiles, k: int = N_CLUSTERS, seed: int = DEFAU
     return with_labels(kmeans(profiles.standardised(), k, seed, restarts), profiles)
 
 
+def summarise_clusters(clustered: DataFrame) -> DataFrame:
+    """One row per cluster of ``cluster_districts``: its label, its size and its largest member."""
+    return clustered.groupBy("cluster_id", "cluster_label").agg(
+        F.count("*").alias("n_districts"),
+        F.sum("total").alias("n_places"),
+        most_frequent("district", "total").alias("largest_district"),
+        F.max("training_cost").alias("training_cost"),
+    )
+
+
 def sweep_cluster_counts(profiles: Profiles, counts: Sequence[int] = SWEEP, seed: int = DEFAULT_SEED) -> DataFrame:
     """The clusters and cost for each ``k`` in ``counts``, fitted side by side on one standardisation."""
     if not profiles.types:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waypost.functions.numeric import norm
 from waypost.operators.kernels import dot_products, scan_longest_first, to_lists, to_matrix
 from waypost.operators.ranking import top_per_group
 from waypost.operators.tiles import best_matches
@@ -21,8 +22,6 @@ from waypost.workspace import pin_measured
 
 LIST_LENGTH = 10
 HEAD_SIZE = 32_768
-APPROXIMATE_HEAD_SIZE = 8_192
-APPROXIMATE_PROVEN_SHARE = 0.92
 QUANTILE_ERROR = 1e-4
 BANDS_PER_HALVING = 32
 LAST_BAND = 4 * BANDS_PER_HALVING
@@ -30,60 +29,43 @@ SCANNED = "user_id bigint, vector array<float>, place_ids array<bigint>, scores
 
 
 def top_places(
-    users: DataFrame,
-    places: DataFrame,
-    k: int = LIST_LENGTH,
-    seen: DataFrame | None = None,
-    head_size: int = HEAD_SIZE,
-    proven_share: float = 1.0,
+    users: DataFrame, places: DataFrame, k: int = LIST_LENGTH, seen: DataFrame | None = None, head_size: int = HEAD_SIZE
 ) -> DataFrame:
-    """``user_id``, ``rank``, ``place_id`` and ``pred_rating``; ties go to the smaller place.
+    """The exact lists: ``user_id``, ``rank``, ``place_id`` and ``pred_rating``; ties go to the smaller place.
 
     ``users`` and ``places`` are the two sides of a model, and ``seen`` holds distinct pairs to
-    leave out. The ``head_size`` longest places are broadcast and scanned without a shuffle. Users
-    whose lists that does not prove are then matched with just the bands of shorter places that
-    could still beat them. That step is skipped if ``proven_share`` of the lists are proven
-    already, so the default is exact.
+    leave out. The head, that is the ``head_size`` longest places, is broadcast and scanned without
+    a shuffle. Only the users whose lists that does not prove go on to the tail.
     """
-    places = places.selectExpr(
-        "place_id AS item",
-        "place_factors AS vector",
-        "sqrt(aggregate(place_factors, 0D, (total, x) -> total + double(x) * x)) AS length",
-    )
-    longest = _longest(places, head_size + 1)
-    head, beyond = longest[:head_size], longest[head_size:].to_pylist()
-    in_tail = F.lit(False)
-    if beyond:
-        edge, first_item = beyond[0]["length"], beyond[0]["item"]
-        in_tail = (F.col("length") < edge) | ((F.col("length") == edge) & (F.col("item") >= first_item))
-
+    places = places.selectExpr("place_id AS item", "place_factors AS vector").withColumn("length", norm("vector"))
     seen = None if seen is None else seen.selectExpr("user_id", "place_id AS item")
-    scanned = _scan(_with_skipped(users, seen, places.where(~in_tail)), head, k)
-    if not beyond:
-        return _entries(scanned)
+    longest = _longest(places, head_size + 1)
+    if len(longest) <= head_size:
+        return _entries(_scan(_with_skipped(users, seen, places), longest, k))
 
+    edge, first_in_tail = longest["length"][head_size].as_py(), longest["item"][head_size].as_py()
+    in_tail = (F.col("length") < edge) | ((F.col("length") == edge) & (F.col("item") >= first_in_tail))
     is_open = F.col("shortest_rival") <= edge
-    scanned, measured = pin_measured(scanned, n_users=F.count("*"), n_open=F.count_if(is_open))
-    if measured["n_open"] <= measured["n_users"] * (1 - proven_share):
+    scanned, measured = pin_measured(
+        _scan(_with_skipped(users, seen, places.where(~in_tail)), longest[:head_size], k),
+        shortest=F.min(F.when(is_open, F.col("shortest_rival"))),
+    )
+    if measured["shortest"] is None:
         return _entries(scanned)
+    rivals = places.where(in_tail & (F.col("length") >= measured["shortest"]))
+    return _entries(scanned.where(~is_open)).union(_finish_in_tail(scanned.where(is_open), rivals, edge, k, seen))
+
 
+def _finish_in_tail(scanned: DataFrame, tail: DataFrame, edge: float, k: int, seen: DataFrame | None) -> DataFrame:
+    """Match each user with just the bands of length that could still beat their list, and merge the two."""
     bands = F.explode(F.sequence(F.lit(0), _band("shortest_rival", edge)))
-    probes = scanned.where(is_open).select(F.col("user_id").alias("query"), "vector", bands.alias("band"))
-    tail = places.where(in_tail).select("item", "vector", _band("length", edge).alias("band"))
-    tail = tail.where(F.col("band") <= probes.agg(F.max("band")).first()[0])
+    probes = scanned.select(F.col("user_id").alias("query"), "vector", bands.alias("band"))
+    tail = tail.select("item", "vector", _band("length", edge).alias("band"))
     excluded = None
     if seen is not None:
-        excluded = seen.toDF("query", "item").join(probes, "query", "left_semi").join(tail.drop("vector"), "item")
+        excluded = seen.join(scanned, "user_id", "left_semi").toDF("query", "item").join(tail.drop("vector"), "item")
     late = best_matches(probes, tail, ["band"], dot_products, k, excluded).select("query", "rank", "item", "score")
-    rivals = _entries(scanned.where(is_open)).union(late)
-    return _entries(scanned.where(~is_open)).unionByName(
-        top_per_group(rivals, ["user_id"], [F.desc("pred_rating"), "place_id"], k)
-    )
-
-
-def nearly_top_places(users: DataFrame, places: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Like ``top_places`` on a small fixed budget per user, unless that proves too few lists exact."""
-    return top_places(users, places, k, head_size=max(APPROXIMATE_HEAD_SIZE, k), proven_share=APPROXIMATE_PROVEN_SHARE)
+    return top_per_group(_entries(scanned).union(late), ["user_id"], [F.desc("pred_rating"), "place_id"], k)
 
 
 def _longest(places: DataFrame, n: int) -> pa.Table:
@@ -104,6 +86,7 @@ def _with_skipped(users: DataFrame, seen: DataFrame | None, head: DataFrame) ->
 
 
 def _scan(users: DataFrame, head: pa.Table, k: int) -> DataFrame:
+    """One ``SCANNED`` row per user: their best of the head, and how long a place must be to rival them."""
     spark = users.sparkSession
     if not len(head):
         return spark.createDataFrame([], SCANNED)

@@ -18,13 +18,14 @@ from pyspark.sql.types import ArrayType, FloatType
 from waypost.functions.draws import DEFAULT_SEED
 from waypost.functions.numeric import dot
 from waypost.functions.ratings import is_valid
-from waypost.operators.joins import broadcast_if_few, shard_hot_keys
+from waypost.operators.joins import broadcast_if_few, is_hot, shard_hot_keys, single_shards
 from waypost.operators.kernels import solve_ridge, to_lists, to_matrix
 from waypost.operators.ranking import Numbered, number_rows
 from waypost.schemas import LONG, RATING_VALUES, TEXT, record
 from waypost.workspace import pin
 
 SIDES = ("place", "user")
+IDS = ("user_id", "place_id")
 FACTORS = record(side=TEXT, entity_id=LONG, n_ratings=LONG, factors=ArrayType(FloatType()))
 MAX_SLOTS = 2**31 - 1
 RATINGS_FOR_ONE_BLOCK = 5_000
@@ -33,6 +34,8 @@ MAX_RATINGS_PER_BLOCK = 20_000_000
 
 @dataclass(frozen=True)
 class ModelSettings:
+    """The size of a model and how it is fitted. Equal settings and ratings give equal factors."""
+
     n_factors: int = 10
     iterations: int = 10
     regularisation: float = 0.1
@@ -78,16 +81,15 @@ class TrainingSet:
 
     @classmethod
     def of(cls, ratings: DataFrame) -> TrainingSet:
+        """Prepare the valid ones of ``ratings``. Unless an id turns out to be hot, this takes one scan."""
         valid = ratings.where(is_valid()).select(*RATING_VALUES.names)
-        n_ratings = valid.count()
-        sharded, has_shards = shard_hot_keys(valid, ["user_id", "place_id"], n_ratings)
-        slot_key = ["side", "entity_id", "shard"]
-        owners = F.expr("stack(2, 'user', user_id, user_id_shard, 'place', place_id, place_id_shard)").alias(*slot_key)
-        sizes = sharded.select(owners).groupBy(*slot_key).agg(F.count("*").alias("n_ratings"))
-        slots = number_rows(sizes, slot_key, "slot")
-        if slots.size > MAX_SLOTS:
-            raise ValueError(f"{slots.size} users and places are more than MLlib can index")
-        return cls(sharded, n_ratings, slots, has_shards)
+        whole = single_shards(valid, IDS)
+        slots = _number_slots(whole)
+        n_ratings, largest = slots.rows.selectExpr("sum(n_ratings) DIV 2", "max(n_ratings)").fillna(0).first()
+        if not is_hot(largest):
+            return cls(whole, n_ratings, slots, has_shards=False)
+        sharded, has_shards = shard_hot_keys(valid, IDS, n_ratings)
+        return cls(sharded, n_ratings, _number_slots(sharded), has_shards)
 
     def by_slot(self) -> DataFrame:
         """``user_slot``, ``place_slot`` and ``rating``."""
@@ -165,6 +167,16 @@ def solve_side(model: RatingModel, ratings: DataFrame, side: str) -> DataFrame:
     return moments.select(F.lit(side).alias("side"), "*").mapInArrow(solve, FACTORS)
 
 
+def _number_slots(sharded: DataFrame) -> Numbered:
+    """A dense ``slot`` and ``n_ratings`` for each ``side``, ``entity_id`` and ``shard``."""
+    key = ["side", "entity_id", "shard"]
+    owners = F.expr("stack(2, 'user', user_id, user_id_shard, 'place', place_id, place_id_shard)").alias(*key)
+    slots = number_rows(sharded.select(owners).groupBy(*key).agg(F.count("*").alias("n_ratings")), key, "slot")
+    if slots.size > MAX_SLOTS:
+        raise ValueError(f"{slots.size} users and places are more than MLlib can index")
+    return slots
+
+
 def _block_count(n_ratings: int) -> int:
     """Blocks exchange factors pairwise, so their number doubles only with eight times the ratings, until they are full."""
     balanced = 2 ** round(math.log(max(n_ratings / RATINGS_FOR_ONE_BLOCK, 1), 8))

@@ -56,6 +56,16 @@ def near_keys(stored: DataFrame, arrived: DataFrame, n_arrived: int, keys: Seque
     return stored.join(wanted, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
 
 
+def is_hot(n_rows: int) -> bool:
+    """Whether one key with so many rows is too much for a task."""
+    return n_rows > ROWS_PER_SHARD
+
+
+def single_shards(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The columns of ``shard_hot_keys`` for rows in which no key is hot."""
+    return rows.withColumns({f"{key}_shard": F.lit(0) for key in keys})
+
+
 def shard_hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int) -> tuple[DataFrame, bool]:
     """Add ``<key>_shard`` for each id column: 0, except that a hot id's rows are dealt over several.
 
@@ -64,11 +74,11 @@ def shard_hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int) -> tuple[D
     fraction of the rows.
     """
     hot = []
-    if n_rows > ROWS_PER_SHARD:
+    if is_hot(n_rows):
         sizes = rows.unpivot([], list(keys), "key", "id").groupBy("key", "id").count()
-        hot = sizes.where(F.col("count") > ROWS_PER_SHARD).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
+        hot = sizes.where(F.col("count") > ROWS_PER_SHARD).orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
     if not hot:
-        return rows.withColumns({f"{key}_shard": F.lit(0) for key in keys}), False
+        return single_shards(rows, keys), False
     dealt = rows.withColumn("turn", F.monotonically_increasing_id())
     for key in keys:
         shares = [(hot_id, math.ceil(size / ROWS_PER_SHARD)) for name, hot_id, size in hot if name == key]

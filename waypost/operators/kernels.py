@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -20,11 +21,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # About a megabyte of scores, so that repeated passes over them stay in the processor's cache.
 SCORES_AT_ONCE = 2**18
 SEGMENT_LENGTH = 1024
+QUERIES_AT_ONCE = 256
 TAGS_AT_ONCE = 256
 LARGEST_EXACT_FLOAT32 = 2**24
 # Predictions are single precision, so a bound on them needs this much slack.
 LENGTH_SLACK = 1 + 1e-6
 
+# From a table of queries and one of items to the matrix of their scores.
+Scorer = Callable[[pa.Table, pa.Table], np.ndarray]
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix."""
@@ -63,6 +68,25 @@ def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
     return best
 
 
+def tile_winners(asking: pa.Table, offered: pa.Table, scorer: Scorer, k: int, decimals: int | None) -> pa.Table:
+    """``query``, ``item`` and ``score`` of each query's ``k`` best items in one tile.
+
+    The rows of ``asking`` that name an item are not queries but pairs that may not match.
+    """
+    barred, queries = asking.filter(asking["item"].is_valid()), asking.filter(asking["item"].is_null())
+    items = offered.sort_by("item")
+    winners = [pa.table({"query": queries["query"][:0], "item": items["item"][:0], "score": np.zeros(0)})]
+    for start in range(0, len(queries) if len(items) else 0, QUERIES_AT_ONCE):
+        chunk = queries[start : start + QUERIES_AT_ONCE]
+        scores = scorer(chunk, items)
+        strike_out(scores, positions(barred["query"], chunk["query"]), positions(barred["item"], items["item"]))
+        best = best_columns(scores if decimals is None else scores.round(decimals), k)
+        rows, columns = np.nonzero(best >= 0)[0], best[best >= 0]
+        found = [chunk["query"].take(rows), items["item"].take(columns), scores[rows, columns].astype(np.float64)]
+        winners.append(pa.table(found, names=["query", "item", "score"]))
+    return pa.concat_tables(winners)
+
+
 def scan_longest_first(
     users: np.ndarray, skipped: pa.Array, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waypost.functions.numeric import norm
 from waypost.operators.kernels import negated_distances
 from waypost.operators.profiles import Profiles
 from waypost.operators.ranking import in_rank_order, number_rows, top_per_group
@@ -41,8 +42,7 @@ def _nearest(points: DataFrame, k: int) -> DataFrame:
     A first look among the points of similar length gives each profile a radius. Two vectors are
     at least as far apart as their lengths, so only the bands of length within it remain.
     """
-    length = F.sqrt(F.expr("aggregate(vector, 0D, (total, x) -> total + x * x)"))
-    points, n_points = number_rows(points.withColumn("length", length), ["length", "item"], "position")
+    points, n_points = number_rows(points.withColumn("length", norm("vector")), ["length", "item"], "position")
     n_runs = max(n_points // max(RUN_LENGTH, k), 1)
     points = points.withColumn("run", F.expr(f"(position - 1) * {n_runs} DIV {max(n_points, 1)}"))
     queries = points.where("copy = 1").withColumnRenamed("item", "query")

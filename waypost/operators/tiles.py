@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.operators import kernels
 from waypost.operators.joins import broadcast_if_few
+from waypost.operators.kernels import Scorer, tile_winners
 from waypost.operators.ranking import top_per_group
 from waypost.schemas import DOUBLE, record
 from waypost.workspace import pin_counted, shuffle_partitions
 
-TILE_SIZES = {"query": 1024, "item": 4096}
+TILE_SIZES = {"query": 4096, "item": 16_384}
 TILE = ("query_tile", "item_tile")
 
-Scorer = Callable[[pa.Table, pa.Table], np.ndarray]
-
 
 class Tiling:
     """Routes each group's ``query`` rows and ``item`` rows so that any two meet in exactly one tile."""
@@ -55,7 +52,8 @@ class Tiling:
 def tiled_join(queries: DataFrame, items: DataFrame, group: Sequence[str]) -> DataFrame:
     """An inner join on ``group`` that stays balanced when a group is large on both sides."""
     tiling = Tiling(queries, items, group)
-    return tiling.spread(tiling.route(queries)).hint("merge").join(tiling.spread(tiling.route(items)), tiling.key).drop(*TILE)
+    left, right = (tiling.spread(tiling.route(side)) for side in (queries, items))
+    return left.hint("merge").join(right, tiling.key).drop(*TILE)
 
 
 def best_matches(
@@ -73,19 +71,9 @@ def best_matches(
     item, after rounding if ``decimals`` is given. ``excluded`` holds the group, query and item of
     pairs that may not match. Both inputs are read twice, so pin costly ones first.
     """
-    best_columns, positions, strike_out = kernels.best_columns, kernels.positions, kernels.strike_out
 
     def winners(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        barred = asking.filter(asking["item"].is_valid())
-        asking, offered = asking.filter(asking["item"].is_null()), offered.sort_by("item")
-        if not len(asking) or not len(offered):
-            return pa.table({"query": asking["query"][:0], "item": offered["item"][:0], "score": np.zeros(0)})
-        scores = scorer(asking, offered)
-        strike_out(scores, positions(barred["query"], asking["query"]), positions(barred["item"], offered["item"]))
-        best = best_columns(scores if decimals is None else scores.round(decimals), k)
-        rows, columns = np.nonzero(best >= 0)[0], best[best >= 0]
-        found = scores[rows, columns].astype(np.float64)
-        return pa.table({"query": asking["query"].take(rows), "item": offered["item"].take(columns), "score": found})
+        return tile_winners(asking, offered, scorer, k, decimals)
 
     # Spark confuses the columns of a cogroup whose sides share a source, unless one side's are new.
     items = items.select(*(F.col(name).alias(name) for name in items.columns))
@@ -95,5 +83,5 @@ def best_matches(
     if excluded is not None:
         asked = asked.unionByName(tiling.route(excluded), allowMissingColumns=True)
     left, right = (tiling.spread(side).groupBy(*tiling.key) for side in (asked, tiling.route(items)))
-    score: Column = F.col("score") if decimals is None else F.round("score", decimals)
+    score = F.col("score") if decimals is None else F.round("score", decimals)
     return top_per_group(left.cogroup(right).applyInArrow(winners, result), ["query"], [score.desc(), "item"], k)

@@ -14,6 +14,7 @@ from waypost.schemas import (
     LISTING_FIELDS,
     LONG,
     PLACES,
+    RATING_VALUES,
     RATINGS,
     TEXT,
     TRAVELLERS,
@@ -25,7 +26,7 @@ from waypost.sources.lists import ListStore
 from waypost.sources.models import ModelStore
 from waypost.sources.report import ReportStore
 from waypost.sources.screened import ScreenedTable
-from waypost.sources.store import CSV, KeyedTable, Table
+from waypost.sources.store import CSV, NUMERIC_CSV, KeyedTable, Table
 from waypost.workspace import new_folder
 
 INGESTED_LISTINGS = record(file_id=LONG, **LISTING_FIELDS, malformed_record=TEXT)
@@ -50,6 +51,9 @@ class Outputs:
         self.recommendations = ListStore(spark, self.path("recommendations"))
 
         self.places_csv = Table(spark, self.path("places_csv"), PLACES, CSV)
+        self.users_csv = Table(spark, self.path("users_csv"), TRAVELLERS, CSV)
+        self.ratings_csv = Table(spark, self.path("ratings_csv"), RATING_VALUES, NUMERIC_CSV)
+
         self.place_problems = Table(spark, self.path("place_problems"), record(place_id=LONG, problem=TEXT))
         self.district_counts = Table(spark, self.path("district_counts"), TYPE_COUNTS)
         self.ingested_ratings = ScreenedTable(spark, self.path("ingested_ratings"), INGESTED_RATINGS)
@@ -63,4 +67,5 @@ class Outputs:
         return cls(spark, new_folder(spark, name))
 
     def path(self, table: str) -> str:
+        """The folder of a named table."""
         return f"{self.folder}/{table}"

@@ -6,10 +6,11 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from waypost.operators.factor_search import LIST_LENGTH, nearly_top_places
+from waypost.operators.factor_search import LIST_LENGTH
 from waypost.operators.factorisation import STANDARD_MODEL, ModelSettings, RatingModel, train
 from waypost.operators.recommending import recommend, recommend_unseen
 from waypost.operators.serving import top_candidates, with_details
+from waypost.operators.shortlist import nearly_top_places
 from waypost.plans.outputs import Outputs
 from waypost.schemas import PLACES, RATING_VALUES
 from waypost.sources.store import Table

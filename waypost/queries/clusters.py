@@ -42,6 +42,11 @@ def cluster_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustered.select("district", "total", "cluster_id", "cluster_label", "training_cost")
 
 
+def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the legend of the district clusters: each one's label, size and largest district."""
+    return clustering.summarise_clusters(clustering.cluster_districts(_district_profiles(spark, data_dir)))
+
+
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the districts into two to eight groups and give each cost, to help choose a number."""
     swept = clustering.sweep_cluster_counts(_district_profiles(spark, data_dir))

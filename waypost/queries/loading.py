@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waypost.operators import repair
 from waypost.operators.rating_stats import daily_arrivals
 from waypost.operators.validation import daily_status_counts
 from waypost.plans import ingest, merge, quality
@@ -58,6 +59,26 @@ def export_places_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPORT_PLACES_CSV_SQL = "SELECT place_id, nullif(COLUMNS(* EXCLUDE (place_id)), '') FROM places"
 
 
+def export_users_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the user profiles as CSV and read them back unchanged, except that empty text becomes null."""
+    export = Outputs.fresh(spark, "csv-export").users_csv
+    export.replace(read_table(spark, data_dir, "travellers"))
+    return export.read()
+
+
+EXPORT_USERS_CSV_SQL = "SELECT user_id, nullif(COLUMNS(* EXCLUDE (user_id)), '') FROM travellers"
+
+
+def export_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write who rated what, and how, as CSV for a trainer to read, and read it back with declared types."""
+    export = Outputs.fresh(spark, "csv-export").ratings_csv
+    export.replace(read_table(spark, data_dir, "ratings"))
+    return export.read()
+
+
+EXPORT_RATINGS_CSV_SQL = "SELECT user_id, place_id, rating FROM ratings"
+
+
 def validate_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report places with missing fields, impossible grades, unlisted districts or a repeated listing."""
     outputs = Outputs.fresh(spark, "place-validation")
@@ -76,6 +97,29 @@ UNION ALL SELECT place_id, 'repeated_listing' FROM places QUALIFY count(*) OVER
 """
 
 
+def suggest_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest an official district for each place that lacks one, from the other places of its area."""
+    return repair.suggest_districts(*read_tables(spark, data_dir, "places", "districts"))
+
+
+SUGGEST_DISTRICTS_SQL = """
+WITH areas AS (
+    SELECT place_id, district, unnest(['city', 'division', 'local_authority']) AS clue,
+           unnest([city, division, local_authority]) AS area
+    FROM places
+), votes AS (
+    SELECT clue, area, district AS suggested_district,
+           (sum(count(*)) OVER (PARTITION BY clue, area))::BIGINT AS n_witnesses, count(*) / n_witnesses AS agreement
+    FROM areas JOIN districts USING (district) WHERE area NOT IN ('', 'Unknown') GROUP BY clue, area, district
+)
+SELECT place_id, district, suggested_district, votes.clue, n_witnesses, agreement
+FROM areas ANTI JOIN districts USING (district) LEFT JOIN votes ON areas.clue = votes.clue AND areas.area = votes.area
+QUALIFY row_number() OVER (
+    PARTITION BY place_id ORDER BY agreement DESC NULLS LAST, n_witnesses DESC, votes.clue, suggested_district
+) = 1
+"""
+
+
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen ratings for missing ids, impossible values and unknown users or places; count them by day."""
     outputs = Outputs.fresh(spark, "rating-validation")

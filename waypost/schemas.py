@@ -40,6 +40,7 @@ CANDIDATE_SCORES = record(user_id=LONG, place_id=LONG, score=DOUBLE)
 EXPORT_FILES = record(file_id=LONG, csv_text=TEXT)
 DISTRICTS = record(district=TEXT, province=TEXT)
 TAG_RULES = record(rule_id=LONG, keyword=TEXT, tag=TEXT)
+LIST_ENTRIES = record(user_id=LONG, rank=INT, place_id=LONG, pred_rating=DOUBLE)
 TYPE_COUNTS = record(district=TEXT, place_type=TEXT, n_places=LONG, grade_a_count=LONG)
 
 INPUT_TABLES = {

@@ -26,6 +26,7 @@ class Version:
 
     @property
     def name(self) -> str:
+        """The name of the write's folder, such as ``v000003-change-2025-01``."""
         return "-".join(filter(None, (f"v{self.number:06d}", self.kind, self.label)))
 
 
@@ -39,26 +40,31 @@ class Ledger:
         """Every write that was begun, oldest first."""
         return _versions(self._folder.matches("v*"))
 
-    def committed(self) -> list[Version]:
-        """Every write that finished, oldest first."""
-        markers = self._folder.matches(f"v*/{COMMIT_MARKER}")
+    def committed(self, pattern: str = "v*") -> list[Version]:
+        """Every write that finished, or those whose name matches a glob, oldest first."""
+        markers = self._folder.matches(f"{pattern}/{COMMIT_MARKER}")
         return _versions([marker.removesuffix(f"/{COMMIT_MARKER}") for marker in markers])
 
     def has(self, label: str) -> bool:
         """Whether a write with this label finished."""
-        return any(version.label == label for version in self.committed())
+        return any(version.label == label for version in self.committed(f"v*{_checked(label)}"))
 
     @contextmanager
     def writing(self, kind: str, label: str) -> Iterator[Version]:
         """Take the next number, and commit it only if the block ends without an error."""
-        if not re.fullmatch(LABEL, label):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', not {label!r}")
-        version = Version(max((earlier.number for earlier in self.started()), default=0) + 1, kind, label)
+        last = max((earlier.number for earlier in self.started()), default=0)
+        version = Version(last + 1, kind, _checked(label))
         self._folder.make_folder(version.name)
         yield version
         self._folder.make_marker(f"{version.name}/{COMMIT_MARKER}")
 
 
+def _checked(label: str) -> str:
+    if not re.fullmatch(LABEL, label):
+        raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', not {label!r}")
+    return label
+
+
 def _versions(paths: list[str]) -> list[Version]:
     names = (VERSION_NAME.fullmatch(path.rsplit("/", 1)[-1]) for path in paths)
     return sorted(Version(int(name[1]), name[2], name[3] or "") for name in names if name)

@@ -40,6 +40,8 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 JSON = FileFormat("json", {"ignoreNullFields": "false", "mode": "FAILFAST"})
+# Numbers need no quotes, and without them one file can be read by many tasks.
+NUMERIC_CSV = FileFormat("csv", {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"})
 CSV = FileFormat(
     "csv",
     {

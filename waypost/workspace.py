@@ -44,6 +44,11 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_all(*frames: DataFrame) -> list[DataFrame]:
+    """Pin independent DataFrames side by side."""
+    return in_parallel(frames[0].sparkSession, pin, frames)
+
+
 def pin_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Pin ``rows`` and evaluate the named aggregates in the same pass."""
     observation = Observation()
@@ -79,6 +84,8 @@ def partitions_for(spark: SparkSession, size: int, size_per_task: int) -> int:
 
 def in_parallel(spark: SparkSession, action: Callable[[Any], Any], arguments: Iterable[Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
+    # Settled first, so that the threads do not each choose a folder of their own.
+    shared_folder(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), argument) for argument in arguments]
         return [future.result() for future in running]
