@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            # The jobs here are too short to repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             # A zone with daylight saving shows up any wall-clock time that is treated as an instant.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -66,5 +69,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(content, "SPARE_PLACES", 1)
     monkeypatch.setattr(report, "ENTRIES_PER_PAGE", 16)
     monkeypatch.setattr(store, "MAX_PENDING_CHANGES", 1)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
         yield

@@ -11,18 +11,101 @@ from waypost.sources.exports import PLACE_HEADER, RATING_HEADER
 
 NAN, INFINITY = float("nan"), float("inf")
 
-TYPES = [None, "", "null", "Inns", "inns", " Inns ", "Spa & Bath Houses", "Tea Rooms", "district", "a.b `c`", "\xa0Étapes"]
-NAMES = [None, "", " ", "Sea Breeze", "SEA BREEZE", " Sea Breeze ", "Tea_Leaf Bar24", 'The "Old" Pub, Ltd.', "Café\tArt",
-         "B&B (Pvt) Ltd", "x(pvt) ltd", "Mill & Sons co.", "Чай spa", "ｚ", "\U0001f600", "back\\slash"]
-ADDRESSES = [None, "", " , ,", "1, Quay, VELTHAL 03", "1 Quay Velthal 03", " 1, Quay, VELTHAL 03", "x, d'orv-kel 3rd, ",
-             'The "Annexe",\n2 Hill,\xa0ostra\t12 ', "two\r\nlines", "x, 12345", "N/A", "Long Lane, " * 300 + "straße"]
+TYPES = [
+    None,
+    "",
+    "null",
+    "Inns",
+    "inns",
+    " Inns ",
+    "Spa & Bath Houses",
+    "Tea Rooms",
+    "district",
+    "a.b `c`",
+    "\xa0Étapes",
+]
+NAMES = [
+    None,
+    "",
+    " ",
+    "Sea Breeze",
+    "SEA BREEZE",
+    " Sea Breeze ",
+    "Tea_Leaf Bar24",
+    'The "Old" Pub, Ltd.',
+    "Café\tArt",
+    "B&B (Pvt) Ltd",
+    "x(pvt) ltd",
+    "Mill & Sons co.",
+    "Чай spa",
+    "ｚ",
+    "\U0001f600",
+    "back\\slash",
+]
+ADDRESSES = [
+    None,
+    "",
+    " , ,",
+    "1, Quay, VELTHAL 03",
+    "1 Quay Velthal 03",
+    " 1, Quay, VELTHAL 03",
+    "x, d'orv-kel 3rd, ",
+    'The "Annexe",\n2 Hill,\xa0ostra\t12 ',
+    "two\r\nlines",
+    "x, 12345",
+    "N/A",
+    "Long Lane, " * 300 + "straße",
+]
 GRADES = ["A", "A", "B", "C", "Unrated", "a", " A", "", "Mill Lane"]
 DISTRICTS = ["Hot"] * 12 + ["Cold", "Cold", "Mild", "Mild", "cold", "Unknown", "N/A", "", "ｚ", "\U0001f600"]
 TAGS = ["pool", "pool", "view", "view", "Pool", "pets", "crèche", "wifi", ""]
-KEYWORDS = ["sea", "SEA", "sea breeze", "(pvt) ltd", "b&b", "&", "& sons", "co.", "ltd.", "café", "cafe", "", " ", "tea", "pub, ltd"]
-PREFERENCES = [None, "", "Inns", "Inns|Tea Rooms", "Inns|Inns", "Tea Rooms| Inns |null", "Nothing|", "Spa & Bath Houses|inns"]
-RATING_LINES = ["1,2,3.5", "007,9223372036854775807,5", "1,9223372036854775808,3", "1,2,0.99", "1,2,-1", "1,2,NaN", "1,2,",
-                "1,2", "1,2,3,4", " 1,2,3", '"1",2,3', "-1,2,3", "1,2.0,3", "1;2;3", "1,2,3.", "١,2,3", "", RATING_HEADER]
+KEYWORDS = [
+    "sea",
+    "SEA",
+    "sea breeze",
+    "(pvt) ltd",
+    "b&b",
+    "&",
+    "& sons",
+    "co.",
+    "ltd.",
+    "café",
+    "cafe",
+    "",
+    " ",
+    "tea",
+    "pub, ltd",
+]
+PREFERENCES = [
+    None,
+    "",
+    "Inns",
+    "Inns|Tea Rooms",
+    "Inns|Inns",
+    "Tea Rooms| Inns |null",
+    "Nothing|",
+    "Spa & Bath Houses|inns",
+]
+RATING_LINES = [
+    "1,2,3.5",
+    "007,9223372036854775807,5",
+    "1,9223372036854775808,3",
+    "1,2,0.99",
+    "1,2,-1",
+    "1,2,NaN",
+    "1,2,",
+    "1,2",
+    "1,2,3,4",
+    " 1,2,3",
+    '"1",2,3',
+    "-1,2,3",
+    "1,2.0,3",
+    "1;2;3",
+    "1,2,3.",
+    "١,2,3",
+    "",
+    RATING_HEADER,
+]
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
@@ -32,8 +115,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     user_ids = [*range(5, 60), 2**40]
 
     def listing() -> tuple:
-        return (pick(TYPES), pick(NAMES), pick(ADDRESSES), pick([None, *GRADES]), pick([None, " Hot ", *DISTRICTS]),
-                pick([None, "", "East", "West"]), pick([None, "Board"]))
+        areas = [None, " Hot ", *DISTRICTS], [None, "", "East", "West"], [None, "Board"]
+        return tuple(map(pick, (TYPES, NAMES, ADDRESSES, [None, *GRADES], *areas)))
 
     def place(place_id: int) -> tuple:
         place_type, name, address, _, _, division, authority = listing()
@@ -79,10 +162,16 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "place_files": list(enumerate([*place_texts, place_texts[1]], start=3)),
         "places": [place(place_id) for place_id in random.sample(place_ids, len(place_ids))],
         "place_updates": with_copies([update(update_id) for update_id in range(160)]),
-        "travellers": [(user_id, pick([None, "Nowhere", *DISTRICTS]), pick(PREFERENCES)) for user_id in [*user_ids, 61, 62]],
+        "travellers": [
+            (user_id, pick([None, "Nowhere", *DISTRICTS]), pick(PREFERENCES)) for user_id in [*user_ids, 61, 62]
+        ],
         "ratings": with_copies([rating() for _ in range(1500)]),
         "rating_files": list(enumerate([*rating_texts, ""])),
-        "candidate_scores": with_copies([(often_first(user_ids) or 998, often_first(place_ids), pick(scores)) for _ in range(500)]),
+        "candidate_scores": with_copies(
+            [(often_first(user_ids) or 998, often_first(place_ids), pick(scores)) for _ in range(500)]
+        ),
         "districts": [("Hot", "North"), ("Cold", "North"), ("Mild", "Unknown"), ("Empty", "South")],
-        "tag_rules": [(rule_id, keyword, pick(["one", "two", "three"])) for rule_id, keyword in enumerate(KEYWORDS * 2)],
+        "tag_rules": [
+            (rule_id, keyword, pick(["one", "two", "three"])) for rule_id, keyword in enumerate(KEYWORDS * 2)
+        ],
     }

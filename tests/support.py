@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,15 +60,41 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     """The same rows in any order, with a tolerance on floats alone."""
     actual, expected = _in_order(actual), _in_order(expected)
     assert actual == [
-        tuple(pytest.approx(value, rel=1e-9, abs=1e-9, nan_ok=True) if isinstance(value, float) else value for value in row)
+        tuple(
+            pytest.approx(value, rel=1e-9, abs=1e-9, nan_ok=True) if isinstance(value, float) else value
+            for value in row
+        )
         for row in expected
     ]
 
 
+def current_plan(rows: DataFrame) -> str:
+    """The physical plan of a query, as far as Spark has adapted it."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan that a query ends up running."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return current_plan(rows)
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of everything that is checkpointed or written inside the block."""
+    plans = []
+
+    def recording(original: Callable) -> Callable:
+        def record(rows: DataFrame):
+            plans.append(current_plan(rows))
+            return original(rows)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "checkpoint", recording(ClassicDataFrame.checkpoint))
+        patch.setattr(ClassicDataFrame, "write", property(recording(ClassicDataFrame.write.fget)))
+        yield plans
 
 
 @contextmanager
@@ -99,4 +126,6 @@ def stop_before_commit(table: str, label: str = ""):
 
 def _in_order(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
-    return sorted(map(tuple, rows), key=lambda row: [repr(round(v, 6) + 0.0 if isinstance(v, float) else v) for v in row])
+    return sorted(
+        map(tuple, rows), key=lambda row: [repr(round(v, 6) + 0.0 if isinstance(v, float) else v) for v in row]
+    )

@@ -59,7 +59,10 @@ def test_district_clusters(spark, request, folder):
 def test_input_order_does_not_change_the_clusters(spark, small_dir):
     shuffled = read_table(spark, small_dir, "places").orderBy(F.rand(3)).repartition(5)
     again = clustering.cluster_districts(type_profiles(shuffled, ["district"]))
-    assert_same_rows(again.select("district", "cluster_id"), clusters.cluster_districts(spark, small_dir).select("district", "cluster_id"))
+    assert_same_rows(
+        again.select("district", "cluster_id"),
+        clusters.cluster_districts(spark, small_dir).select("district", "cluster_id"),
+    )
 
 
 def test_fewer_clusters_only_if_fewer_profiles_differ(spark):
@@ -119,13 +122,17 @@ def test_traveller_clusters(spark, request, folder):
     cost, fit = cost_and_fit(vectors, found.cluster_id)
     assert found.n_ratings.to_dict() == counts.sum(axis=1).to_dict()
     assert set(found.cluster_id) == {0, 1, 2, 3}
-    assert list(found.cluster_label) == list((counts.groupby(found.cluster_id).sum().idxmax(axis=1) + "-heavy")[found.cluster_id])
+    assert list(found.cluster_label) == list(
+        (counts.groupby(found.cluster_id).sum().idxmax(axis=1) + "-heavy")[found.cluster_id]
+    )
     assert fit >= 0.9
     assert cost <= 0.85 * np.square(vectors - vectors.mean()).to_numpy().sum()
 
 
 def test_the_wide_profile_has_a_column_for_every_awkward_type(spark, tmp_path):
-    places = district_places(spark, {"a": {None: 1, "": 2, "null": 3, "Inns": 4}, "b": {"inns": 5, "District": 6, "x.`y`": 7}})
+    places = district_places(
+        spark, {"a": {None: 1, "": 2, "null": 3, "Inns": 4}, "b": {"inns": 5, "District": 6, "x.`y`": 7}}
+    )
     write_district_profile(places, Outputs(spark, tmp_path))
     wide = spark.read.parquet(f"{tmp_path}/district_profile/*")
     assert wide.columns == ["district", "null", "_", "District_", "Inns", "inns_", "null_", "x.`y`"]
@@ -135,3 +142,13 @@ def test_the_wide_profile_has_a_column_for_every_awkward_type(spark, tmp_path):
 def test_too_many_types_are_refused_rather_than_collected(spark):
     with settings(spark, {"spark.sql.pivotMaxValues": "2"}), pytest.raises(ValueError, match="more than 2 place types"):
         type_profiles(district_places(spark, {"a": {"x": 1, "y": 1, "z": 1}}), ["district"])
+
+
+def test_the_summary_adds_up_each_cluster(spark, odd_dir):
+    members = clusters.cluster_districts(spark, odd_dir).toPandas()
+    members = members.sort_values(["total", "district"], ascending=[False, True])
+    expected = [
+        (cluster, label, len(rows), rows.total.sum().item(), rows.district.iloc[0], rows.training_cost.iloc[0].item())
+        for (cluster, label), rows in members.groupby(["cluster_id", "cluster_label"])
+    ]
+    assert_same_rows(clusters.cluster_summary(spark, odd_dir), expected)

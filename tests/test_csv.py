@@ -21,7 +21,9 @@ AWKWARD_PIECES = ["a", "é", " ", "\t", ",", '"', '""', "\\", "\n", "\r\n", "\r"
 
 def awkward_rows(width: int, n: int) -> list[tuple[str, ...]]:
     random = Random(width)
-    return [tuple("".join(random.choices(AWKWARD_PIECES, k=random.randint(0, 4))) for _ in range(width)) for _ in range(n)]
+    return [
+        tuple("".join(random.choices(AWKWARD_PIECES, k=random.randint(0, 4))) for _ in range(width)) for _ in range(n)
+    ]
 
 
 def as_csv(rows, header: str = PLACE_HEADER) -> str:
@@ -43,7 +45,9 @@ def land(folder, **files: str) -> str:
 
 def test_whatever_a_csv_writer_wrote_comes_back(spark):
     rows = awkward_rows(7, 1500)
-    assert_same_rows(parsed(spark, as_csv(rows)).select(*LISTING_COLUMNS), [[value or None for value in row] for row in rows])
+    assert_same_rows(
+        parsed(spark, as_csv(rows)).select(*LISTING_COLUMNS), [[value or None for value in row] for row in rows]
+    )
 
 
 def test_a_field_of_a_million_characters_is_read_whole(spark):
@@ -51,7 +55,9 @@ def test_a_field_of_a_million_characters_is_read_whole(spark):
     assert_same_rows(parsed(spark, as_csv([row])).select(*LISTING_COLUMNS), [row])
 
 
-@pytest.mark.parametrize("record", ["a,b,c,d,e,f", "a,b,c,d,e,f,g,", 'a,b,c,d,e,f,"cut\n', 'a,b,c,d,e,f,"cut""', 'a,"b"x,c,d,e,f,g', " "])
+@pytest.mark.parametrize(
+    "record", ["a,b,c,d,e,f", "a,b,c,d,e,f,g,", 'a,b,c,d,e,f,"cut\n', 'a,b,c,d,e,f,"cut""', 'a,"b"x,c,d,e,f,g', " "]
+)
 def test_malformed_records_keep_their_text(spark, record):
     rows = parsed(spark, f"{PLACE_HEADER}\n1,2,3,4,5,6,7\n\n{record}")
     assert_same_rows(rows.select("place_type", "malformed_record"), [("1", None), (None, record)])
@@ -67,7 +73,9 @@ def test_a_folder_of_place_files_is_ingested(spark, tmp_path):
     outputs = Outputs(spark, tmp_path / "out")
     assert ingest_place_files(source, outputs) == ScreeningCounts(accepted=1, quarantined=2)
     assert_same_rows(outputs.listings.accepted(), [(7, "Inns", "Two\r\nLines", 'a"b\\', None, None, None, " ", None)])
-    assert_same_rows(outputs.listings.quarantined().select("file_id", "malformed_record"), [(7, "short"), (8, 'Inns,Cut,"1, Qu')])
+    assert_same_rows(
+        outputs.listings.quarantined().select("file_id", "malformed_record"), [(7, "short"), (8, 'Inns,Cut,"1, Qu')]
+    )
 
 
 def test_a_folder_of_rating_files_is_ingested(spark, tmp_path):

@@ -14,9 +14,13 @@ from waypost.queries import audience
 def long_tail_dir(tmp_path_factory) -> str:
     """More users and places than any of the sketches can hold exactly."""
     random = np.random.default_rng(3)
-    place_ids = np.where(random.random(300_000) < 0.6, random.zipf(1.3, 300_000) % 150_000, random.integers(150_000, size=300_000))
+    place_ids = np.where(
+        random.random(300_000) < 0.6, random.zipf(1.3, 300_000) % 150_000, random.integers(150_000, size=300_000)
+    )
     ratings = zip(random.integers(2**40, size=len(place_ids)).tolist(), place_ids.tolist(), [3.0] * len(place_ids))
-    places = [{"place_id": i, "place_type": [None, "Inns"][i % 2], "district": f"d{min(i % 9, 2)}"} for i in range(150_000)]
+    places = [
+        {"place_id": i, "place_type": [None, "Inns"][i % 2], "district": f"d{min(i % 9, 2)}"} for i in range(150_000)
+    ]
     return write_tables(tmp_path_factory.mktemp("long-tail"), ratings=ratings, places=places)
 
 
@@ -26,7 +30,9 @@ def data_dir(request) -> str:
 
 
 def test_raters_per_district(spark, data_dir):
-    per_district = valid_ratings(data_dir).merge(pd.read_parquet(f"{data_dir}/places.parquet")).groupby("district").user_id
+    per_district = (
+        valid_ratings(data_dir).merge(pd.read_parquet(f"{data_dir}/places.parquet")).groupby("district").user_id
+    )
     found = audience.approx_raters_per_district(spark, data_dir).toPandas().set_index("district").sort_index()
     assert found.n_ratings.to_dict() == per_district.size().to_dict()
     assert ((found.approx_users - per_district.nunique()).abs() <= np.maximum(0.05 * per_district.nunique(), 2)).all()
@@ -36,12 +42,18 @@ def test_popularity_quantiles(spark, data_dir):
     places = pd.read_parquet(f"{data_dir}/places.parquet")
     counts = places.place_id.map(valid_ratings(data_dir).place_id.value_counts()).fillna(0)
     found = audience.approx_popularity_quantiles(spark, data_dir).collect()
-    assert {(row.place_type, row.percentile) for row in found} == {(t, p) for t in set(places.place_type) for p in (10, 50, 90, 99)}
+    assert {(row.place_type, row.percentile) for row in found} == {
+        (t, p) for t in set(places.place_type) for p in (10, 50, 90, 99)
+    }
     for row in found:
         own = counts[places.place_type.isin([row.place_type])]
         assert row.n_places == len(own)
         assert (own == row.approx_ratings).any()
-        assert 100 * (own < row.approx_ratings).mean() - 0.5 <= row.percentile <= 100 * (own <= row.approx_ratings).mean() + 0.5
+        assert (
+            100 * (own < row.approx_ratings)
+            .mean() - 0.5 <= row.percentile <= 100 * (own <= row.approx_ratings)
+            .mean() + 0.5
+        )
 
 
 def test_most_rated_places(spark, data_dir):

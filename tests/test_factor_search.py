@@ -42,7 +42,10 @@ def test_exact_lists_with_ties_zero_vectors_and_users_who_saw_nearly_all(spark,
 
 def test_lists_whose_best_scores_are_all_negative(spark):
     users, places = -np.ones((2, 2)), np.arange(1.0, 61.0).reshape(30, 2)
-    assert_same_rows(top_places(side(spark, "user", users), side(spark, "place", places), head_size=12), brute_force(users, places, 10))
+    assert_same_rows(
+        top_places(side(spark, "user", users), side(spark, "place", places), head_size=12),
+        brute_force(users, places, 10),
+    )
 
 
 def random_model() -> tuple[np.ndarray, np.ndarray]:
@@ -65,4 +68,6 @@ def test_a_shortlist_is_short_and_knows_its_recall(spark):
     shortlisted, recall = shortlist(side(spark, "user", users), side(spark, "place", places), 10, Scouting(n_scouts=60))
     kept = {row.place_id for row in shortlisted.collect()}
     assert len(kept) < len(places) / 10
-    assert recall == pytest.approx(np.mean([place in kept for *_, place, _ in brute_force(users, places, 10)]), abs=0.02)
+    assert recall == pytest.approx(
+        np.mean([place in kept for *_, place, _ in brute_force(users, places, 10)]), abs=0.02
+    )

@@ -51,7 +51,10 @@ def test_city_is_the_last_piece_without_its_number(spark):
 
 
 def test_city_of_a_very_long_address(spark):
-    addresses = ["Lane, " * 100_000 + "kel 7" + ", " * 100_000, "x," + " " * 200_000 + "kel" + " " * 200_000 + "7" * 200_000]
+    addresses = [
+        "Lane, " * 100_000 + "kel 7" + ", " * 100_000,
+        "x," + " " * 200_000 + "kel" + " " * 200_000 + "7" * 200_000,
+    ]
     assert evaluate(spark, city_of("text"), addresses) == ["Kel", "Kel"]
 
 
@@ -62,7 +65,12 @@ def test_title_case_and_strip_agree_with_python(spark):
 
 
 def test_type_slug(spark):
-    cases = {None: "unknown", "": "unknown", "Spa & Bath Houses": "spa-and-bath-houses", "\tTea  Rooms\xa0": "tea--rooms"}
+    cases = {
+        None: "unknown",
+        "": "unknown",
+        "Spa & Bath Houses": "spa-and-bath-houses",
+        "\tTea  Rooms\xa0": "tea--rooms",
+    }
     check(spark, type_slug("text"), cases)
 
 
@@ -93,7 +101,9 @@ def test_marked_text_contains_exactly_the_whole_phrases(spark):
         return any(not any(c.isalnum() or c == "_" for c in (padded[i - 1], padded[i + len(phrase)])) for i in starts)
 
     pairs = [pair for pair in zip(random_texts("aZ_é .(", 10), random_texts("Az .(", 3)) if pair[1]]
-    found = evaluate(spark, with_word_edges("text").contains(with_word_edges("phrase")), pairs, "text string, phrase string")
+    found = evaluate(
+        spark, with_word_edges("text").contains(with_word_edges("phrase")), pairs, "text string, phrase string"
+    )
     assert found == [occurs_whole(*pair) for pair in pairs]
     assert any(found)
 

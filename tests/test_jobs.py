@@ -54,7 +54,10 @@ def test_screening_loses_no_rating(spark, odd_dir, tmp_path):
     ratings, travellers, places = read_tables(spark, odd_dir, "ratings", "travellers", "places")
     counts = quality.validate_ratings(ratings, travellers, places, outputs)
     accepted, quarantined = outputs.screened_ratings.accepted(), outputs.screened_ratings.quarantined()
-    assert (counts.accepted, counts.quarantined) == (accepted.where("status = 'ok'").count(), quarantined.where("status != 'ok'").count())
+    assert (counts.accepted, counts.quarantined) == (
+        accepted.where("status = 'ok'").count(),
+        quarantined.where("status != 'ok'").count(),
+    )
     assert_same_rows(accepted.union(quarantined).drop("status"), ratings)
 
 
@@ -80,7 +83,10 @@ def test_merging_places_survives_a_stop_and_a_replay(spark, odd_dir, tmp_path):
 def test_rating_deliveries_may_come_backwards_twice_or_be_interrupted(spark, odd_dir, tmp_path):
     outputs = Outputs(spark, tmp_path)
     deliveries = list(monthly_deliveries(read_table(spark, odd_dir, "ratings")))[::-1]
-    for table, load in (("current_ratings", merge.merge_current_ratings), ("rating_history", merge.load_rating_history)):
+    for table, load in (
+        ("current_ratings", merge.merge_current_ratings),
+        ("rating_history", merge.load_rating_history),
+    ):
         with stop_before_commit(table, label=deliveries[1][0]):
             for label, delivery in deliveries:
                 load(delivery, label, outputs)
@@ -89,7 +95,9 @@ def test_rating_deliveries_may_come_backwards_twice_or_be_interrupted(spark, odd
     merge.merge_current_ratings(deliveries[-1][1], "sent-again-under-another-name", outputs)
     assert_same_rows(outputs.current_ratings.read(), run_sql(loading.UPSERT_CURRENT_RATINGS_SQL, odd_dir)[1])
     assert_same_rows(outputs.rating_history.read().drop("rated_on"), read_table(spark, odd_dir, "ratings"))
-    assert_same_rows(daily_arrivals(outputs.rating_history.read()), run_sql(loading.LOAD_RATINGS_BY_DAY_SQL, odd_dir)[1])
+    assert_same_rows(
+        daily_arrivals(outputs.rating_history.read()), run_sql(loading.LOAD_RATINGS_BY_DAY_SQL, odd_dir)[1]
+    )
 
 
 def test_a_lookup_tells_a_missing_store_from_an_unknown_user(spark, tmp_path):
@@ -101,7 +109,10 @@ def test_a_lookup_tells_a_missing_store_from_an_unknown_user(spark, tmp_path):
     scores = [(user, place, score) for user in (2, 3, 2**40) for place, score in ((5, 0.1), (2**62 + 1, 4.7))]
     assert publish_candidates(frame(spark, scores, CANDIDATE_SCORES), places, outputs) == 3
     for user in (2, 3, 2**40):
-        found = [(entry.place_id, entry.Name, entry.Tags, entry.pred_rating) for entry in outputs.recommendations.lookup(user)]
+        found = [
+            (entry.place_id, entry.Name, entry.Tags, entry.pred_rating)
+            for entry in outputs.recommendations.lookup(user)
+        ]
         assert found == [(2**62 + 1, ' "Mill" ', "", 4.7), (5, None, None, 0.1)]
     with pytest.raises(UnknownUser):
         outputs.recommendations.lookup(1)

@@ -15,7 +15,14 @@ from waypost.plans.outputs import Outputs
 from waypost.plans.report import analytics_report
 from waypost.sources.tables import read_table, table_path
 
-TYPES = ("Restaurants", "Spa & Wellness Centers", "Spice Gardens", "Tourist Shops", "Travel Agents", "Water Sports Centers")
+TYPES = (
+    "Restaurants",
+    "Spa & Wellness Centers",
+    "Spice Gardens",
+    "Tourist Shops",
+    "Travel Agents",
+    "Water Sports Centers",
+)
 
 # Places per district and type, largest district first. The strays stand for text that slid into the column.
 COUNTS = {
@@ -53,7 +60,9 @@ KNOWN_COST = 48.579562
 
 @pytest.fixture(scope="module")
 def known_dir(tmp_path_factory) -> str:
-    listings = [(district, kind) for district, counts in COUNTS.items() for kind, n in zip(TYPES, counts) for _ in range(n)]
+    listings = [
+        (district, kind) for district, counts in COUNTS.items() for kind, n in zip(TYPES, counts) for _ in range(n)
+    ]
     places = [{"place_id": i, "district": d, "place_type": t, "grade": "Unrated"} for i, (d, t) in enumerate(listings)]
     return write_tables(tmp_path_factory.mktemp("known"), places=places)
 

@@ -7,13 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, valid_ratings
+from tests.support import assert_same_rows, run_sql, valid_ratings
 from waypost.operators import evaluation, joins, recommending
 from waypost.operators.factorisation import ModelSettings, TrainingSet, train
 from waypost.operators.hybrid import Blend, hybrid_recommendations
 from waypost.plans.outputs import Outputs
 from waypost.plans.recommend import recommend_places, train_and_save, write_approximate_lists
-from waypost.queries import models
+from waypost.queries import audience, models, neighbours, serving
 from waypost.sources.tables import read_table, read_tables, table_path
 
 
@@ -50,10 +50,14 @@ def assert_best_lists(entries, users: pd.DataFrame, places: pd.DataFrame, seen:
     scores = (users @ places.T).astype("float32").rename_axis(index="user_id", columns="place_id").stack()
     if seen is not None:
         scores = scores[~scores.index.isin(pd.MultiIndex.from_frame(seen[["user_id", "place_id"]]))]
-    best = scores.sort_values(ascending=False, kind="stable").groupby("user_id").head(10).reset_index(name="pred_rating")
+    best = (
+        scores.sort_values(ascending=False, kind="stable").groupby("user_id").head(10).reset_index(name="pred_rating")
+    )
     best = best.assign(rank=best.groupby("user_id").cumcount() + 1).sort_values(["user_id", "rank"])
     found = entries.toPandas().sort_values(["user_id", "rank"])
-    assert found[["user_id", "rank", "place_id"]].values.tolist() == best[["user_id", "rank", "place_id"]].values.tolist()
+    assert found[["user_id", "rank", "place_id"]].values.tolist() == best[
+        ["user_id", "rank", "place_id"]
+    ].values.tolist()
     assert np.allclose(found.pred_rating, best.pred_rating, atol=1e-5)
 
 
@@ -90,10 +94,17 @@ def test_a_model_is_reloaded_with_its_settings_and_repeats_with_its_seed(spark,
 @pytest.mark.parametrize("unseen_only", [False, True])
 def test_published_lists_are_the_best_under_the_saved_model(spark, odd_dir, tmp_path, unseen_only):
     outputs, ratings = Outputs(spark, tmp_path), valid_ratings(odd_dir)
-    served = recommend_places(table_path(odd_dir, "ratings"), table_path(odd_dir, "places"), outputs, unseen_only=unseen_only)
+    served = recommend_places(
+        table_path(odd_dir, "ratings"), table_path(odd_dir, "places"), outputs, unseen_only=unseen_only
+    )
     factors = outputs.model.load().factors
     assert served == len(outputs.recommendations.read().collect())
-    assert_best_lists(outputs.recommendations.entries(), vectors(factors, "user"), vectors(factors, "place"), ratings if unseen_only else None)
+    assert_best_lists(
+        outputs.recommendations.entries(),
+        vectors(factors, "user"),
+        vectors(factors, "place"),
+        ratings if unseen_only else None,
+    )
 
 
 def test_unseen_lists_are_new_good_and_personal(spark, small_dir):
@@ -128,7 +139,9 @@ def test_held_out_predictions_beat_the_mean_and_see_no_held_out_value(spark, sma
     predicted = models.predict_held_out_ratings(spark, small_dir)
     assert_same_rows(predicted.drop("pred_rating"), pairs.itertuples(index=False))
     rows = predicted.toPandas()
-    assert np.linalg.norm(rows.pred_rating - rows.mean_rating) <= 0.9 * np.linalg.norm(training.rating.mean() - rows.mean_rating)
+    assert np.linalg.norm(rows.pred_rating - rows.mean_rating) <= 0.9 * np.linalg.norm(
+        training.rating.mean() - rows.mean_rating
+    )
 
     flipped = F.expr(f"if(rated_at >= TIMESTAMP_NTZ '{held_out.rated_at.min()}', 6 - rating, rating)")
     again = evaluation.predict_held_out(read_table(spark, small_dir, "ratings").withColumn("rating", flipped))
@@ -152,7 +165,9 @@ def test_hybrid_lists_serve_everyone_with_varied_unrated_places(spark, tiny_dir)
     travellers = travellers.union(spark.createDataFrame([(-1, None, None)], travellers.schema))
     model = train(ratings)
     varied, plain = (
-        hybrid_recommendations(model, ratings, places, travellers, blend=blend).toPandas().sort_values(["user_id", "rank"])
+        hybrid_recommendations(model, ratings, places, travellers, blend=blend).toPandas().sort_values(
+            ["user_id", "rank"]
+        )
         for blend in (Blend(), Blend(same_type_discount=1.0, same_name_discount=1.0))
     )
     rated = valid_ratings(tiny_dir)
@@ -165,3 +180,26 @@ def test_hybrid_lists_serve_everyone_with_varied_unrated_places(spark, tiny_dir)
     predicted = ((plain.pred_rating - 1) / 4).clip(0, 1).fillna(0.5)
     assert np.allclose(plain.score, 0.6 * predicted + 0.2 * plain.tag_similarity + 0.2 * plain.weight / 7)
     assert plain.tag_similarity.between(0, 1 + 1e-9).all() and plain.tag_similarity.max() > 0.5
+
+
+def test_the_backtest_scores_lists_from_earlier_ratings_on_later_likes(spark, odd_dir):
+    training, held_out = split(valid_ratings(odd_dir))
+    travellers = pd.read_parquet(table_path(odd_dir, "travellers")).user_id
+    likes = held_out[(held_out.rating >= 4) & held_out.user_id.isin(travellers)].groupby("user_id").place_id.agg(set)
+    before_the_split = f"""
+        WITH ratings AS (FROM main.ratings WHERE rated_at IS NULL OR rated_at < '{held_out.rated_at.min()}'),
+             candidate_scores AS (FROM main.candidate_scores LIMIT 0)
+    """
+    found = models.recommender_backtest(spark, odd_dir).toPandas().set_index("recommender")
+    assert set(found.n_users) == {len(likes)}
+    assert found.n_served["rating_model"] == likes.index.isin(training.user_id).sum()
+    for name, statement in {
+        "liked_tags": neighbours.RECOMMEND_BY_TAGS_SQL,
+        "stated_preferences": audience.AFFINITY_TOP_PLACES_SQL,
+        "popular_near_home": serving.RECOMMEND_WITH_FALLBACK_SQL,
+    }.items():
+        _, entries = run_sql(f"{before_the_split} SELECT user_id, place_id FROM ({statement})", odd_dir)
+        hits = [user for user, place in entries if place in likes.get(user, ())]
+        assert hits
+        assert found.precision_at_10[name] == pytest.approx(len(hits) / 10 / len(likes))
+        assert found.recall_at_10[name] == pytest.approx(sum(1 / len(likes[user]) for user in hits) / len(likes))

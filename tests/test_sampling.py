@@ -24,7 +24,9 @@ def assert_counts_are_likely(observed: Counter, expected: dict) -> None:
 
 
 def test_users_are_uniform_over_districts_and_pairs_of_types(spark):
-    places = [{"district": "Hot", "place_type": "a"}] * 50 + [{"district": d, "place_type": t} for d, t in (("", "b"), ("N/A", "c"), ("Hot", None))]
+    places = [{"district": "Hot", "place_type": "a"}] * 50 + [
+        {"district": d, "place_type": t} for d, t in (("", "b"), ("N/A", "c"), ("Hot", None))
+    ]
     users = sampling.sample_users(frame(spark, places, PLACES), 3000).collect()
     assert sorted(user.user_id for user in users) == list(range(1, 3001))
     assert_counts_are_likely(Counter(user.home_district for user in users), dict.fromkeys(["Hot", "", "N/A"], 1000))
@@ -74,11 +76,17 @@ def test_ratings_follow_the_exact_distribution_of_rejection_sampling(spark, odd_
 def test_draws_do_not_depend_on_input_order_or_join_strategy(spark, tiny_dir, request):
     users, ratings = audience.sample_users(spark, tiny_dir), audience.sample_ratings(spark, tiny_dir)
     request.getfixturevalue("as_if_huge")
-    travellers, places = (rows.orderBy(F.rand(1)).repartition(3) for rows in read_tables(spark, tiny_dir, "travellers", "places"))
+    travellers, places = (
+        rows.orderBy(F.rand(1)).repartition(3) for rows in read_tables(spark, tiny_dir, "travellers", "places")
+    )
     assert_same_rows(sampling.sample_users(places, 300), users)
-    assert_same_rows(sampling.sample_ratings(sampling.choices(travellers, "user_id"), sampling.choices(places, "place_id")), ratings)
+    assert_same_rows(
+        sampling.sample_ratings(sampling.choices(travellers, "user_id"), sampling.choices(places, "place_id")), ratings
+    )
 
 
 def test_another_seed_draws_other_users(spark, tiny_dir):
     places = read_table(spark, tiny_dir, "places")
-    assert set(sampling.sample_users(places, 50, seed=1).collect()) != set(sampling.sample_users(places, 50, seed=2).collect())
+    assert set(sampling.sample_users(places, 50, seed=1).collect()) != set(
+        sampling.sample_users(places, 50, seed=2).collect()
+    )

@@ -35,7 +35,9 @@ def forget_last_commit(output) -> None:
 
 
 @pytest.mark.parametrize(("job_type", "source", "stopped_table", "statement"), STOPS, ids=[stop[2] for stop in STOPS])
-def test_stops_before_and_after_a_write_lose_and_double_nothing(spark, odd_dir, tmp_path, job_type, source, stopped_table, statement):
+def test_stops_before_and_after_a_write_lose_and_double_nothing(
+    spark, odd_dir, tmp_path, job_type, source, stopped_table, statement
+):
     landing, output = tmp_path / "landing", tmp_path / "output"
     landing.mkdir()
     rows = pq.read_table(table_path(odd_dir, source))

@@ -135,7 +135,8 @@ def export_csv(spark: SparkSession, output: str, catalogue: str = "", travellers
     if not (catalogue or travellers or ratings):
         raise InputError("export-csv needs --catalogue, --travellers or --ratings")
     outputs = Outputs(spark, output)
-    for export, source in {outputs.places_csv: catalogue, outputs.users_csv: travellers, outputs.ratings_csv: ratings}.items():
+    exports = {outputs.places_csv: catalogue, outputs.users_csv: travellers, outputs.ratings_csv: ratings}
+    for export, source in exports.items():
         if source:
             export.replace(read_checked(spark, source, export.schema))
             print(export.location())
@@ -173,7 +174,13 @@ def merge_ratings(spark: SparkSession, delivery: str, label: str, output: str) -
 
 
 def stream(
-    spark: SparkSession, job: str, source: str, output: str, catalogue: str = "", every: str = "", files_per_batch: int = 0
+    spark: SparkSession,
+    job: str,
+    source: str,
+    output: str,
+    catalogue: str = "",
+    every: str = "",
+    files_per_batch: int = 0,
 ) -> None:
     """Process the files that have landed in a folder; with --every '1 minute', keep doing so."""
     if job not in STREAMS:
@@ -183,7 +190,10 @@ def stream(
         raise InputError(f"{job} needs --catalogue")
     fixed_inputs = [read_checked(spark, catalogue, PLACES)] if job_type is DailyDistrictRatings else []
     running = job_type(spark, output, *fixed_inputs)
-    arrivals = parquet_feed(spark, source, schema, files_per_batch) if schema else csv_file_feed(spark, source, files_per_batch)
+    if schema is None:
+        arrivals = csv_file_feed(spark, source, files_per_batch)
+    else:
+        arrivals = parquet_feed(spark, source, schema, files_per_batch)
     if every:
         running.start(arrivals, processingTime=every)
         spark.streams.awaitAnyTermination()

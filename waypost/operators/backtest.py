@@ -36,7 +36,9 @@ def compare_recommenders(
     """
     spark = ratings.sparkSession
     earlier, recent = split_by_time(ratings)
-    likes = pin(recent.where(is_like()).join(travellers, "user_id", "left_semi").select("user_id", "place_id", "rating"))
+    likes = pin(
+        recent.where(is_like()).join(travellers, "user_id", "left_semi").select("user_id", "place_id", "rating")
+    )
     n_users = F.lit(likes.select("user_id").distinct().count()).cast("bigint")
     no_lists = spark.createDataFrame([], LIST_ENTRIES).limit(0)
     recommenders = {

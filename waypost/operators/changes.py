@@ -81,5 +81,6 @@ def catalogue_changes(places: DataFrame, updates: DataFrame) -> DataFrame:
 def apply_moves(counts: DataFrame, moves: DataFrame) -> DataFrame:
     """Counts per district and type, less each move's ``before`` and plus its ``after``; empty groups go."""
     steps = moves.selectExpr("stack(2, -1, before, 1, after) AS (n_places, listing)").dropna()
-    steps = steps.select("n_places", "listing.*").withColumn("grade_a_count", F.col("n_places") * has_top_grade().cast("int"))
-    return sum_counts(counts.unionByName(steps.drop("grade")), *COUNT_KEY).where("n_places > 0")
+    signed_grade_a = (F.col("n_places") * has_top_grade().cast("int")).alias("grade_a_count")
+    steps = steps.select("n_places", "listing.*").select(*COUNT_KEY, "n_places", signed_grade_a)
+    return sum_counts(counts.unionByName(steps), *COUNT_KEY).where("n_places > 0")

@@ -44,9 +44,8 @@ def kmeans(points: DataFrame, k: int, seed: int = DEFAULT_SEED, restarts: int =
         raise RuntimeError(f"k-means found no {k} non-empty clusters")
 
     best = min(in_parallel(points.sparkSession, fit, range(restarts)), key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors).select(
-        *points.columns, F.col("prediction").alias("cluster_id"), F.lit(best.summary.trainingCost).alias("training_cost")
-    )
+    cost = F.lit(best.summary.trainingCost).alias("training_cost")
+    return best.transform(vectors).select(*points.columns, F.col("prediction").alias("cluster_id"), cost)
 
 
 def kmeans_from(points: DataFrame, start: Sequence[Sequence[float]], iterations: int = MAX_ITERATIONS) -> DataFrame:
@@ -77,7 +76,9 @@ def with_labels(clustered: DataFrame, profiles: Profiles) -> DataFrame:
     return clustered.join(F.broadcast(one_row_per_cluster), "cluster_id")
 
 
-def cluster_districts(profiles: Profiles, k: int = N_CLUSTERS, seed: int = DEFAULT_SEED, restarts: int = 1) -> DataFrame:
+def cluster_districts(
+    profiles: Profiles, k: int = N_CLUSTERS, seed: int = DEFAULT_SEED, restarts: int = 1
+) -> DataFrame:
     """Labelled clusters of standardised profiles."""
     if not profiles.types:
         return _no_clusters(profiles)
@@ -113,7 +114,9 @@ def cluster_cities(places: DataFrame, k: int = N_CLUSTERS) -> DataFrame:
     return kmeans_from(points, [city.vector for city in largest])
 
 
-def cluster_travellers(ratings: DataFrame, places: DataFrame, k: int = N_CLUSTERS, seed: int = DEFAULT_SEED) -> DataFrame:
+def cluster_travellers(
+    ratings: DataFrame, places: DataFrame, k: int = N_CLUSTERS, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Labelled clusters of users by the mix of types that they rate."""
     typed = ratings.where(is_valid()).join(places.select("place_id", "place_type").dropna(), "place_id")
     profiles = type_profiles(typed, ["user_id"])
@@ -123,6 +126,7 @@ def cluster_travellers(ratings: DataFrame, places: DataFrame, k: int = N_CLUSTER
 
 
 def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the ``cluster_id`` of the first centre that is as near as any, give or take the tolerance."""
     listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres.tolist())
     squared_distance = "aggregate(zip_with(vector, centre, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap)"
     is_nearest = f"transform(distances, distance -> distance <= array_min(distances) + {TIE_TOLERANCE}D)"

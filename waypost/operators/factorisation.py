@@ -125,7 +125,9 @@ class TrainingSet:
     def _reunite(self, per_shard: DataFrame, settings: ModelSettings) -> RatingModel:
         """Give each split user or place the one vector that best fits all of its ratings."""
         per_entity = per_shard.groupBy("side", "entity_id").agg(
-            F.sum("n_ratings").alias("n_ratings"), F.min_by("factors", "shard").alias("factors"), F.count("*").alias("shards")
+            F.sum("n_ratings").alias("n_ratings"),
+            F.min_by("factors", "shard").alias("factors"),
+            F.count("*").alias("shards"),
         )
         per_entity = pin(per_entity)
         model = RatingModel(per_entity.drop("shards"), settings)
@@ -156,13 +158,17 @@ def solve_side(model: RatingModel, ratings: DataFrame, side: str) -> DataFrame:
     moments = (
         ratings.join(model.side(other), f"{other}_id")
         .groupBy(F.col(f"{side}_id").alias("entity_id"))
-        .agg(F.count("*").alias("n_ratings"), vector_to_array(Summarizer.mean(array_to_vector(products))).alias("moments"))
+        .agg(
+            F.count("*").alias("n_ratings"),
+            vector_to_array(Summarizer.mean(array_to_vector(products))).alias("moments"),
+        )
     )
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             vectors = solve_ridge(to_matrix(batch["moments"]), regularisation).astype(np.float32)
-            yield batch.drop_columns("moments").append_column("factors", to_lists(vectors, np.full(vectors.shape, True)))
+            factors = to_lists(vectors, np.full(vectors.shape, True))
+            yield batch.drop_columns("moments").append_column("factors", factors)
 
     return moments.select(F.lit(side).alias("side"), "*").mapInArrow(solve, FACTORS)
 
@@ -178,6 +184,10 @@ def _number_slots(sharded: DataFrame) -> Numbered:
 
 
 def _block_count(n_ratings: int) -> int:
-    """Blocks exchange factors pairwise, so their number doubles only with eight times the ratings, until they are full."""
+    """How many blocks MLlib cuts each side into.
+
+    Every block sends factors to every other, so their number doubles only with eight times the
+    ratings. Once blocks are full it grows in proportion.
+    """
     balanced = 2 ** round(math.log(max(n_ratings / RATINGS_FOR_ONE_BLOCK, 1), 8))
     return max(balanced, math.ceil(n_ratings / MAX_RATINGS_PER_BLOCK))

@@ -39,10 +39,11 @@ def partner_lists(visits: DataFrame) -> DataFrame:
     the place's ``needed`` and ``is_hot``, which are passed on. A user with several parts is spread
     over a square of tiles, in which the places of one part meet those of another.
     """
-    row_and_column = "array_union(sequence(part * parts, (part + 1) * parts - 1), sequence(part, parts * parts - 1, parts))"
+    own_row = "sequence(part * parts, (part + 1) * parts - 1)"
+    own_column = "sequence(part, parts * parts - 1, parts)"
     histories = (
         visits.withColumn("part", F.expr("pmod(xxhash64(slot), parts)"))
-        .withColumn("tile", F.expr(f"explode(if(parts = 1, array(0L), {row_and_column}))"))
+        .withColumn("tile", F.expr(f"explode(if(parts = 1, array(0L), array_union({own_row}, {own_column})))"))
         .groupBy("user_id", "tile")
         .agg(
             F.expr("collect_list(struct(slot, needed, is_hot)) FILTER (WHERE tile DIV parts = part) AS owners"),
@@ -70,6 +71,5 @@ def count_in_buckets(lists: DataFrame, n_partners: float) -> DataFrame:
 
 def count_in_place(lists: DataFrame) -> DataFrame:
     """``OVERLAPS`` of hot places. Their partners are other hot places, so counts collapse before the shuffle."""
-    return lists.selectExpr("slot", "explode(partners) AS other_slot").groupBy("slot", "other_slot").agg(
-        F.count("*").alias("n_users")
-    )
+    partners = lists.select("slot", F.explode("partners").alias("other_slot"))
+    return partners.groupBy("slot", "other_slot").agg(F.count("*").alias("n_users"))

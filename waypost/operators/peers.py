@@ -50,7 +50,8 @@ def _nearest(points: DataFrame, k: int) -> DataFrame:
     if n_runs > 1:
         radius = F.abs("score") + 2 * 10.0**-DISTANCE_DECIMALS
         bands = F.sequence(_band(F.col("length") - radius), _band(F.col("length") + radius))
-        probes = pin(queries.join(nearest.where(f"rank = {k}"), "query").select("query", "vector", F.explode(bands).alias("band")))
+        with_radius = queries.join(nearest.where(F.col("rank") == k), "query")
+        probes = pin(with_radius.select("query", "vector", F.explode(bands).alias("band")))
         banded = points.withColumn("band", _band(F.col("length")))
         nearest = best_matches(probes, banded, ["band"], negated_distances, k, decimals=DISTANCE_DECIMALS)
     return nearest.join(queries.select("query", "counts"), "query")

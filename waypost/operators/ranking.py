@@ -19,6 +19,8 @@ POSITION_BITS = 33
 
 
 class Numbered(NamedTuple):
+    """Rows that are numbered from 1 to ``size``."""
+
     rows: DataFrame
     size: int
 

@@ -27,7 +27,11 @@ SKETCH_MERGE_TASKS = 64
 
 def place_stats(ratings: DataFrame) -> DataFrame:
     """``n_ratings`` and ``mean_rating`` per place. After this a hot place is one row like any other."""
-    return ratings.where(is_valid()).groupBy("place_id").agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    return (
+        ratings.where(is_valid())
+        .groupBy("place_id")
+        .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    )
 
 
 def with_popularity(places: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -35,7 +39,9 @@ def with_popularity(places: DataFrame, ratings: DataFrame) -> DataFrame:
     return places.join(place_stats(ratings).drop("mean_rating"), "place_id", "left").fillna({"n_ratings": 0})
 
 
-def best_rated(ratings: DataFrame, places: DataFrame, k: int = BEST_PER_DISTRICT, min_ratings: int = MIN_RATINGS) -> DataFrame:
+def best_rated(
+    ratings: DataFrame, places: DataFrame, k: int = BEST_PER_DISTRICT, min_ratings: int = MIN_RATINGS
+) -> DataFrame:
     """Each district's ``k`` best places by mean rating, among those with enough ratings."""
     qualified = place_stats(ratings).where(F.col("n_ratings") >= min_ratings).join(places, "place_id")
     order = [F.round("mean_rating", MEAN_DECIMALS).desc(), F.desc("n_ratings"), "place_id"]
@@ -73,17 +79,24 @@ def daily_arrivals(history: DataFrame) -> DataFrame:
 def estimate_raters(ratings: DataFrame, places: DataFrame) -> DataFrame:
     """Ratings and estimated distinct raters per district; only small sketches are shuffled."""
     raters = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", DISTINCT_SKETCH_BITS))
-    return _with_district(ratings, places).groupBy("district").agg(F.count("*").alias("n_ratings"), raters.alias("approx_users"))
+    return (
+        _with_district(ratings, places)
+        .groupBy("district")
+        .agg(F.count("*").alias("n_ratings"), raters.alias("approx_users"))
+    )
 
 
-def estimate_popularity_quantiles(places: DataFrame, ratings: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+def estimate_popularity_quantiles(
+    places: DataFrame, ratings: DataFrame, percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """Estimated percentiles of the number of ratings per place, for each type."""
     quantiles = F.percentile_approx("n_ratings", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "quantiles")
     return (
         with_popularity(places, ratings)
         .groupBy("place_type")
         .agg(F.count("*").alias("n_places"), quantiles.alias("quantiles"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), "quantiles")).alias("percentile", "approx_ratings"))
+        .select("*", F.explode(by_percentile).alias("percentile", "approx_ratings"))
         .select("place_type", "percentile", "n_places", "approx_ratings")
     )
 

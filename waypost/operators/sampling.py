@@ -32,9 +32,11 @@ class Sampling:
     seed: int = DEFAULT_SEED
 
     def n_users(self, n_places: int) -> int:
+        """The number of users for a catalogue of this size."""
         return math.ceil(n_places / self.places_per_unit) * self.users_per_unit
 
     def n_ratings(self, n_places: int) -> int:
+        """The number of ratings for a catalogue of this size."""
         return math.ceil(n_places / self.places_per_unit) * self.ratings_per_unit
 
 
@@ -71,7 +73,9 @@ def sample_users(places: DataFrame, n_users: int, seed: int = DEFAULT_SEED) -> D
     for column, options in (("home_district", districts), ("first_type", types), ("second_type", types)):
         values = broadcast_if_few(options.rows.toDF("value", column), options.size)
         users = users.join(values, column, "left").withColumn(column, F.col("value")).drop("value")
-    return users.select("user_id", "home_district", F.concat_ws("|", "first_type", "second_type").alias("preferred_types"))
+    return users.select(
+        "user_id", "home_district", F.concat_ws("|", "first_type", "second_type").alias("preferred_types")
+    )
 
 
 def sample_ratings(travellers: Numbered, places: Numbered, sampling: Sampling = STANDARD_SAMPLING) -> DataFrame:
@@ -83,7 +87,9 @@ def sample_ratings(travellers: Numbered, places: Numbered, sampling: Sampling =
     """
     affinity, fallback = sampling.affinity, sampling.attempts + 1
     draw, trial = Draws(sampling.seed, ("draw_id",)), Draws(sampling.seed, ("draw_id", "attempt"))
-    bars = F.array(*(draw.uniform(f"attempt {attempt}") * affinity.highest for attempt in range(1, fallback)), F.lit(-1.0))
+    bars = F.array(
+        *(draw.uniform(f"attempt {attempt}") * affinity.highest for attempt in range(1, fallback)), F.lit(-1.0)
+    )
     last_attempt = F.expr(f"int(array_position(transform(bars, bar -> bar < {affinity.base}), true))")
 
     users = travellers.rows.select("choice", "user_id", "home_district", "preferred_types")

@@ -76,7 +76,11 @@ def fill_with_popular(
     popular = pin(top_per_group(popular, ["district"], by_popularity, k))
     home = popular.groupBy(F.col("district").alias("home_district")).agg(in_rank_order("place_id").alias("home"))
     overall = top_rows(popular, by_popularity, k).agg(in_rank_order("place_id")).scalar()
-    personal = entries.join(places, "place_id", "left_semi").groupBy("user_id").agg(in_rank_order("place_id").alias("personal"))
+    personal = (
+        entries.join(places, "place_id", "left_semi")
+        .groupBy("user_id")
+        .agg(in_rank_order("place_id").alias("personal"))
+    )
     return (
         travellers.join(pin(home), "home_district", "left")
         .join(personal, "user_id", "left")

@@ -28,16 +28,26 @@ def nearest_sets(items: DataFrame, similarity: Column, k: int, min_shared: int =
     """
     keep = k + 1
     items = items.where(F.size("members") >= min_shared)
-    kinds = top_per_group(items, KIND, ["id"], keep).groupBy(*KIND).agg(F.min("id").alias("kind"), F.collect_list("id").alias("ids"))
+    kinds = (
+        top_per_group(items, KIND, ["id"], keep)
+        .groupBy(*KIND)
+        .agg(F.min("id").alias("kind"), F.collect_list("id").alias("ids"))
+    )
     is_wide = F.size("members") > WIDEST_INDEXED_SET
-    kinds, measured = pin_measured(kinds.repartition(shuffle_partitions(items.sparkSession), "kind"), n_wide=F.count_if(is_wide))
+    # A kind turns into many subsets, so the few rows are spread over all tasks first.
+    kinds = kinds.repartition(shuffle_partitions(items.sparkSession), "kind")
+    kinds, measured = pin_measured(kinds, n_wide=F.count_if(is_wide))
 
     offers = _offers_by_subset(kinds.where(~is_wide), keep, min_shared)
     if measured["n_wide"]:
         offers = offers.unionByName(_offers_by_member(kinds.where(is_wide), kinds, similarity, keep, min_shared))
 
     # An item is offered under every subset that it shares; the largest of them is the true overlap.
-    overlaps = offers.repartition("kind").groupBy("kind", "size", "other_id", "other_size").agg(F.max("n_shared").alias("n_shared"))
+    overlaps = (
+        offers.repartition("kind")
+        .groupBy("kind", "size", "other_id", "other_size")
+        .agg(F.max("n_shared").alias("n_shared"))
+    )
     neighbour = F.struct((-similarity).alias("negated"), "other_id", "n_shared")
     lists = overlaps.groupBy("kind").agg(F.slice(F.sort_array(F.collect_list(neighbour)), 1, keep).alias("neighbours"))
     others = F.slice(F.filter("neighbours", lambda found: found.other_id != F.col("id")), 1, k)
@@ -49,6 +59,7 @@ def nearest_sets(items: DataFrame, similarity: Column, k: int, min_shared: int =
 
 
 def _offers_by_subset(kinds: DataFrame, keep: int, min_shared: int) -> DataFrame:
+    """For each kind, the leaders of each of its subsets, with the size of that subset as ``n_shared``."""
     subsets = (
         kinds.selectExpr("*", "explode(sequence(1, shiftleft(1, size(members)) - 1)) AS mask")
         .where(f"bit_count(mask) >= {min_shared}")
@@ -61,10 +72,13 @@ def _offers_by_subset(kinds: DataFrame, keep: int, min_shared: int) -> DataFrame
         .agg(F.slice(F.sort_array(F.flatten(F.collect_list(holders))), 1, keep).alias("leaders"))
         .where("size(leaders) > 1")
     )
-    return subsets.join(pin(leaders), ["scope", "subset"]).selectExpr("kind", "size", "size(subset) AS n_shared", "inline(leaders)")
+    offered = subsets.join(pin(leaders), ["scope", "subset"])
+    return offered.selectExpr("kind", "size", "size(subset) AS n_shared", "inline(leaders)")
 
 
 def _offers_by_member(wide: DataFrame, kinds: DataFrame, similarity: Column, keep: int, min_shared: int) -> DataFrame:
+    """The best partners among the pairs of kinds that involve a wide one, each met at its first shared member."""
+
     def by_member(rows: DataFrame, side: str) -> DataFrame:
         return rows.selectExpr(
             "scope", "explode(members) AS member", f"kind AS {side}", f"struct(kind, size, members, ids) AS {side}_kind"

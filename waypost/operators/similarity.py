@@ -99,7 +99,9 @@ def _rated_places(visits: DataFrame, min_shared: int) -> DataFrame:
     )
     places, n_places = number_rows(sized.where(F.col("size") >= min_shared), ["size", "place_id"], "slot")
     is_hot = overlaps.overflows_bucket(F.col("n_parts"), n_places - F.col("slot"))
-    return broadcast_if_few(places.withColumns({"needed": min_shared - F.bit_count("mask"), "is_hot": is_hot}), n_places)
+    # Prolific raters can make up part of an overlap; followed ones are needed for the rest.
+    needed = min_shared - F.bit_count("mask")
+    return broadcast_if_few(places.withColumns({"needed": needed, "is_hot": is_hot}), n_places)
 
 
 def _cosine() -> Column:

@@ -39,9 +39,12 @@ class Tiling:
             return rows.withColumns(dict.fromkeys(TILE, F.lit(0)))
         rows = rows.join(broadcast_if_few(self._large_groups, self._n_large), self.group, "left")
         for side in TILE_SIZES:
-            n_tiles = f"coalesce({side}_tiles, 1)"
-            tile = f"int(pmod(xxhash64({side}), {n_tiles}))" if side in rows.columns else f"explode(sequence(0, {n_tiles} - 1))"
-            rows = rows.withColumn(f"{side}_tile", F.expr(tile)).drop(f"{side}_tiles")
+            n_tiles = F.coalesce(f"{side}_tiles", F.lit(1))
+            if side in rows.columns:
+                tile = F.pmod(F.xxhash64(side), n_tiles).cast("int")
+            else:
+                tile = F.explode(F.sequence(F.lit(0), n_tiles - 1))
+            rows = rows.withColumn(f"{side}_tile", tile).drop(f"{side}_tiles")
         return rows
 
     def spread(self, routed: DataFrame) -> DataFrame:

@@ -32,7 +32,9 @@ def refresh_district_summary(outputs: Outputs) -> DataFrame:
 
     earlier = summarise_districts(before).selectExpr("district", "total AS earlier_total")
     compared = summarise_districts(stored.read()).join(earlier, "district", "full").fillna(0)
-    return compared.selectExpr("district", "total", "dominant_type", "grade_a_count", "total - earlier_total AS total_change")
+    return compared.selectExpr(
+        "district", "total", "dominant_type", "grade_a_count", "total - earlier_total AS total_change"
+    )
 
 
 def merge_current_ratings(delivery: DataFrame, label: str, outputs: Outputs) -> None:

@@ -15,6 +15,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Preparation:
+    """How many records the first stage read and set aside, and how many rows it wrote."""
+
     raw_records: int
     malformed_records: int
     places: int

@@ -32,7 +32,10 @@ def full_refresh(source: str, outputs: Outputs, run_id: str | None = None) -> li
     stages = {
         "preparation": ([places, outputs.users, ratings], lambda: prepare_data(source, outputs, label=label)),
         "analytics": ([outputs.analytics], lambda: analytics_report(places.path, outputs, label=label)),
-        "recommendation": ([outputs.recommendations], lambda: recommend_places(ratings.path, places.path, outputs, label=label)),
+        "recommendation": (
+            [outputs.recommendations],
+            lambda: recommend_places(ratings.path, places.path, outputs, label=label),
+        ),
     }
     ran = []
     for name, (tables, run_stage) in stages.items():
@@ -60,7 +63,9 @@ def reconcile(outputs: Outputs) -> DataFrame:
         "analytics": districts.selectExpr("coalesce(sum(total), 0) AS count"),
         "recommendations": accounted_for.groupBy().count(),
     }
-    rows = (count.select(F.lit(name).alias("artefact"), F.col("count").alias("n_records")) for name, count in counts.items())
+    rows = (
+        count.select(F.lit(name).alias("artefact"), F.col("count").alias("n_records")) for name, count in counts.items()
+    )
     return reduce(DataFrame.union, rows)
 
 

@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Headlines:
+    """The figures by which a report is recognised at a glance."""
+
     places: int
     districts: int
     top_type: str | None
@@ -71,7 +73,9 @@ def write_district_profile(places: DataFrame, outputs: Outputs) -> Profiles:
 def _cluster_entries(profiles: Profiles, n_clusters: int) -> DataFrame:
     profile = F.arrays_zip(profiles.type_array().alias("Type"), F.col("counts").alias("count"))
     clustered = cluster_districts(profiles, n_clusters).withColumn("profile", profile)
-    return clustered.selectExpr("district AS label", "cluster_label AS detail", "total AS n", "cluster_id", "profile", "training_cost")
+    return clustered.selectExpr(
+        "district AS label", "cluster_label AS detail", "total AS n", "cluster_id", "profile", "training_cost"
+    )
 
 
 def _headlines(pages: DataFrame) -> Headlines:

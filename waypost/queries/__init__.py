@@ -12,7 +12,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypost.queries import audience, catalogue, cleaning, clusters, loading, models, neighbours, serving, stages, streams
+from waypost.queries import (
+    audience,
+    catalogue,
+    cleaning,
+    clusters,
+    loading,
+    models,
+    neighbours,
+    serving,
+    stages,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

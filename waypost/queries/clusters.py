@@ -31,7 +31,8 @@ def profile_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROFILE_STANDARDIZED_SQL = f"""
-SELECT *, coalesce((n_places - avg(n_places) OVER by_type) / nullif(stddev_samp(n_places) OVER by_type, 0), 0) AS z_score
+SELECT *,
+       coalesce((n_places - avg(n_places) OVER by_type) / nullif(stddev_samp(n_places) OVER by_type, 0), 0) AS z_score
 FROM ({DISTRICT_PROFILE_SQL}) WINDOW by_type AS (PARTITION BY place_type)
 """
 

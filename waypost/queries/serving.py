@@ -43,7 +43,9 @@ def list_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.numbered_users(serving.usable_candidates(read_table(spark, data_dir, "candidate_scores")))
 
 
-LIST_USERS_SQL = f"SELECT user_id, row_number() OVER (ORDER BY user_id) AS position FROM {sql.LIST_ENTRIES} WHERE rank = 1"
+LIST_USERS_SQL = (
+    f"SELECT user_id, row_number() OVER (ORDER BY user_id) AS position FROM {sql.LIST_ENTRIES} WHERE rank = 1"
+)
 
 
 def recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:

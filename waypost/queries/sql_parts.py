@@ -64,7 +64,9 @@ def cleaned(listings: str) -> str:
 
 def survivors(listings: str) -> str:
     """The most complete listing of each name and address, with its number of copies."""
-    details = "[place_type, nullif(trim(grade, ' '), 'Unrated'), nullif(district, 'Unknown'), division, local_authority]"
+    details = (
+        "[place_type, nullif(trim(grade, ' '), 'Unrated'), nullif(district, 'Unknown'), division, local_authority]"
+    )
     return f"""(
         SELECT *, count(*) OVER (PARTITION BY place_name, address) AS n_copies FROM {listings}
         QUALIFY row_number() OVER (
@@ -116,7 +118,8 @@ def standard_tags() -> str:
 def ranked_counts(source: str, value: str, count: str = "n_places") -> str:
     """Rows per value, ranked by falling count and then by value."""
     return f"""(
-        SELECT {value}, count(*) AS {count}, row_number() OVER (ORDER BY count(*) DESC, {value} NULLS FIRST)::INT AS rank
+        SELECT {value}, count(*) AS {count},
+               row_number() OVER (ORDER BY count(*) DESC, {value} NULLS FIRST)::INT AS rank
         FROM {source} GROUP BY {value}
     )"""
 
@@ -125,7 +128,8 @@ def district_totals(places: str) -> str:
     """Total, dominant type and grade-A count of each district."""
     return f"""(
         SELECT district, total, dominant_type, grade_a_count
-        FROM (SELECT district, count(*) AS total, count(*) FILTER (grade = 'A') AS grade_a_count FROM {places} GROUP BY 1)
+        FROM (SELECT district, count(*) AS total, count(*) FILTER (grade = 'A') AS grade_a_count
+              FROM {places} GROUP BY 1)
         JOIN (
             SELECT district, place_type AS dominant_type FROM {places} GROUP BY 1, 2
             QUALIFY row_number() OVER (PARTITION BY district ORDER BY count(*) DESC, place_type NULLS FIRST) = 1

@@ -38,7 +38,8 @@ class ListStore(Table):
         )
         entry = F.struct("place_id", *details, "pred_rating")
         lists = entries.groupBy("user_id").agg(in_rank_order(entry).alias("recommendations"))
-        lists = lists.withColumn("buckets", F.lit(shuffle_partitions(self.spark))).withColumn("bucket", _bucket(F.col("user_id")))
+        lists = lists.withColumn("buckets", F.lit(shuffle_partitions(self.spark)))
+        lists = lists.withColumn("bucket", _bucket(F.col("user_id")))
         served = Observation()
         self.replace(lists.observe(served, F.count("*").alias("users")), label, partition_by=["buckets", "bucket"])
         return served.get["users"]

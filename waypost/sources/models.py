@@ -22,10 +22,13 @@ class ModelStore(Table):
         super().__init__(spark, path, StructType([*FACTORS, *SETTINGS]))
 
     def save(self, model: RatingModel, label: str = "") -> None:
+        """Replace the saved model."""
         settings = {name: F.lit(value).cast(SETTINGS[name].dataType) for name, value in asdict(model.settings).items()}
         self.replace(model.factors.withColumns(settings), label)
 
     def load(self) -> RatingModel:
+        """The saved model. Its factors stay in their files until a job reads them."""
         stored = self.read()
-        settings = stored.select(*SETTINGS.names).first()
-        return RatingModel(stored.select(*FACTORS.names), ModelSettings(**settings.asDict()) if settings else ModelSettings())
+        first = stored.select(*SETTINGS.names).first()
+        settings = ModelSettings(**first.asDict()) if first else ModelSettings()
+        return RatingModel(stored.select(*FACTORS.names), settings)

@@ -16,7 +16,12 @@ SECTIONS = {
     "grade_distribution": {"label": "Grade", "n": "count"},
     "grade_by_type": {"label": "Type", "detail": "Grade", "n": "count"},
     "tag_frequency": {"label": "tag", "n": "count"},
-    "district_summary": {"label": "District", "n": "total", "detail": "dominant_type", "grade_a_count": "grade_a_count"},
+    "district_summary": {
+        "label": "District",
+        "n": "total",
+        "detail": "dominant_type",
+        "grade_a_count": "grade_a_count",
+    },
 }
 ENTRY_COLUMNS = {"label": TEXT, "detail": TEXT, "n": LONG, "grade_a_count": LONG}
 ENTRIES_PER_PAGE = 200_000
@@ -68,18 +73,22 @@ class ReportStore(Table):
 
     def entries(self) -> DataFrame:
         """The document's counts as flat rows of ``section`` and the ``ENTRY_COLUMNS``."""
+        lists = [F.array(_flat("n_places", {"n": F.col("n_places")})), *map(_flat_list, SECTIONS)]
+        return self.read().select(F.inline(F.concat(*lists))).dropna(subset="n")
 
-        def flat(section: str, values: dict[str, str]) -> str:
-            columns = (f"cast({values.get(name, 'NULL')} AS {kind.simpleString()}) AS {name}" for name, kind in ENTRY_COLUMNS.items())
-            return f"struct('{section}' AS section, {', '.join(columns)})"
 
-        lists = [f"array({flat('n_places', {'n': 'n_places'})})"] + [
-            f"transform({section}, entry -> {flat(section, {column: f'entry.{name}' for column, name in fields.items()})})"
-            for section, fields in SECTIONS.items()
-        ]
-        return self.read().selectExpr(f"inline(concat({', '.join(lists)}))").dropna(subset="n")
+def _listed(section: str, fields: dict[str, str]) -> Column:
+    """Aggregate one page's entries of a section into an ordered list, under their published field names."""
+    entry = F.struct(*(F.col(column).alias(name) for column, name in fields.items()))
+    in_section = F.when(F.col("section") == section, F.struct("position", entry.alias("entry")))
+    return F.sort_array(F.collect_list(in_section))["entry"]
 
 
-def _listed(section: str, fields: dict[str, str]) -> Column:
-    entry = ", ".join(f"{column} AS {name}" for column, name in fields.items())
-    return F.expr(f"sort_array(collect_list(struct(position, struct({entry}) AS entry)) FILTER (WHERE section = '{section}')).entry")
+def _flat_list(section: str) -> Column:
+    fields = SECTIONS[section].items()
+    return F.transform(section, lambda entry: _flat(section, {column: entry[name] for column, name in fields}))
+
+
+def _flat(section: str, values: dict[str, Column]) -> Column:
+    columns = (values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in ENTRY_COLUMNS.items())
+    return F.struct(F.lit(section).alias("section"), *columns)

@@ -17,6 +17,8 @@ QUARANTINED = "quarantined"
 
 @dataclass(frozen=True)
 class ScreeningCounts:
+    """How many rows went each way."""
+
     accepted: int
     quarantined: int
 
@@ -36,9 +38,11 @@ class ScreenedTable(Table):
         return ScreeningCounts(**counts.get)
 
     def accepted(self) -> DataFrame:
+        """The rows that passed."""
         return self._with_outcome(ACCEPTED)
 
     def quarantined(self) -> DataFrame:
+        """The rows that were set aside."""
         return self._with_outcome(QUARANTINED)
 
     def _with_outcome(self, outcome: str) -> DataFrame:

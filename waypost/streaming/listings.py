@@ -68,6 +68,7 @@ class OpenListingCounts(StreamJob):
         with cached(changes.newer_than_stored(arrived, stored, LISTING_KEY, changes.UPDATE_ORDER)) as winners:
             # The counts go first: once the states are merged, what they replaced is out of sight.
             if not self.counts.has(label):
-                moves = winners.select(changes.counted_as("stored.").alias("before"), changes.counted_as().alias("after"))
+                before, after = changes.counted_as("stored."), changes.counted_as()
+                moves = winners.select(before.alias("before"), after.alias("after"))
                 self.counts.replace(changes.apply_moves(self.counts.read_or_empty(), moves), label)
             self.states.upsert(winners.drop("stored"), label)

@@ -44,7 +44,11 @@ class DistinctRatings(StreamJob):
         self.quarantine = Table(spark, f"{self.folder}/quarantine", REJECTED_RATINGS)
 
     def sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        reason = F.when(~is_valid().eqNullSafe(True), "invalid").when(F.col("rated_at").isNull(), "undated").when(is_late(), "too_late")
+        reason = (
+            F.when(~is_valid().eqNullSafe(True), "invalid")
+            .when(F.col("rated_at").isNull(), "undated")
+            .when(is_late(), "too_late")
+        )
         judged = arrivals.withColumn("reason", reason)
         return {
             "ratings": each_batch(judged.where("reason IS NULL").select(*DATED_RATINGS.names), self._store),
@@ -72,7 +76,8 @@ class DailyDistrictRatings(StreamJob):
     def sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         dated = arrivals.where(is_valid()).dropna(subset="rated_at")
         timely_rating = F.when(~is_late(), F.col("rating")).alias("rating")
-        return {"figures": each_batch(dated.select("place_id", day_of("rated_at").alias("rated_on"), timely_rating), self._store)}
+        by_day = dated.select("place_id", day_of("rated_at").alias("rated_on"), timely_rating)
+        return {"figures": each_batch(by_day, self._store)}
 
     def result(self) -> DataFrame:
         return self.figures.read_or_empty().selectExpr(
@@ -80,14 +85,18 @@ class DailyDistrictRatings(StreamJob):
         )
 
     def _store(self, ratings: DataFrame, label: str) -> None:
+        if self.figures.has(label):
+            return
         # A stream-to-table join would send all ratings of a hot place to one task; its totals are one row a day.
         per_place = ratings.groupBy("place_id", "rated_on").agg(
-            F.count("rating").alias("n_ratings"), F.sum("rating").alias("rating_sum"), F.expr("count_if(rating IS NULL) AS n_late")
+            F.count("rating").alias("n_ratings"),
+            F.sum("rating").alias("rating_sum"),
+            F.count_if(F.col("rating").isNull()).alias("n_late"),
         )
         arrived = per_place.join(self.districts, "place_id", "left").fillna({"district": UNKNOWN}).drop("place_id")
+        combined = self.figures.read_or_empty().unionByName(arrived)
         totals = (F.sum(name).alias(name) for name in ("n_ratings", "rating_sum", "n_late"))
-        if not self.figures.has(label):
-            self.figures.replace(self.figures.read_or_empty().unionByName(arrived).groupBy("rated_on", "district").agg(*totals), label)
+        self.figures.replace(combined.groupBy("rated_on", "district").agg(*totals), label)
 
 
 class PlaceRatingStats(StreamJob):
@@ -101,7 +110,11 @@ class PlaceRatingStats(StreamJob):
         running = (
             arrivals.where(is_valid())
             .groupBy("place_id")
-            .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"), F.max("rated_at").alias("last_rated_at"))
+            .agg(
+                F.count("*").alias("n_ratings"),
+                F.avg("rating").alias("mean_rating"),
+                F.max("rated_at").alias("last_rated_at"),
+            )
         )
         return {"stats": upserts(running, self.stats)}
 
