@@ -6,17 +6,19 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, executed_plan, recorded_plans, run_sql, settings
+from tests.support import assert_same_rows, executed_plan, frame, recorded_plans, run_sql, settings
 from waypost.operators import affinity, rating_stats, serving, validation
 from waypost.queries import all_queries, sql_of
+from waypost.schemas import PLACES
 from waypost.sources.tables import read_tables
 
 QUERIES = all_queries()
 
-# Nothing is broadcast, and a few kilobytes count as a skewed partition.
+# As with large tables, nothing is broadcast or merged into one task. A few kilobytes count as skew.
 SHUFFLE_EVERYTHING = {
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
 }
@@ -79,8 +81,9 @@ def test_lists_are_cut_to_length_before_they_are_shuffled(spark, tiny_dir):
 
 
 @pytest.mark.parametrize("name", JOINS_ON_PLACE)
-def test_a_place_with_a_third_of_the_rows_is_split_over_tasks(spark, tiny_dir, name):
-    travellers, places = read_tables(spark, tiny_dir, "travellers", "places")
+def test_a_place_with_a_third_of_the_rows_is_split_over_tasks(spark, name):
+    travellers = spark.range(300).selectExpr("xxhash64(id) AS user_id", "'' AS home_district", "'' AS preferred_types")
+    places = frame(spark, [{"place_id": place_id} for place_id in range(300)], PLACES)
     ratings = spark.range(30_000, numPartitions=8).selectExpr(
         "xxhash64(id) AS user_id", "if(id % 3 = 0, 0, id) AS place_id", "4D AS rating"
     )

@@ -1 +1,9 @@
-"""Transformations from DataFrames to DataFrames. They read no inputs and publish no outputs."""
+"""Transformations from DataFrames to DataFrames. They read no inputs and publish no outputs.
+
+The catalogue:   cleaning, tagging, linking, validation, repair, changes, analytics
+Profiles:        profiles, clustering, peers
+Ratings:         sampling, affinity, rating_stats, biases, similarity
+The model:       factorisation, factor_search, shortlist, recommending, evaluation
+Lists:           content, hybrid, serving, backtest
+Building blocks: ranking, joins, tiles, kernels, overlaps, set_neighbours, components
+"""
