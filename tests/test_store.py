@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_same_rows, frame, stop_before_commit
+from tests.support import assert_same_rows, current_plan, frame, stop_before_commit
 from waypost.schemas import LONG, TEXT, record
 from waypost.sources import store
 from waypost.sources.daily import DailyTable
 from waypost.sources.store import KeyedTable, MissingTable, Table
 from waypost.sources.tables import InputError, read_checked
-from waypost.workspace import new_folder, shared_folder
+from waypost.workspace import new_folder, pin, shared_folder
 
 PAIRS = record(name=TEXT, value=LONG)
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -59,6 +61,20 @@ def test_merges_insert_overwrite_and_remove(spark, tmp_path, monkeypatch, max_pe
     assert table.changes_after(2, PAIRS) is None
 
 
+def test_a_small_delivery_narrows_every_file_before_anything_is_shuffled(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, PAIRS, ["name"])
+    arrived = frame(spark, [("1", 0), ("250", 0), ("900", 0), ("new", 0)], PAIRS)
+    assert table.read_near(arrived, 4).isEmpty()
+    table.replace(spark.range(1000).selectExpr("string(id) AS name", "0L AS value"))
+    for size in (500, 100):
+        table.upsert(spark.range(size).selectExpr("string(id) AS name", f"{size}L AS value"))
+
+    near = table.read_near(arrived, 4)
+    assert_same_rows(near, [("1", 100), ("250", 500), ("900", 0)])
+    steps = re.findall(r"FileScan|Exchange hashpartitioning|LeftSemi", current_plan(near))
+    assert {above for above, step in pairwise(steps) if step == "FileScan"} == {"LeftSemi"}
+
+
 def test_a_daily_table_ignores_a_load_that_stopped(spark, tmp_path):
     table = DailyTable(spark, tmp_path / "history", PAIRS, "day")
     first, second = [("a", 1, MONDAY), ("b", 1, None)], [("late", 2, MONDAY), ("c", 2, TUESDAY)]
@@ -87,6 +103,13 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "job") != new_folder(spark, "job")
 
 
+def test_checkpoints_go_to_the_shared_folder_even_if_another_was_in_use(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    pin(spark.range(3))
+    assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
+    assert not list(tmp_path.glob("*/rdd-*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -32,9 +32,8 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 def newer_than_stored(arrived: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The arrived rows that beat the stored row of their key, which is added as ``stored``."""
-    arrived, n_arrived = pin_counted(arrived)
     values = F.struct(*(name for name in stored.columns if name not in key))
-    held = near_keys(stored, arrived, n_arrived, key).select(*key, values.alias("stored"))
+    held = stored.select(*key, values.alias("stored"))
     beats_stored = F.struct(*order) > F.struct(*(f"stored.{name}" for name in order))
     return join_null_safe(arrived, held, key, "left").where(F.col("stored").isNull() | beats_stored)
 
@@ -63,8 +62,9 @@ def catalogue_changes(places: DataFrame, updates: DataFrame) -> DataFrame:
     and ``after``. Existing places keep their id, city and tags. New ones continue the ids and
     derive the other two.
     """
-    winners = pin(latest_updates(updates))
-    held = places.select(*LISTING_KEY, "place_id", "city", "tags", F.struct(*LISTING_DETAILS).alias("stored"))
+    winners, n_winners = pin_counted(latest_updates(updates))
+    nearby = near_keys(places, winners, n_winners, LISTING_KEY)
+    held = nearby.select(*LISTING_KEY, "place_id", "city", "tags", F.struct(*LISTING_DETAILS).alias("stored"))
     matched = pin(join_null_safe(held, winners, LISTING_KEY))
     before = F.struct(*(f"stored.{name}" for name in COUNTED_AS.names))
     altered = matched.where(F.col("is_closed") | (F.struct(*LISTING_DETAILS) != F.col("stored")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +20,15 @@ def trim_fields(listings: DataFrame) -> DataFrame:
     return listings.withColumns({name: F.trim(name) for name in TRIMMED_COLUMNS})
 
 
-def clean_fields(listings: DataFrame) -> DataFrame:
-    """Trim, then fill in null districts and grades. Empty text and 'N/A' are ordinary values."""
-    return trim_fields(listings).fillna(DEFAULTS)
+def clean_fields(listings: DataFrame, null_tokens: Sequence[str] = ()) -> DataFrame:
+    """Trim, then fill in null districts and grades.
+
+    Empty text and 'N/A' are ordinary values, unless ``null_tokens`` names them as ways of writing null.
+    """
+    trimmed = trim_fields(listings)
+    if null_tokens:
+        trimmed = trimmed.replace(list(null_tokens), None, subset=list(LISTING_COLUMNS))
+    return trimmed.fillna(DEFAULTS)
 
 
 def dedupe(listings: DataFrame) -> DataFrame:

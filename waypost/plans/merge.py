@@ -9,6 +9,7 @@ from waypost.operators import changes
 from waypost.operators.analytics import count_graded, summarise_districts
 from waypost.plans.outputs import Outputs
 from waypost.sources.store import REMOVED
+from waypost.workspace import pin_counted
 
 
 def merge_place_updates(updates: DataFrame, outputs: Outputs) -> None:
@@ -41,8 +42,9 @@ def merge_current_ratings(delivery: DataFrame, label: str, outputs: Outputs) ->
     """Merge a delivery into ``current_ratings``. A late, older rating never displaces a newer one."""
     table = outputs.current_ratings
     if not table.has(label):
-        arrived = changes.latest_ratings(delivery)
-        newer = changes.newer_than_stored(arrived, table.read_or_empty(), changes.RATING_KEY, changes.RATING_ORDER)
+        arrived, n_arrived = pin_counted(changes.latest_ratings(delivery))
+        stored = table.read_near(arrived, n_arrived)
+        newer = changes.newer_than_stored(arrived, stored, changes.RATING_KEY, changes.RATING_ORDER)
         table.upsert(newer.drop("stored"), label)
 
 

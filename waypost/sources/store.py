@@ -7,14 +7,14 @@ is applied at most once. Nothing is overwritten or deleted.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waypost.operators.joins import join_null_safe
+from waypost.operators.joins import join_null_safe, near_keys
 from waypost.operators.ranking import top_per_group
 from waypost.schemas import BOOLEAN, INT, record
 from waypost.sources.ledger import Ledger, Version
@@ -148,18 +148,19 @@ class KeyedTable(Table):
         self.key = list(key)
 
     def read(self) -> DataFrame:
-        live = self._live()
-        pending = [version for version in live if version.kind == CHANGE]
-        if not pending:
-            return self._scan(live, self.schema)
-        changes = self._scan(pending, StructType([*self.schema, *record(**{REMOVED: BOOLEAN}, written_in=INT)]))
-        if len(pending) > 1:
-            changes = top_per_group(changes, self.key, [F.desc("written_in")], 1, "age")
-        current = changes.where(f"{REMOVED} IS NOT TRUE").select(*self.schema.names)
-        if len(pending) == len(live):
-            return current
-        untouched = join_null_safe(self._scan(live[:1], self.schema), changes.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(current)
+        """The current rows."""
+        return self._merged(self._scan)
+
+    def read_near(self, arrived: DataFrame, n_arrived: int) -> DataFrame:
+        """The current rows of the keys in ``arrived``, and perhaps others; none before the first write.
+
+        Each file is narrowed as it is scanned, so a small delivery never shuffles a large table.
+        """
+
+        def narrowed_scan(versions: Sequence[Version], schema: StructType) -> DataFrame:
+            return near_keys(self._scan(versions, schema), arrived, n_arrived, self.key)
+
+        return self._merged(narrowed_scan) if self.exists() else self.read_or_empty()
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert or overwrite one row per key; a true ``is_removed`` column deletes the key.
@@ -184,5 +185,19 @@ class KeyedTable(Table):
             return None
         return self._scan([version for version in later if version.kind == CHANGE], schema)
 
+    def _merged(self, scan: Callable[[Sequence[Version], StructType], DataFrame]) -> DataFrame:
+        live = self._live()
+        pending = [version for version in live if version.kind == CHANGE]
+        if not pending:
+            return scan(live, self.schema)
+        changes = scan(pending, StructType([*self.schema, *record(**{REMOVED: BOOLEAN}, written_in=INT)]))
+        if len(pending) > 1:
+            changes = top_per_group(changes, self.key, [F.desc("written_in")], 1, "age")
+        current = changes.where(f"{REMOVED} IS NOT TRUE").select(*self.schema.names)
+        if len(pending) == len(live):
+            return current
+        untouched = join_null_safe(scan(live[:1], self.schema), changes.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(current)
+
     def _stamp(self, rows: DataFrame, version: Version) -> DataFrame:
         return rows.withColumn("written_in", F.lit(version.number)) if version.kind == CHANGE else rows

@@ -13,7 +13,7 @@ from waypost.schemas import BOOLEAN, LISTING_FIELDS, LISTING_KEY, LONG, TEXT, TI
 from waypost.sources.exports import parse_listings, split_records
 from waypost.sources.store import KeyedTable, Table
 from waypost.streaming.job import StreamJob, each_batch, upserts
-from waypost.workspace import cached
+from waypost.workspace import cached, pin_counted
 
 SEEN_LISTINGS = record(place_name=TEXT, address=TEXT, city=TEXT, n_records=LONG, first_file_id=LONG)
 MALFORMED_RECORDS = record(file_id=LONG, malformed_record=TEXT)
@@ -64,7 +64,8 @@ class OpenListingCounts(StreamJob):
         return self.counts.read_or_empty().withColumnRenamed("n_places", "n_listings")
 
     def _store(self, updates: DataFrame, label: str) -> None:
-        arrived, stored = changes.latest_updates(updates), self.states.read_or_empty()
+        arrived, n_arrived = pin_counted(changes.latest_updates(updates))
+        stored = self.states.read_near(arrived, n_arrived)
         with cached(changes.newer_than_stored(arrived, stored, LISTING_KEY, changes.UPDATE_ORDER)) as winners:
             # The counts go first: once the states are merged, what they replaced is out of sight.
             if not self.counts.has(label):

@@ -23,7 +23,7 @@ from waypost.schemas import DATE, DATED_RATINGS, DOUBLE, INT, LONG, RATINGS, TEX
 from waypost.sources.daily import DailyTable
 from waypost.sources.store import KeyedTable, Table
 from waypost.streaming.job import StreamJob, each_batch, upserts
-from waypost.workspace import pin_measured
+from waypost.workspace import pin_measured, shuffle_partitions
 
 REJECTED_RATINGS = StructType([*RATINGS, *record(reason=TEXT)])
 DAILY_FIGURES = record(rated_on=DATE, district=TEXT, n_ratings=LONG, rating_sum=DOUBLE, n_late=LONG)
@@ -152,7 +152,7 @@ class TrendingPlaces(StreamJob):
         weeks = {day - timedelta(days=day.weekday()) for day in starts | ends}
         in_windows = (
             self.daily_counts.read(weeks)
-            .repartition("place_id")
+            .repartition(shuffle_partitions(self.spark), "place_id")
             .withColumn("days_back", F.explode(F.lit(list(range(WINDOW_DAYS)))))
             .withColumn("window_start", F.date_sub("rated_on", "days_back"))
             .where(F.col("window_start").isin(sorted(starts)))
