@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.odd_tables import odd_tables
+from tests.odd_tables import odd_tables, planted_ratings
 from tests.support import settings, write_tables
 from waypost.operators import content, joins, overlaps, peers, profiles, set_neighbours, similarity, tiles
 from waypost.schemas import INPUT_TABLES
@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # The jobs here are too short to repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             # A zone with daylight saving shows up any wall-clock time that is treated as an instant.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -48,6 +47,17 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("planted"), ratings=planted_ratings())
+
+
+@pytest.fixture(params=["small_dir", "planted_dir"])
+def learnable_dir(request) -> str:
+    """Each folder whose ratings follow a pattern that a model should find."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, []))

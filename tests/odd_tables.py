@@ -175,3 +175,18 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
             (rule_id, keyword, pick(["one", "two", "three"])) for rule_id, keyword in enumerate(KEYWORDS * 2)
         ],
     }
+
+
+def planted_ratings(seed: int = 11) -> list[tuple]:
+    """Two camps of users, each fond of one half of the places; the last few arrive late. Odd rows are mixed in."""
+    random, start = Random(seed), datetime(2025, 1, 1)
+    users, places = [*range(-3, 70), 2**40, 2**40 + 2**32], [*range(38), 2**33, 2**33 + 2**32]
+    rows = []
+    for camp, user in enumerate(users):
+        for side, place in random.choices(list(enumerate(places)), k=30):
+            rating = (4.5 if (camp + side) % 2 else 1.5) + random.choice([-0.5, 0, 0.5])
+            given = start + timedelta(days=random.uniform(50 if user > 66 else 0, 60))
+            rows.append((user, place, rating, given, given))
+    far_future = start + timedelta(days=9000)
+    unusable = [(None, 1, 3.0), (1, None, 3.0), (1, 1, None), (1, 1, NAN), (999, 999, 99.0)]
+    return [*rows, *rows[:20], (1, 1, 1.5, None, start), *((*row, far_future, far_future) for row in unusable)]

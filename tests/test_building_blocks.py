@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, frame
 from waypost.operators import joins
 from waypost.operators.components import connected_components
 from waypost.operators.ranking import number_rows, number_within
-from waypost.operators.tiles import tiled_join
+from waypost.operators.tiles import Tiling
 
 
 def test_numbers_run_without_gaps_across_partitions(spark, as_if_huge):
@@ -38,10 +38,13 @@ def test_a_hot_key_is_dealt_over_shards_even_if_its_rows_are_copies(spark, as_if
     assert_same_rows(sharded.select("a", "b"), rows)
 
 
-def test_a_tiled_join_is_a_join(spark, as_if_huge):
+def test_every_query_meets_every_item_of_its_group_in_exactly_one_tile(spark, as_if_huge):
     queries = spark.range(60).selectExpr("least(id DIV 4, 2) AS g", "id AS query")
     items = spark.range(4, 70).selectExpr("least(id DIV 3, 2) AS g", "id AS item")
-    assert_same_rows(tiled_join(queries, items, ["g"]), queries.join(items, "g"))
+    tiling = Tiling(queries, items, ["g"])
+    met = tiling.route(queries).join(tiling.route(items), tiling.key)
+    assert_same_rows(met.select("g", "query", "item"), queries.join(items, "g"))
+    assert met.groupBy(*tiling.key).count().agg(F.max("count")).first()[0] < met.count() / 10
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):

@@ -38,7 +38,7 @@ def test_partners_are_counted_per_slot_across_batches(lists):
 
 
 def test_tag_weights_stay_exact_beyond_single_precision_and_over_many_tags():
-    tags = [f"tag-{n}" for n in range(2 * kernels.TAGS_AT_ONCE + 1)]
+    tags = [f"tag-{n}" for n in range(2 * kernels.MEMBERS_AT_ONCE + 1)]
     queries = pa.table({"tags": [[tags[0], tags[-1], "unused"]], "weights": [[2**24, 1, 7]]})
     items = pa.table({"tags": [tags, tags[1:], tags[1:-1]]})
     assert kernels.summed_tag_weights(queries, items).tolist() == [[2**24 + 1, 1, 0]]

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from math import hypot
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, run_sql, valid_ratings
-from waypost.operators import evaluation, joins, recommending
+from waypost.operators import evaluation, factorisation, joins, recommending
 from waypost.operators.factorisation import ModelSettings, TrainingSet, train
 from waypost.operators.hybrid import Blend, hybrid_recommendations
 from waypost.plans.outputs import Outputs
@@ -70,8 +73,8 @@ def known_to(training: pd.DataFrame, ratings: pd.DataFrame) -> pd.DataFrame:
     return ratings[ratings.user_id.isin(training.user_id) & ratings.place_id.isin(training.place_id)]
 
 
-def test_the_saved_model_fits_the_ratings(spark, small_dir):
-    assert_fits(models.train_rating_model(spark, small_dir), valid_ratings(small_dir))
+def test_the_saved_model_fits_the_ratings(spark, learnable_dir):
+    assert_fits(models.train_rating_model(spark, learnable_dir), valid_ratings(learnable_dir))
 
 
 def test_splitting_hot_users_and_places_keeps_the_fit(spark, small_dir, monkeypatch):
@@ -82,6 +85,12 @@ def test_splitting_hot_users_and_places_keeps_the_fit(spark, small_dir, monkeypa
     assert_fits(prepared.fit().factors, valid_ratings(small_dir))
 
 
+def test_more_ids_than_mllib_can_index_keep_the_fit(spark, planted_dir, monkeypatch):
+    monkeypatch.setattr(factorisation, "MAX_SLOTS", 10)
+    monkeypatch.delattr(factorisation, "ALS")
+    assert_fits(train(read_table(spark, planted_dir, "ratings")).factors, valid_ratings(planted_dir))
+
+
 def test_a_model_is_reloaded_with_its_settings_and_repeats_with_its_seed(spark, odd_dir, tmp_path):
     settings = ModelSettings(n_factors=3, iterations=2, regularisation=0.3, seed=5)
     ratings = read_table(spark, odd_dir, "ratings")
@@ -123,20 +132,20 @@ def test_approximate_lists_are_exact_while_the_catalogue_fits_their_budget(spark
     assert_best_lists(lists.read(), vectors(factors, "user"), vectors(factors, "place"))
 
 
-def test_newcomers_get_their_least_squares_factors(spark, small_dir, tmp_path):
-    training, held_out = split(valid_ratings(small_dir))
+def test_newcomers_get_their_least_squares_factors(spark, learnable_dir, tmp_path):
+    training, held_out = split(valid_ratings(learnable_dir))
     evidence = held_out[~held_out.user_id.isin(training.user_id) & held_out.place_id.isin(training.place_id)]
-    earlier, recent = evaluation.split_by_time(read_table(spark, small_dir, "ratings"))
+    earlier, recent = evaluation.split_by_time(read_table(spark, learnable_dir, "ratings"))
     model = train_and_save(earlier, Outputs(spark, tmp_path))
     lists, places = recommending.recommend_to_newcomers(model, recent), vectors(model.factors, "place")
     assert_best_lists(lists, refit(places, evidence, "user_id", "place_id"), places)
     assert_same_rows(lists.select("user_id", "n_ratings").distinct(), evidence.user_id.value_counts().items())
 
 
-def test_held_out_predictions_beat_the_mean_and_see_no_held_out_value(spark, small_dir):
-    training, held_out = split(valid_ratings(small_dir))
+def test_held_out_predictions_beat_the_mean_and_see_no_held_out_value(spark, learnable_dir):
+    training, held_out = split(valid_ratings(learnable_dir))
     pairs = known_to(training, held_out).groupby(["user_id", "place_id"], as_index=False).rating.agg(["size", "mean"])
-    predicted = models.predict_held_out_ratings(spark, small_dir)
+    predicted = models.predict_held_out_ratings(spark, learnable_dir)
     assert_same_rows(predicted.drop("pred_rating"), pairs.itertuples(index=False))
     rows = predicted.toPandas()
     assert np.linalg.norm(rows.pred_rating - rows.mean_rating) <= 0.9 * np.linalg.norm(
@@ -144,14 +153,14 @@ def test_held_out_predictions_beat_the_mean_and_see_no_held_out_value(spark, sma
     )
 
     flipped = F.expr(f"if(rated_at >= TIMESTAMP_NTZ '{held_out.rated_at.min()}', 6 - rating, rating)")
-    again = evaluation.predict_held_out(read_table(spark, small_dir, "ratings").withColumn("rating", flipped))
+    again = evaluation.predict_held_out(read_table(spark, learnable_dir, "ratings").withColumn("rating", flipped))
     assert_same_rows(again.drop("mean_rating"), predicted.drop("mean_rating"))
 
 
-def test_tuning_marks_the_lowest_error(spark, small_dir):
-    training, held_out = split(valid_ratings(small_dir))
+def test_tuning_marks_the_lowest_error(spark, learnable_dir):
+    training, held_out = split(valid_ratings(learnable_dir))
     scored = known_to(training, held_out)
-    trials = models.tune_rating_model(spark, small_dir).toPandas().sort_values("rmse")
+    trials = models.tune_rating_model(spark, learnable_dir).toPandas().sort_values("rmse")
     baseline = ((scored.rating - training.rating.mean()) ** 2).mean() ** 0.5
     assert set(zip(trials.n_factors, trials.regularisation)) == {(n, r) for n in (5, 10, 20) for r in (0.1, 0.2)}
     assert set(zip(trials.n_scored, trials.n_dropped)) == {(len(scored), len(held_out) - len(scored))}
@@ -182,6 +191,42 @@ def test_hybrid_lists_serve_everyone_with_varied_unrated_places(spark, tiny_dir)
     assert plain.tag_similarity.between(0, 1 + 1e-9).all() and plain.tag_similarity.max() > 0.5
 
 
+def test_hybrid_lists_equal_a_plain_fusion_of_the_three_lists(spark, odd_dir):
+    ratings, places, travellers = read_tables(spark, odd_dir, "ratings", "places", "travellers")
+    model, rated = train(ratings), valid_ratings(odd_dir)
+    predicted = (vectors(model.factors, "user") @ vectors(model.factors, "place").T).stack().to_dict()
+    catalogue, seen = {row.place_id: row for row in places.collect()}, set(zip(rated.user_id, rated.place_id))
+    tags = {place: set((row.tags or "").split()) for place, row in catalogue.items()}
+    listed = set()
+    for statement in (neighbours.RECOMMEND_BY_TAGS_SQL, audience.AFFINITY_TOP_PLACES_SQL):
+        listed.update(run_sql(f"SELECT user_id, place_id FROM ({statement})", odd_dir)[1])
+
+    expected = []
+    for user, home, preferred in travellers.collect():
+        liked = set(rated.place_id[(rated.user_id == user) & (rated.rating >= 4)])
+        taste = Counter(tag for place in liked for tag in tags.get(place, ()))
+        unseen = [place for place in catalogue if (user, place) in predicted and (user, place) not in seen]
+        fused = {*sorted(unseen, key=lambda place: (-predicted[user, place], place))[:10]}
+        scored = []
+        for place in fused | {place for owner, place in listed if owner == user}:
+            row = catalogue[place]
+            cosine = sum(taste[tag] for tag in tags[place]) / (hypot(*taste.values()) * len(tags[place]) ** 0.5 or 1)
+            is_preferred = preferred is not None and row.place_type in preferred.split("|")
+            weight = 1 + 3 * is_preferred + 2 * (row.district == home) + (row.grade == "A")
+            score = 0.6 * min(max((predicted.get((user, place), 3) - 1) / 4, 0), 1) + 0.2 * cosine + weight / 7 * 0.2
+            scored.append(((user, place) in seen, -score, place))
+        types, names, varied = Counter(), Counter(), []
+        for is_rated, negated, place in sorted(scored):
+            row = catalogue[place]
+            varied.append((is_rated, negated * 0.93 ** types[row.place_type] * 0.5 ** names[row.place_name], place))
+            types[row.place_type] += 1
+            names[row.place_name] += row.place_name is not None
+        expected += [(user, rank, place, -negated) for rank, (_, negated, place) in enumerate(sorted(varied)[:10], 1)]
+
+    found = hybrid_recommendations(model, ratings, places, travellers, blend=Blend(fused_list_length=10))
+    assert_same_rows(found.select("user_id", "rank", "place_id", "score"), expected)
+
+
 def test_the_backtest_scores_lists_from_earlier_ratings_on_later_likes(spark, odd_dir):
     training, held_out = split(valid_ratings(odd_dir))
     travellers = pd.read_parquet(table_path(odd_dir, "travellers")).user_id

@@ -8,11 +8,13 @@ from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, current_plan, frame, stop_before_commit
 from waypost.schemas import LONG, TEXT, record
 from waypost.sources import store
 from waypost.sources.daily import DailyTable
+from waypost.sources.screened import ScreenedTable
 from waypost.sources.store import KeyedTable, MissingTable, Table
 from waypost.sources.tables import InputError, read_checked
 from waypost.workspace import new_folder, pin, shared_folder
@@ -90,6 +92,31 @@ def test_a_daily_table_ignores_a_load_that_stopped(spark, tmp_path):
     assert (tmp_path / "history" / "day=2025-03-03").is_dir()
 
 
+def test_another_jobs_table_gives_only_the_rows_that_count(spark, tmp_path):
+    merged = KeyedTable(spark, tmp_path / "merged", PAIRS, ["name"])
+    for value in (0, 1):
+        merged.upsert(frame(spark, [("a", value)], PAIRS))
+
+    screened = ScreenedTable(spark, tmp_path / "screened", PAIRS)
+    screened.screen(frame(spark, [("a", 0), ("a", 1)], PAIRS), F.col("value") > 0)
+
+    daily = DailyTable(spark, tmp_path / "daily", PAIRS, "day")
+    load = frame(spark, [("a", 1)], PAIRS).withColumn("day", F.lit(MONDAY))
+    with stop_before_commit("daily"):
+        daily.append(load, "first")
+    daily.append(load, "first")
+
+    for name in ("merged", "screened", "daily"):
+        assert_same_rows(read_checked(spark, tmp_path / name, PAIRS), [("a", 1)])
+
+
+def test_narrower_numbers_are_widened_and_other_columns_left_out(spark, tmp_path):
+    frame(spark, [(1, "x", "a")], "value int, extra string, name string").write.parquet(str(tmp_path / "narrow"))
+    rows = read_checked(spark, tmp_path / "narrow", PAIRS)
+    assert rows.schema == PAIRS
+    assert_same_rows(rows, [("a", 1)])
+
+
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     with pytest.raises(InputError, match="does not exist"):
         read_checked(spark, tmp_path / "nothing", PAIRS)

@@ -49,6 +49,7 @@ STREAMS = {
 }
 
 OPTION_HELP = {
+    "approximate": "search a shortlist rather than the whole catalogue",
     "candidates": "table of user_id, place_id and score",
     "catalogue": "table of places: Parquet, CSV, or the places folder of an output",
     "clusters": "number of district clusters",
@@ -101,6 +102,7 @@ def recommend(
     catalogue: str,
     output: str,
     unseen_only: bool = False,
+    approximate: bool = False,
     list_length: int = LIST_LENGTH,
     factors: int = STANDARD_MODEL.n_factors,
     iterations: int = STANDARD_MODEL.iterations,
@@ -108,8 +110,8 @@ def recommend(
     seed: int = DEFAULT_SEED,
 ) -> None:
     """Train the rating model and publish every user's list."""
-    settings = ModelSettings(factors, iterations, regularisation, seed)
-    n_users = recommend_places(ratings, catalogue, Outputs(spark, output), settings, list_length, unseen_only)
+    outputs, settings = Outputs(spark, output), ModelSettings(factors, iterations, regularisation, seed)
+    n_users = recommend_places(ratings, catalogue, outputs, settings, list_length, unseen_only, approximate)
     print(json.dumps({"users_served": n_users}))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from waypost.functions.draws import DEFAULT_SEED
+from waypost.functions.draws import DEFAULT_SEED, Draws
 from waypost.functions.numeric import dot
 from waypost.functions.ratings import is_valid
 from waypost.operators.joins import broadcast_if_few, is_hot, shard_hot_keys, single_shards
@@ -41,6 +41,10 @@ class ModelSettings:
     regularisation: float = 0.1
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if min(self.n_factors, self.iterations, self.regularisation) <= 0:
+            raise ValueError(f"factors, iterations and regularisation must be positive: {self}")
+
 
 STANDARD_MODEL = ModelSettings()
 
@@ -105,6 +109,8 @@ class TrainingSet:
         """Fit one model. The number of blocks follows the data, not the cluster, so a seed repeats."""
         if not self.n_ratings:
             return RatingModel(self.ratings.sparkSession.createDataFrame([], FACTORS), settings)
+        if self.slots.size > MAX_SLOTS:
+            return _fit_by_joins(self.ratings, settings)
         blocks = _block_count(self.n_ratings)
         fitted = ALS(
             userCol="user_slot",
@@ -177,10 +183,18 @@ def _number_slots(sharded: DataFrame) -> Numbered:
     """A dense ``slot`` and ``n_ratings`` for each ``side``, ``entity_id`` and ``shard``."""
     key = ["side", "entity_id", "shard"]
     owners = F.expr("stack(2, 'user', user_id, user_id_shard, 'place', place_id, place_id_shard)").alias(*key)
-    slots = number_rows(sharded.select(owners).groupBy(*key).agg(F.count("*").alias("n_ratings")), key, "slot")
-    if slots.size > MAX_SLOTS:
-        raise ValueError(f"{slots.size} users and places are more than MLlib can index")
-    return slots
+    return number_rows(sharded.select(owners).groupBy(*key).agg(F.count("*").alias("n_ratings")), key, "slot")
+
+
+def _fit_by_joins(ratings: DataFrame, settings: ModelSettings) -> RatingModel:
+    """The same alternation for more ids than MLlib can index. It is slower, as each step shuffles the ratings."""
+    draw = Draws(settings.seed, ("entity_id",))
+    start = F.array(*(draw.uniform(f"factor {i}").cast("float") for i in range(settings.n_factors)))
+    users = ratings.selectExpr("'user' AS side", "user_id AS entity_id").distinct().withColumn("factors", start)
+    for _ in range(settings.iterations):
+        places = pin(solve_side(RatingModel(users, settings), ratings, "place"))
+        users = pin(solve_side(RatingModel(places, settings), ratings, "user"))
+    return RatingModel(users.union(places), settings)
 
 
 def _block_count(n_ratings: int) -> int:

@@ -10,6 +10,7 @@ import math
 import sys
 from collections.abc import Callable
 from functools import reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SCORES_AT_ONCE = 2**18
 SEGMENT_LENGTH = 1024
 QUERIES_AT_ONCE = 256
-TAGS_AT_ONCE = 256
+MEMBERS_AT_ONCE = 256
 LARGEST_EXACT_FLOAT32 = 2**24
 # Predictions are single precision, so a bound on them needs this much slack.
 LENGTH_SLACK = 1 + 1e-6
 
 # From a table of queries and one of items to the matrix of their scores.
 Scorer = Callable[[pa.Table, pa.Table], np.ndarray]
+# From the overlap of two sets and their sizes to a score. Plain arithmetic, so it takes arrays and columns alike.
+Similarity = Callable[[Any, Any, Any], Any]
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -150,21 +153,42 @@ def negated_distances(queries: pa.Table, items: pa.Table) -> np.ndarray:
 
 def summed_tag_weights(queries: pa.Table, items: pa.Table) -> np.ndarray:
     """For each query, the sum of its whole-numbered ``weights`` over an item's ``tags``."""
-    vocabulary = pc.unique(pc.list_flatten(items["tags"]))
-    weights = pc.list_flatten(queries["weights"]).to_numpy()
+    return _weighted_overlaps(queries["tags"], pc.list_flatten(queries["weights"]).to_numpy(), items["tags"])
+
+
+def set_similarities(queries: pa.Table, items: pa.Table, similarity: Similarity, min_shared: int) -> np.ndarray:
+    """The ``similarity`` of sets with ``members`` and a ``size``; those that share too few are ineligible."""
+    ones = np.ones(len(pc.list_flatten(queries["members"])))
+    n_shared = _weighted_overlaps(queries["members"], ones, items["members"]).astype(np.float64)
+    scores = similarity(n_shared, queries["size"].to_numpy()[:, None], items["size"].to_numpy())
+    return np.where(n_shared >= min_shared, scores, -np.inf)
+
+
+def jaccard(n_shared: Any, size: Any, other_size: Any) -> Any:
+    """The share of two sets' union that lies in both."""
+    return n_shared / (size + other_size - n_shared)
+
+
+def cosine(n_shared: Any, size: Any, other_size: Any) -> Any:
+    """The overlap of two sets over the geometric mean of their sizes."""
+    return n_shared / (1.0 * size * other_size) ** 0.5
+
+
+def _weighted_overlaps(sets: pa.ChunkedArray, weights: np.ndarray, other_sets: pa.ChunkedArray) -> np.ndarray:
+    """For each pair of sets, the summed ``weights`` of the first one's members that are in the other."""
+    vocabulary = pc.unique(pc.list_flatten(other_sets))
     exact = np.float32 if weights.sum() <= LARGEST_EXACT_FLOAT32 else np.float64
-    tag_groups = (vocabulary[start : start + TAGS_AT_ONCE] for start in range(0, len(vocabulary), TAGS_AT_ONCE))
+    groups = (vocabulary[start : start + MEMBERS_AT_ONCE] for start in range(0, len(vocabulary), MEMBERS_AT_ONCE))
     products = (
-        _tag_matrix(queries["tags"], tags, exact(weights)) @ _tag_matrix(items["tags"], tags, exact(1)).T
-        for tags in tag_groups
+        _membership(sets, members, exact(weights)) @ _membership(other_sets, members, exact(1)).T for members in groups
     )
     return reduce(np.add, products)
 
 
-def _tag_matrix(tag_lists: pa.ChunkedArray, tags: pa.Array, values: np.ndarray | np.floating) -> np.ndarray:
-    # Tags outside ``tags`` get position -1 and so land in a spare last column.
-    matrix = np.zeros((len(tag_lists), len(tags) + 1), values.dtype)
-    matrix[_list_rows(tag_lists), positions(pc.list_flatten(tag_lists), tags)] = values
+def _membership(sets: pa.ChunkedArray, members: pa.Array, values: np.ndarray | np.floating) -> np.ndarray:
+    # Whatever is not among ``members`` gets position -1 and so lands in a spare last column.
+    matrix = np.zeros((len(sets), len(members) + 1), values.dtype)
+    matrix[_list_rows(sets), positions(pc.list_flatten(sets), members)] = values
     return matrix[:, :-1]
 
 

@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waypost.operators.kernels import Scorer, Similarity, set_similarities
 from waypost.operators.ranking import top_per_group
-from waypost.operators.tiles import tiled_join
+from waypost.operators.tiles import best_matches
 from waypost.workspace import pin, pin_measured, shuffle_partitions
 
 KIND = ("scope", "members", "size")
 WIDEST_INDEXED_SET = 10
 
 
-def nearest_sets(items: DataFrame, similarity: Column, k: int, min_shared: int = 1) -> DataFrame:
+def nearest_sets(items: DataFrame, similarity: Similarity, k: int, min_shared: int = 1) -> DataFrame:
     """Each item's ``k`` most similar others in its scope; ties go to the smaller id.
 
-    ``items`` have an ``id``, a ``scope``, sorted ``members`` and a ``size``. ``similarity`` is an
-    expression that rises with ``n_shared``, falls with ``other_size`` and may use ``size``. The
-    result has ``id``, ``rank``, ``other_id``, ``n_shared`` and ``similarity``.
+    ``items`` have an ``id``, a ``scope``, sorted ``members`` and a ``size``. ``similarity`` must
+    rise with the overlap and fall with the other's size. The result has ``id``, ``rank``,
+    ``other_id``, ``n_shared`` and ``similarity``.
 
     Items of one kind, that is with equal scope, members and size, share one search. Among all
     items that contain a given subset, the smallest are the most similar to anyone who shares just
     that subset. So it is enough to keep a few leaders per subset, and to let each kind look up the
     leaders of its own subsets. The work is linear in the number of kinds. Only kinds with too many
-    subsets are instead joined to those with which they share a member.
+    subsets are instead scored against their whole scope, as matrix products.
     """
     keep = k + 1
     items = items.where(F.size("members") >= min_shared)
@@ -38,9 +41,12 @@ def nearest_sets(items: DataFrame, similarity: Column, k: int, min_shared: int =
     kinds = kinds.repartition(shuffle_partitions(items.sparkSession), "kind")
     kinds, measured = pin_measured(kinds, n_wide=F.count_if(is_wide))
 
-    offers = _offers_by_subset(kinds.where(~is_wide), keep, min_shared)
+    narrow, wide = kinds.where(~is_wide), kinds.where(is_wide)
+    offers = _offers_by_subset(narrow, keep, min_shared)
     if measured["n_wide"]:
-        offers = offers.unionByName(_offers_by_member(kinds.where(is_wide), kinds, similarity, keep, min_shared))
+        scorer = partial(set_similarities, similarity=similarity, min_shared=min_shared)
+        for asking, offered in ((wide, kinds), (narrow, wide)):
+            offers = offers.unionByName(_offers_by_tile(asking, offered, scorer, keep))
 
     # An item is offered under every subset that it shares; the largest of them is the true overlap.
     overlaps = (
@@ -48,7 +54,8 @@ def nearest_sets(items: DataFrame, similarity: Column, k: int, min_shared: int =
         .groupBy("kind", "size", "other_id", "other_size")
         .agg(F.max("n_shared").alias("n_shared"))
     )
-    neighbour = F.struct((-similarity).alias("negated"), "other_id", "n_shared")
+    score = similarity(F.col("n_shared"), F.col("size"), F.col("other_size"))
+    neighbour = F.struct((-score).alias("negated"), "other_id", "n_shared")
     lists = overlaps.groupBy("kind").agg(F.slice(F.sort_array(F.collect_list(neighbour)), 1, keep).alias("neighbours"))
     others = F.slice(F.filter("neighbours", lambda found: found.other_id != F.col("id")), 1, k)
     return (
@@ -76,23 +83,15 @@ def _offers_by_subset(kinds: DataFrame, keep: int, min_shared: int) -> DataFrame
     return offered.selectExpr("kind", "size", "size(subset) AS n_shared", "inline(leaders)")
 
 
-def _offers_by_member(wide: DataFrame, kinds: DataFrame, similarity: Column, keep: int, min_shared: int) -> DataFrame:
-    """The best partners among the pairs of kinds that involve a wide one, each met at its first shared member."""
-
-    def by_member(rows: DataFrame, side: str) -> DataFrame:
-        return rows.selectExpr(
-            "scope", "explode(members) AS member", f"kind AS {side}", f"struct(kind, size, members, ids) AS {side}_kind"
-        )
-
-    met = tiled_join(by_member(wide, "query"), by_member(kinds, "item"), ["scope", "member"])
-    met_once = met.withColumn("shared", F.array_intersect("query_kind.members", "item_kind.members")).where(
-        f"member = shared[0] AND size(shared) >= {min_shared}"
-    )
-    # Two wide kinds meet in both orders already; a narrow one must be told of its wide partner.
-    directions = f"if(size(item_kind.members) > {WIDEST_INDEXED_SET}, 1, 2)"
-    both = "array(struct(query_kind AS own, item_kind AS other), struct(item_kind AS own, query_kind AS other))"
-    offers = met_once.selectExpr("size(shared) AS n_shared", f"inline(slice({both}, 1, {directions}))").selectExpr(
-        "own.kind", "own.size", "n_shared", "other.kind AS other_kind", "other.size AS other_size", "other.ids"
+def _offers_by_tile(asking: DataFrame, offered: DataFrame, scorer: Scorer, keep: int) -> DataFrame:
+    """For each asking kind, the items of its best offered kinds. Only those leave the tiles."""
+    queries = asking.selectExpr("scope", "kind AS query", "members", "size")
+    items = offered.selectExpr("scope", "kind AS item", "members", "size")
+    others = offered.selectExpr("kind AS item", "members AS other_members", "size AS other_size", "ids")
+    return (
+        best_matches(queries, items, ["scope"], scorer, keep)
+        .join(queries, "query")
+        .join(others, "item")
+        .withColumn("n_shared", F.size(F.array_intersect("members", "other_members")))
+        .selectExpr("query AS kind", "size", "n_shared", "other_size", "explode(ids) AS other_id")
     )
-    best = top_per_group(offers, ["kind"], [similarity.desc(), "other_kind"], keep)
-    return best.selectExpr("kind", "size", "n_shared", "other_size", "explode(ids) AS other_id")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.listings import tag_set
 from waypost.operators import overlaps
 from waypost.operators.joins import broadcast_if_few
+from waypost.operators.kernels import cosine, jaccard
 from waypost.operators.ranking import number_rows, top_per_group
 from waypost.operators.recommending import rated_pairs
 from waypost.operators.set_neighbours import nearest_sets
@@ -24,7 +25,6 @@ MAX_PROLIFIC = 63
 def similar_by_tags(places: DataFrame, k: int = N_SIMILAR) -> DataFrame:
     """Each place's ``k`` closest in its district, by the Jaccard similarity of their tag sets."""
     items = places.select(F.col("place_id").alias("id"), F.col("district").alias("scope"), tag_set().alias("members"))
-    jaccard = F.expr("n_shared / (size + other_size - n_shared)")
     nearest = nearest_sets(items.withColumn("size", F.size("members")), jaccard, k)
     return nearest.selectExpr("id AS place_id", "rank", "other_id AS other_place_id", "similarity")
 
@@ -55,14 +55,15 @@ def similar_by_raters(ratings: DataFrame, k: int = N_SIMILAR, min_shared: int =
         .where(F.col("n_shared") >= min_shared)
         .selectExpr(f"{both_ways} AS (place_id, size, other_place_id, other_size)", "n_shared")
     )
-    best = _most_similar(followed.withColumn("similarity", _cosine()), k)
+    similarity = cosine(F.col("n_shared"), F.col("size"), F.col("other_size"))
+    best = _most_similar(followed.withColumn("similarity", similarity), k)
     if n_prolific < min_shared:
         return best
 
     bits = f"filter(sequence(0, {n_prolific - 1}), bit -> getbit(mask, bit) = 1)"
     items = places.selectExpr("place_id AS id", "0 AS scope", f"{bits} AS members", "size")
     # A pair that both searches found has its true overlap in the one that counted all users.
-    either = best.union(nearest_sets(items, _cosine(), k, min_shared)).groupBy("place_id", "other_place_id")
+    either = best.union(nearest_sets(items, cosine, k, min_shared)).groupBy("place_id", "other_place_id")
     return _most_similar(either.agg(F.max("n_shared").alias("n_shared"), F.max("similarity").alias("similarity")), k)
 
 
@@ -104,10 +105,6 @@ def _rated_places(visits: DataFrame, min_shared: int) -> DataFrame:
     return broadcast_if_few(places.withColumns({"needed": needed, "is_hot": is_hot}), n_places)
 
 
-def _cosine() -> Column:
-    return F.expr("n_shared / sqrt(double(size) * other_size)")
-
-
 def _most_similar(pairs: DataFrame, k: int) -> DataFrame:
     # This orders as ``F.round`` would, which goes through a decimal for every row.
     rounded = F.floor(F.col("similarity") * 10**SIMILARITY_DECIMALS + 0.5)

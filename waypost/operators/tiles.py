@@ -52,13 +52,6 @@ class Tiling:
         return routed.repartition(shuffle_partitions(routed.sparkSession), *self.key)
 
 
-def tiled_join(queries: DataFrame, items: DataFrame, group: Sequence[str]) -> DataFrame:
-    """An inner join on ``group`` that stays balanced when a group is large on both sides."""
-    tiling = Tiling(queries, items, group)
-    left, right = (tiling.spread(tiling.route(side)) for side in (queries, items))
-    return left.hint("merge").join(right, tiling.key).drop(*TILE)
-
-
 def best_matches(
     queries: DataFrame,
     items: DataFrame,

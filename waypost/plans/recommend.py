@@ -14,7 +14,7 @@ from waypost.operators.shortlist import nearly_top_places
 from waypost.plans.outputs import Outputs
 from waypost.schemas import PLACES, RATING_VALUES
 from waypost.sources.store import Table
-from waypost.sources.tables import read_checked
+from waypost.sources.tables import InputError, read_checked
 
 log = logging.getLogger(__name__)
 
@@ -26,14 +26,26 @@ def recommend_places(
     settings: ModelSettings = STANDARD_MODEL,
     k: int = LIST_LENGTH,
     unseen_only: bool = False,
+    approximate: bool = False,
     label: str = "",
 ) -> int:
-    """Replace ``model`` and ``recommendations``, and return the number of users served."""
+    """Replace ``model`` and ``recommendations``, and return the number of users served.
+
+    ``unseen_only`` leaves out what a user has rated. ``approximate`` searches a shortlist, which
+    one user may have rated in full, so the two do not combine.
+    """
+    if unseen_only and approximate:
+        raise InputError("approximate lists cannot leave out rated places")
     ratings = read_checked(outputs.spark, ratings_path, RATING_VALUES)
     places = read_checked(outputs.spark, catalogue, PLACES)
     model = train(ratings, settings)
     outputs.model.save(model, label)
-    entries = recommend_unseen(model, ratings, k) if unseen_only else recommend(model, k)
+    if unseen_only:
+        entries = recommend_unseen(model, ratings, k)
+    elif approximate:
+        entries = nearly_top_places(model.side("user"), model.side("place"), k)
+    else:
+        entries = recommend(model, k)
     return _publish(entries, places, outputs, label)
 
 

@@ -13,6 +13,8 @@ from waypost.schemas import DATE, INT, record
 from waypost.sources.files import Folder
 from waypost.sources.ledger import Ledger
 
+LOADS = "_loads"
+
 
 class DailyTable:
     """Late rows are added to earlier days without rewriting what those days hold.
@@ -26,7 +28,14 @@ class DailyTable:
         self.schema = schema
         self.day = day
         self.folder = Folder(spark, path)
-        self.ledger = Ledger(spark, f"{self.folder.path}/_loads")
+        self.ledger = Ledger(spark, f"{self.folder.path}/{LOADS}")
+
+    @classmethod
+    def found_in(cls, spark: SparkSession, path: str, schema: StructType) -> DailyTable | None:
+        """The table in a folder, if the folder is laid out as one and has any day."""
+        folder = Folder(spark, path)
+        days = folder.matches("*=*") if folder.has_match(LOADS) else []
+        return cls(spark, path, schema, days[0].rsplit("/", 1)[1].split("=")[0]) if days else None
 
     def has(self, label: str) -> bool:
         """Whether the load with this label finished."""

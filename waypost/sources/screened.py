@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from waypost.schemas import TEXT, record
+from waypost.schemas import TEXT
 from waypost.sources.store import Table
 
+OUTCOME = "outcome"
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
@@ -27,14 +28,14 @@ class ScreenedTable(Table):
     """Two Parquet tables, ``outcome=accepted`` and ``outcome=quarantined``, committed together."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        super().__init__(spark, path, StructType([*schema, *record(outcome=TEXT)]))
+        super().__init__(spark, path, StructType([*schema, StructField(OUTCOME, TEXT)]))
 
     def screen(self, rows: DataFrame, is_accepted: Column, label: str = "") -> ScreeningCounts:
         """Replace both tables, counting the rows on their way out."""
         counts = Observation()
-        sorted_out = rows.withColumn("outcome", F.when(is_accepted, ACCEPTED).otherwise(QUARANTINED))
-        tallies = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (ACCEPTED, QUARANTINED)]
-        self.replace(sorted_out.observe(counts, *tallies), label, partition_by=["outcome"])
+        sorted_out = rows.withColumn(OUTCOME, F.when(is_accepted, ACCEPTED).otherwise(QUARANTINED))
+        tallies = [F.count_if(F.col(OUTCOME) == outcome).alias(outcome) for outcome in (ACCEPTED, QUARANTINED)]
+        self.replace(sorted_out.observe(counts, *tallies), label, partition_by=[OUTCOME])
         return ScreeningCounts(**counts.get)
 
     def accepted(self) -> DataFrame:
@@ -46,4 +47,4 @@ class ScreenedTable(Table):
         return self._with_outcome(QUARANTINED)
 
     def _with_outcome(self, outcome: str) -> DataFrame:
-        return self.read().where(F.col("outcome") == outcome).drop("outcome")
+        return self.read().where(F.col(OUTCOME) == outcome).drop(OUTCOME)

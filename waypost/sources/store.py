@@ -17,12 +17,14 @@ from pyspark.sql.types import StructType
 from waypost.operators.joins import join_null_safe, near_keys
 from waypost.operators.ranking import top_per_group
 from waypost.schemas import BOOLEAN, INT, record
+from waypost.sources.files import Folder
 from waypost.sources.ledger import Ledger, Version
 
 FULL = "full"
 CHANGE = "change"
 COMPACTED = "compacted"
 REMOVED = "is_removed"
+KEY_PREFIX = "_key-"
 MAX_PENDING_CHANGES = 16
 
 
@@ -147,6 +149,12 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
+    @classmethod
+    def found_in(cls, spark: SparkSession, path: str, schema: StructType) -> KeyedTable | None:
+        """The table in a folder, if anything was ever merged into it. Merges note the key for this."""
+        notes = Folder(spark, path).matches(f"{KEY_PREFIX}*")
+        return cls(spark, path, schema, notes[0].rsplit(KEY_PREFIX, 1)[1].split("-")) if notes else None
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._merged(self._scan)
@@ -169,6 +177,7 @@ class KeyedTable(Table):
         """
         if label and self.has(label):
             return
+        Folder(self.spark, self.path).make_folder(KEY_PREFIX + "-".join(self.key))
         self._write(rows, CHANGE, label)
         if len(self._live()) > MAX_PENDING_CHANGES:
             self.compact()

@@ -7,13 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from waypost.schemas import INPUT_TABLES, PLACES, TEXT, record
+from waypost.schemas import INPUT_TABLES, TEXT, record
+from waypost.sources.daily import DailyTable
 from waypost.sources.files import Folder
+from waypost.sources.screened import OUTCOME, ScreenedTable
 from waypost.sources.store import CSV, KeyedTable, Table
 
 CSV_FILES = "*.csv"
 FOREIGN_CSV = {"header": "true", "multiLine": "true", "escape": '"', "mode": "FAILFAST"}
 
+# The types that an input may have in place of a declared one, because they widen without loss.
+NARROWER_TYPES = {"bigint": ("int",), "double": ("float", "int")}
+
 # The column names in the registry's CSV files and in catalogues made from them.
 REGISTRY_NAMES = {
     "Type": "place_type",
@@ -50,14 +55,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def require_columns(rows: DataFrame, schema: StructType, what: str) -> DataFrame:
     """The columns of ``schema``, or an ``InputError`` that names all that are absent or mistyped."""
     found = dict(rows.dtypes)
+    wanted = {field.name: field.dataType.simpleString() for field in schema}
     faults = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
-        for field in schema
-        if found.get(field.name) != field.dataType.simpleString()
+        f"{name} should be {kind} but is {found.get(name, 'missing')}"
+        for name, kind in wanted.items()
+        if found.get(name) not in (kind, *NARROWER_TYPES.get(kind, ()))
     ]
     if faults:
         raise InputError(f"{what}: {'; '.join(faults)}")
-    return rows.select(*schema.names)
+    return rows.to(schema)
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:
@@ -71,18 +77,26 @@ def holds_csv(spark: SparkSession, path: str) -> bool:
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet, CSV with a header, or a table that another job wrote, after checking its columns.
 
-    A declared schema alone would turn a missing column into nulls without a word.
+    A declared schema alone would turn a missing column into nulls without a word. Of another job's
+    table only the rows that count are read: none that is uncommitted, replaced or quarantined.
     """
     if holds_csv(spark, path):
         return _read_csv(spark, path, schema, FOREIGN_CSV)
-    # The catalogue is the one input that may have had changes merged into it.
-    table = KeyedTable(spark, path, schema, ["place_id"]) if schema == PLACES else Table(spark, path, schema)
-    if not table.is_started():
-        return require_columns(spark.read.parquet(str(path)), schema, path)
-    if holds_csv(spark, table.location()):
-        return _read_csv(spark, table.location(), schema, {**CSV.options, "enforceSchema": "true"})
-    require_columns(spark.read.parquet(table.location()), schema, path)
-    return table.read()
+    table = KeyedTable.found_in(spark, path, schema) or Table(spark, path, schema)
+    if table.is_started():
+        return _read_versioned(table)
+    rows = require_columns(spark.read.parquet(str(path)), schema, path)
+    daily = DailyTable.found_in(spark, path, schema)
+    return daily.read().select(*schema.names) if daily else rows
+
+
+def _read_versioned(table: Table) -> DataFrame:
+    spark, latest = table.spark, table.location()
+    if holds_csv(spark, latest):
+        return _read_csv(spark, latest, table.schema, {**CSV.options, "enforceSchema": "true"})
+    written = spark.read.parquet(latest)
+    require_columns(written, table.schema, table.path)
+    return ScreenedTable(spark, table.path, table.schema).accepted() if OUTCOME in written.columns else table.read()
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str]) -> DataFrame:
