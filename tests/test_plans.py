@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, executed_plan, frame, recorded_plans, run_sql, settings
+from tests.support import assert_same_rows, current_plan, executed_plan, recorded_plans, run_sql, settings
 from waypost.operators import affinity, rating_stats, serving, validation
+from waypost.operators.joins import join_salted
 from waypost.queries import all_queries, sql_of
-from waypost.schemas import PLACES
 from waypost.sources.tables import read_tables
 
 QUERIES = all_queries()
 
-# As with large tables, nothing is broadcast or merged into one task. A few kilobytes count as skew.
+# Nothing is broadcast, and Spark neither merges nor splits partitions at run time.
 SHUFFLE_EVERYTHING = {
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.enabled": "false",
 }
 
 JOINS_ON_PLACE = {
@@ -80,16 +80,20 @@ def test_lists_are_cut_to_length_before_they_are_shuffled(spark, tiny_dir):
     assert re.search(r"Exchange hashpartitioning\(user_id#\d+L, \d+\).*\n.*WindowGroupLimit .*, 10, Partial", plan)
 
 
-@pytest.mark.parametrize("name", JOINS_ON_PLACE)
-def test_a_place_with_a_third_of_the_rows_is_split_over_tasks(spark, name):
-    travellers = spark.range(300).selectExpr("xxhash64(id) AS user_id", "'' AS home_district", "'' AS preferred_types")
-    places = frame(spark, [{"place_id": place_id} for place_id in range(300)], PLACES)
-    ratings = spark.range(30_000, numPartitions=8).selectExpr(
-        "xxhash64(id) AS user_id", "if(id % 3 = 0, 0, id) AS place_id", "4D AS rating"
-    )
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_is_a_join_in_which_no_task_gets_a_hot_or_null_key_whole(spark, as_if_huge, how):
+    rows = spark.range(9_000, numPartitions=32).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    table = spark.range(0, 9_000, 2).selectExpr("id AS key", "-id AS value")
     with settings(spark, SHUFFLE_EVERYTHING):
-        plan = executed_plan(JOINS_ON_PLACE[name](ratings, travellers, places))
-    assert re.search(r"Join\(skew=true\) \[place_id", plan)
+        joined = join_salted(rows, table, "key", how).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in joined], rows.join(table, "key", how))
+    assert max(Counter(row.task for row in joined).values()) < 1_000
+
+
+@pytest.mark.parametrize("name", JOINS_ON_PLACE)
+def test_ratings_meet_a_large_catalogue_in_a_salted_join(spark, odd_dir, as_if_huge, name):
+    plan = current_plan(JOINS_ON_PLACE[name](*read_tables(spark, odd_dir, "ratings", "travellers", "places")))
+    assert re.search(r"Join \[place_id#\d+L, salt#", plan)
 
 
 @pytest.mark.parametrize("name", ["assign_place_ids", "rating_bias_baseline"])

@@ -5,5 +5,5 @@ Profiles:        profiles, clustering, peers
 Ratings:         sampling, affinity, rating_stats, biases, similarity
 The model:       factorisation, factor_search, shortlist, recommending, evaluation
 Lists:           content, hybrid, serving, backtest
-Building blocks: ranking, joins, tiles, kernels, overlaps, set_neighbours, components
+Building blocks: ranking, joins, frequent, tiles, kernels, overlaps, set_neighbours, components
 """

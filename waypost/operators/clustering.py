@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from waypost.functions.draws import DEFAULT_SEED
 from waypost.functions.listings import UNKNOWN
-from waypost.functions.ratings import is_valid
 from waypost.operators.profiles import NULL_TYPE_NAME, Profiles, type_profiles
 from waypost.operators.ranking import most_frequent
+from waypost.operators.rating_stats import rated_places
 from waypost.workspace import in_parallel
 
 N_CLUSTERS = 4
@@ -118,7 +118,7 @@ def cluster_travellers(
     ratings: DataFrame, places: DataFrame, k: int = N_CLUSTERS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Labelled clusters of users by the mix of types that they rate."""
-    typed = ratings.where(is_valid()).join(places.select("place_id", "place_type").dropna(), "place_id")
+    typed = rated_places(ratings, places.dropna(subset="place_type"), "place_type")
     profiles = type_profiles(typed, ["user_id"])
     if not profiles.types:
         return _no_clusters(profiles)

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, FloatType
 from waypost.functions.draws import DEFAULT_SEED, Draws
 from waypost.functions.numeric import dot
 from waypost.functions.ratings import is_valid
-from waypost.operators.joins import broadcast_if_few, is_hot, shard_hot_keys, single_shards
+from waypost.operators.joins import broadcast_if_few, is_hot, join_salted, shard_hot_keys, single_shards
 from waypost.operators.kernels import solve_ridge, to_lists, to_matrix
 from waypost.operators.ranking import Numbered, number_rows
 from waypost.schemas import LONG, RATING_VALUES, TEXT, record
@@ -65,7 +65,7 @@ class RatingModel:
         """Add ``pred_rating``. Pairs with an untrained user or place are dropped, or kept with null."""
         scored = pairs
         for side in SIDES:
-            scored = scored.join(self.side(side), f"{side}_id", "left" if keep_unknown else "inner")
+            scored = join_salted(scored, self.side(side), f"{side}_id", "left" if keep_unknown else "inner")
         prediction = dot("user_factors", "place_factors", self.settings.n_factors)
         return scored.select(*pairs.columns, prediction.alias("pred_rating"))
 
@@ -162,7 +162,7 @@ def solve_side(model: RatingModel, ratings: DataFrame, side: str) -> DataFrame:
         f"flatten(transform({other}_factors, x -> transform(concat({other}_factors, array(rating)), y -> x * y)))"
     )
     moments = (
-        ratings.join(model.side(other), f"{other}_id")
+        join_salted(ratings.select(*RATING_VALUES.names), model.side(other), f"{other}_id", source=ratings)
         .groupBy(F.col(f"{side}_id").alias("entity_id"))
         .agg(
             F.count("*").alias("n_ratings"),

@@ -10,11 +10,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.workspace import pin, pin_counted
+from waypost.operators.frequent import frequent_values
+from waypost.workspace import pin, pin_counted, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SHARD = 2_000_000
 MAX_SALTED_KEYS = 10_000
+# Salts land on tasks by hash, so several per task even out the collisions.
+SALTS_PER_TASK = 4
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,6 +37,33 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if is_few(n_rows) else rows
 
 
+def join_salted(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
+    """Look ``rows`` up in a narrow ``table`` when a few keys may hold most of them; not for right or full joins.
+
+    A table that is counted small is broadcast. Otherwise each hot key is salted over as many tasks
+    as its share of the rows fills, and its rows of the table are copied to each. Hot keys are
+    sketched from ``source``, the stored table that the rows come from, or else from the pinned rows.
+    """
+    if is_few(table.count()):
+        return rows.join(F.broadcast(table), key, how)
+    if source is None:
+        rows = source = pin(rows)
+    n_tasks = min(shuffle_partitions(rows.sparkSession), MAX_SALTED_KEYS)
+    n_salts = F.ceil(F.col("estimate") / F.col("total") * n_tasks * SALTS_PER_TASK).alias("n_salts")
+    # There are at most two hot keys per task. Pinning makes both sides see the same estimates.
+    hot = F.broadcast(pin(frequent_values(source, key, 1 / n_tasks).select(key, n_salts)))
+
+    # A null key matches nothing, so its rows may go anywhere.
+    spread = F.when(F.col(key).isNull(), n_tasks).otherwise(F.coalesce("n_salts", F.lit(1)))
+    # The partition number tells exact copies apart, and unlike a random number a retried task repeats it.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), spread)
+    salted = rows.join(hot, key, "left").withColumn("salt", salt)
+    copies = table.join(hot, key, "left").withColumn("salt", F.expr("explode(sequence(0, coalesce(n_salts, 1) - 1))"))
+    return salted.drop("n_salts").join(copies.drop("n_salts"), [key, "salt"], how).drop("salt")
+
+
 def lookup(rows: DataFrame) -> DataFrame:
     """Prepare narrow aggregated rows for a join in which the other side may have a hot key.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +9,10 @@ from pyspark.sql import functions as F
 
 from waypost.functions.listings import UNKNOWN
 from waypost.functions.ratings import day_of, is_valid
+from waypost.operators.frequent import frequent_values
+from waypost.operators.joins import join_salted
 from waypost.operators.ranking import top_per_group
+from waypost.schemas import RATING_VALUES
 
 BEST_PER_DISTRICT = 10
 MIN_RATINGS = 5
@@ -22,7 +24,12 @@ DISTINCT_SKETCH_BITS = 14
 PERCENTILES = (10, 50, 90, 99)
 QUANTILE_ACCURACY = 2_000
 HEAVY_SHARE = 1 / 2_000
-SKETCH_MERGE_TASKS = 64
+
+
+def rated_places(ratings: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
+    """The valid ratings of catalogue places, each with the named columns of its place."""
+    valid = ratings.where(is_valid()).select(*RATING_VALUES.names)
+    return join_salted(valid, places.select("place_id", *columns), "place_id", source=ratings)
 
 
 def place_stats(ratings: DataFrame) -> DataFrame:
@@ -55,7 +62,7 @@ def visitor_flows(ratings: DataFrame, travellers: DataFrame, places: DataFrame)
     Reducing to one row per user and district first makes the count of people a plain count.
     """
     visits = (
-        _with_district(ratings, places)
+        rated_places(ratings, places, "district")
         .groupBy("user_id", "district")
         .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
         .join(travellers.fillna({"home_district": UNKNOWN}), "user_id")
@@ -80,7 +87,7 @@ def estimate_raters(ratings: DataFrame, places: DataFrame) -> DataFrame:
     """Ratings and estimated distinct raters per district; only small sketches are shuffled."""
     raters = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", DISTINCT_SKETCH_BITS))
     return (
-        _with_district(ratings, places)
+        rated_places(ratings, places, "district")
         .groupBy("district")
         .agg(F.count("*").alias("n_ratings"), raters.alias("approx_users"))
     )
@@ -102,27 +109,6 @@ def estimate_popularity_quantiles(
 
 
 def estimate_most_rated(ratings: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """All places with ``share`` of the valid ratings, and none with under half of that.
-
-    Each task keeps a frequent-items sketch of fixed size, so the long tail is never shuffled.
-    A sketch that tracks ``12 / share`` items errs by less than a quarter of the share, which is
-    why the cut lies at three quarters. Sketches are merged in two steps so no task gets them all.
-    """
-    tracked, most_reported = math.ceil(12 / share), math.ceil(2 / share)
-    parts = (
-        ratings.where(is_valid())
-        .groupBy(F.spark_partition_id() % SKETCH_MERGE_TASKS)
-        .agg(F.expr(f"approx_top_k_accumulate(place_id, {tracked}) AS sketch"), F.count("*").alias("n"))
-    )
-    # Grouping by a constant gives no row when there are no sketches, which Spark cannot combine.
-    return (
-        parts.groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n"))
-        .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (place_id, approx_ratings)")
-        .where(F.col("approx_ratings") >= F.col("n") * (0.75 * share))
-        .drop("n")
-    )
-
-
-def _with_district(ratings: DataFrame, places: DataFrame) -> DataFrame:
-    return ratings.where(is_valid()).join(places.select("place_id", "district"), "place_id")
+    """All places with ``share`` of the valid ratings, and none with under half of that."""
+    frequent = frequent_values(ratings.where(is_valid()), "place_id", share)
+    return frequent.select("place_id", F.col("estimate").alias("approx_ratings"))

@@ -16,6 +16,7 @@ from waypost.functions.numeric import is_finite, two_decimals
 from waypost.functions.ratings import is_like
 from waypost.functions.text import or_default
 from waypost.operators.factor_search import LIST_LENGTH
+from waypost.operators.joins import join_salted
 from waypost.operators.ranking import in_rank_order, number_rows, top_per_group, top_rows
 from waypost.operators.rating_stats import with_popularity
 from waypost.workspace import pin
@@ -39,7 +40,7 @@ def top_candidates(candidates: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
 def with_details(entries: DataFrame, places: DataFrame) -> DataFrame:
     """Add what is shown of a place. An entry whose place left the catalogue stays, with nulls."""
-    detailed = entries.join(places.select("place_id", *DETAILS), "place_id", "left")
+    detailed = join_salted(entries, places.select("place_id", *DETAILS), "place_id", "left")
     return detailed.select("user_id", "rank", "place_id", *DETAILS, "pred_rating")
 
 
@@ -77,12 +78,12 @@ def fill_with_popular(
     home = popular.groupBy(F.col("district").alias("home_district")).agg(in_rank_order("place_id").alias("home"))
     overall = top_rows(popular, by_popularity, k).agg(in_rank_order("place_id")).scalar()
     personal = (
-        entries.join(places, "place_id", "left_semi")
+        join_salted(entries, places.select("place_id"), "place_id", "left_semi")
         .groupBy("user_id")
         .agg(in_rank_order("place_id").alias("personal"))
     )
     return (
-        travellers.join(pin(home), "home_district", "left")
+        join_salted(travellers, home, "home_district", "left", source=travellers)
         .join(personal, "user_id", "left")
         .selectExpr("user_id", "coalesce(personal, array()) AS personal", "coalesce(home, array()) AS home")
         .withColumn("filled", F.slice(F.array_distinct(F.concat("personal", "home", overall)), 1, k))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from waypost.functions.listings import listing_text
 from waypost.functions.text import with_word_edges, words
+from waypost.operators.joins import join_salted
 
 
 def tag_by_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
@@ -21,9 +22,9 @@ def tag_by_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
         "tag", longest_word["word"].alias("word"), with_word_edges("keyword").alias("phrase")
     )
     texts = places.select("place_id", listing_text("place_name", "place_type").alias("text"))
+    by_word = texts.withColumn("word", F.explode(F.array_distinct(words("text"))))
     return (
-        texts.withColumn("word", F.explode(F.array_distinct(words("text"))))
-        .join(phrases, "word")
+        join_salted(by_word, phrases, "word", source=by_word)
         .where(with_word_edges("text").contains(F.col("phrase")))
         .groupBy("place_id", "tag")
         .agg(F.count("*").alias("n_rules"))

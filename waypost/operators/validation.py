@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waypost.functions.listings import GRADES, UNKNOWN
 from waypost.functions.ratings import day_of, has_ids, is_on_scale
-from waypost.operators.joins import join_null_safe
+from waypost.operators.joins import join_null_safe, join_salted
 from waypost.schemas import LISTING_KEY
 
 REQUIRED_FIELDS = {"missing_name": "place_name", "missing_type": "place_type", "missing_address": "address"}
@@ -19,8 +19,9 @@ def place_problems(places: DataFrame, districts: DataFrame) -> DataFrame:
     checks["bad_grade"] = ~F.col("grade").isin(*GRADES)
     checks["bad_district"] = F.col("is_listed").isNull() & (F.col("district") != UNKNOWN)
     failed = F.array(*(F.when(check, problem) for problem, check in checks.items()))
+    listed = districts.selectExpr("district", "true AS is_listed")
     own_problems = (
-        places.join(districts.selectExpr("district", "true AS is_listed"), "district", "left")
+        join_salted(places, listed, "district", "left", source=places)
         .select("place_id", F.explode(failed).alias("problem"))
         .dropna(subset="problem")
     )
@@ -38,11 +39,11 @@ def with_rating_status(ratings: DataFrame, travellers: DataFrame, places: DataFr
         .when(F.col("known_place").isNull(), "unknown_place")
         .otherwise("ok")
     )
-    return (
-        ratings.join(travellers.selectExpr("user_id", "true AS known_user"), "user_id", "left")
-        .join(places.selectExpr("place_id", "true AS known_place"), "place_id", "left")
-        .select(*ratings.columns, status.alias("status"))
-    )
+    checked = ratings
+    for side, table in (("user", travellers), ("place", places)):
+        known = table.select(f"{side}_id", F.lit(True).alias(f"known_{side}"))
+        checked = join_salted(checked, known, f"{side}_id", "left", source=ratings)
+    return checked.select(*ratings.columns, status.alias("status"))
 
 
 def daily_status_counts(screened: DataFrame) -> DataFrame:

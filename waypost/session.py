@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Joins on a hot place or user are split at run time, even where that costs another shuffle.
+    # Skew that salting leaves, such as exact copies of a row, is split at run time. Beyond 2,000
+    # partitions Spark would average the block sizes and so miss it, unless told to keep skewed ones.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
