@@ -38,6 +38,13 @@ def test_a_hot_key_is_dealt_over_shards_even_if_its_rows_are_copies(spark, as_if
     assert_same_rows(sharded.select("a", "b"), rows)
 
 
+def test_a_few_rows_of_long_text_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
+    assert joins.fits_broadcast(spark.range(10).selectExpr("id", "'short' AS text", "string(NULL) AS nothing"))
+    assert not joins.fits_broadcast(spark.range(10).selectExpr("repeat('é', 60) AS text"))
+    assert not joins.fits_broadcast(spark.range(10).selectExpr("array_repeat('tag', 60) AS tags"))
+
+
 def test_every_query_meets_every_item_of_its_group_in_exactly_one_tile(spark, as_if_huge):
     queries = spark.range(60).selectExpr("least(id DIV 4, 2) AS g", "id AS query")
     items = spark.range(4, 70).selectExpr("least(id DIV 3, 2) AS g", "id AS item")

@@ -11,9 +11,9 @@ from waypost.functions.listings import has_top_grade
 from waypost.functions.ratings import is_valid
 from waypost.operators.analytics import sum_counts
 from waypost.operators.cleaning import assign_place_ids, clean_fields, with_city_and_tags
-from waypost.operators.joins import join_null_safe, near_keys
+from waypost.operators.joins import join_null_safe, join_salted
 from waypost.schemas import LISTING_DETAILS, LISTING_KEY, PLACES, TEXT, record
-from waypost.workspace import pin, pin_counted
+from waypost.workspace import pin
 
 UPDATE_ORDER = ("changed_at", "update_id")
 RATING_KEY = ("user_id", "place_id")
@@ -62,10 +62,9 @@ def catalogue_changes(places: DataFrame, updates: DataFrame) -> DataFrame:
     and ``after``. Existing places keep their id, city and tags. New ones continue the ids and
     derive the other two.
     """
-    winners, n_winners = pin_counted(latest_updates(updates))
-    nearby = near_keys(places, winners, n_winners, LISTING_KEY)
-    held = nearby.select(*LISTING_KEY, "place_id", "city", "tags", F.struct(*LISTING_DETAILS).alias("stored"))
-    matched = pin(join_null_safe(held, winners, LISTING_KEY))
+    winners = pin(latest_updates(updates))
+    held = places.select(*LISTING_KEY, "place_id", "city", "tags", F.struct(*LISTING_DETAILS).alias("stored"))
+    matched = pin(join_salted(held, winners, LISTING_KEY, source=places, null_safe=True))
     before = F.struct(*(f"stored.{name}" for name in COUNTED_AS.names))
     altered = matched.where(F.col("is_closed") | (F.struct(*LISTING_DETAILS) != F.col("stored")))
 

@@ -7,13 +7,17 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from waypost.operators.frequent import frequent_values
 from waypost.workspace import pin, pin_counted, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+VARIABLE_WIDTH = (StringType, ArrayType)
+
 ROWS_PER_SHARD = 2_000_000
 MAX_SALTED_KEYS = 10_000
 # Salts land on tasks by hash, so several per task even out the collisions.
@@ -28,7 +32,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def is_few(n_rows: int) -> bool:
-    """Whether so many narrow rows fit on every executor. Each broadcast in the library is bounded by a count."""
+    """Whether so many narrow rows fit on every executor."""
     return n_rows <= MAX_BROADCAST_ROWS
 
 
@@ -37,31 +41,56 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if is_few(n_rows) else rows
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table fits on every executor, in rows and in the bytes of its text and arrays."""
+    texts = [F.col(field.name).cast("string") for field in table.schema if isinstance(field.dataType, VARIABLE_WIDTH)]
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *texts)))).first()
+    return is_few(n_rows) and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
 def join_salted(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", source: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    source: DataFrame | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
-    """Look ``rows`` up in a narrow ``table`` when a few keys may hold most of them; not for right or full joins.
+    """Look ``rows`` up in ``table`` when a few keys may hold most of them. Not for right or full joins.
 
-    A table that is counted small is broadcast. Otherwise each hot key is salted over as many tasks
+    A table that is measured small is broadcast. Otherwise each hot key is salted over as many tasks
     as its share of the rows fills, and its rows of the table are copied to each. Hot keys are
     sketched from ``source``, the stored table that the rows come from, or else from the pinned rows.
+    The table is read twice, so pin a costly one first.
     """
-    if is_few(table.count()):
-        return rows.join(F.broadcast(table), key, how)
+    keys = [on] if isinstance(on, str) else list(on)
+
+    def join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+        return join_null_safe(left, right, columns, how) if null_safe else left.join(right, columns, how)
+
+    if fits_broadcast(table):
+        return join(rows, F.broadcast(table), keys)
     if source is None:
         rows = source = pin(rows)
-    n_tasks = min(shuffle_partitions(rows.sparkSession), MAX_SALTED_KEYS)
-    n_salts = F.ceil(F.col("estimate") / F.col("total") * n_tasks * SALTS_PER_TASK).alias("n_salts")
-    # There are at most two hot keys per task. Pinning makes both sides see the same estimates.
-    hot = F.broadcast(pin(frequent_values(source, key, 1 / n_tasks).select(key, n_salts)))
+    hot = _hot_keys(source, keys)
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.join(hot, F.xxhash64(*keys) == F.col("key_hash"), "left").fillna({"n_salts": 1})
+        return sized.select(*side.columns, salt.alias("salt"))
 
-    # A null key matches nothing, so its rows may go anywhere.
-    spread = F.when(F.col(key).isNull(), n_tasks).otherwise(F.coalesce("n_salts", F.lit(1)))
     # The partition number tells exact copies apart, and unlike a random number a retried task repeats it.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), spread)
-    salted = rows.join(hot, key, "left").withColumn("salt", salt)
-    copies = table.join(hot, key, "left").withColumn("salt", F.expr("explode(sequence(0, coalesce(n_salts, 1) - 1))"))
-    return salted.drop("n_salts").join(copies.drop("n_salts"), [key, "salt"], how).drop("salt")
+    salted = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("n_salts")))
+    copies = with_salt(table, F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
+    return join(salted, copies, [*keys, "salt"]).drop("salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``key_hash`` and ``n_salts`` of the keys that would fill a task alone, of which there are under two per task."""
+    n_tasks = min(shuffle_partitions(rows.sparkSession), MAX_SALTED_KEYS)
+    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
+    n_salts = F.ceil(F.col("estimate") / F.col("total") * n_tasks * SALTS_PER_TASK).alias("n_salts")
+    # Pinned, so that both sides of a join see the same estimates.
+    return F.broadcast(pin(frequent_values(hashes, "key_hash", 1 / n_tasks).select("key_hash", n_salts)))
 
 
 def lookup(rows: DataFrame) -> DataFrame:

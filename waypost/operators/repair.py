@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.listings import UNKNOWN
+from waypost.operators.joins import join_salted
 from waypost.operators.ranking import most_frequent, top_per_group
 from waypost.workspace import pin
 
@@ -20,16 +21,17 @@ def suggest_districts(places: DataFrame, districts: DataFrame) -> DataFrame:
     Of a place's three areas, the ``clue`` is the one whose ``n_witnesses`` show the most
     ``agreement`` on one district. A place without any witness keeps nulls.
     """
-    areas = places.unpivot(["place_id", "district"], list(CLUES), "clue", "area")
-    witnesses = areas.where(~F.col("area").isin("", UNKNOWN)).join(districts, "district", "left_semi")
+    listed = districts.selectExpr("district", "true AS is_listed")
+    checked = join_salted(places.select("place_id", "district", *CLUES), listed, "district", "left", source=places)
+    areas = checked.unpivot(["place_id", "district", "is_listed"], list(CLUES), "clue", "area")
+    witnesses = areas.where(F.col("is_listed") & ~F.col("area").isin("", UNKNOWN))
     votes = witnesses.groupBy("clue", "area", "district").agg(F.count("*").alias("n"))
     verdicts = votes.groupBy("clue", "area").agg(
         most_frequent("district", "n").alias("suggested_district"),
         F.sum("n").alias("n_witnesses"),
         (F.max("n") / F.sum("n")).alias("agreement"),
     )
-    # Pinned, the verdicts arrive through a plain shuffle, so Spark can split a hot area on the other side.
-    advised = areas.join(districts, "district", "left_anti").join(pin(verdicts), ["clue", "area"], "left")
+    advised = join_salted(areas.where("is_listed IS NULL"), pin(verdicts), ["clue", "area"], "left")
     best = top_per_group(advised, ["place_id"], [F.desc("agreement"), F.desc("n_witnesses"), "clue"], 1)
     clue = F.when(F.col("n_witnesses") > 0, F.col("clue")).alias("clue")
     return best.select("place_id", "district", "suggested_district", clue, "n_witnesses", "agreement")

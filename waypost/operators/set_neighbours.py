@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waypost.operators.joins import join_salted
 from waypost.operators.kernels import Scorer, Similarity, set_similarities
 from waypost.operators.ranking import top_per_group
 from waypost.operators.tiles import best_matches
@@ -58,8 +59,9 @@ def nearest_sets(items: DataFrame, similarity: Similarity, k: int, min_shared: i
     neighbour = F.struct((-score).alias("negated"), "other_id", "n_shared")
     lists = overlaps.groupBy("kind").agg(F.slice(F.sort_array(F.collect_list(neighbour)), 1, keep).alias("neighbours"))
     others = F.slice(F.filter("neighbours", lambda found: found.other_id != F.col("id")), 1, k)
+    per_kind = pin(kinds.join(lists, "kind").select(*KIND, "neighbours"))
     return (
-        items.join(kinds.join(lists, "kind"), list(KIND))
+        join_salted(items, per_kind, KIND, source=items)
         .select("id", F.posexplode(others).alias("position", "found"))
         .selectExpr("id", "position + 1 AS rank", "found.other_id", "found.n_shared", "-found.negated AS similarity")
     )

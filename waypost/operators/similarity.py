@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waypost.functions.listings import tag_set
 from waypost.operators import overlaps
-from waypost.operators.joins import broadcast_if_few
+from waypost.operators.joins import broadcast_if_few, join_salted
 from waypost.operators.kernels import cosine, jaccard
 from waypost.operators.ranking import number_rows, top_per_group
 from waypost.operators.recommending import rated_pairs
@@ -40,7 +40,8 @@ def similar_by_raters(ratings: DataFrame, k: int = N_SIMILAR, min_shared: int =
     visits, n_prolific, n_partners = _visits(ratings)
     places = _rated_places(visits, min_shared)
 
-    lists = overlaps.partner_lists(visits.where("bit = 0").join(places, "place_id"))
+    followed_visits, slots = visits.where("bit = 0"), places.select("place_id", "slot", "needed", "is_hot")
+    lists = overlaps.partner_lists(join_salted(followed_visits, slots, "place_id", source=followed_visits))
     counted = overlaps.count_in_buckets(lists.where("NOT is_hot"), n_partners)
     if places.where("is_hot").count():
         counted = counted.union(overlaps.count_in_place(lists.where("is_hot")))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from waypost.functions.listings import GRADES, UNKNOWN
 from waypost.functions.ratings import day_of, has_ids, is_on_scale
-from waypost.operators.joins import join_null_safe, join_salted
+from waypost.operators.joins import join_salted
 from waypost.schemas import LISTING_KEY
+from waypost.workspace import pin
 
 REQUIRED_FIELDS = {"missing_name": "place_name", "missing_type": "place_type", "missing_address": "address"}
 
@@ -25,8 +26,9 @@ def place_problems(places: DataFrame, districts: DataFrame) -> DataFrame:
         .select("place_id", F.explode(failed).alias("problem"))
         .dropna(subset="problem")
     )
-    repeated = places.groupBy(*LISTING_KEY).count().where("count > 1").drop("count")
-    repeats = join_null_safe(places, repeated, LISTING_KEY, "left_semi")
+    listings = places.select("place_id", *LISTING_KEY)
+    repeated = pin(listings.groupBy(*LISTING_KEY).count().where("count > 1").drop("count"))
+    repeats = join_salted(listings, repeated, LISTING_KEY, "left_semi", source=listings, null_safe=True)
     return own_problems.unionByName(repeats.selectExpr("place_id", "'repeated_listing' AS problem"))
 
 
