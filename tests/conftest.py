@@ -74,6 +74,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(similarity, "MAX_PROLIFIC", 9)
     monkeypatch.setattr(overlaps, "HISTORY_PART", 5)
     monkeypatch.setattr(overlaps, "PARTNERS_PER_BUCKET", 60)
+    monkeypatch.setattr(overlaps, "MAX_PARTNERS_PER_PLACE", 60)
     monkeypatch.setattr(peers, "RUN_LENGTH", 5)
     monkeypatch.setattr(profiles, "COUNTS_PER_PARTITION", 20)
     monkeypatch.setattr(content, "SPARE_PLACES", 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 from datetime import date
 from itertools import pairwise
 from types import SimpleNamespace
@@ -63,6 +64,19 @@ def test_merges_insert_overwrite_and_remove(spark, tmp_path, monkeypatch, max_pe
     assert table.changes_after(2, PAIRS) is None
 
 
+def test_expiring_superseded_folders_loses_neither_rows_nor_labels(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path / "pairs", PAIRS, ["name"])
+    for value in (1, 2):
+        table.upsert(frame(spark, [("a", value)], PAIRS), f"delivery-{value}")
+    table.compact()
+    for folder in table.superseded():
+        shutil.rmtree(folder)
+    table.upsert(frame(spark, [("a", 1)], PAIRS), "delivery-1")
+    assert_same_rows(table.read(), [("a", 2)])
+    assert table.changes_after(1, PAIRS) is None
+    assert table.changes_after(2, PAIRS).isEmpty()
+
+
 def test_a_small_delivery_narrows_every_file_before_anything_is_shuffled(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, PAIRS, ["name"])
     arrived = frame(spark, [("1", 0), ("250", 0), ("900", 0), ("new", 0)], PAIRS)

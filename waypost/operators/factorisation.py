@@ -61,11 +61,11 @@ class RatingModel:
         rows = self.factors.where(F.col("side") == side)
         return rows.selectExpr(f"entity_id AS {side}_id", f"factors AS {side}_factors")
 
-    def predict(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
-        """Add ``pred_rating``. Pairs with an untrained user or place are dropped, or kept with null."""
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add ``pred_rating``. Pairs with an untrained user or place are dropped."""
         scored = pairs
         for side in SIDES:
-            scored = join_salted(scored, self.side(side), f"{side}_id", "left" if keep_unknown else "inner")
+            scored = join_salted(scored, self.side(side), f"{side}_id")
         prediction = dot("user_factors", "place_factors", self.settings.n_factors)
         return scored.select(*pairs.columns, prediction.alias("pred_rating"))
 
@@ -138,6 +138,7 @@ class TrainingSet:
         per_entity = pin(per_entity)
         model = RatingModel(per_entity.drop("shards"), settings)
         for side in SIDES:
+            # No more than MAX_SALTED_KEYS ids are ever split.
             split = F.broadcast(per_entity.where(f"shards > 1 AND side = '{side}'").select("side", "entity_id"))
             own_ratings = self.ratings.join(split.selectExpr(f"entity_id AS {side}_id"), f"{side}_id", "left_semi")
             others = model.factors.join(split, ["side", "entity_id"], "left_anti")

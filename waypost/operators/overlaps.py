@@ -18,6 +18,7 @@ from waypost.workspace import partitions_for
 
 HISTORY_PART = 1_000
 PARTNERS_PER_BUCKET = 1_000_000
+MAX_PARTNERS_PER_PLACE = 16_000_000
 BUCKETS_PER_TASK = 16
 OVERLAPS = record(slot=LONG, other_slot=LONG, n_users=LONG)
 
@@ -29,7 +30,7 @@ def history_parts(n_places: Column) -> Column:
 
 def overflows_bucket(n_parts: Column, n_more_popular: Column) -> Column:
     """Whether a place whose raters have ``n_parts`` in all could be sent more than a bucket holds."""
-    return n_parts * F.least(n_more_popular, F.lit(HISTORY_PART)) > PARTNERS_PER_BUCKET
+    return n_parts * F.least(n_more_popular, F.lit(HISTORY_PART)) > MAX_PARTNERS_PER_PLACE
 
 
 def partner_lists(visits: DataFrame) -> DataFrame:
@@ -70,6 +71,6 @@ def count_in_buckets(lists: DataFrame, n_partners: float) -> DataFrame:
 
 
 def count_in_place(lists: DataFrame) -> DataFrame:
-    """``OVERLAPS`` of hot places. Their partners are other hot places, so counts collapse before the shuffle."""
+    """``OVERLAPS`` of hot places. Their few partners are hotter still, so counts collapse before the shuffle."""
     partners = lists.select("slot", F.explode("partners").alias("other_slot"))
     return partners.groupBy("slot", "other_slot").agg(F.count("*").alias("n_users"))

@@ -81,7 +81,7 @@ def _offers_by_subset(kinds: DataFrame, keep: int, min_shared: int) -> DataFrame
         .agg(F.slice(F.sort_array(F.flatten(F.collect_list(holders))), 1, keep).alias("leaders"))
         .where("size(leaders) > 1")
     )
-    offered = subsets.join(pin(leaders), ["scope", "subset"])
+    offered = join_salted(subsets, pin(leaders), ["scope", "subset"], source=subsets)
     return offered.selectExpr("kind", "size", "size(subset) AS n_shared", "inline(leaders)")
 
 

@@ -39,23 +39,7 @@ def similar_by_raters(ratings: DataFrame, k: int = N_SIMILAR, min_shared: int =
     """
     visits, n_prolific, n_partners = _visits(ratings)
     places = _rated_places(visits, min_shared)
-
-    followed_visits, slots = visits.where("bit = 0"), places.select("place_id", "slot", "needed", "is_hot")
-    lists = overlaps.partner_lists(join_salted(followed_visits, slots, "place_id", source=followed_visits))
-    counted = overlaps.count_in_buckets(lists.where("NOT is_hot"), n_partners)
-    if places.where("is_hot").count():
-        counted = counted.union(overlaps.count_in_place(lists.where("is_hot")))
-
-    own = places.select("slot", "place_id", "size", "mask")
-    other = own.toDF("other_slot", "other_place_id", "other_size", "other_mask")
-    both_ways = "stack(2, place_id, size, other_place_id, other_size, other_place_id, other_size, place_id, size)"
-    followed = (
-        counted.join(own, "slot")
-        .join(other, "other_slot")
-        .withColumn("n_shared", F.expr("n_users + bit_count(mask & other_mask)"))
-        .where(F.col("n_shared") >= min_shared)
-        .selectExpr(f"{both_ways} AS (place_id, size, other_place_id, other_size)", "n_shared")
-    )
+    followed = _followed_overlaps(visits.where("bit = 0"), places, n_partners, min_shared)
     similarity = cosine(F.col("n_shared"), F.col("size"), F.col("other_size"))
     best = _most_similar(followed.withColumn("similarity", similarity), k)
     if n_prolific < min_shared:
@@ -106,6 +90,26 @@ def _rated_places(visits: DataFrame, min_shared: int) -> DataFrame:
     return broadcast_if_few(places.withColumns({"needed": needed, "is_hot": is_hot}), n_places)
 
 
+def _followed_overlaps(visits: DataFrame, places: DataFrame, n_partners: float, min_shared: int) -> DataFrame:
+    """``n_shared`` and both sizes of the places that a followed user links, in both orders."""
+    slots = places.select("place_id", "slot", "needed", "is_hot")
+    lists = overlaps.partner_lists(join_salted(visits, slots, "place_id", source=visits))
+    counted = overlaps.count_in_buckets(lists.where("NOT is_hot"), n_partners)
+    if places.where("is_hot").count():
+        counted = counted.union(overlaps.count_in_place(lists.where("is_hot")))
+
+    own = places.select("slot", "place_id", "size", "mask")
+    other = own.toDF("other_slot", "other_place_id", "other_size", "other_mask")
+    both_orders = "stack(2, place_id, size, other_place_id, other_size, other_place_id, other_size, place_id, size)"
+    return (
+        counted.join(own, "slot")
+        .join(other, "other_slot")
+        .withColumn("n_shared", F.expr("n_users + bit_count(mask & other_mask)"))
+        .where(F.col("n_shared") >= min_shared)
+        .selectExpr(f"{both_orders} AS (place_id, size, other_place_id, other_size)", "n_shared")
+    )
+
+
 def _most_similar(pairs: DataFrame, k: int) -> DataFrame:
     # This orders as ``F.round`` would, which goes through a decimal for every row.
     rounded = F.floor(F.col("similarity") * 10**SIMILARITY_DECIMALS + 0.5)

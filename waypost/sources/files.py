@@ -23,6 +23,7 @@ class Folder:
         return self._to_path(self.path).getFileSystem(self._spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether there is a folder or a file at the path."""
         return self._system.exists(self._to_path(self.path))
 
     def has_match(self, pattern: str) -> bool:
@@ -34,6 +35,7 @@ class Folder:
         return [status.getPath().toString() for status in self._glob(pattern) or ()]
 
     def make_folder(self, name: str) -> None:
+        """Create a folder inside this one, unless it is there already."""
         self._system.mkdirs(self._to_path(f"{self.path}/{name}"))
 
     def make_marker(self, name: str) -> None:

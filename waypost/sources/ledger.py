@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from waypost.sources.files import Folder
 
-COMMIT_MARKER = "_COMMITTED"
+COMMITS = "_committed"
 LABEL = r"[A-Za-z0-9_.-]*"
 VERSION_NAME = re.compile(rf"v(\d+)-([a-z]+)(?:-({LABEL}))?")
 
@@ -31,23 +31,26 @@ class Version:
 
 
 class Ledger:
-    """Numbered folders, each marked once its write is complete. One writer at a time is assumed."""
+    """Numbered folders, and an empty marker for each whose write is complete. One writer at a time is assumed.
+
+    The markers share a folder, so one listing finds them all and they outlast data that was expired.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
     def started(self) -> list[Version]:
-        """Every write that was begun, oldest first."""
+        """Every write that was begun and whose folder is still there, oldest first."""
         return _versions(self._folder.matches("v*"))
 
-    def committed(self, pattern: str = "v*") -> list[Version]:
-        """Every write that finished, or those whose name matches a glob, oldest first."""
-        markers = self._folder.matches(f"{pattern}/{COMMIT_MARKER}")
-        return _versions([marker.removesuffix(f"/{COMMIT_MARKER}") for marker in markers])
+    def committed(self) -> list[Version]:
+        """Every write that finished, oldest first."""
+        return _versions(self._folder.matches(f"{COMMITS}/v*"))
 
     def has(self, label: str) -> bool:
         """Whether a write with this label finished."""
-        return any(version.label == label for version in self.committed(f"v*{_checked(label)}"))
+        candidates = _versions(self._folder.matches(f"{COMMITS}/v*{_checked(label)}"))
+        return any(version.label == label for version in candidates)
 
     @contextmanager
     def writing(self, kind: str, label: str) -> Iterator[Version]:
@@ -56,7 +59,7 @@ class Ledger:
         version = Version(last + 1, kind, _checked(label))
         self._folder.make_folder(version.name)
         yield version
-        self._folder.make_marker(f"{version.name}/{COMMIT_MARKER}")
+        self._folder.make_marker(f"{COMMITS}/{version.name}")
 
 
 def _checked(label: str) -> str:

@@ -188,9 +188,9 @@ class KeyedTable(Table):
 
     def changes_after(self, number: int, schema: StructType) -> DataFrame | None:
         """The rows merged since a version, or None if they no longer tell the whole story."""
-        versions = self.ledger.committed()
-        later = [version for version in versions if version.number > number]
-        if all(version.number != number for version in versions) or any(version.kind == FULL for version in later):
+        later = [version for version in self.ledger.committed() if version.number > number]
+        is_expired = not set(later) <= set(self.ledger.started())
+        if is_expired or any(version.kind == FULL for version in later):
             return None
         return self._scan([version for version in later if version.kind == CHANGE], schema)
 

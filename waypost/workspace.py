@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -83,10 +84,15 @@ def partitions_for(spark: SparkSession, size: int, size_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(size / size_per_task))
 
 
-def in_parallel(spark: SparkSession, action: Callable[[Any], Any], arguments: Iterable[Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time and return their results in order."""
     # Settled first, so that the threads do not each choose a folder of their own.
     shared_folder(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), argument) for argument in arguments]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def in_parallel(spark: SparkSession, action: Callable[[Any], Any], arguments: Iterable[Any]) -> list[Any]:
+    """Run one Spark action for each argument, side by side."""
+    return side_by_side(spark, *(partial(action, argument) for argument in arguments))
