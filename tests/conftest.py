@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[4, 2]",
             # The jobs here are too short to repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # A zone with daylight saving shows up any wall-clock time that is treated as an instant.

@@ -35,6 +35,14 @@ def test_a_stopped_refresh_resumes_at_the_unfinished_stage(spark, odd_dir, tmp_p
     assert outputs.recommendations.entries().join(outputs.places.read(), "place_id", "left_anti").isEmpty()
 
 
+def test_a_stopped_refresh_is_not_resumed_on_another_source(spark, odd_dir, empty_dir, tmp_path):
+    outputs = Outputs(spark, tmp_path)
+    for data_dir in (empty_dir, odd_dir):
+        with stop_before_commit("analytics"):
+            full_refresh(table_path(data_dir, "place_files"), outputs)
+    assert_same_rows(outputs.places.read(), run_sql(stages.PREPARE_DATA_SQL, odd_dir)[1])
+
+
 def test_a_refresh_names_a_missing_input_or_column(spark, odd_dir, tmp_path):
     with pytest.raises(InputError, match="does not exist"):
         full_refresh(tmp_path / "nothing", Outputs(spark, tmp_path / "out"))

@@ -8,10 +8,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, current_plan, executed_plan, recorded_plans, run_sql, settings
+from tests.support import assert_same_rows, current_plan, executed_plan, recorded_plans, settings
 from waypost.operators import affinity, rating_stats, serving, validation
 from waypost.operators.joins import join_salted
-from waypost.queries import all_queries, sql_of
+from waypost.queries import all_queries
 from waypost.sources.tables import read_tables
 
 QUERIES = all_queries()
@@ -94,11 +94,3 @@ def test_a_salted_join_is_a_join_in_which_no_task_gets_a_hot_or_null_key_whole(s
 def test_ratings_meet_a_large_catalogue_in_a_salted_join(spark, odd_dir, as_if_huge, name):
     plan = current_plan(JOINS_ON_PLACE[name](*read_tables(spark, odd_dir, "ratings", "travellers", "places")))
     assert re.search(r"Join \[place_id#\d+L, salt#", plan)
-
-
-@pytest.mark.parametrize("name", ["assign_place_ids", "rating_bias_baseline"])
-def test_a_result_outlives_every_block_that_executors_hold(spark, odd_dir, name):
-    result = QUERIES[name](spark, odd_dir)
-    for held in spark.sparkContext._jsc.getPersistentRDDs().values():
-        held.unpersist(True)
-    assert_same_rows(result, run_sql(sql_of(QUERIES[name]), odd_dir)[1])

@@ -10,13 +10,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, run_sql, valid_ratings
+from tests.support import assert_same_rows, frame, run_sql, valid_ratings
 from waypost.operators import evaluation, factorisation, joins, recommending
 from waypost.operators.factorisation import ModelSettings, TrainingSet, train
 from waypost.operators.hybrid import Blend, hybrid_recommendations
 from waypost.plans.outputs import Outputs
 from waypost.plans.recommend import recommend_places, train_and_save, write_approximate_lists
 from waypost.queries import audience, models, neighbours, serving
+from waypost.schemas import RATING_VALUES
 from waypost.sources.tables import read_table, read_tables, table_path
 
 
@@ -85,8 +86,15 @@ def test_splitting_hot_users_and_places_keeps_the_fit(spark, small_dir, monkeypa
     assert_fits(prepared.fit().factors, valid_ratings(small_dir))
 
 
+def test_slots_are_distinct_and_fill_all_blocks_even_for_ids_with_a_pattern(spark):
+    ids = [*range(0, 8_000, 8), -1, -(2**63), 2**31 - 2, 2**31 - 1, 2**31, 2**32, 2**63 - 1]
+    slots = TrainingSet.of(frame(spark, [(i, i, 3.0) for i in ids], RATING_VALUES)).by_slot().toPandas()
+    assert slots.user_slot.nunique() == slots.place_slot.nunique() == len(ids)
+    assert (slots.user_slot % 8).value_counts().max() < 1.5 * len(ids) / 8
+
+
 def test_more_ids_than_mllib_can_index_keep_the_fit(spark, planted_dir, monkeypatch):
-    monkeypatch.setattr(factorisation, "MAX_SLOTS", 10)
+    monkeypatch.setattr(factorisation, "MAX_SLOTS", 1)
     monkeypatch.delattr(factorisation, "ALS")
     assert_fits(train(read_table(spark, planted_dir, "ratings")).factors, valid_ratings(planted_dir))
 

@@ -22,12 +22,17 @@ from waypost.operators.joins import broadcast_if_few, is_hot, join_salted, shard
 from waypost.operators.kernels import solve_ridge, to_lists, to_matrix
 from waypost.operators.ranking import Numbered, number_rows
 from waypost.schemas import LONG, RATING_VALUES, TEXT, record
-from waypost.workspace import pin
+from waypost.workspace import pin, pin_measured
 
 SIDES = ("place", "user")
 IDS = ("user_id", "place_id")
 FACTORS = record(side=TEXT, entity_id=LONG, n_ratings=LONG, factors=ArrayType(FloatType()))
+ENTITY = ("side", "entity_id", "shard")
+
 MAX_SLOTS = 2**31 - 1
+SLOT_PRIME = 2**31 - 1
+# The prime divided by the golden ratio, as in Fibonacci hashing.
+SLOT_SCATTER = 1_327_217_884
 RATINGS_FOR_ONE_BLOCK = 5_000
 MAX_RATINGS_PER_BLOCK = 20_000_000
 
@@ -75,41 +80,41 @@ class TrainingSet:
     """Valid ratings made ready for MLlib, so that several models can be fitted to them.
 
     MLlib takes 32-bit ids and holds all ratings of an id in one task. So each user and place is
-    given a dense ``slot``, and one with too many ratings for a task is given several.
+    given a ``slot``, and one with too many ratings for a task is given one per shard. Most slots
+    are computed from the id. Only the ``outsized`` ids and the further shards are numbered and
+    looked up, which keeps that table small enough to broadcast long after the ids outgrow it.
     """
 
     ratings: DataFrame
     n_ratings: int
-    slots: Numbered
+    entities: DataFrame
+    outsized: Numbered
     has_shards: bool
 
     @classmethod
     def of(cls, ratings: DataFrame) -> TrainingSet:
         """Prepare the valid ones of ``ratings``. Unless an id turns out to be hot, this takes one scan."""
         valid = ratings.where(is_valid()).select(*RATING_VALUES.names)
-        whole = single_shards(valid, IDS)
-        slots = _number_slots(whole)
-        n_ratings, largest = slots.rows.selectExpr("sum(n_ratings) DIV 2", "max(n_ratings)").fillna(0).first()
-        if not is_hot(largest):
-            return cls(whole, n_ratings, slots, has_shards=False)
-        sharded, has_shards = shard_hot_keys(valid, IDS, n_ratings)
-        return cls(sharded, n_ratings, _number_slots(sharded), has_shards)
+        sharded, has_shards = single_shards(valid, IDS), False
+        entities, n_ratings, largest = _count_entities(sharded)
+        if is_hot(largest):
+            sharded, has_shards = shard_hot_keys(valid, IDS, n_ratings)
+            entities, _, _ = _count_entities(sharded)
+        outsized = entities.where(_computed_slot("entity_id", "shard").isNull()).select(*ENTITY)
+        return cls(sharded, n_ratings, entities, number_rows(outsized, ENTITY, "number"), has_shards)
 
     def by_slot(self) -> DataFrame:
         """``user_slot``, ``place_slot`` and ``rating``."""
         rows = self.ratings
         for side in SIDES:
-            slots = self.slots.rows.where(F.col("side") == side).selectExpr(
-                f"entity_id AS {side}_id", f"shard AS {side}_id_shard", f"int(slot) AS {side}_slot"
-            )
-            rows = rows.join(broadcast_if_few(slots, self.slots.size), [f"{side}_id", f"{side}_id_shard"])
+            rows = self._with_slot(rows, side, f"{side}_id", f"{side}_id_shard")
         return rows.select("user_slot", "place_slot", "rating")
 
     def fit(self, settings: ModelSettings = STANDARD_MODEL) -> RatingModel:
         """Fit one model. The number of blocks follows the data, not the cluster, so a seed repeats."""
         if not self.n_ratings:
             return RatingModel(self.ratings.sparkSession.createDataFrame([], FACTORS), settings)
-        if self.slots.size > MAX_SLOTS:
+        if self.outsized.size > MAX_SLOTS:
             return _fit_by_joins(self.ratings, settings)
         blocks = _block_count(self.n_ratings)
         fitted = ALS(
@@ -122,12 +127,23 @@ class TrainingSet:
             numUserBlocks=blocks,
             numItemBlocks=blocks,
         ).fit(self.by_slot())
-        vectors = fitted.userFactors.union(fitted.itemFactors).toDF("slot", "factors")
-        factors = vectors.join(broadcast_if_few(*self.slots), "slot")
+        factors = self._with_ids(fitted.userFactors, "user").union(self._with_ids(fitted.itemFactors, "place"))
         if self.has_shards:
             return self._reunite(factors, settings)
         return RatingModel(pin(factors.select(*FACTORS.names)), settings)
 
+    def _with_slot(self, rows: DataFrame, side: str, entity: str, shard: str) -> DataFrame:
+        """Add ``<side>_slot``. Numbered slots are negative, so they cannot meet a computed one."""
+        numbers = self.outsized.rows.where(F.col("side") == side).drop("side").toDF(entity, shard, "number")
+        numbered = rows.join(broadcast_if_few(numbers, self.outsized.size), [entity, shard], "left")
+        slot = F.coalesce(_computed_slot(entity, shard), -F.col("number")).cast("int")
+        return numbered.withColumn(f"{side}_slot", slot).drop("number")
+
+    def _with_ids(self, vectors: DataFrame, side: str) -> DataFrame:
+        """One side's fitted vectors under their original ids, with ``shard`` and ``n_ratings``."""
+        entities = self._with_slot(self.entities.where(F.col("side") == side), side, "entity_id", "shard")
+        return entities.join(vectors.toDF(f"{side}_slot", "factors"), f"{side}_slot").select(*FACTORS.names, "shard")
+
     def _reunite(self, per_shard: DataFrame, settings: ModelSettings) -> RatingModel:
         """Give each split user or place the one vector that best fits all of its ratings."""
         per_entity = per_shard.groupBy("side", "entity_id").agg(
@@ -180,11 +196,22 @@ def solve_side(model: RatingModel, ratings: DataFrame, side: str) -> DataFrame:
     return moments.select(F.lit(side).alias("side"), "*").mapInArrow(solve, FACTORS)
 
 
-def _number_slots(sharded: DataFrame) -> Numbered:
-    """A dense ``slot`` and ``n_ratings`` for each ``side``, ``entity_id`` and ``shard``."""
-    key = ["side", "entity_id", "shard"]
-    owners = F.expr("stack(2, 'user', user_id, user_id_shard, 'place', place_id, place_id_shard)").alias(*key)
-    return number_rows(sharded.select(owners).groupBy(*key).agg(F.count("*").alias("n_ratings")), key, "slot")
+def _count_entities(sharded: DataFrame) -> tuple[DataFrame, int, int]:
+    """The ``n_ratings`` of each ``ENTITY``, pinned, with the number of all ratings and the most that one has."""
+    owners = F.expr("stack(2, 'user', user_id, user_id_shard, 'place', place_id, place_id_shard)").alias(*ENTITY)
+    sizes = sharded.select(owners).groupBy(*ENTITY).agg(F.count("*").alias("n_ratings"))
+    entities, measured = pin_measured(sizes, total=F.sum("n_ratings"), largest=F.max("n_ratings"))
+    return entities, (measured["total"] or 0) // len(SIDES), measured["largest"] or 0
+
+
+def _computed_slot(entity: str, shard: str) -> Column:
+    """The slot of the first shard of an id that fits 31 bits, and null for any other.
+
+    MLlib picks a block by remainder, so ids with a pattern would crowd a few blocks. Multiplying
+    modulo a prime scatters them and keeps them distinct.
+    """
+    fits = (F.col(shard) == 0) & F.col(entity).between(0, SLOT_PRIME - 1)
+    return F.when(fits, F.col(entity).cast("bigint") * SLOT_SCATTER % SLOT_PRIME)
 
 
 def _fit_by_joins(ratings: DataFrame, settings: ModelSettings) -> RatingModel:

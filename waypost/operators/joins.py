@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, StringType
 from waypost.operators.frequent import frequent_values
 from waypost.workspace import pin, pin_counted, shuffle_partitions
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 1_500_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 VARIABLE_WIDTH = (StringType, ArrayType)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+import zlib
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,17 +18,15 @@ from waypost.sources.store import Table
 
 log = logging.getLogger(__name__)
 
-RUN_PREFIX = "refresh-"
-
 
 def full_refresh(source: str, outputs: Outputs, run_id: str | None = None) -> list[str]:
     """Prepare, analyse and recommend; return the names of the stages that had to run.
 
     Every write carries the run's label, and a stage is finished if all its tables were last written
     by this run. So calling again with the same ``run_id`` does only what is left. Without one, an
-    unfinished run is resumed, and otherwise a new one starts.
+    unfinished run on the same source is resumed, and otherwise a new one starts.
     """
-    label = RUN_PREFIX + run_id if run_id else _unfinished_run(outputs) or RUN_PREFIX + uuid.uuid4().hex[:12]
+    label = _run_label(source, outputs, run_id)
     places, ratings = outputs.places, outputs.ratings
     stages = {
         "preparation": ([places, outputs.users, ratings], lambda: prepare_data(source, outputs, label=label)),
@@ -73,6 +72,10 @@ def _last_label(table: Table) -> str:
     return table.latest().label if table.exists() else ""
 
 
-def _unfinished_run(outputs: Outputs) -> str | None:
-    label = _last_label(outputs.places)
-    return label if label.startswith(RUN_PREFIX) and not outputs.recommendations.has(label) else None
+def _run_label(source: str, outputs: Outputs, run_id: str | None) -> str:
+    """A label names the source too, so that no run picks up the stages of one that read something else."""
+    prefix = f"refresh-{zlib.crc32(str(source).rstrip('/').encode()):08x}-"
+    last = _last_label(outputs.places)
+    if not run_id and last.startswith(prefix) and not outputs.recommendations.has(last):
+        return last
+    return prefix + (run_id or uuid.uuid4().hex[:12])
