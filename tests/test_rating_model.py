@@ -59,9 +59,8 @@ def assert_best_lists(entries, users: pd.DataFrame, places: pd.DataFrame, seen:
     )
     best = best.assign(rank=best.groupby("user_id").cumcount() + 1).sort_values(["user_id", "rank"])
     found = entries.toPandas().sort_values(["user_id", "rank"])
-    assert found[["user_id", "rank", "place_id"]].values.tolist() == best[
-        ["user_id", "rank", "place_id"]
-    ].values.tolist()
+    exact = ["user_id", "rank", "place_id"]
+    assert found[exact].values.tolist() == best[exact].values.tolist()
     assert np.allclose(found.pred_rating, best.pred_rating, atol=1e-5)
 
 
@@ -182,9 +181,7 @@ def test_hybrid_lists_serve_everyone_with_varied_unrated_places(spark, tiny_dir)
     travellers = travellers.union(spark.createDataFrame([(-1, None, None)], travellers.schema))
     model = train(ratings)
     varied, plain = (
-        hybrid_recommendations(model, ratings, places, travellers, blend=blend).toPandas().sort_values(
-            ["user_id", "rank"]
-        )
+        hybrid_recommendations(model, ratings, places, travellers, blend=blend).toPandas()
         for blend in (Blend(), Blend(same_type_discount=1.0, same_name_discount=1.0))
     )
     rated = valid_ratings(tiny_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import posixpath
 import re
 import tempfile
 import uuid
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="waypost-")
-    if in_use is None or urlsplit(folder).path.rstrip("/") not in in_use:
+    if in_use is None or posixpath.normpath(urlsplit(folder).path) not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
