@@ -11,9 +11,10 @@ from pyspark.sql import SparkSession
 
 from waypost.sources.files import Folder
 
-COMMITS = "_committed"
+# Spark skips files that start with an underscore, so markers do not disturb whoever reads ``table/*``.
+MARKER_PREFIX = "_committed/_"
 LABEL = r"[A-Za-z0-9_.-]*"
-VERSION_NAME = re.compile(rf"v(\d+)-([a-z]+)(?:-({LABEL}))?")
+VERSION_NAME = re.compile(rf"_?v(\d+)-([a-z]+)(?:-({LABEL}))?")
 
 
 @dataclass(frozen=True, order=True)
@@ -45,11 +46,11 @@ class Ledger:
 
     def committed(self) -> list[Version]:
         """Every write that finished, oldest first."""
-        return _versions(self._folder.matches(f"{COMMITS}/v*"))
+        return _versions(self._folder.matches(f"{MARKER_PREFIX}v*"))
 
     def has(self, label: str) -> bool:
         """Whether a write with this label finished."""
-        candidates = _versions(self._folder.matches(f"{COMMITS}/v*{_checked(label)}"))
+        candidates = _versions(self._folder.matches(f"{MARKER_PREFIX}v*{_checked(label)}"))
         return any(version.label == label for version in candidates)
 
     @contextmanager
@@ -59,7 +60,7 @@ class Ledger:
         version = Version(last + 1, kind, _checked(label))
         self._folder.make_folder(version.name)
         yield version
-        self._folder.make_marker(f"{COMMITS}/{version.name}")
+        self._folder.make_marker(MARKER_PREFIX + version.name)
 
 
 def _checked(label: str) -> str:
