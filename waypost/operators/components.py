@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.operators.joins import lookup
-from waypost.workspace import pin, pin_counted
+from waypost.operators.joins import join_salted
+from waypost.workspace import pin_counted
+
+Counted = tuple[DataFrame, int]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,26 +19,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node merges into the neighbour, or itself, with the lowest hash, and the
     edges between merged nodes carry on. A fresh hash per pass shrinks any graph geometrically,
     long chains included (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via
-    Local Contractions", 2018). No task ever holds a whole neighbourhood.
+    Local Contractions", 2018). No task ever holds a whole neighbourhood, and the joins on a hub
+    or a large component are salted. The edges are read more than once, so pin costly ones first.
     """
     merges = []
     for step in count():
         around = edges.selectExpr("stack(4, node, node, node, other, other, other, other, node) AS (node, near)")
-        lowest = F.min(F.struct(F.xxhash64(F.lit(step), "near"), "near"))["near"]
-        parents = lookup(around.groupBy("node").agg(lowest.alias("root")))
-        merges.append(parents)
-        contracted = _follow(_follow(edges, "node", parents), "other", parents)
+        lowest = F.min_by("near", F.xxhash64(F.lit(step), "near"))
+        merges.append(pin_counted(around.groupBy("node").agg(lowest.alias("root"))))
+        contracted = _follow(_follow(edges, "node", merges[-1], edges), "other", merges[-1], edges)
         edges, n_left = pin_counted(contracted.where("node != other").distinct())
         if not n_left:
             break
 
     # Later passes are smaller, so working backwards joins the full set of nodes only once.
-    roots = pin(reduce(lambda later, earlier: _follow(earlier, "root", later), reversed(merges)))
-    names = lookup(roots.groupBy("root").agg(F.min("node").alias("component")))
-    return roots.join(names, "root").select("node", "component")
+    roots, n_roots = merges.pop()
+    for earlier, _ in reversed(merges):
+        roots, n_roots = pin_counted(_follow(earlier, "root", (roots, n_roots), earlier))
+    names, n_names = pin_counted(roots.groupBy("root").agg(F.min("node").alias("component")))
+    return join_salted(roots, names, "root", source=roots, n_table=n_names).select("node", "component")
 
 
-def _follow(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, parents: Counted, source: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by its parent. One without a parent is a finished root, and stays."""
-    followed = rows.join(parents.toDF(column, "parent"), column, "left")
+    table, n_table = parents
+    followed = join_salted(rows, table.toDF(column, "parent"), column, "left", source=source, n_table=n_table)
     return followed.withColumn(column, F.coalesce("parent", column)).select(*rows.columns)

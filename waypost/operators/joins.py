@@ -9,14 +9,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from waypost.operators.frequent import frequent_values
 from waypost.workspace import pin, pin_counted, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 1_500_000
 MAX_BROADCAST_BYTES = 64 * 2**20
-VARIABLE_WIDTH = (StringType, ArrayType)
+VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 ROWS_PER_SHARD = 2_000_000
 MAX_SALTED_KEYS = 10_000
@@ -41,11 +41,29 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if is_few(n_rows) else rows
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table fits on every executor, in rows and in the bytes of its text and arrays."""
-    texts = [F.col(field.name).cast("string") for field in table.schema if isinstance(field.dataType, VARIABLE_WIDTH)]
-    n_rows, n_bytes = table.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *texts)))).first()
-    return is_few(n_rows) and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+def fits_broadcast(table: DataFrame, n_rows: int | None = None) -> bool:
+    """Measure whether a table fits on every executor, in rows and in the bytes of its text and arrays.
+
+    Bytes are read only if the rows are few. Pass ``n_rows`` where it is known.
+    """
+    if not is_few(table.count() if n_rows is None else n_rows):
+        return False
+    sizes = [_bytes(table[f.name], f.dataType) for f in table.schema if isinstance(f.dataType, VARIABLE_WIDTH)]
+    return not sizes or (table.agg(F.sum(reduce(operator.add, sizes))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Broadcast a table with text or arrays if it is measured small; leave any other to a shuffle join."""
+    return F.broadcast(table) if fits_broadcast(table, n_rows) else table
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About how much room a value takes in a row, beyond its fixed slot."""
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        size = F.array_size(value).cast("bigint") * 8
+    else:
+        size = F.octet_length(value.cast("string")).cast("bigint")
+    return F.coalesce(size, F.lit(0))
 
 
 def join_salted(
@@ -55,20 +73,21 @@ def join_salted(
     how: str = "inner",
     source: DataFrame | None = None,
     null_safe: bool = False,
+    n_table: int | None = None,
 ) -> DataFrame:
     """Look ``rows`` up in ``table`` when a few keys may hold most of them. Not for right or full joins.
 
     A table that is measured small is broadcast. Otherwise each hot key is salted over as many tasks
     as its share of the rows fills, and its rows of the table are copied to each. Hot keys are
     sketched from ``source``, the stored table that the rows come from, or else from the pinned rows.
-    The table is read twice, so pin a costly one first.
+    The table is read to measure it, so pin a costly one first and pass its count as ``n_table``.
     """
     keys = [on] if isinstance(on, str) else list(on)
 
     def join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
         return join_null_safe(left, right, columns, how) if null_safe else left.join(right, columns, how)
 
-    if fits_broadcast(table):
+    if fits_broadcast(table, n_table):
         return join(rows, F.broadcast(table), keys)
     if source is None:
         rows = source = pin(rows)

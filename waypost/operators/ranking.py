@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.operators.joins import join_null_safe
-from waypost.workspace import pin_measured
+from waypost.workspace import pin, pin_measured
 
 Order = Sequence[Column | str]
 
@@ -50,10 +50,26 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> Numbered:
     partition = F.shiftright(name, POSITION_BITS)
     placed, measured = pin_measured(placed, size=F.count("*"), last_partition=F.max(partition))
     sizes = dict(placed.groupBy(partition).count().collect()) if measured["last_partition"] else {}
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[partition.cast("int")]
     position = F.col(name).bitwiseAND(2**POSITION_BITS - 1)
-    return Numbered(placed.withColumn(name, start + position), measured["size"])
+    return Numbered(placed.withColumn(name, _sum_before(partition, sizes) + position + 1), measured["size"])
+
+
+def sum_of_earlier_rows(rows: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
+    """Add the sum of the whole numbers in ``amount`` over all rows that come earlier in ``order``.
+
+    As in ``number_rows``, each range is summed by itself and then raised by the ranges before it.
+    """
+    placed = pin(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+    totals = dict(placed.groupBy(name).sum(amount).collect())
+    so_far = Window.partitionBy(name).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_range = F.sum(amount).over(so_far) - F.col(amount)
+    ranges = placed.repartitionById(max(totals, default=0) + 1, name)
+    return ranges.withColumn(name, _sum_before(F.col(name), totals) + in_range)
+
+
+def _sum_before(partition: Column, totals: Mapping[int, int]) -> Column:
+    sums = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    return F.split(F.lit(",".join(map(str, sums))), ",").cast("array<bigint>")[partition.cast("int")]
 
 
 def number_within(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
