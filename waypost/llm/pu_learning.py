@@ -1,4 +1,4 @@
-"""Logistic regression from positive and unlabelled examples, with the non-negative risk estimator."""
+"""A linear classifier from positive and unlabelled examples, with the non-negative risk estimator."""
 
 from __future__ import annotations
 
@@ -7,6 +7,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+STEP_SIZE = 0.1
+# The L1 penalty: each unit of weight costs as much as missing this many positive examples.
+SPARSITY = 0.15
+# Hiding features while training makes each telling one count by itself, not only in the company it was seen in.
+DROPOUT = 0.4
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -26,9 +32,10 @@ class Examples:
         """For each row, the sum of the weights of its columns."""
         return np.bincount(self.rows, weights[self.columns], self.size)
 
-    def mean_gradient(self, slopes: np.ndarray, n_features: int) -> np.ndarray:
-        """The gradient of a mean loss by the weights and, last, the bias, given its slope at each row."""
-        return np.append(np.bincount(self.columns, slopes[self.rows], n_features), slopes.sum()) / max(self.size, 1)
+    def thinned(self, generator: np.random.Generator) -> Examples:
+        """With a random share of the ones hidden."""
+        stays = generator.random(len(self.rows)) >= DROPOUT
+        return Examples(self.rows[stays], self.columns[stays], self.size)
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -37,39 +44,34 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_non_negative_pu(
-    positives: Examples,
-    unlabelled: Examples,
-    prior: float,
-    n_features: int,
-    steps: int = 400,
-    step_size: float = 0.1,
-    sparsity: float = 0.5,
+    positives: Examples, unlabelled: Examples, prior: float, n_features: int, steps: int = 300, seed: int = 42
 ) -> tuple[np.ndarray, float]:
     """Weights and a bias that minimise ``prior * R(P as +) + max(0, R(U as -) - prior * R(P as -))``.
 
-    The difference estimates the risk on the negatives, of which there are no examples. It can fall below
-    zero only by overfitting, and a step is then taken back up its gradient. Steps are sized by Adam.
-    Features can only count towards the positive class, and ``sparsity`` is the L1 penalty on them in
-    examples' worth of loss.
+    The risks use the sigmoid loss. The difference estimates the risk on the negatives, of which there are
+    no examples. It can fall below zero only by overfitting, and a step is then taken back up its gradient.
+    Steps are sized by Adam. Features can only count towards the positive class.
     """
+    generator = np.random.default_rng(seed)
     parameters, speed, scale = np.zeros((3, n_features + 1))
-    penalty = np.append(np.full(n_features, sparsity * prior / max(positives.size, 1)), 0)
+    penalty = np.append(np.full(n_features, SPARSITY * prior / max(positives.size, 1)), 0)
     for step in range(1, steps + 1):
-        on_positives, on_unlabelled = (rows.times(parameters) + parameters[-1] for rows in (positives, unlabelled))
-        negative_risk = _mean_loss_as_negative(on_unlabelled) - prior * _mean_loss_as_negative(on_positives)
-        negative_gradient = unlabelled.mean_gradient(sigmoid(on_unlabelled), n_features)
-        negative_gradient -= prior * positives.mean_gradient(sigmoid(on_positives), n_features)
-        if negative_risk < 0:
-            gradient = penalty - negative_gradient
-        else:
-            gradient = penalty + negative_gradient - prior * positives.mean_gradient(sigmoid(-on_positives), n_features)
+        risk_p, slope_p = _risk_as_negatives(positives.thinned(generator), parameters)
+        risk_u, slope_u = _risk_as_negatives(unlabelled.thinned(generator), parameters)
+        negative_risk, negative_slope = risk_u - prior * risk_p, slope_u - prior * slope_p
+        # An example's losses as a positive and as a negative sum to one, so their slopes are opposite.
+        gradient = penalty + (negative_slope - prior * slope_p if negative_risk >= 0 else -negative_slope)
 
         speed += 0.1 * (gradient - speed)
         scale += 0.01 * (gradient**2 - scale)
-        parameters -= step_size * speed / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-12)
+        parameters -= STEP_SIZE * speed / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-12)
         np.maximum(parameters[:-1], 0, out=parameters[:-1])
     return parameters[:-1], float(parameters[-1])
 
 
-def _mean_loss_as_negative(margins: np.ndarray) -> float:
-    return np.logaddexp(0, margins).sum() / max(len(margins), 1)
+def _risk_as_negatives(examples: Examples, parameters: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean sigmoid loss of calling the examples negative, and its gradient by the weights and, last, the bias."""
+    losses = sigmoid(examples.times(parameters) + parameters[-1])
+    slopes = losses * (1 - losses)
+    gradient = np.append(np.bincount(examples.columns, slopes[examples.rows], len(parameters) - 1), slopes.sum())
+    return losses.sum() / max(examples.size, 1), gradient / max(examples.size, 1)

@@ -30,14 +30,14 @@ NO_TOXICITY = -30.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logistic regression on which hashed words and stems a text holds."""
+    """A linear classifier on which hashed words and stems a text holds."""
 
     features: pd.Index
     weights: np.ndarray
     bias: float
 
     def predict(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic."""
+        """How likely each text is to be toxic, from 0 to 1."""
         return sigmoid(Examples.of(_feature_lists(texts, self.features)).times(self.weights) + self.bias)
 
 
@@ -67,7 +67,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability from 0 to 1 that the whole text is toxic.
+    """Add ``score``, from 0 to 1: the higher, the likelier it is that the whole text is toxic.
 
     A null or empty text gets the low score of a text without any telling word, and equal texts get equal
     scores. Every row gives one row, repeated or not, and there is no shuffle. Other columns pass through,
