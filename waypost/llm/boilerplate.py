@@ -28,12 +28,24 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, sketch_bits: int =
     its lines becomes empty. Every row gives one row; repeated rows add no site and are cleaned alike.
     Work is linear in the length of a text.
     """
+    return _without_lines(docs, _removals(docs, min_sites, sketch_bits), "n_lines", "n_removed")
+
+
+def clean_documents(docs: DataFrame, min_sites: int = 10, sketch_bits: int = 12) -> DataFrame:
+    """As ``remove_boilerplate``, but adds no column, keeps ``n_chars`` true, and drops the texts that it leaves blank."""
+    n_lines, n_removed = unused_name(docs, "n_lines"), unused_name(docs, "n_removed")
+    cleaned = _without_lines(docs, _removals(docs, min_sites, sketch_bits), n_lines, n_removed)
+    is_changed = F.col(n_removed) > 0
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.when(is_changed, F.length("text")).otherwise(F.col("n_chars")))
+    return cleaned.where(~is_changed | F.col("text").rlike(r"\S")).drop(n_lines, n_removed)
+
+
+def _removals(docs: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
+    """The key of each row that has boilerplate, and the positions of those lines. No text is shuffled to find them."""
     lines = (
-        docs.select(
-            row_key().alias("row"),
-            F.xxhash64("source").alias("site"),
-            F.posexplode(F.split("text", "\n")).alias("position", "content"),
-        )
+        docs.select(row_key().alias("row"), F.xxhash64("source").alias("site"), "text")
+        .select("row", "site", F.posexplode(F.split("text", "\n")).alias("position", "content"))
         .withColumn("content", F.btrim("content", F.lit(BLANKS)))
         .where("content != ''")
         .select("row", "site", "position", F.xxhash64("content").alias("line"))
@@ -43,7 +55,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, sketch_bits: int =
         boilerplate, n_boilerplate = scratch.keep_counted(_widespread(lines, min_sites, sketch_bits, scratch))
         hits = join_salted(lines, boilerplate, "line", "left_semi", source=lines, n_table=n_boilerplate)
         removals = pin_counted(hits.groupBy("row").agg(F.collect_set("position")))
-    return _without_lines(docs, broadcast_if_small(*removals))
+    return broadcast_if_small(*removals)
 
 
 def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int, scratch: Scratch) -> DataFrame:
@@ -67,15 +79,19 @@ def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int, scratch: Scr
     return likely.where(is_clear).union(recounted.where(F.col("n_sites") >= min_sites)).select("line")
 
 
-def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
-    """Apply rows of a row key and the positions of the lines that it loses."""
-    row, lost, lines = (unused_name(docs, name) for name in ("row", "lost", "lines"))
-    marked = docs.join(removals.toDF(row, lost), row_key() == F.col(row), "left")
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), lost)
-    cleaned = F.array_join(F.transform(staying, lambda position: F.col(lines)[position]), "\n")
+def _without_lines(docs: DataFrame, removals: DataFrame, n_lines: str, n_removed: str) -> DataFrame:
+    """Take the lines out of ``text``, and add the two counts under the given names."""
+    row, lost = unused_name(docs, "row"), unused_name(docs, "lost")
+
+    def rest_of(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), lost)
+        return F.array_join(F.transform(staying, lambda position: lines[position]), "\n")
+
+    # Mapping over a one-element array splits the text once, not once for each line that is looked up.
+    cleaned = F.transform(F.array(F.split("text", "\n")), rest_of)[0]
     results = {
         "text": F.when(F.col(lost).isNull(), F.col("text")).otherwise(cleaned),
-        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("bigint"),
-        "n_removed": F.coalesce(F.array_size(lost), F.lit(0)).cast("bigint"),
+        n_lines: F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)).cast("bigint"),
+        n_removed: F.coalesce(F.array_size(lost), F.lit(0)).cast("bigint"),
     }
-    return marked.withColumn(lines, F.split("text", "\n")).withColumns(results).drop(row, lost, lines)
+    return docs.join(removals.toDF(row, lost), row_key() == F.col(row), "left").withColumns(results).drop(row, lost)

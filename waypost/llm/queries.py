@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.llm import boilerplate, language, mixing, packing, personal_data, token_counts, toxicity
+from waypost.llm import boilerplate, jaccard, language, mixing, packing, personal_data, token_counts, toxicity
+from waypost.llm.embedding_dedup import near_duplicate_vectors
+from waypost.llm.graph_search import search_graph
+from waypost.llm.neighbour_graph import build_neighbour_graph
 from waypost.llm.tokenising import Vocabulary
 from waypost.sources.tables import table_path
 from waypost.workspace import new_folder
@@ -19,6 +22,7 @@ END_OF_DOCUMENT = 1
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 TOXIC_FROM = 0.7
+QUERY_EVERY = 100
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,6 +82,41 @@ FROM docs LEFT JOIN cleaned USING (n)
 """
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, linked by a Jaccard similarity of 0.75 on five-word shingles."""
+    components = jaccard.near_duplicate_components(read_corpus_table(spark, data_dir, "documents"))
+    return components.select("doc_id", "n_shingles", "component_id")
+
+
+NEAR_DUPLICATE_DOCUMENTS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT row_number() OVER () AS n, doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT n, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS s
+    FROM worded WHERE len(words) > 0
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY n) AS size FROM shingles),
+links AS (
+    SELECT a.n, b.n AS other FROM sized a JOIN sized b USING (s)
+    GROUP BY a.n, b.n, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+),
+reached AS (SELECT n, doc_id FROM worded UNION SELECT other, doc_id FROM reached JOIN links USING (n))
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.n = worded.n) AS n_shingles,
+    (SELECT min(doc_id) FROM reached WHERE reached.n = worded.n) AS component_id
+FROM worded
+"""
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding, found in a graph of all embeddings."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return search_graph(build_neighbour_graph(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, by a model that has not seen the held-out third.
 
@@ -99,6 +138,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key")
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links and group among those of its label with a cosine of 0.98 or more."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a mixture whose weights follow the square roots of the sources' sizes."""
     docs = read_corpus_table(spark, data_dir, "documents")
