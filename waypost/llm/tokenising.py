@@ -10,21 +10,22 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from importlib.metadata import version
-from itertools import batched
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from waypost.llm.words import SLICE_BYTES, slices
+from waypost.llm.words import SLICE_BYTES, Words, run_indices, run_starts, slices
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 MAX_FILE_BYTES = 64 * 2**20
-MAX_REMEMBERED_WORDS = 600_000
-LONGEST_REMEMBERED_WORD = 48
-TEXTS_PER_CALL = 1024
+# Words plus ids that a worker remembers, which take about 80 MB.
+MAX_REMEMBERED = 14_000_000
+TEXTS_PER_CALL = 128
 
 # Steps of a tokenizer file that are known never to look across the end of a word into the white space after it.
 WORD_LOCAL_NORMALISERS = (
@@ -70,11 +71,40 @@ class Vocabulary:
         return map(_encoder(self).encode, slices(texts, 2 * SLICE_BYTES))
 
 
+class _Memory:
+    """The ids of the words met so far: their sorted hashes, and for each a ``start`` and ``count`` in one pool."""
+
+    def __init__(self) -> None:
+        self.hashes = np.zeros(0, np.int64)
+        self.starts, self.counts = np.zeros((2, 0), np.int32)
+        self.pool = np.zeros(0, np.uint32)
+
+    def lacks(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of the words are not known."""
+        return np.searchsorted(self.hashes, hashes, "left") == np.searchsorted(self.hashes, hashes, "right")
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        """Learn new words, given in the order of their hashes."""
+        places = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, places, hashes)
+        self.starts = np.insert(self.starts, places, len(self.pool) + run_starts(counts))
+        self.counts = np.insert(self.counts, places, counts)
+        self.pool = np.append(self.pool, ids)
+
+    def make_room(self) -> None:
+        """When full, forget the later half. The words that were met first are the frequent ones."""
+        if len(self.pool) + len(self.hashes) > MAX_REMEMBERED:
+            half = len(self.pool) // 2
+            is_early = self.starts + self.counts < half
+            self.hashes, self.starts, self.counts = self.hashes[is_early], self.starts[is_early], self.counts[is_early]
+            self.pool = self.pool[:half]
+
+
 class _Encoder:
-    """A loaded tokenizer. If it treats words independently, it also remembers the ids of the words it has met."""
+    """A loaded tokenizer. If it treats words independently, it is asked only about words that it has not met."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._known: dict[str, bytes] = {}
+        self._memory = _Memory()
         if vocabulary.library == "sentencepiece":
             self._by_word = False
             self._model = SentencePieceProcessor(model_proto=vocabulary.content, num_threads=1)
@@ -87,30 +117,31 @@ class _Encoder:
             self._model.no_padding()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        units, first_units = _cut_after_words(texts) if self._by_word else (texts, np.arange(len(texts) + 1))
-        distinct = units.dictionary_encode()
-        encoded = pa.array(self._packed_ids(distinct.dictionary.to_pylist()), pa.large_binary()).take(distinct.indices)
-        offsets, data = _offsets_and_bytes(encoded)
-        return data.view(np.uint32), np.diff(offsets[first_units]) // 4
-
-    def _packed_ids(self, units: list[str]) -> list[bytes]:
-        known = self._known
-        # The words met first are the frequent ones, so room is made among the latest.
-        if len(known) > MAX_REMEMBERED_WORDS:
-            for _ in range(len(known) // 4):
-                known.popitem()
-        packed = list(map(known.get, units))
-        for missing in batched((i for i, ids in enumerate(packed) if ids is None), TEXTS_PER_CALL):
-            for i, ids in zip(missing, self._run([units[i] for i in missing])):
-                packed[i] = array("I", ids).tobytes()
-                if len(units[i]) <= LONGEST_REMEMBERED_WORD:
-                    known[units[i]] = packed[i]
-        return packed
-
-    def _run(self, texts: list[str]) -> list[list[int]]:
-        if isinstance(self._model, SentencePieceProcessor):
-            return self._model.encode(texts)
-        return [encoding.ids for encoding in self._model.encode_batch_fast(texts, add_special_tokens=False)]
+        """The ids of all texts end to end, and how many each has."""
+        if not self._by_word:
+            return self._run(texts.to_pylist())
+        words, memory = _cut_after_words(texts), self._memory
+        distinct, codes = words.distinct()
+        by_hash = np.argsort(distinct.hashes)
+        memory.make_room()
+        new = by_hash[memory.lacks(distinct.hashes[by_hash])]
+        memory.add(distinct.hashes[new], *self._run(_decoded(distinct.take(new))))
+
+        entries = np.empty_like(by_hash)
+        entries[by_hash] = np.searchsorted(memory.hashes, distinct.hashes[by_hash])
+        starts, counts = memory.starts[entries][codes], memory.counts[entries][codes]
+        return memory.pool[run_indices(starts, counts)], np.bincount(words.owners, counts, len(texts)).astype(np.int64)
+
+    def _run(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = array("I"), array("q")
+        for some in map(list, batched(texts, TEXTS_PER_CALL)):
+            if isinstance(self._model, SentencePieceProcessor):
+                encoded = self._model.encode(some)
+            else:
+                encoded = [each.ids for each in self._model.encode_batch_fast(some, add_special_tokens=False)]
+            ids.extend(chain.from_iterable(encoded))
+            counts.extend(map(len, encoded))
+        return np.asarray(ids, np.uint32), np.asarray(counts, np.int64)
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
@@ -129,21 +160,21 @@ def _is_word_local(config: dict) -> bool:
     )
 
 
-def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut wherever a space or line feed follows a word, and the index of each text's first piece."""
-    offsets, data = _offsets_and_bytes(texts.cast(pa.large_binary()))
-    is_cut = np.zeros(len(data) + 1, bool)
+def _cut_after_words(texts: pa.Array) -> Words:
+    """All bytes of the texts, cut wherever a space or line feed follows a word."""
+    data = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_pylist()), np.uint8)
+    text_ends = np.cumsum(pc.binary_length(texts).to_numpy())
+    is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
     # No cut follows a character that may itself be white space. In UTF-8 those start with C2 or E1 to E3.
     is_cut[2:] &= data[:-1] != 0xC2
     is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
-    is_cut[offsets] = True
+    is_cut[text_ends] = True
     cuts = np.flatnonzero(is_cut)
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return pieces, np.searchsorted(cuts, offsets)
+    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, text_ends), prepend=0))
+    return Words(data, np.diff(cuts), owners)
 
 
-def _offsets_and_bytes(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+def _decoded(words: Words) -> list[str]:
+    data = words.symbols.tobytes()
+    return [data[start:end].decode() for start, end in pairwise([0, *np.cumsum(words.lengths).tolist()])]
