@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.llm.binary_codes import Quantiser
+from waypost.llm.shipping import ship_library
 from waypost.llm.vectors import as_matrix, is_comparable, usual_length
 from waypost.operators.components import connected_components
 from waypost.operators.joins import join_salted
@@ -45,6 +46,7 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold < 1 and 0 < miss_chance < 1):
         raise ValueError("threshold and miss_chance must lie between 0 and 1")
+    ship_library(vectors.sparkSession)
     length = usual_length(vectors)
     point = F.when(F.col("label").isNotNull() & is_comparable(length), F.xxhash64("label", "embedding"))
     rows = vectors.select("vec_id", "embedding", F.xxhash64("label").alias("scope"), point.alias("point"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from waypost.llm.columns import row_key, unused_name, whole_text
 from waypost.llm.shingles import shingle_set
+from waypost.llm.shipping import ship_library
 from waypost.operators.components import connected_components
 from waypost.operators.joins import broadcast_if_few, join_salted
 from waypost.operators.ranking import top_per_group
@@ -46,6 +47,7 @@ def near_duplicate_components(docs: DataFrame, threshold: float = 0.75, width: i
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
+    ship_library(docs.sparkSession)
     texts = docs.select("doc_id", row_key().alias("row_key"), whole_text().alias("text"))
     with Scratch(docs.sparkSession) as scratch:
         join = _SetJoin(scratch, Fraction(threshold).limit_denominator(10_000), width)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.llm.columns import unused_name, whole_text
+from waypost.llm.shipping import ship_library
 from waypost.llm.words import SLICE_BYTES, Words, letter_words, run_indices, run_starts, slices
 from waypost.scratch import Scratch
 
@@ -97,6 +98,7 @@ def train_language_model(docs: DataFrame, longest_gram: int = 4, min_frequency:
     large to broadcast raises a ``ValueError``. Null texts and texts without letters teach nothing, and
     repeated rows count again.
     """
+    ship_library(docs.sparkSession)
     levels = [WORD_LEVEL, *range(longest_gram, 0, -1)]
     labelled = docs.where("lang IS NOT NULL").select("lang", whole_text().alias("text"))
     partial_counts = labelled.mapInArrow(
@@ -138,6 +140,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
+    ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")

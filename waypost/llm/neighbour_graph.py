@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waypost.llm.shipping import ship_library
 from waypost.llm.vectors import as_matrix, is_comparable, usual_length
 from waypost.operators.ranking import number_rows, top_per_group
 from waypost.scratch import Scratch, write_and_reread
@@ -55,6 +56,7 @@ def build_neighbour_graph(
     not read. The graph is written to the shared folder.
     """
     spark, length = vectors.sparkSession, usual_length(vectors)
+    ship_library(spark)
     rows = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & is_comparable(length)).distinct()
     first_copies = top_per_group(rows, ["embedding"], ["vec_id"], degree + 1).groupBy("embedding")
     with Scratch(spark) as scratch:

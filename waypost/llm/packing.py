@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from waypost.llm.columns import whole_text
 from waypost.llm.curves import curve_keys
+from waypost.llm.shipping import ship_library
 from waypost.llm.tokenising import Vocabulary
 from waypost.operators.joins import is_few
 from waypost.operators.ranking import sum_of_earlier_rows
@@ -42,6 +43,7 @@ def pack_documents(
     Texts are tokenised once, into a table in the shared folder from which the result is read. Only
     keys and lengths are sorted.
     """
+    ship_library(docs.sparkSession)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), whole_text().alias("text"))
     encoded = texts.mapInArrow(lambda batches: _encode(batches, vocabulary, end_id, dimensions, seed), ENCODED)
     # The row numbers are fixed by being written, so that a retried task cannot change them.

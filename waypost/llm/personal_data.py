@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.llm.columns import whole_text
+from waypost.llm.shipping import ship_library
 
 SPANS = "array<struct<start: bigint, end: bigint, kind: string, score: double>>"
 ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "score": pa.float64()}))
@@ -168,6 +169,7 @@ def find_personal_data(
     and time is linear in the length of a text. Every row gives one row, repeated or not, and there is
     no shuffle. Other columns pass through, except that an existing ``spans`` is replaced.
     """
+    ship_library(docs.sparkSession)
 
     @F.arrow_udf(SPANS)
     def spans_of(texts: pa.Array) -> pa.Array:

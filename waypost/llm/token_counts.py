@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.llm.columns import whole_text
+from waypost.llm.shipping import ship_library
 from waypost.llm.tokenising import Vocabulary
 from waypost.operators.joins import broadcast_if_few, join_salted, near_keys
 from waypost.scratch import Scratch
@@ -33,6 +34,7 @@ def count_tokens(
     they are. Other columns are not read.
     """
     spark, folder = docs.sparkSession, f"{str(cache_dir).rstrip('/')}/tokenizer={vocabulary.digest()}"
+    ship_library(spark)
     texts = docs.select("doc_id", (normalise(whole_text()) if normalise else whole_text()).alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     with Scratch(spark) as scratch:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from waypost.llm.columns import row_key, whole_text
 from waypost.llm.pu_learning import Examples, fit_non_negative_pu, sigmoid
+from waypost.llm.shipping import ship_library
 from waypost.llm.words import SLICE_BYTES, letter_words, run_indices, run_starts, slices
 from waypost.operators.joins import broadcast_if_few
 from waypost.scratch import Scratch
@@ -55,6 +56,7 @@ def train_toxicity_model(
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must lie between 0 and 1")
+    ship_library(docs.sparkSession)
     with Scratch(docs.sparkSession) as scratch:
         known = scratch.keep_counted(toxic_ids.select("doc_id").distinct().withColumn("is_toxic", F.lit(True)))
         marked = docs.select("doc_id", "text").join(broadcast_if_few(*known), "doc_id", "left").fillna(False)
@@ -73,6 +75,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     scores. Every row gives one row, repeated or not, and there is no shuffle. Other columns pass through,
     except that an existing ``score`` is replaced.
     """
+    ship_library(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
