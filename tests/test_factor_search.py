@@ -56,7 +56,7 @@ def random_model() -> tuple[np.ndarray, np.ndarray]:
 @pytest.mark.parametrize("n_scouts", [2, 60])
 def test_an_approximate_search_keeps_its_promised_share(spark, n_scouts):
     users, places = random_model()
-    scouting = Scouting(n_scouts=n_scouts, exact_up_to=0)
+    scouting = Scouting(n_scouts=n_scouts)
     found = nearly_top_places(side(spark, "user", users), side(spark, "place", places), scouting=scouting).collect()
     truth = {(user, place) for user, _, place, _ in brute_force(users, places, 10)}
     assert len(found) == len(truth)

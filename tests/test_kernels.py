@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from waypost.operators import kernels
+from waypost.operators.tag_tree import heaviest_items
 
 repeatable = settings(derandomize=True, database=None, deadline=None)
 scores_with_ties = arrays(
@@ -39,6 +40,29 @@ def test_partners_are_counted_per_slot_across_batches(lists):
 
 def test_tag_weights_stay_exact_beyond_single_precision_and_over_many_tags():
     tags = [f"tag-{n}" for n in range(2 * kernels.MEMBERS_AT_ONCE + 1)]
-    queries = pa.table({"tags": [[tags[0], tags[-1], "unused"]], "weights": [[2**24, 1, 7]]})
-    items = pa.table({"tags": [tags, tags[1:], tags[1:-1]]})
-    assert kernels.summed_tag_weights(queries, items).tolist() == [[2**24 + 1, 1, 0]]
+    found = heaviest([{tags[0]: 2**24, tags[-1]: 1, "unused": 7}], [tags, tags[1:], tags[1:-1]], set(), 3)
+    assert found == {(0, 0, 2**24 + 1), (0, 1, 1)}
+
+
+def heaviest(tastes: list[dict], sets: list, barred: set[tuple[int, int]], k: int) -> set[tuple]:
+    asking = [{"query": n, "tags": list(taste), "weights": list(taste.values())} for n, taste in enumerate(tastes)]
+    asking += [{"query": query, "item": item} for query, item in barred]
+    columns = {"query": pa.int64(), "item": pa.int64(), "tags": pa.list_(pa.string()), "weights": pa.list_(pa.int64())}
+    offered = pa.table({"item": range(len(sets)), "tags": list(map(list, sets))})
+    found = heaviest_items(pa.Table.from_pylist(asking, pa.schema(columns)), offered, k)
+    return {tuple(row.values()) for row in found.to_pylist()}
+
+
+@repeatable
+@given(
+    st.lists(st.dictionaries(st.sampled_from("abcdefg"), st.integers(1, 3), min_size=1), min_size=1, max_size=4),
+    st.lists(st.sets(st.sampled_from("abcdef"), min_size=1), min_size=1, max_size=40),
+    st.sets(st.tuples(st.integers(0, 4), st.integers(0, 12))),
+    st.integers(1, 4),
+)
+def test_the_tag_tree_finds_what_scoring_every_set_would(tastes, sets, barred, k):
+    expected = set()
+    for query, taste in enumerate(tastes):
+        scored = sorted((-sum(taste.get(tag, 0) for tag in tags), item) for item, tags in enumerate(sets))
+        expected.update([(query, item, -score) for score, item in scored if score and (query, item) not in barred][:k])
+    assert heaviest(tastes, sets, barred, k) == expected

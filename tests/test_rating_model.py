@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from math import hypot
+from math import log2
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, run_sql, valid_ratings
-from waypost.operators import evaluation, factorisation, joins, recommending
-from waypost.operators.factorisation import ModelSettings, TrainingSet, train
+from tests.support import assert_same_rows, frame, recorded_plans, run_sql, valid_ratings
+from waypost.operators import evaluation, factorisation, hybrid, recommending, shortlist
+from waypost.operators.factor_search import top_places
+from waypost.operators.factorisation import ModelSettings, train, training_set
 from waypost.operators.hybrid import Blend, hybrid_recommendations
 from waypost.plans.outputs import Outputs
-from waypost.plans.recommend import recommend_places, train_and_save, write_approximate_lists
-from waypost.queries import audience, models, neighbours, serving
+from waypost.plans.recommend import recommend_places, train_and_save
+from waypost.queries import audience, models, neighbours, serving, stages
 from waypost.schemas import RATING_VALUES
 from waypost.sources.tables import read_table, read_tables, table_path
 
@@ -77,25 +79,26 @@ def test_the_saved_model_fits_the_ratings(spark, learnable_dir):
     assert_fits(models.train_rating_model(spark, learnable_dir), valid_ratings(learnable_dir))
 
 
-def test_splitting_hot_users_and_places_keeps_the_fit(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 200)
-    prepared = TrainingSet.of(read_table(spark, small_dir, "ratings"))
-    assert prepared.has_shards
-    assert prepared.by_slot().groupBy("place_slot").count().agg(F.max("count")).first()[0] < 300
-    assert_fits(prepared.fit().factors, valid_ratings(small_dir))
+def test_factors_depend_neither_on_row_order_nor_on_blocks_nor_on_which_ids_are_hot(spark, small_dir, monkeypatch):
+    ratings = read_table(spark, small_dir, "ratings")
+    plain = train(ratings).factors
+    monkeypatch.setattr(factorisation, "HOT_FROM_PAIRS", 60)
+    monkeypatch.setattr(factorisation, "PAIRS_PER_BLOCK", 4_000)
+    with training_set(ratings.orderBy(F.rand(1)).repartition(3)) as prepared:
+        for side, layout in prepared.layouts.items():
+            largest = valid_ratings(small_dir).drop_duplicates(["user_id", "place_id"])[f"{side}_id"].value_counts().max()
+            assert layout.groupBy("own").count().agg(F.max("count")).first()[0] < largest / 2
+        with recorded_plans() as plans:
+            split_up = prepared.fit().factors
+    assert not re.search(r"hashpartitioning\(home#\d+, \d+\), ENSURE_REQUIREMENTS", "".join(plans))
+    for side in ("user", "place"):
+        assert np.allclose(vectors(plain, side), vectors(split_up, side), rtol=0, atol=1e-5)
 
 
-def test_slots_are_distinct_and_fill_all_blocks_even_for_ids_with_a_pattern(spark):
-    ids = [*range(0, 8_000, 8), -1, -(2**63), 2**31 - 2, 2**31 - 1, 2**31, 2**32, 2**63 - 1]
-    slots = TrainingSet.of(frame(spark, [(i, i, 3.0) for i in ids], RATING_VALUES)).by_slot().toPandas()
-    assert slots.user_slot.nunique() == slots.place_slot.nunique() == len(ids)
-    assert (slots.user_slot % 8).value_counts().max() < 1.5 * len(ids) / 8
-
-
-def test_more_ids_than_mllib_can_index_keep_the_fit(spark, planted_dir, monkeypatch):
-    monkeypatch.setattr(factorisation, "MAX_SLOTS", 1)
-    monkeypatch.delattr(factorisation, "ALS")
-    assert_fits(train(read_table(spark, planted_dir, "ratings")).factors, valid_ratings(planted_dir))
+def test_ids_keep_all_their_bits(spark):
+    ids = [*range(0, 80, 8), -1, -(2**63), 2**31 - 1, 2**31, 2**63 - 2, 2**63 - 1]
+    factors = train(frame(spark, [(i, i, 3.0) for i in ids], RATING_VALUES), ModelSettings(iterations=1)).factors
+    assert_same_rows(factors.drop("factors"), [(side, i, 1) for side in ("user", "place") for i in ids])
 
 
 def test_a_model_is_reloaded_with_its_settings_and_repeats_with_its_seed(spark, odd_dir, tmp_path):
@@ -132,11 +135,36 @@ def test_unseen_lists_are_new_good_and_personal(spark, small_dir):
     assert lists.place_id.nunique() > 50
 
 
-def test_approximate_lists_are_exact_while_the_catalogue_fits_their_budget(spark, tiny_dir, tmp_path):
-    outputs = Outputs(spark, tmp_path)
-    lists = write_approximate_lists(read_table(spark, tiny_dir, "ratings"), outputs)
-    factors = outputs.model.load().factors
-    assert_best_lists(lists.read(), vectors(factors, "user"), vectors(factors, "place"))
+def lift_over_the_mean(lists: pd.DataFrame, ratings: pd.DataFrame) -> float:
+    return ratings.groupby("place_id").rating.mean()[lists.place_id].mean() - ratings.rating.mean()
+
+
+def test_published_lists_are_good_and_personal(spark, small_dir):
+    lists = stages.recommend_places(spark, small_dir).toPandas()
+    assert lift_over_the_mean(lists, valid_ratings(small_dir)) >= 0.5
+    assert lists.groupby("user_id").place_id.agg(frozenset).nunique() > lists.user_id.nunique() / 2
+
+
+def test_approximate_lists_come_from_a_shortlist_and_are_nearly_exact(spark, small_dir, tmp_path, monkeypatch):
+    outputs, searched = Outputs(spark, tmp_path), []
+
+    def recorded_search(users, places, k):
+        searched.append(places.count())
+        return top_places(users, places, k)
+
+    monkeypatch.setattr(Outputs, "fresh", lambda *_: outputs)
+    monkeypatch.setattr(shortlist, "top_places", recorded_search)
+    lists, factors = models.approx_recommendations(spark, small_dir).toPandas(), outputs.model.load().factors
+    exact_ranks = (vectors(factors, "user") @ vectors(factors, "place").T).rank(axis=1, ascending=False)
+    assert searched[-1] < exact_ranks.shape[1] / 2
+    assert len(lists) == 10 * len(exact_ranks)
+    assert (exact_ranks.stack()[list(zip(lists.user_id, lists.place_id))] <= 10).mean() >= 0.9
+    assert lift_over_the_mean(lists, valid_ratings(small_dir)) >= 0.5
+
+
+def test_newcomers_get_good_places(spark, small_dir):
+    training, _ = split(valid_ratings(small_dir))
+    assert lift_over_the_mean(models.fold_in_new_users(spark, small_dir).toPandas(), training) >= 0.4
 
 
 def test_newcomers_get_their_least_squares_factors(spark, learnable_dir, tmp_path):
@@ -196,39 +224,44 @@ def test_hybrid_lists_serve_everyone_with_varied_unrated_places(spark, tiny_dir)
     assert plain.tag_similarity.between(0, 1 + 1e-9).all() and plain.tag_similarity.max() > 0.5
 
 
-def test_hybrid_lists_equal_a_plain_fusion_of_the_three_lists(spark, odd_dir):
-    ratings, places, travellers = read_tables(spark, odd_dir, "ratings", "places", "travellers")
-    model, rated = train(ratings), valid_ratings(odd_dir)
-    predicted = (vectors(model.factors, "user") @ vectors(model.factors, "place").T).stack().to_dict()
-    catalogue, seen = {row.place_id: row for row in places.collect()}, set(zip(rated.user_id, rated.place_id))
-    tags = {place: set((row.tags or "").split()) for place, row in catalogue.items()}
-    listed = set()
-    for statement in (neighbours.RECOMMEND_BY_TAGS_SQL, audience.AFFINITY_TOP_PLACES_SQL):
-        listed.update(run_sql(f"SELECT user_id, place_id FROM ({statement})", odd_dir)[1])
-
+def plain_blend(factors, data_dir: str, type_discount: float = 0.93, name_discount: float = 0.5) -> list[tuple]:
+    """Every traveller's list from scoring the whole catalogue."""
+    catalogue = pd.read_parquet(table_path(data_dir, "places")).sort_values("place_id").set_index("place_id")
+    travellers, rated = pd.read_parquet(table_path(data_dir, "travellers")), valid_ratings(data_dir)
+    predicted = vectors(factors, "user") @ vectors(factors, "place").T
+    predicted = predicted.reindex(index=travellers.user_id, columns=catalogue.index).fillna(3).to_numpy()
+    tags = catalogue.tags.fillna("").str.get_dummies(" ").to_numpy()
+    types, names = pd.factorize(catalogue.place_type)[0], pd.factorize(catalogue.place_name)[0]
     expected = []
-    for user, home, preferred in travellers.collect():
-        liked = set(rated.place_id[(rated.user_id == user) & (rated.rating >= 4)])
-        taste = Counter(tag for place in liked for tag in tags.get(place, ()))
-        unseen = [place for place in catalogue if (user, place) in predicted and (user, place) not in seen]
-        fused = {*sorted(unseen, key=lambda place: (-predicted[user, place], place))[:10]}
-        scored = []
-        for place in fused | {place for owner, place in listed if owner == user}:
-            row = catalogue[place]
-            cosine = sum(taste[tag] for tag in tags[place]) / (hypot(*taste.values()) * len(tags[place]) ** 0.5 or 1)
-            is_preferred = preferred is not None and row.place_type in preferred.split("|")
-            weight = 1 + 3 * is_preferred + 2 * (row.district == home) + (row.grade == "A")
-            score = 0.6 * min(max((predicted.get((user, place), 3) - 1) / 4, 0), 1) + 0.2 * cosine + weight / 7 * 0.2
-            scored.append(((user, place) in seen, -score, place))
-        types, names, varied = Counter(), Counter(), []
-        for is_rated, negated, place in sorted(scored):
-            row = catalogue[place]
-            varied.append((is_rated, negated * 0.93 ** types[row.place_type] * 0.5 ** names[row.place_name], place))
-            types[row.place_type] += 1
-            names[row.place_name] += row.place_name is not None
-        expected += [(user, rank, place, -negated) for rank, (_, negated, place) in enumerate(sorted(varied)[:10], 1)]
-
-    found = hybrid_recommendations(model, ratings, places, travellers, blend=Blend(fused_list_length=10))
+    for (user, home, preferred), prediction in zip(travellers.itertuples(index=False), predicted):
+        own = rated[rated.user_id == user]
+        taste = tags[catalogue.index.isin(own.place_id[own.rating >= 4])].sum(axis=0)
+        cosine = tags @ taste / np.maximum(np.linalg.norm(taste) * np.sqrt(tags.sum(axis=1)), 1)
+        is_preferred = catalogue.place_type.isin([] if preferred is None else preferred.split("|"))
+        weight = (1 + 3 * is_preferred + 2 * (catalogue.district == home) + (catalogue.grade == "A")).to_numpy()
+        score = (0.6 * np.clip((prediction - 1) / 4, 0, 1) + 0.2 * cosine + 0.2 * weight / 7).round(12)
+        is_rated = catalogue.index.isin(own.place_id)
+        n_of_type, n_of_name = Counter(), Counter()
+        for place in np.lexsort((-score, is_rated)).tolist():
+            score[place] *= type_discount ** n_of_type[types[place]] * name_discount ** n_of_name[names[place]]
+            n_of_type[types[place]] += 1
+            n_of_name[names[place]] += int(names[place] >= 0)
+        best = np.lexsort((-score, is_rated))[:10]
+        expected += [(user, rank, catalogue.index[i].item(), score[i].item()) for rank, i in enumerate(best, 1)]
+    return expected
+
+
+@pytest.mark.parametrize(
+    ("folder", "first_places", "discounts"),
+    [("small_dir", hybrid.FIRST_PLACES, (0.93, 0.5)), ("odd_dir", 1, (0.93, 0.5)), ("odd_dir", 1, (1.0, 0.9))],
+)
+def test_hybrid_lists_equal_a_blend_over_the_whole_catalogue(request, spark, monkeypatch, folder, first_places, discounts):
+    monkeypatch.setattr(hybrid, "FIRST_PLACES", first_places)
+    data_dir = request.getfixturevalue(folder)
+    ratings, places, travellers = read_tables(spark, data_dir, "ratings", "places", "travellers")
+    model, blend = train(ratings), Blend(same_type_discount=discounts[0], same_name_discount=discounts[1])
+    found = hybrid_recommendations(model, ratings, places, travellers, blend=blend)
+    expected = plain_blend(model.factors, data_dir, *discounts)
     assert_same_rows(found.select("user_id", "rank", "place_id", "score"), expected)
 
 
@@ -241,6 +274,7 @@ def test_the_backtest_scores_lists_from_earlier_ratings_on_later_likes(spark, od
              candidate_scores AS (FROM main.candidate_scores LIMIT 0)
     """
     found = models.recommender_backtest(spark, odd_dir).toPandas().set_index("recommender")
+    ideal = likes.map(lambda liked: sum(1 / log2(rank + 2) for rank in range(min(len(liked), 10))))
     assert set(found.n_users) == {len(likes)}
     assert found.n_served["rating_model"] == likes.index.isin(training.user_id).sum()
     for name, statement in {
@@ -248,8 +282,10 @@ def test_the_backtest_scores_lists_from_earlier_ratings_on_later_likes(spark, od
         "stated_preferences": audience.AFFINITY_TOP_PLACES_SQL,
         "popular_near_home": serving.RECOMMEND_WITH_FALLBACK_SQL,
     }.items():
-        _, entries = run_sql(f"{before_the_split} SELECT user_id, place_id FROM ({statement})", odd_dir)
-        hits = [user for user, place in entries if place in likes.get(user, ())]
+        _, entries = run_sql(f"{before_the_split} SELECT user_id, place_id, rank FROM ({statement})", odd_dir)
+        hits = [user for user, place, _ in entries if place in likes.get(user, ())]
+        gains = [1 / log2(rank + 1) / ideal[user] for user, place, rank in entries if place in likes.get(user, ())]
+        assert found.ndcg_at_10[name] == pytest.approx(sum(gains) / len(likes))
         assert hits
         assert found.precision_at_10[name] == pytest.approx(len(hits) / 10 / len(likes))
         assert found.recall_at_10[name] == pytest.approx(sum(1 / len(likes[user]) for user in hits) / len(likes))

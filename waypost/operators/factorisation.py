@@ -1,40 +1,45 @@
-"""The rating model: explicit matrix factorisation by alternating least squares."""
+"""The rating model: explicit matrix factorisation by alternating least squares.
+
+Each user and place has a home block. The rated pairs are laid out once in the users' blocks and once
+in the places', and never move again. A step solves one side's vectors block by block and sends each to
+the blocks that need it, which is one shuffle.
+
+The pairs of a hot place are not gathered in its block. The blocks of its raters each send it their part
+of its normal equations instead, and likewise for a hot user. The sums are the same either way, so the
+model depends neither on the number of blocks, nor on which ids count as hot, nor on the order of rows.
+"""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from waypost.functions.draws import DEFAULT_SEED, Draws
 from waypost.functions.numeric import dot
 from waypost.functions.ratings import is_valid
-from waypost.operators.joins import broadcast_if_few, is_hot, join_salted, shard_hot_keys, single_shards
-from waypost.operators.kernels import solve_ridge, to_lists, to_matrix
-from waypost.operators.ranking import Numbered, number_rows
+from waypost.operators.joins import join_salted
+from waypost.operators.kernels import to_lists, to_matrix
+from waypost.operators.least_squares import MESSAGES, SOLVED, Step, solve_ridge
 from waypost.schemas import LONG, RATING_VALUES, TEXT, record
-from waypost.workspace import pin, pin_measured
+from waypost.workspace import cached, in_parallel, partitions_for, pin, pin_counted
 
 SIDES = ("place", "user")
+OTHER_SIDE = {"user": "place", "place": "user"}
 IDS = ("user_id", "place_id")
 FACTORS = record(side=TEXT, entity_id=LONG, n_ratings=LONG, factors=ArrayType(FloatType()))
-ENTITY = ("side", "entity_id", "shard")
 
-MAX_SLOTS = 2**31 - 1
-SLOT_PRIME = 2**31 - 1
-# The prime divided by the golden ratio, as in Fibonacci hashing.
-SLOT_SCATTER = 1_327_217_884
-RATINGS_FOR_ONE_BLOCK = 5_000
-MAX_RATINGS_PER_BLOCK = 20_000_000
+PAIRS_PER_BLOCK = 1_000_000
+HOT_FROM_PAIRS = 250_000
+ITERATIONS_PER_CHECKPOINT = 3
 
 
 @dataclass(frozen=True)
@@ -77,94 +82,58 @@ class RatingModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Valid ratings made ready for MLlib, so that several models can be fitted to them.
-
-    MLlib takes 32-bit ids and holds all ratings of an id in one task. So each user and place is
-    given a ``slot``, and one with too many ratings for a task is given one per shard. Most slots
-    are computed from the id. Only the ``outsized`` ids and the further shards are numbered and
-    looked up, which keeps that table small enough to broadcast long after the ids outgrow it.
-    """
+    """The rated pairs as each side's blocks hold them, so that several models can be fitted to them."""
 
-    ratings: DataFrame
-    n_ratings: int
-    entities: DataFrame
-    outsized: Numbered
-    has_shards: bool
-
-    @classmethod
-    def of(cls, ratings: DataFrame) -> TrainingSet:
-        """Prepare the valid ones of ``ratings``. Unless an id turns out to be hot, this takes one scan."""
-        valid = ratings.where(is_valid()).select(*RATING_VALUES.names)
-        sharded, has_shards = single_shards(valid, IDS), False
-        entities, n_ratings, largest = _count_entities(sharded)
-        if is_hot(largest):
-            sharded, has_shards = shard_hot_keys(valid, IDS, n_ratings)
-            entities, _, _ = _count_entities(sharded)
-        outsized = entities.where(_computed_slot("entity_id", "shard").isNull()).select(*ENTITY)
-        return cls(sharded, n_ratings, entities, number_rows(outsized, ENTITY, "number"), has_shards)
-
-    def by_slot(self) -> DataFrame:
-        """``user_slot``, ``place_slot`` and ``rating``."""
-        rows = self.ratings
-        for side in SIDES:
-            rows = self._with_slot(rows, side, f"{side}_id", f"{side}_id_shard")
-        return rows.select("user_slot", "place_slot", "rating")
+    layouts: dict[str, DataFrame]
 
     def fit(self, settings: ModelSettings = STANDARD_MODEL) -> RatingModel:
-        """Fit one model. The number of blocks follows the data, not the cluster, so a seed repeats."""
-        if not self.n_ratings:
-            return RatingModel(self.ratings.sparkSession.createDataFrame([], FACTORS), settings)
-        if self.outsized.size > MAX_SLOTS:
-            return _fit_by_joins(self.ratings, settings)
-        blocks = _block_count(self.n_ratings)
-        fitted = ALS(
-            userCol="user_slot",
-            itemCol="place_slot",
-            rank=settings.n_factors,
-            maxIter=settings.iterations,
-            regParam=settings.regularisation,
-            seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(self.by_slot())
-        factors = self._with_ids(fitted.userFactors, "user").union(self._with_ids(fitted.itemFactors, "place"))
-        if self.has_shards:
-            return self._reunite(factors, settings)
-        return RatingModel(pin(factors.select(*FACTORS.names)), settings)
-
-    def _with_slot(self, rows: DataFrame, side: str, entity: str, shard: str) -> DataFrame:
-        """Add ``<side>_slot``. Numbered slots are negative, so they cannot meet a computed one."""
-        numbers = self.outsized.rows.where(F.col("side") == side).drop("side").toDF(entity, shard, "number")
-        numbered = rows.join(broadcast_if_few(numbers, self.outsized.size), [entity, shard], "left")
-        slot = F.coalesce(_computed_slot(entity, shard), -F.col("number")).cast("int")
-        return numbered.withColumn(f"{side}_slot", slot).drop("number")
-
-    def _with_ids(self, vectors: DataFrame, side: str) -> DataFrame:
-        """One side's fitted vectors under their original ids, with ``shard`` and ``n_ratings``."""
-        entities = self._with_slot(self.entities.where(F.col("side") == side), side, "entity_id", "shard")
-        return entities.join(vectors.toDF(f"{side}_slot", "factors"), f"{side}_slot").select(*FACTORS.names, "shard")
-
-    def _reunite(self, per_shard: DataFrame, settings: ModelSettings) -> RatingModel:
-        """Give each split user or place the one vector that best fits all of its ratings."""
-        per_entity = per_shard.groupBy("side", "entity_id").agg(
-            F.sum("n_ratings").alias("n_ratings"),
-            F.min_by("factors", "shard").alias("factors"),
-            F.count("*").alias("shards"),
-        )
-        per_entity = pin(per_entity)
-        model = RatingModel(per_entity.drop("shards"), settings)
-        for side in SIDES:
-            # No more than MAX_SALTED_KEYS ids are ever split.
-            split = F.broadcast(per_entity.where(f"shards > 1 AND side = '{side}'").select("side", "entity_id"))
-            own_ratings = self.ratings.join(split.selectExpr(f"entity_id AS {side}_id"), f"{side}_id", "left_semi")
-            others = model.factors.join(split, ["side", "entity_id"], "left_anti")
-            model = RatingModel(pin(others.unionByName(solve_side(model, own_ratings, side))), settings)
-        return model
+        """Fit one model, from user vectors that depend only on the seed and the id."""
+        passing_on = Step(settings.regularisation)
+        messages = self._step("user", self._start_vectors(settings), Step(regularisation=None))
+        for iteration in range(1, settings.iterations):
+            messages = self._step("user", self._step("place", messages, passing_on), passing_on)
+            if iteration % ITERATIONS_PER_CHECKPOINT == 0 and iteration < settings.iterations - 1:
+                messages = pin(messages)
+        from_places = pin(self._step("place", messages, Step(settings.regularisation, reports=True)))
+        is_solved = F.col("block") == SOLVED
+        users = self._step("user", from_places.where(~is_solved), Step(settings.regularisation, False, reports=True))
+        solved = users.withColumn("side", F.lit("user")).union(from_places.where(is_solved).select("*", F.lit("place")))
+        factors = solved.selectExpr("side", "id AS entity_id", "n AS n_ratings", "cast(values AS array<float>) AS factors")
+        return RatingModel(pin(factors), settings)
+
+    def _start_vectors(self, settings: ModelSettings) -> DataFrame:
+        draw = Draws(settings.seed, ("id",))
+        start = F.array(*(draw.uniform(f"factor {i}") for i in range(settings.n_factors)))
+        users = self.layouts["user"].selectExpr("home AS block", "own AS id").distinct()
+        return users.withColumn("values", start)
+
+    def _step(self, side: str, messages: DataFrame, step: Step) -> DataFrame:
+        blocks = self.layouts[side].groupBy("home").cogroup(messages.groupBy("block"))
+        return blocks.applyInArrow(lambda pairs, inbox: step.run(pairs, inbox), MESSAGES)
+
+
+@contextmanager
+def training_set(ratings: DataFrame) -> Iterator[TrainingSet]:
+    """Lay out the valid ones of ``ratings``, and cache them for the ``with`` block."""
+    totals = F.count("*").alias("n_ratings"), F.sum("rating").alias("total")
+    pairs, n_pairs = pin_counted(ratings.where(is_valid()).groupBy(*IDS).agg(*totals))
+    n_blocks = partitions_for(ratings.sparkSession, n_pairs, PAIRS_PER_BLOCK)
+    sizes = pairs.unpivot([], list(IDS), "key", "id").groupBy("key", "id").count()
+    hot, n_hot = pin_counted(sizes.where(F.col("count") >= HOT_FROM_PAIRS))
+    marked = pairs
+    for side in SIDES:
+        ids = hot.where(f"key = '{side}_id'").selectExpr(f"id AS {side}_id", f"true AS is_hot_{side}")
+        marked = join_salted(marked, ids, f"{side}_id", "left", source=pairs, n_table=n_hot).fillna(False)
+    with cached(_laid_out(marked, "user", n_blocks)) as users, cached(_laid_out(marked, "place", n_blocks)) as places:
+        # Only of a filled cache does Spark know the partitioning, and so refrain from shuffling it again.
+        in_parallel(ratings.sparkSession, lambda layout: layout.count(), [users, places])
+        yield TrainingSet({"user": users, "place": places})
 
 
 def train(ratings: DataFrame, settings: ModelSettings = STANDARD_MODEL) -> RatingModel:
     """Fit a model to all valid ratings; repeats are separate observations."""
-    return TrainingSet.of(ratings).fit(settings)
+    with training_set(ratings) as prepared:
+        return prepared.fit(settings)
 
 
 def solve_side(model: RatingModel, ratings: DataFrame, side: str) -> DataFrame:
@@ -173,7 +142,7 @@ def solve_side(model: RatingModel, ratings: DataFrame, side: str) -> DataFrame:
     The normal equations are means over ratings, so they are aggregated before the shuffle and
     each user or place reaches the solver as one small row, however many ratings it has.
     """
-    other = next(name for name in SIDES if name != side)
+    other = OTHER_SIDE[side]
     regularisation = model.settings.regularisation
     products = F.expr(
         f"flatten(transform({other}_factors, x -> transform(concat({other}_factors, array(rating)), y -> x * y)))"
@@ -196,40 +165,26 @@ def solve_side(model: RatingModel, ratings: DataFrame, side: str) -> DataFrame:
     return moments.select(F.lit(side).alias("side"), "*").mapInArrow(solve, FACTORS)
 
 
-def _count_entities(sharded: DataFrame) -> tuple[DataFrame, int, int]:
-    """The ``n_ratings`` of each ``ENTITY``, pinned, with the number of all ratings and the most that one has."""
-    owners = F.expr("stack(2, 'user', user_id, user_id_shard, 'place', place_id, place_id_shard)").alias(*ENTITY)
-    sizes = sharded.select(owners).groupBy(*ENTITY).agg(F.count("*").alias("n_ratings"))
-    entities, measured = pin_measured(sizes, total=F.sum("n_ratings"), largest=F.max("n_ratings"))
-    return entities, (measured["total"] or 0) // len(SIDES), measured["largest"] or 0
-
+def _laid_out(pairs: DataFrame, side: str, n_blocks: int) -> DataFrame:
+    """Each pair in the ``home`` block of its ``own`` id.
 
-def _computed_slot(entity: str, shard: str) -> Column:
-    """The slot of the first shard of an id that fits 31 bits, and null for any other.
-
-    MLlib picks a block by remainder, so ids with a pattern would crowd a few blocks. Multiplying
-    modulo a prime scatters them and keeps them distinct.
-    """
-    fits = (F.col(shard) == 0) & F.col(entity).between(0, SLOT_PRIME - 1)
-    return F.when(fits, F.col(entity).cast("bigint") * SLOT_SCATTER % SLOT_PRIME)
-
-
-def _fit_by_joins(ratings: DataFrame, settings: ModelSettings) -> RatingModel:
-    """The same alternation for more ids than MLlib can index. It is slower, as each step shuffles the ratings."""
-    draw = Draws(settings.seed, ("entity_id",))
-    start = F.array(*(draw.uniform(f"factor {i}").cast("float") for i in range(settings.n_factors)))
-    users = ratings.selectExpr("'user' AS side", "user_id AS entity_id").distinct().withColumn("factors", start)
-    for _ in range(settings.iterations):
-        places = pin(solve_side(RatingModel(users, settings), ratings, "place"))
-        users = pin(solve_side(RatingModel(places, settings), ratings, "user"))
-    return RatingModel(users.union(places), settings)
-
-
-def _block_count(n_ratings: int) -> int:
-    """How many blocks MLlib cuts each side into.
-
-    Every block sends factors to every other, so their number doubles only with eight times the
-    ratings. Once blocks are full it grows in proportion.
+    A hot id keeps only its pairs with other hot ones. For the rest it has a row without ratings for each
+    block that they lie in, which says where to send its vector.
     """
-    balanced = 2 ** round(math.log(max(n_ratings / RATINGS_FOR_ONE_BLOCK, 1), 8))
-    return max(balanced, math.ceil(n_ratings / MAX_RATINGS_PER_BLOCK))
+    other = OTHER_SIDE[side]
+
+    def home_of(name: str) -> Column:
+        return F.pmod(F.xxhash64(f"{name}_id"), n_blocks).cast("int")
+
+    route = [home_of(side).alias("home"), F.expr(f"bigint({side}_id) AS own"), home_of(other).alias("other_home")]
+    is_summed_elsewhere = F.expr(f"is_hot_{side} AND NOT is_hot_{other}")
+    held = pairs.where(~is_summed_elsewhere).select(
+        *route,
+        F.expr(f"is_hot_{other} AND NOT is_hot_{side} AS is_summed_here"),
+        F.expr(f"bigint({other}_id) AS other"),
+        "n_ratings",
+        "total",
+    )
+    routes = pairs.where(is_summed_elsewhere).select(*route, F.lit(False).alias("is_summed_here")).distinct()
+    layout = held.unionByName(routes, allowMissingColumns=True)
+    return layout.repartition(n_blocks, "home").sortWithinPartitions("home", "own", "other")

@@ -6,10 +6,8 @@ package. It must therefore import nothing else from the package.
 
 from __future__ import annotations
 
-import math
 import sys
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
@@ -24,7 +22,6 @@ SCORES_AT_ONCE = 2**18
 SEGMENT_LENGTH = 1024
 QUERIES_AT_ONCE = 256
 MEMBERS_AT_ONCE = 256
-LARGEST_EXACT_FLOAT32 = 2**24
 # Predictions are single precision, so a bound on them needs this much slack.
 LENGTH_SLACK = 1 + 1e-6
 
@@ -32,6 +29,8 @@ LENGTH_SLACK = 1 + 1e-6
 Scorer = Callable[[pa.Table, pa.Table], np.ndarray]
 # From the overlap of two sets and their sizes to a score. Plain arithmetic, so it takes arrays and columns alike.
 Similarity = Callable[[Any, Any, Any], Any]
+# One value for each member of each set, end to end, or one for all.
+Weights = np.ndarray | np.floating
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -49,10 +48,10 @@ def positions(values: pa.Array, among: pa.Array) -> np.ndarray:
     return pc.index_in(values, value_set=among).fill_null(-1).to_numpy()
 
 
-def strike_out(scores: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> None:
-    """Make the given cells ineligible, ignoring those outside the matrix."""
+def strike_out(scores: np.ndarray, rows: np.ndarray, columns: np.ndarray, penalty: float = np.inf) -> None:
+    """Make the given cells ineligible, or lower them by ``penalty``, ignoring those outside the matrix."""
     inside = (rows >= 0) & (columns >= 0)
-    scores[rows[inside], columns[inside]] = -np.inf
+    scores[rows[inside], columns[inside]] -= penalty
 
 
 def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
@@ -71,18 +70,21 @@ def best_columns(scores: np.ndarray, k: int) -> np.ndarray:
     return best
 
 
-def tile_winners(asking: pa.Table, offered: pa.Table, scorer: Scorer, k: int, decimals: int | None) -> pa.Table:
+def tile_winners(
+    asking: pa.Table, offered: pa.Table, scorer: Scorer, k: int, decimals: int | None, penalty: float = np.inf
+) -> pa.Table:
     """``query``, ``item`` and ``score`` of each query's ``k`` best items in one tile.
 
-    The rows of ``asking`` that name an item are not queries but pairs that may not match.
+    The rows of ``asking`` that name an item are not queries but pairs whose score loses ``penalty``.
     """
     barred, queries = asking.filter(asking["item"].is_valid()), asking.filter(asking["item"].is_null())
     items = offered.sort_by("item")
+    barred_items = positions(barred["item"], items["item"])
     winners = [pa.table({"query": queries["query"][:0], "item": items["item"][:0], "score": np.zeros(0)})]
     for start in range(0, len(queries) if len(items) else 0, QUERIES_AT_ONCE):
         chunk = queries[start : start + QUERIES_AT_ONCE]
         scores = scorer(chunk, items)
-        strike_out(scores, positions(barred["query"], chunk["query"]), positions(barred["item"], items["item"]))
+        strike_out(scores, positions(barred["query"], chunk["query"]), barred_items, penalty)
         best = best_columns(scores if decimals is None else scores.round(decimals), k)
         rows, columns = np.nonzero(best >= 0)[0], best[best >= 0]
         found = [chunk["query"].take(rows), items["item"].take(columns), scores[rows, columns].astype(np.float64)]
@@ -122,13 +124,6 @@ def scan_longest_first(
     return best_ids, best_scores, np.maximum(best_scores[:, -1] / user_lengths, 0)
 
 
-def solve_ridge(moments: np.ndarray, regularisation: float) -> np.ndarray:
-    """Least-squares vectors from rows that hold the mean of ``x [x, y]`` for inputs x and targets y."""
-    size = math.isqrt(moments.shape[1])
-    systems = moments.reshape(-1, size, size + 1)
-    return np.linalg.solve(systems[:, :, :size] + regularisation * np.eye(size), systems[:, :, size:])[:, :, 0]
-
-
 def count_partners(lists: pa.Table) -> pa.Table:
     """In how many of a ``slot``'s lists of ``partners`` each one stands, where that is at least ``needed``."""
     slots, first_rows, owner_of_row = np.unique(lists["slot"], return_index=True, return_inverse=True)
@@ -140,6 +135,24 @@ def count_partners(lists: pa.Table) -> pa.Table:
     return pa.table({"slot": slots[owners[kept]], "other_slot": cells[kept] % span, "n_users": counts[kept]})
 
 
+def first_connected(ends: np.ndarray, partners: np.ndarray, n_nodes: int) -> np.ndarray:
+    """The first node that each of ``n_nodes`` is connected with, by edges that are given in both directions."""
+    roots = np.arange(n_nodes)
+    while (roots[ends] != roots[partners]).any():
+        np.minimum.at(roots, roots[ends], roots[partners])
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
+def merge_remaining(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """From a few edges ``(node, other)`` to each ``node`` with the ``root`` that stands for its component."""
+    edges = pa.Table.from_batches(batches)
+    nodes, ends = np.unique(np.append(edges["node"], edges["other"]), return_inverse=True)
+    roots = first_connected(ends, np.roll(ends, len(edges)), len(nodes))
+    return [pa.record_batch({"node": nodes, "root": nodes[roots]})]
+
+
 def dot_products(queries: pa.Table, items: pa.Table) -> np.ndarray:
     """The product of each query's ``vector`` with each item's, in single precision."""
     return (to_matrix(queries["vector"]) @ to_matrix(items["vector"]).T).astype(np.float32)
@@ -151,15 +164,26 @@ def negated_distances(queries: pa.Table, items: pa.Table) -> np.ndarray:
     return -np.sqrt(sum(np.subtract.outer(left, right) ** 2 for left, right in axes))
 
 
-def summed_tag_weights(queries: pa.Table, items: pa.Table) -> np.ndarray:
-    """For each query, the sum of its whole-numbered ``weights`` over an item's ``tags``."""
-    return _weighted_overlaps(queries["tags"], pc.list_flatten(queries["weights"]).to_numpy(), items["tags"])
+def blended_scores(
+    queries: pa.Table, items: pa.Table, share: float, scale: tuple[float, float], decimals: int
+) -> np.ndarray:
+    """``share`` times how far up ``scale`` the product of two ``vector``s lies, plus a sparse product.
+
+    Without a vector on either side it lies half-way. The sparse vectors have ``names`` and ``weights``.
+    """
+    scores = np.full((len(queries), len(items)), share / 2)
+    rows, columns = (np.flatnonzero(side["vector"].is_valid()) for side in (queries, items))
+    if len(rows) and len(columns):
+        products = to_matrix(queries["vector"].drop_null()) @ to_matrix(items["vector"].drop_null()).T
+        scores[np.ix_(rows, columns)] = (products.clip(*scale) - scale[0]) * (share / (scale[1] - scale[0]))
+    weights, other_weights = (pc.list_flatten(side["weights"]).to_numpy() for side in (queries, items))
+    scores += _weighted_overlaps(queries["names"], weights, items["names"], other_weights)
+    return scores.round(decimals)
 
 
 def set_similarities(queries: pa.Table, items: pa.Table, similarity: Similarity, min_shared: int) -> np.ndarray:
     """The ``similarity`` of sets with ``members`` and a ``size``; those that share too few are ineligible."""
-    ones = np.ones(len(pc.list_flatten(queries["members"])))
-    n_shared = _weighted_overlaps(queries["members"], ones, items["members"]).astype(np.float64)
+    n_shared = _weighted_overlaps(queries["members"], np.float32(1), items["members"], np.float32(1))
     scores = similarity(n_shared, queries["size"].to_numpy()[:, None], items["size"].to_numpy())
     return np.where(n_shared >= min_shared, scores, -np.inf)
 
@@ -174,18 +198,21 @@ def cosine(n_shared: Any, size: Any, other_size: Any) -> Any:
     return n_shared / (1.0 * size * other_size) ** 0.5
 
 
-def _weighted_overlaps(sets: pa.ChunkedArray, weights: np.ndarray, other_sets: pa.ChunkedArray) -> np.ndarray:
-    """For each pair of sets, the summed ``weights`` of the first one's members that are in the other."""
+def _weighted_overlaps(
+    sets: pa.ChunkedArray, weights: Weights, other_sets: pa.ChunkedArray, other_weights: Weights
+) -> np.ndarray:
+    """For each pair of sets, the summed products of the weights of their common members."""
     vocabulary = pc.unique(pc.list_flatten(other_sets))
-    exact = np.float32 if weights.sum() <= LARGEST_EXACT_FLOAT32 else np.float64
-    groups = (vocabulary[start : start + MEMBERS_AT_ONCE] for start in range(0, len(vocabulary), MEMBERS_AT_ONCE))
-    products = (
-        _membership(sets, members, exact(weights)) @ _membership(other_sets, members, exact(1)).T for members in groups
-    )
-    return reduce(np.add, products)
+    vocabulary = vocabulary.filter(pc.is_in(vocabulary, pc.unique(pc.list_flatten(sets))))
+    overlaps = np.zeros((len(sets), len(other_sets)))
+    for start in range(0, len(vocabulary), MEMBERS_AT_ONCE):
+        members = vocabulary[start : start + MEMBERS_AT_ONCE]
+        overlaps += membership(sets, members, weights) @ membership(other_sets, members, other_weights).T
+    return overlaps
 
 
-def _membership(sets: pa.ChunkedArray, members: pa.Array, values: np.ndarray | np.floating) -> np.ndarray:
+def membership(sets: pa.Array | pa.ChunkedArray, members: pa.Array, values: Weights) -> np.ndarray:
+    """A row for each set and a column for each of ``members``, holding the set's value for it or 0."""
     # Whatever is not among ``members`` gets position -1 and so lands in a spare last column.
     matrix = np.zeros((len(sets), len(members) + 1), values.dtype)
     matrix[_list_rows(sets), positions(pc.list_flatten(sets), members)] = values

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.operators.joins import join_salted
@@ -13,14 +14,20 @@ from waypost.operators.ranking import top_per_group
 from waypost.operators.tiles import best_matches
 from waypost.workspace import pin, pin_measured, shuffle_partitions
 
-KIND = ("scope", "members", "size")
 WIDEST_INDEXED_SET = 10
 
 
-def nearest_sets(items: DataFrame, similarity: Similarity, k: int, min_shared: int = 1) -> DataFrame:
-    """Each item's ``k`` most similar others in its scope; ties go to the smaller id.
+def is_wide() -> Column:
+    """Whether a set of ``members`` has too many subsets to list them."""
+    return F.size("members") > WIDEST_INDEXED_SET
 
-    ``items`` have an ``id``, a ``scope``, sorted ``members`` and a ``size``. ``similarity`` must
+
+def nearest_sets(
+    items: DataFrame, similarity: Similarity, k: int, min_shared: int = 1, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Each item's ``k`` most similar others that agree in the ``scope`` columns; ties go to the smaller id.
+
+    ``items`` have an ``id``, sorted ``members`` and a ``size``. ``similarity`` must
     rise with the overlap and fall with the other's size. The result has ``id``, ``rank``,
     ``other_id``, ``n_shared`` and ``similarity``.
 
@@ -30,24 +37,23 @@ def nearest_sets(items: DataFrame, similarity: Similarity, k: int, min_shared: i
     leaders of its own subsets. The work is linear in the number of kinds. Only kinds with too many
     subsets are instead scored against their whole scope, as matrix products.
     """
-    keep = k + 1
+    keep, kind = k + 1, [*scope, "members", "size"]
     items = items.where(F.size("members") >= min_shared)
     kinds = (
-        top_per_group(items, KIND, ["id"], keep)
-        .groupBy(*KIND)
+        top_per_group(items, kind, ["id"], keep)
+        .groupBy(*kind)
         .agg(F.min("id").alias("kind"), F.collect_list("id").alias("ids"))
     )
-    is_wide = F.size("members") > WIDEST_INDEXED_SET
     # A kind turns into many subsets, so the few rows are spread over all tasks first.
     kinds = kinds.repartition(shuffle_partitions(items.sparkSession), "kind")
-    kinds, measured = pin_measured(kinds, n_wide=F.count_if(is_wide))
+    kinds, measured = pin_measured(kinds, n_wide=F.count_if(is_wide()))
 
-    narrow, wide = kinds.where(~is_wide), kinds.where(is_wide)
-    offers = _offers_by_subset(narrow, keep, min_shared)
+    narrow, wide = kinds.where(~is_wide()), kinds.where(is_wide())
+    offers = _offers_by_subset(narrow, scope, keep, min_shared)
     if measured["n_wide"]:
         scorer = partial(set_similarities, similarity=similarity, min_shared=min_shared)
         for asking, offered in ((wide, kinds), (narrow, wide)):
-            offers = offers.unionByName(_offers_by_tile(asking, offered, scorer, keep))
+            offers = offers.unionByName(_offers_by_tile(asking, offered, scope, scorer, keep))
 
     # An item is offered under every subset that it shares; the largest of them is the true overlap.
     overlaps = (
@@ -59,15 +65,15 @@ def nearest_sets(items: DataFrame, similarity: Similarity, k: int, min_shared: i
     neighbour = F.struct((-score).alias("negated"), "other_id", "n_shared")
     lists = overlaps.groupBy("kind").agg(F.slice(F.sort_array(F.collect_list(neighbour)), 1, keep).alias("neighbours"))
     others = F.slice(F.filter("neighbours", lambda found: found.other_id != F.col("id")), 1, k)
-    per_kind = pin(kinds.join(lists, "kind").select(*KIND, "neighbours"))
+    per_kind = pin(kinds.join(lists, "kind").select(*kind, "neighbours"))
     return (
-        join_salted(items, per_kind, KIND, source=items)
+        join_salted(items, per_kind, kind, source=items)
         .select("id", F.posexplode(others).alias("position", "found"))
         .selectExpr("id", "position + 1 AS rank", "found.other_id", "found.n_shared", "-found.negated AS similarity")
     )
 
 
-def _offers_by_subset(kinds: DataFrame, keep: int, min_shared: int) -> DataFrame:
+def _offers_by_subset(kinds: DataFrame, scope: Sequence[str], keep: int, min_shared: int) -> DataFrame:
     """For each kind, the leaders of each of its subsets, with the size of that subset as ``n_shared``."""
     subsets = (
         kinds.selectExpr("*", "explode(sequence(1, shiftleft(1, size(members)) - 1)) AS mask")
@@ -76,22 +82,22 @@ def _offers_by_subset(kinds: DataFrame, keep: int, min_shared: int) -> DataFrame
     )
     holders = F.expr("transform(ids, id -> struct(size AS other_size, id AS other_id))")
     leaders = (
-        top_per_group(subsets, ["scope", "subset"], ["size", "kind"], keep)
-        .groupBy("scope", "subset")
+        top_per_group(subsets, [*scope, "subset"], ["size", "kind"], keep)
+        .groupBy(*scope, "subset")
         .agg(F.slice(F.sort_array(F.flatten(F.collect_list(holders))), 1, keep).alias("leaders"))
         .where("size(leaders) > 1")
     )
-    offered = join_salted(subsets, pin(leaders), ["scope", "subset"], source=subsets)
+    offered = join_salted(subsets, pin(leaders), [*scope, "subset"], source=subsets)
     return offered.selectExpr("kind", "size", "size(subset) AS n_shared", "inline(leaders)")
 
 
-def _offers_by_tile(asking: DataFrame, offered: DataFrame, scorer: Scorer, keep: int) -> DataFrame:
+def _offers_by_tile(asking: DataFrame, offered: DataFrame, scope: Sequence[str], scorer: Scorer, keep: int) -> DataFrame:
     """For each asking kind, the items of its best offered kinds. Only those leave the tiles."""
-    queries = asking.selectExpr("scope", "kind AS query", "members", "size")
-    items = offered.selectExpr("scope", "kind AS item", "members", "size")
+    queries = asking.selectExpr(*scope, "kind AS query", "members", "size")
+    items = offered.selectExpr(*scope, "kind AS item", "members", "size")
     others = offered.selectExpr("kind AS item", "members AS other_members", "size AS other_size", "ids")
     return (
-        best_matches(queries, items, ["scope"], scorer, keep)
+        best_matches(queries, items, scope, scorer, keep)
         .join(queries, "query")
         .join(others, "item")
         .withColumn("n_shared", F.size(F.array_intersect("members", "other_members")))

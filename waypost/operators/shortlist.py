@@ -1,13 +1,13 @@
 """Nearly the best places of every user, at a cost that grows with users plus places, not their product.
 
-Few places are among anyone's best, and users with like tastes agree on which. So a fixed number
+Few places are among anyone's best, and users with like tastes agree on which. So a sample
 of users, the scouts, are searched exactly, and everyone is then scored against what they found.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +20,16 @@ from waypost.workspace import partitions_for, pin_measured
 log = logging.getLogger(__name__)
 
 SCOUTS_PER_TASK = 10_000
+SCOUT_GROWTH = 4
 
 
 @dataclass(frozen=True)
 class Scouting:
-    """How many scouts to send, how many list lengths each reports, and the recall that must be shown.
+    """How many scouts to send first, how many list lengths each reports, and the recall that must be shown."""
 
-    A catalogue of at most ``exact_up_to`` places is cheaper to search exactly than to scout.
-    """
-
-    n_scouts: int = 1_000
+    n_scouts: int = 250
     depth: int = 2
-    min_recall: float = 0.95
-    exact_up_to: int = 8_192
+    min_recall: float = 0.98
     seed: int = DEFAULT_SEED
 
 
@@ -42,13 +39,14 @@ STANDARD_SCOUTING = Scouting()
 def nearly_top_places(
     users: DataFrame, places: DataFrame, k: int = LIST_LENGTH, scouting: Scouting = STANDARD_SCOUTING
 ) -> DataFrame:
-    """Like ``top_places``, but among a shortlist. If that would miss too much, all places are searched."""
-    if places.count() > scouting.exact_up_to:
+    """Like ``top_places``, but among a shortlist. Scouts are added until its recall is enough, or all users scout."""
+    n_users = users.count()
+    while True:
         shortlisted, recall = shortlist(users, places, k, scouting)
-        log.info("the shortlist holds an estimated %.1f%% of the exact lists", 100 * recall)
-        if recall >= scouting.min_recall:
-            places = shortlisted
-    return top_places(users, places, k)
+        log.info("%d scouts found an estimated %.1f%% of the exact lists", scouting.n_scouts, 100 * recall)
+        if recall >= scouting.min_recall or scouting.n_scouts >= n_users:
+            return top_places(users, shortlisted, k)
+        scouting = replace(scouting, n_scouts=scouting.n_scouts * SCOUT_GROWTH)
 
 
 def shortlist(users: DataFrame, places: DataFrame, k: int, scouting: Scouting) -> tuple[DataFrame, float]:

@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.listings import tag_set
-from waypost.operators import overlaps
-from waypost.operators.joins import broadcast_if_few, join_salted
-from waypost.operators.kernels import cosine, jaccard
-from waypost.operators.ranking import number_rows, top_per_group
+from waypost.operators import overlaps, set_neighbours
+from waypost.operators.joins import join_salted
+from waypost.operators.kernels import cosine, jaccard, set_similarities
+from waypost.operators.ranking import Numbered, number_rows, top_per_group
 from waypost.operators.recommending import rated_pairs
 from waypost.operators.set_neighbours import nearest_sets
+from waypost.operators.tiles import best_matches
 from waypost.workspace import pin, pin_measured
 
 N_SIMILAR = 10
 MIN_SHARED_RATERS = 2
 SIMILARITY_DECIMALS = 9
 PROLIFIC_FROM = 5_000
-# As many users as a 64-bit mask has bits beside its sign.
-MAX_PROLIFIC = 63
+BANDS_PER_DOUBLING = 4
 
 
 def similar_by_tags(places: DataFrame, k: int = N_SIMILAR) -> DataFrame:
     """Each place's ``k`` closest in its district, by the Jaccard similarity of their tag sets."""
-    items = places.select(F.col("place_id").alias("id"), F.col("district").alias("scope"), tag_set().alias("members"))
-    nearest = nearest_sets(items.withColumn("size", F.size("members")), jaccard, k)
+    items = places.select(F.col("place_id").alias("id"), "district", tag_set().alias("members"))
+    nearest = nearest_sets(items.withColumn("size", F.size("members")), jaccard, k, scope=["district"])
     return nearest.selectExpr("id AS place_id", "rank", "other_id AS other_place_id", "similarity")
 
 
@@ -33,83 +35,115 @@ def similar_by_raters(ratings: DataFrame, k: int = N_SIMILAR, min_shared: int =
     """Each place's ``k`` closest by the cosine of their sets of raters. Every user counts.
 
     Following a user from place to place costs the square of what they rated, which a crawler or
-    a shared account makes ruinous. So the most prolific users are never followed. Each is one bit
-    on the places they rated, and their share of an overlap is a bit count. Places that have only
-    such users in common are found by a set search. Everyone else goes into a sparse product.
+    a shared account makes ruinous. So prolific users, however many, are never followed. They are
+    listed on the places they rated, and their share of an overlap is the intersection of two lists.
+    Everyone else goes into a sparse product. Places that have only prolific users in common are found
+    by a set search if their lists are short, and otherwise among the places whose counts allow it.
     """
     visits, n_prolific, n_partners = _visits(ratings)
     places = _rated_places(visits, min_shared)
-    followed = _followed_overlaps(visits.where("bit = 0"), places, n_partners, min_shared)
-    similarity = cosine(F.col("n_shared"), F.col("size"), F.col("other_size"))
-    best = _most_similar(followed.withColumn("similarity", similarity), k)
+    best = _most_similar(_followed_pairs(visits.where("NOT is_prolific"), places, n_partners, min_shared), k)
     if n_prolific < min_shared:
         return best
 
-    bits = f"filter(sequence(0, {n_prolific - 1}), bit -> getbit(mask, bit) = 1)"
-    items = places.selectExpr("place_id AS id", "0 AS scope", f"{bits} AS members", "size")
-    # A pair that both searches found has its true overlap in the one that counted all users.
-    either = best.union(nearest_sets(items, cosine, k, min_shared)).groupBy("place_id", "other_place_id")
-    return _most_similar(either.agg(F.max("n_shared").alias("n_shared"), F.max("similarity").alias("similarity")), k)
+    listed = places.rows.where(F.size("members") >= min_shared).selectExpr("place_id AS id", "members", "size")
+    best = pin(_merged(best, nearest_sets(listed.where(~set_neighbours.is_wide()), cosine, k, min_shared), k))
+    return _merged(best, _rivals_with_long_lists(listed, best, k, min_shared), k)
 
 
 def _visits(ratings: DataFrame) -> tuple[DataFrame, int, float]:
     """The distinct rated pairs, the number of prolific users, and what following the others costs.
 
-    Each pair carries its user's ``bit``, from 1 or else 0, and the ``parts`` of their history.
+    Each pair tells whether its user ``is_prolific``, and the ``parts`` of their history.
     """
     pairs = pin(rated_pairs(ratings))
     n_places = F.col("count")
+    traits = {"parts": overlaps.history_parts(n_places), "is_prolific": n_places >= PROLIFIC_FROM}
+    is_unusual = F.expr("parts > 1 OR is_prolific")
     activity, measured = pin_measured(
-        pairs.groupBy("user_id").count().withColumn("parts", overlaps.history_parts(n_places)),
-        squares=F.sum(n_places**2),
-        n_long=F.count_if(F.col("parts") > 1),
-        n_prolific=F.count_if(n_places >= PROLIFIC_FROM),
-    )
-    n_prolific = min(measured["n_prolific"], MAX_PROLIFIC)
-    prolific = dict(activity.orderBy(n_places.desc(), "user_id").select("user_id", "count").take(n_prolific))
-    long_histories = broadcast_if_few(activity.where("parts > 1").drop("count"), measured["n_long"])
-    visits = (
-        pairs.withColumn("bit", F.array_position(F.lit(list(prolific)).cast("array<bigint>"), F.col("user_id")))
-        .join(long_histories, "user_id", "left")
-        .fillna({"parts": 1})
+        pairs.groupBy("user_id").count().withColumns(traits),
+        squares=F.sum(F.when(~F.col("is_prolific"), n_places**2)),
+        n_unusual=F.count_if(is_unusual),
+        n_prolific=F.count_if("is_prolific"),
     )
-    return visits, n_prolific, ((measured["squares"] or 0) - sum(n**2 for n in prolific.values())) / 2
+    unusual = activity.where(is_unusual).drop("count")
+    visits = join_salted(pairs, unusual, "user_id", "left", source=pairs, n_table=measured["n_unusual"])
+    return visits.fillna({"parts": 1, "is_prolific": False}), measured["n_prolific"], (measured["squares"] or 0) / 2
 
 
-def _rated_places(visits: DataFrame, min_shared: int) -> DataFrame:
-    """The places with enough raters: their ``size``, the ``mask`` of prolific ones, and their ``slot``."""
+def _rated_places(visits: DataFrame, min_shared: int) -> Numbered:
+    """The places with enough raters: their ``size``, the prolific ones as ``members``, and their ``slot``."""
     sized = visits.groupBy("place_id").agg(
         F.count("*").alias("size"),
-        F.expr("bit_or(if(bit > 0, shiftleft(1L, int(bit) - 1), 0L)) AS mask"),
-        F.expr("sum(if(bit = 0, parts, 0)) AS n_parts"),
+        F.expr("sort_array(collect_list(user_id) FILTER (WHERE is_prolific)) AS members"),
+        F.expr("sum(if(is_prolific, 0, parts)) AS n_parts"),
     )
     places, n_places = number_rows(sized.where(F.col("size") >= min_shared), ["size", "place_id"], "slot")
     is_hot = overlaps.overflows_bucket(F.col("n_parts"), n_places - F.col("slot"))
     # Prolific raters can make up part of an overlap; followed ones are needed for the rest.
-    needed = min_shared - F.bit_count("mask")
-    return broadcast_if_few(places.withColumns({"needed": needed, "is_hot": is_hot}), n_places)
+    return Numbered(places.withColumns({"needed": min_shared - F.size("members"), "is_hot": is_hot}), n_places)
 
 
-def _followed_overlaps(visits: DataFrame, places: DataFrame, n_partners: float, min_shared: int) -> DataFrame:
-    """``n_shared`` and both sizes of the places that a followed user links, in both orders."""
-    slots = places.select("place_id", "slot", "needed", "is_hot")
-    lists = overlaps.partner_lists(join_salted(visits, slots, "place_id", source=visits))
+def _followed_pairs(visits: DataFrame, places: Numbered, n_partners: float, min_shared: int) -> DataFrame:
+    """``n_shared`` and ``similarity`` of the places that a followed user links, in both orders."""
+    slots = places.rows.select("place_id", "slot", "needed", "is_hot")
+    lists = overlaps.partner_lists(join_salted(visits, slots, "place_id", source=visits, n_table=places.size))
     counted = overlaps.count_in_buckets(lists.where("NOT is_hot"), n_partners)
-    if places.where("is_hot").count():
+    if places.rows.where("is_hot").count():
         counted = counted.union(overlaps.count_in_place(lists.where("is_hot")))
 
-    own = places.select("slot", "place_id", "size", "mask")
-    other = own.toDF("other_slot", "other_place_id", "other_size", "other_mask")
-    both_orders = "stack(2, place_id, size, other_place_id, other_size, other_place_id, other_size, place_id, size)"
+    own = places.rows.select("slot", "place_id", "size", "members")
+    other = own.toDF("other_slot", "other_place_id", "other_size", "other_members")
+    for side, key in ((own, "slot"), (other, "other_slot")):
+        counted = join_salted(counted, side, key, n_table=places.size)
+    in_both = "if(size(members) = 0, 0, size(array_intersect(members, other_members)))"
+    both_orders = "stack(2, place_id, other_place_id, other_place_id, place_id) AS (place_id, other_place_id)"
     return (
-        counted.join(own, "slot")
-        .join(other, "other_slot")
-        .withColumn("n_shared", F.expr("n_users + bit_count(mask & other_mask)"))
+        counted.withColumn("n_shared", F.expr(f"n_users + {in_both}"))
         .where(F.col("n_shared") >= min_shared)
-        .selectExpr(f"{both_orders} AS (place_id, size, other_place_id, other_size)", "n_shared")
+        .withColumn("similarity", cosine(F.col("n_shared"), F.col("size"), F.col("other_size")))
+        .selectExpr(both_orders, "n_shared", "similarity")
     )
 
 
+def _rivals_with_long_lists(listed: DataFrame, best: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """The best pairs by prolific raters alone in which at least one place has too many for the set search.
+
+    Two places share no more than the shorter list, so their counts bound their cosine. Places are put into
+    bands by size, a few hundred at most, and each asks only the bands that could still enter its ``best``.
+    """
+    level = F.floor(F.log2("size") * BANDS_PER_DOUBLING)
+    listed = listed.withColumn("is_wide", set_neighbours.is_wide())
+    # Places with equal lists and sizes tie for everyone, so only the first few can be chosen.
+    items = top_per_group(listed, ["members", "size"], ["id"], k + 1).withColumnRenamed("id", "item").drop("rank")
+    items = pin(items.withColumn("band", level * 2 + F.col("is_wide").cast("int")))
+    bands = items.groupBy("band", "is_wide").agg(F.min("size").alias("size"), F.max(F.size("members")).alias("longest"))
+
+    def may_rival(band: Column) -> Column:
+        bound = cosine(F.least(F.size("members"), band["longest"]), F.col("size"), band["size"])
+        return (F.col("is_wide") | band["is_wide"]) & (bound >= F.col("bar") - 10.0**-SIMILARITY_DECIMALS)
+
+    queries = pin(
+        listed.join(best.where(F.col("rank") == k).selectExpr("place_id AS id", "similarity AS bar"), "id", "left")
+        .fillna(0, "bar")
+        .withColumn("bands", bands.agg(F.collect_list(F.struct("*"))).scalar())
+        .withColumn("band", F.explode(F.filter("bands", may_rival)["band"]))
+        .selectExpr("id AS query", "members", "size", "band")
+    )
+    scorer = partial(set_similarities, similarity=cosine, min_shared=min_shared)
+    themselves = items.selectExpr("band", "item AS query", "item")
+    found = best_matches(queries, items, ["band"], scorer, k, themselves, SIMILARITY_DECIMALS)
+    for end in ("query", "item"):
+        found = join_salted(found, listed.selectExpr(f"id AS {end}", f"size AS {end}_size"), end)
+    return found.selectExpr("query", "rank", "item", "bigint(rint(score * sqrt(1D * query_size * item_size)))", "score")
+
+
+def _merged(best: DataFrame, more: DataFrame, k: int) -> DataFrame:
+    """A pair that two searches found has its true overlap in the one that counted all users."""
+    either = best.union(more).groupBy("place_id", "other_place_id")
+    return _most_similar(either.agg(F.max("n_shared").alias("n_shared"), F.max("similarity").alias("similarity")), k)
+
+
 def _most_similar(pairs: DataFrame, k: int) -> DataFrame:
     # This orders as ``F.round`` would, which goes through a decimal for every row.
     rounded = F.floor(F.col("similarity") * 10**SIMILARITY_DECIMALS + 0.5)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.operators.joins import broadcast_if_few
+from waypost.operators.joins import broadcast_if_small
 from waypost.operators.kernels import Scorer, tile_winners
 from waypost.operators.ranking import top_per_group
 from waypost.schemas import DOUBLE, record
@@ -21,23 +22,25 @@ TILE = ("query_tile", "item_tile")
 class Tiling:
     """Routes each group's ``query`` rows and ``item`` rows so that any two meet in exactly one tile."""
 
-    def __init__(self, queries: DataFrame, items: DataFrame, group: Sequence[str]):
+    def __init__(self, queries: DataFrame, items: DataFrame, group: Sequence[str], items_per_tile: int | None = None):
+        sizes = TILE_SIZES | {"item": items_per_tile or TILE_SIZES["item"]}
         self.group = list(group)
         self.key = [*group, *TILE]
         sides = queries.selectExpr(*group, "'query' AS side").union(items.selectExpr(*group, "'item'"))
         tiles = sides.groupBy(*group).agg(
             *(
                 F.expr(f"int(greatest(1, ceil(count_if(side = '{side}') / {size}))) AS {side}_tiles")
-                for side, size in TILE_SIZES.items()
+                for side, size in sizes.items()
             )
         )
-        self._large_groups, self._n_large = pin_counted(tiles.where("query_tiles > 1 OR item_tiles > 1"))
+        large_groups, n_large = pin_counted(tiles.where("query_tiles > 1 OR item_tiles > 1"))
+        self._large_groups = broadcast_if_small(large_groups, n_large) if n_large else None
 
     def route(self, rows: DataFrame) -> DataFrame:
         """Add the tile columns: hashed for a side that the row names, and all of them otherwise."""
-        if not self._n_large:
+        if self._large_groups is None:
             return rows.withColumns(dict.fromkeys(TILE, F.lit(0)))
-        rows = rows.join(broadcast_if_few(self._large_groups, self._n_large), self.group, "left")
+        rows = rows.join(self._large_groups, self.group, "left")
         for side in TILE_SIZES:
             n_tiles = F.coalesce(f"{side}_tiles", F.lit(1))
             if side in rows.columns:
@@ -52,6 +55,32 @@ class Tiling:
         return routed.repartition(shuffle_partitions(routed.sparkSession), *self.key)
 
 
+def search_tiles(
+    queries: DataFrame,
+    items: DataFrame,
+    group: Sequence[str],
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    excluded: DataFrame | None = None,
+    carried: Sequence[str] = (),
+    items_per_tile: int | None = None,
+) -> DataFrame:
+    """The ``query``, ``item``, ``score`` and ``carried`` item columns that ``search`` finds in each tile.
+
+    It is given the tile's queries together with its rows of ``excluded``, which name a group, a query and
+    an item, and then the tile's items. Both inputs are read twice, so pin costly ones first.
+    """
+    # Spark confuses the columns of a cogroup whose sides share a source, unless one side's are new.
+    items = items.select(*(F.col(name).alias(name) for name in items.columns))
+    tiling = Tiling(queries, items, group, items_per_tile)
+    types = {field.name: field.dataType for field in (queries.schema["query"], *items.schema)}
+    result = record(query=types["query"], item=types["item"], score=DOUBLE, **{name: types[name] for name in carried})
+    asked = tiling.route(queries).withColumn("item", F.lit(None).cast(types["item"]))
+    if excluded is not None:
+        asked = asked.unionByName(tiling.route(excluded), allowMissingColumns=True)
+    left, right = (tiling.spread(side).groupBy(*tiling.key) for side in (asked, tiling.route(items)))
+    return left.cogroup(right).applyInArrow(lambda asking, offered: search(asking, offered), result)
+
+
 def best_matches(
     queries: DataFrame,
     items: DataFrame,
@@ -64,20 +93,8 @@ def best_matches(
     """Each ``query``'s ``k`` best ``item`` rows in its groups, with ``score`` and ``rank``.
 
     A tile is scored as one matrix and only its winners leave the task. Ties go to the smaller
-    item, after rounding if ``decimals`` is given. ``excluded`` holds the group, query and item of
-    pairs that may not match. Both inputs are read twice, so pin costly ones first.
+    item, after rounding if ``decimals`` is given. The ``excluded`` pairs may not match.
     """
-
-    def winners(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return tile_winners(asking, offered, scorer, k, decimals)
-
-    # Spark confuses the columns of a cogroup whose sides share a source, unless one side's are new.
-    items = items.select(*(F.col(name).alias(name) for name in items.columns))
-    tiling = Tiling(queries, items, group)
-    result = record(query=queries.schema["query"].dataType, item=items.schema["item"].dataType, score=DOUBLE)
-    asked = tiling.route(queries).withColumn("item", F.lit(None).cast(result["item"].dataType))
-    if excluded is not None:
-        asked = asked.unionByName(tiling.route(excluded), allowMissingColumns=True)
-    left, right = (tiling.spread(side).groupBy(*tiling.key) for side in (asked, tiling.route(items)))
+    found = search_tiles(queries, items, group, partial(tile_winners, scorer=scorer, k=k, decimals=decimals), excluded)
     score = F.col("score") if decimals is None else F.round("score", decimals)
-    return top_per_group(left.cogroup(right).applyInArrow(winners, result), ["query"], [score.desc(), "item"], k)
+    return top_per_group(found, ["query"], [score.desc(), "item"], k)
