@@ -134,7 +134,8 @@ def test_the_wide_profile_has_a_column_for_every_awkward_type(spark, tmp_path):
         spark, {"a": {None: 1, "": 2, "null": 3, "Inns": 4}, "b": {"inns": 5, "District": 6, "x.`y`": 7}}
     )
     write_district_profile(places, Outputs(spark, tmp_path))
-    wide = spark.read.parquet(f"{tmp_path}/district_profile/*")
+    table = tmp_path / "district_profile"
+    wide = spark.read.parquet(str(table / (table / "_current").read_text()))
     assert wide.columns == ["district", "null", "_", "District_", "Inns", "inns_", "null_", "x.`y`"]
     assert_same_rows(wide, [("a", 1, 2, 0, 4, 0, 3, 0), ("b", 0, 0, 6, 0, 5, 0, 7)])
 

@@ -8,11 +8,18 @@ from random import Random
 
 import pytest
 
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, settings
 from waypost.plans.ingest import ingest_place_files, ingest_rating_files
 from waypost.plans.outputs import Outputs
 from waypost.schemas import EXPORT_FILES, LISTING_COLUMNS, PLACES, RATING_VALUES
-from waypost.sources.exports import PLACE_HEADER, RATING_HEADER, parse_listings, split_records
+from waypost.sources.exports import (
+    PLACE_HEADER,
+    RATING_HEADER,
+    parse_listings,
+    read_export_files,
+    split_lines,
+    split_records,
+)
 from waypost.sources.screened import ScreeningCounts
 from waypost.sources.tables import InputError, read_checked
 
@@ -89,6 +96,18 @@ def test_a_folder_of_rating_files_is_ingested(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("split", [split_records, split_lines])
+def test_files_read_in_blocks_by_many_tasks_give_the_records_of_the_whole_text(spark, tmp_path, split):
+    random = Random(3)
+    damaged = ("".join(random.choices(['"', '""', ",", "\n", "\r\n", "\r", "a", " "], k=300)) for _ in range(40))
+    texts = [as_csv(awkward_rows(7, 1500)), *(f"{PLACE_HEADER}\n{text}end" for text in damaged)]
+    source = land(tmp_path / "in", **{f"file_{n}": text for n, text in enumerate(texts)})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "0"}):
+        lines = read_export_files(spark, source, PLACE_HEADER)
+        assert lines.where("file_id = 0").selectExpr("spark_partition_id()").distinct().count() > 4
+        assert_same_rows(split(lines), split(frame(spark, enumerate(texts), EXPORT_FILES)))
+
+
 def test_files_without_the_expected_columns_are_refused(spark, tmp_path):
     with pytest.raises(InputError, match="has the columns Type,Name"):
         ingest_place_files(land(tmp_path / "in", file_1="Type,Name\nInns,Mill\n"), Outputs(spark, tmp_path / "out"))

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import pytest
 
-from tests.support import assert_same_rows, frame, run_sql, stop_before_commit
+from tests.support import assert_same_rows, frame, run_sql, stop_before_commit, write_tables
 from waypost.cli import main
 from waypost.operators.rating_stats import daily_arrivals
 from waypost.plans import merge, quality
 from waypost.plans.outputs import Outputs
 from waypost.plans.recommend import publish_candidates
 from waypost.plans.refresh import full_refresh, reconcile
+from waypost.plans.report import analytics_report
 from waypost.queries import loading, stages
-from waypost.schemas import CANDIDATE_SCORES, LISTING_COLUMNS, PLACES
+from waypost.schemas import CANDIDATE_SCORES, LISTING_COLUMNS, PLACE_UPDATES, PLACES
+from waypost.sources.exports import PLACE_HEADER
 from waypost.sources.feeds import monthly_deliveries
 from waypost.sources.lists import UnknownUser
 from waypost.sources.store import MissingTable
@@ -51,6 +54,32 @@ def test_a_refresh_names_a_missing_input_or_column(spark, odd_dir, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_delivery_without_a_good_record_leaves_the_earlier_catalogue(spark, odd_dir, tmp_path):
+    outputs, places = Outputs(spark, tmp_path / "out"), read_table(spark, odd_dir, "places")
+    outputs.places.replace(places)
+    lacks_a_column = f"{PLACE_HEADER.removesuffix(',PS/MC/UC')}\nInns,Mill,Quay,A,Kel,East\n"
+    source = table_path(write_tables(tmp_path / "in", place_files=[(1, lacks_a_column)]), "place_files")
+    with pytest.raises(InputError, match="none of the 1 records"):
+        full_refresh(source, outputs)
+    assert_same_rows(outputs.places.read(), places)
+
+
+def test_another_program_finds_the_one_current_document_after_a_rerun_and_a_stop(spark, odd_dir, empty_dir, tmp_path):
+    outputs = Outputs(spark, tmp_path)
+    analytics_report(table_path(empty_dir, "places"), outputs)
+    headlines = analytics_report(table_path(odd_dir, "places"), outputs)
+    with stop_before_commit("analytics"):
+        analytics_report(table_path(empty_dir, "places"), outputs)
+    (file,) = (tmp_path / "analytics" / (tmp_path / "analytics" / "_current").read_text()).glob("*.json")
+    document = json.loads(file.read_text())
+    assert document["n_places"] == headlines.places > 0
+    assert len(document["clusters"]["districts"]) == len(document["district_summary"])
+    counts = [entry["count"] for entry in document["type_distribution"]]
+    assert counts == sorted(counts, reverse=True)
+    by_type = [(entry["Type"] is not None, entry["Type"], -entry["count"]) for entry in document["grade_by_type"]]
+    assert by_type == sorted(by_type)
+
+
 def test_validation_checks_columns_first(spark, odd_dir, tmp_path):
     places, districts = read_tables(spark, odd_dir, "places", "districts")
     with pytest.raises(InputError, match="grade should be string but is missing"):
@@ -88,6 +117,25 @@ def test_merging_places_survives_a_stop_and_a_replay(spark, odd_dir, tmp_path):
     assert_same_rows(merged.select("place_id", *LISTING_COLUMNS), run_sql(loading.UPSERT_PLACES_SQL, odd_dir)[1])
 
 
+def test_place_deliveries_in_any_order_give_the_listings_of_one_merge(spark, odd_dir, tmp_path):
+    outputs = Outputs(spark, tmp_path)
+    places, updates = read_tables(spark, odd_dir, "places", "place_updates")
+    outputs.places.replace(places)
+    for part in (2, 0, 1):
+        merge.merge_place_updates(updates.where(f"pmod(update_id, 3) = {part}"), outputs)
+    _, expected = run_sql(f"SELECT DISTINCT * EXCLUDE (place_id) FROM ({loading.UPSERT_PLACES_SQL})", odd_dir)
+    assert_same_rows(outputs.places.read().select(*LISTING_COLUMNS).distinct(), expected)
+
+
+def test_a_late_update_neither_displaces_a_newer_one_nor_reopens_a_listing(spark, tmp_path):
+    outputs = Outputs(spark, tmp_path)
+    for day, grade, is_closed in ((20, "A", True), (10, "B", False)):
+        update = {"update_id": day, "grade": grade, "changed_at": datetime(2025, 1, day)}
+        updates = [update | {"place_name": "Mill"}, update | {"place_name": "Inn", "is_closed": is_closed}]
+        merge.merge_place_updates(frame(spark, updates, PLACE_UPDATES), outputs)
+    assert_same_rows(outputs.places.read().select("place_id", "place_name", "grade"), [(1, "Mill", "A")])
+
+
 def test_rating_deliveries_may_come_backwards_twice_or_be_interrupted(spark, odd_dir, tmp_path):
     outputs = Outputs(spark, tmp_path)
     deliveries = list(monthly_deliveries(read_table(spark, odd_dir, "ratings")))[::-1]

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, current_plan, executed_plan, recorded_plans, settings
-from waypost.operators import affinity, rating_stats, serving, validation
+from waypost.operators import affinity, joins, rating_stats, serving, tiles, validation
+from waypost.operators.factor_search import top_places
 from waypost.operators.joins import join_salted
 from waypost.queries import all_queries
 from waypost.sources.tables import read_tables
@@ -94,3 +95,37 @@ def test_a_salted_join_is_a_join_in_which_no_task_gets_a_hot_or_null_key_whole(s
 def test_ratings_meet_a_large_catalogue_in_a_salted_join(spark, odd_dir, as_if_huge, name):
     plan = current_plan(JOINS_ON_PLACE[name](*read_tables(spark, odd_dir, "ratings", "travellers", "places")))
     assert re.search(r"Join \[place_id#\d+L, salt#", plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "keys"),
+    [
+        ("link_same_business", ["block", "node", "other", "root"]),
+        ("recommend_by_tags", ["item", "query"]),
+        ("similar_places_by_ratings", ["user_id", "slot", "other_slot"]),
+    ],
+)
+def test_joins_on_derived_hot_keys_are_salted(spark, odd_dir, as_if_huge, name, keys):
+    with recorded_plans() as plans:
+        plans.append(current_plan(QUERIES[name](spark, odd_dir)))
+    assert set(keys) <= set(re.findall(r"Join \[(\w+)#\d+L?, salt#", "".join(plans)))
+
+
+def test_seen_places_meet_the_tail_of_a_search_in_a_salted_join(spark, as_if_huge):
+    users = spark.range(3).selectExpr("id AS user_id", "array(-1F) AS user_factors")
+    places = spark.range(30).selectExpr("id AS place_id", "array(float(id)) AS place_factors")
+    lists = top_places(users, places, seen=users.selectExpr("user_id", "0L AS place_id"), head_size=12)
+    assert re.search(r"Join \[item#\d+L, salt#", current_plan(lists))
+
+
+def test_long_text_is_not_broadcast_to_draws_or_tiles(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5)
+    monkeypatch.setattr(tiles, "TILE_SIZES", {"query": 1, "item": 1})
+    rows = spark.range(4).selectExpr("'a long name' AS g", "id AS query", "id AS item")
+    with settings(spark, SHUFFLE_EVERYTHING | {"spark.sql.shuffle.partitions": "2"}):
+        drawn = [QUERIES[name](spark, odd_dir) for name in ("sample_users", "sample_ratings")]
+        assert "Broadcast" not in "".join(map(current_plan, [*drawn, tiles.Tiling(rows, rows, ["g"]).route(rows)]))
+
+
+def test_the_bytes_of_a_table_with_many_rows_are_not_read(spark, as_if_huge):
+    assert not joins.fits_broadcast(spark.range(3).selectExpr("string(raise_error(string(id))) AS text"))

@@ -61,6 +61,7 @@ def test_a_replay_takes_several_batches_and_quarantines_what_it_rejects(spark, o
     job.catch_up(replay_table(spark, odd_dir, "ratings"))
     _, rejected = run_sql(f"FROM ratings EXCEPT ALL FROM {sql.VALID_RATINGS} WHERE {sql.IS_TIMELY}", odd_dir)
     assert len(job.ratings.ledger.committed()) == 3
+    assert len(list(tmp_path.glob("_checkpoints/*"))) == 1
     assert_same_rows(job.quarantine.read().drop("reason"), rejected)
     assert_same_rows(job.quarantine.read().select("reason").distinct(), [("invalid",), ("undated",), ("too_late",)])
 
@@ -72,5 +73,6 @@ def test_csv_files_are_picked_up_as_they_land(spark, tmp_path):
         # The cut-off second record is made up.
         (landing / f"{file_id}.csv").write_text(f'{PLACE_HEADER}\nInns, Mill ,"1,\nOSTRA 2",,,,\nInns,"cut')
         job.catch_up(csv_file_feed(spark, landing))
+    assert len(list(tmp_path.glob("output/_checkpoints/*"))) == 1
     assert_same_rows(job.result(), [("Mill", "1,\nOSTRA 2", "Ostra", 2, 4)])
     assert_same_rows(job.quarantine.read(), [(9, 'Inns,"cut'), (4, 'Inns,"cut')])

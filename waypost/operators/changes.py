@@ -55,14 +55,13 @@ def counted_as(prefix: str = "") -> Column:
     return F.when(~F.col(f"{prefix}is_closed"), F.struct(*(f"{prefix}{name}" for name in COUNTED_AS.names)))
 
 
-def catalogue_changes(places: DataFrame, updates: DataFrame) -> DataFrame:
-    """The places that ``updates`` alter, close or insert; places left as they are give no row.
+def catalogue_changes(places: DataFrame, winners: DataFrame) -> DataFrame:
+    """The places that the listings' pinned, winning updates alter, close or insert; others give no row.
 
     Rows hold the catalogue's columns, ``is_closed``, and how the place was counted ``before``
     and ``after``. Existing places keep their id, city and tags. New ones continue the ids and
     derive the other two.
     """
-    winners = pin(latest_updates(updates))
     held = places.select(*LISTING_KEY, "place_id", "city", "tags", F.struct(*LISTING_DETAILS).alias("stored"))
     matched = pin(join_salted(held, winners, LISTING_KEY, source=places, null_safe=True))
     before = F.struct(*(f"stored.{name}" for name in COUNTED_AS.names))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.numeric import norm
+from waypost.operators.joins import join_salted
 from waypost.operators.kernels import dot_products, scan_longest_first, to_lists, to_matrix
 from waypost.operators.ranking import top_per_group
 from waypost.operators.tiles import best_matches
@@ -63,7 +64,8 @@ def _finish_in_tail(scanned: DataFrame, tail: DataFrame, edge: float, k: int, se
     tail = tail.select("item", "vector", _band("length", edge).alias("band"))
     excluded = None
     if seen is not None:
-        excluded = seen.join(scanned, "user_id", "left_semi").toDF("query", "item").join(tail.drop("vector"), "item")
+        still_open = join_salted(seen, scanned.select("user_id"), "user_id", "left_semi").toDF("query", "item")
+        excluded = join_salted(still_open, tail.drop("vector"), "item")
     late = best_matches(probes, tail, ["band"], dot_products, k, excluded).select("query", "rank", "item", "score")
     return top_per_group(_entries(scanned).union(late), ["user_id"], [F.desc("pred_rating"), "place_id"], k)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waypost.functions.text import spelling_key
 from waypost.operators.cleaning import trim_fields
 from waypost.operators.components import connected_components
-from waypost.operators.joins import lookup
+from waypost.operators.joins import join_salted
 from waypost.operators.ranking import number_rows
 from waypost.schemas import LISTING_KEY
 from waypost.workspace import pin
@@ -74,7 +74,7 @@ def _typo_links(forms: DataFrame) -> DataFrame:
     # Most forms are alone in both of their blocks, and only the rest pay for a bucket per letter.
     sizes = blocked.groupBy("block").agg(F.count("*").alias("size"), F.min("node").alias("first_in_block"))
     members = (
-        blocked.join(lookup(sizes.where("size > 1").drop("size")), "block")
+        join_salted(blocked, pin(sizes.where("size > 1").drop("size")), "block", source=blocked)
         .withColumn("cut", F.explode(_letters_to_drop("text")))
         .selectExpr("node", "first_in_block", "xxhash64(field, left(text, cut) || substr(text, cut + 2)) AS variant")
     )

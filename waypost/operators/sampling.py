@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from waypost.functions.draws import DEFAULT_SEED, Draws
 from waypost.functions.ratings import STANDARD_AFFINITY, Affinity, to_half_steps
-from waypost.operators.joins import broadcast_if_few
+from waypost.operators.joins import broadcast_if_small
 from waypost.operators.ranking import Numbered, number_rows
 from waypost.workspace import in_parallel, partitions_for
 
@@ -71,7 +71,7 @@ def sample_users(places: DataFrame, n_users: int, seed: int = DEFAULT_SEED) -> D
         }
     )
     for column, options in (("home_district", districts), ("first_type", types), ("second_type", types)):
-        values = broadcast_if_few(options.rows.toDF("value", column), options.size)
+        values = broadcast_if_small(options.rows.toDF("value", column), options.size)
         users = users.join(values, column, "left").withColumn(column, F.col("value")).drop("value")
     return users.select(
         "user_id", "home_district", F.concat_ws("|", "first_type", "second_type").alias("preferred_types")
@@ -97,11 +97,11 @@ def sample_ratings(travellers: Numbered, places: Numbered, sampling: Sampling =
     attempts = (
         _ids(users.sparkSession, "draw_id", sampling.n_ratings(places.size))
         .withColumn("choice", draw.index("user", travellers.size))
-        .join(broadcast_if_few(users, travellers.size), "choice")
+        .join(broadcast_if_small(users, travellers.size), "choice")
         .withColumn("bars", bars)
         .select("*", F.posexplode(F.slice("bars", 1, last_attempt)).alias("attempt", "bar"))
         .withColumn("choice", trial.index("place", places.size))
-        .join(broadcast_if_few(options, places.size), "choice")
+        .join(broadcast_if_small(options, places.size), "choice")
     )
     is_fallback = F.col("attempt") == sampling.attempts
     taken = (

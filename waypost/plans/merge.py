@@ -7,14 +7,25 @@ from pyspark.sql import DataFrame
 from waypost.functions.ratings import day_of
 from waypost.operators import changes
 from waypost.operators.analytics import count_graded, summarise_districts
+from waypost.operators.joins import join_null_safe
 from waypost.plans.outputs import Outputs
+from waypost.schemas import LISTING_KEY
 from waypost.sources.store import REMOVED
 from waypost.workspace import pin_counted
 
 
 def merge_place_updates(updates: DataFrame, outputs: Outputs) -> None:
-    """Merge a change feed into ``places`` by name and address, keeping existing ids."""
-    changed = changes.catalogue_changes(outputs.places.read_or_empty(), updates)
+    """Merge a change feed into ``places`` by name and address, keeping existing ids.
+
+    Each listing's winning update, closings included, is remembered in ``listing_states``. The listings
+    that a delivery names are set to their winner of all deliveries, so a late update never displaces a newer one.
+    """
+    states = outputs.listing_states
+    arrived, n_arrived = pin_counted(changes.latest_updates(updates))
+    stored = join_null_safe(states.read_near(arrived, n_arrived), arrived.select(*LISTING_KEY), LISTING_KEY, "left_semi")
+    winners = pin(changes.latest_per_key(arrived.unionByName(stored), LISTING_KEY, changes.UPDATE_ORDER))
+    states.upsert(winners)
+    changed = changes.catalogue_changes(outputs.places.read_or_empty(), winners)
     outputs.places.upsert(changed.withColumnRenamed("is_closed", REMOVED))
 
 

@@ -12,6 +12,8 @@ from waypost.schemas import (
     DOUBLE,
     INT,
     LISTING_FIELDS,
+    LISTING_KEY,
+    LISTING_STATES,
     LONG,
     PLACES,
     RATING_VALUES,
@@ -55,6 +57,7 @@ class Outputs:
         self.ratings_csv = Table(spark, self.path("ratings_csv"), RATING_VALUES, NUMERIC_CSV)
 
         self.place_problems = Table(spark, self.path("place_problems"), record(place_id=LONG, problem=TEXT))
+        self.listing_states = KeyedTable(spark, self.path("listing_states"), LISTING_STATES, LISTING_KEY)
         self.district_counts = Table(spark, self.path("district_counts"), TYPE_COUNTS)
         self.ingested_ratings = ScreenedTable(spark, self.path("ingested_ratings"), INGESTED_RATINGS)
         self.screened_ratings = ScreenedTable(spark, self.path("screened_ratings"), SCREENED_RATINGS)

@@ -9,6 +9,8 @@ from waypost.operators.cleaning import build_catalogue
 from waypost.operators.sampling import STANDARD_SAMPLING, Sampling, dense_choices, sample_ratings, sample_users
 from waypost.plans.ingest import ingest_place_files
 from waypost.plans.outputs import Outputs
+from waypost.sources.exports import PLACE_HEADER
+from waypost.sources.tables import InputError
 
 log = logging.getLogger(__name__)
 
@@ -25,8 +27,14 @@ class Preparation:
 
 
 def prepare_data(source: str, outputs: Outputs, sampling: Sampling = STANDARD_SAMPLING, label: str = "") -> Preparation:
-    """Replace ``listings``, ``places``, ``users`` and ``ratings``, each made from the one before it."""
+    """Replace ``listings``, ``places``, ``users`` and ``ratings``, each made from the one before it.
+
+    A delivery whose records are all malformed is quarantined and raises an ``InputError``, so that the
+    earlier catalogue stays current.
+    """
     ingested = ingest_place_files(source, outputs, label)
+    if ingested.quarantined and not ingested.accepted:
+        raise InputError(f"none of the {ingested.quarantined} records in {source} has the columns {PLACE_HEADER}")
     catalogue, n_places = build_catalogue(outputs.listings.accepted())
     outputs.places.replace(catalogue, label)
 

@@ -78,11 +78,11 @@ def _cluster_entries(profiles: Profiles, n_clusters: int) -> DataFrame:
     )
 
 
-def _headlines(pages: DataFrame) -> Headlines:
-    figures = pages.selectExpr(
-        "max(n_places) AS places",
-        "sum(size(district_summary)) AS districts",
-        "min_by(get(type_distribution, 0).Type, page) AS top_type",
-        "map_from_entries(array_distinct(flatten(collect_set(map_entries(clusters.labels))))) AS cluster_labels",
+def _headlines(document: DataFrame) -> Headlines:
+    figures = document.selectExpr(
+        "n_places AS places",
+        "size(district_summary) AS districts",
+        "get(type_distribution, 0).Type AS top_type",
+        "clusters.labels AS cluster_labels",
     )
     return Headlines(**figures.first().asDict())

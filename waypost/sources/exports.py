@@ -4,13 +4,13 @@ Spark's multi-line CSV reader cannot tell a file that was cut off inside its las
 whole one, and it rewrites line endings inside quotes. So records are first cut out and checked
 with a pattern, and only whole ones go to ``from_csv`` with the declared schema.
 
-One file may hold much of a delivery, and parsing a record costs far more than moving it. So the
-records are spread evenly over the tasks as soon as they are cut out.
+One file may hold much of a delivery. So the files of a folder are read as lines, never whole, and
+records are spread evenly over the tasks before they are parsed, which costs far more than moving them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waypost.functions.ratings import is_on_scale
@@ -26,37 +26,79 @@ OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
 AT_FIELD_START = r"(?<![^,\n])"
 ANY_RECORD = rf'(?:[^"\r\n]++|{AT_FIELD_START}{OPEN_QUOTE}"?+|"|\r(?!\n))*+'
 HEADER_OR_RECORD = rf"\A[^\n]*+\n?|({ANY_RECORD})(?:\r?\n|\z)"
+ENDS_IN_QUOTE = rf'\A(?:[^"]++|{AT_FIELD_START}{OPEN_QUOTE}"|(?<=[^,])")*+{OPEN_QUOTE}\z'
 WHOLE_FIELD = rf'(?:{OPEN_QUOTE}"|(?!")[^,]*+)'
 WHOLE_LISTING = rf"\A{WHOLE_FIELD}(?:,{WHOLE_FIELD}){{{len(LISTING_COLUMNS) - 1}}}\z"
 WHOLE_RATING = r"\A[0-9]++,[0-9]++,-?[0-9]++(?:\.[0-9]++)?\z"
 
 
-def file_id_of_path() -> Column:
-    """The number that a file is named after, or else a hash of its name."""
+def located_lines(text: DataFrame) -> DataFrame:
+    """Each ``line`` from Spark's text reader with its ``path``, the ``block`` of the file, and its ``file_id``.
+
+    That is the number that the file is named after, or else a hash of its name.
+    """
     name = F.col("_metadata.file_name")
-    return F.coalesce(F.regexp_extract(name, r"\A([0-9]+)\.csv\z", 1).try_cast("bigint"), F.xxhash64(name))
+    file_id = F.coalesce(F.regexp_extract(name, r"\A([0-9]+)\.csv\z", 1).try_cast("bigint"), F.xxhash64(name))
+    place = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block")
+    return text.select(file_id.alias("file_id"), *place, F.col("value").alias("line"))
 
 
 def read_export_files(spark: SparkSession, path: str, header: str) -> DataFrame:
-    """``file_id`` and ``csv_text`` of every export under ``path``."""
+    """The exports under ``path``: ``file_id`` and ``csv_text`` of an archive, or the ``located_lines`` of a folder."""
     if not holds_csv(spark, path):
         return read_checked(spark, path, EXPORT_FILES)
-    texts = spark.read.text(str(path), wholetext=True, pathGlobFilter=CSV_FILES)
-    if texts.where(F.substring_index("value", "\n", 1).contains(header)).isEmpty():
+    lines = located_lines(spark.read.text(str(path), lineSep="\n", pathGlobFilter=CSV_FILES))
+    if lines.where(F.col("line").contains(header)).isEmpty():
         raise InputError(f"no file in {path} has the columns {header}")
-    return texts.select(file_id_of_path().alias("file_id"), F.col("value").alias("csv_text"))
+    return lines
 
 
 def split_records(files: DataFrame) -> DataFrame:
     """``file_id`` and the text of each ``record`` after the header; a quoted field may span lines."""
-    texts = F.regexp_extract_all("csv_text", F.lit(HEADER_OR_RECORD), 1)
-    return files.select("file_id", F.explode(texts).alias("record")).where("record != ''").hint("rebalance")
+    if "csv_text" in files.columns:
+        texts = F.regexp_extract_all("csv_text", F.lit(HEADER_OR_RECORD), 1)
+        records = files.select("file_id", F.explode(texts).alias("record"))
+    else:
+        records = _join_quoted_lines(files)
+    return records.where("record != ''").hint("rebalance")
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """``file_id`` and each non-empty line after the header, as ``record``."""
-    lines = files.select("file_id", F.posexplode(F.split("csv_text", r"\r?\n")).alias("position", "record"))
-    return lines.where("position > 0 AND record != ''").drop("position").hint("rebalance")
+    """``file_id`` and each non-empty line after the header, as ``record``. Each block of a file is a task's work."""
+    if "csv_text" in files.columns:
+        lines = files.select("file_id", F.posexplode(F.split("csv_text", r"\r?\n")).alias("position", "record"))
+        return lines.where("position > 0 AND record != ''").drop("position").hint("rebalance")
+    in_block = Window.partitionBy("path", "block").orderBy("order")
+    lines = files.withColumn("order", F.monotonically_increasing_id()).withColumn("n", F.row_number().over(in_block))
+    return lines.where("block > 0 OR n > 1").select("file_id", _as_record(F.col("line"))).where("record != ''")
+
+
+def _as_record(text: Column) -> Column:
+    return F.regexp_replace(text, r"\r\z", "").alias("record")
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Put the lines of each record together, with running sums that need no file in memory.
+
+    Whether a line ends inside a quote depends on whether it began in one, so both cases are tried. If they
+    agree, the line settles the matter. Otherwise it keeps or reverses the state, and reversals are counted.
+    """
+    in_file = Window.partitionBy("path").orderBy("block", "order")
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
+    opens, stays = (F.concat(F.lit(start), "line").rlike(ENDS_IN_QUOTE).cast("int") for start in ("", '"'))
+    settled = F.last(F.expr("if(opens = stays, opens + reversals, NULL)"), ignorenulls=True).over(so_far)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("n", "line")))["line"], "\n")
+    return (
+        lines.withColumns({"order": F.monotonically_increasing_id(), "opens": opens, "stays": stays})
+        .withColumn("n", F.row_number().over(in_file))
+        .where("n > 1")
+        .withColumn("reversals", F.count_if(F.col("opens") > F.col("stays")).over(so_far))
+        .withColumn("ends", 1 - (F.coalesce(settled, F.lit(0)) + F.col("reversals")) % 2)
+        .withColumn("number", F.sum("ends").over(so_far) - F.col("ends"))
+        .groupBy("path", "file_id", "number")
+        .agg(_as_record(text))
+        .select("file_id", "record")
+    )
 
 
 def parse_listings(records: DataFrame) -> DataFrame:

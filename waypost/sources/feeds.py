@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from waypost.functions.ratings import day_of
 from waypost.schemas import INPUT_TABLES
-from waypost.sources.exports import file_id_of_path
+from waypost.sources.exports import located_lines
 from waypost.sources.tables import CSV_FILES, read_table, table_path
 from waypost.workspace import new_folder
 
@@ -26,10 +26,9 @@ def parquet_feed(spark: SparkSession, folder: str, schema: StructType, files_per
 
 
 def csv_file_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``file_id`` and ``csv_text`` of CSV files as they land in ``folder``."""
+    """The ``located_lines`` of CSV files as they land in ``folder``. A file lies wholly in one batch."""
     reader = spark.readStream.options(**_pace(files_per_batch))
-    texts = reader.text(str(folder), wholetext=True, pathGlobFilter=CSV_FILES)
-    return texts.select(file_id_of_path().alias("file_id"), F.col("value").alias("csv_text"))
+    return located_lines(reader.text(str(folder), lineSep="\n", pathGlobFilter=CSV_FILES))
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:

@@ -42,5 +42,13 @@ class Folder:
         """Create an empty file; fail if it is there already."""
         self._system.create(self._to_path(f"{self.path}/{name}"), False).close()
 
+    def write_note(self, name: str, text: str) -> None:
+        """Set the content of a short text file."""
+        stream = self._system.create(self._to_path(f"{self.path}/{name}"), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def _glob(self, pattern: str):
         return self._system.globStatus(self._to_path(f"{self.path}/{pattern}"))

@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 
 from waypost.sources.files import Folder
 
-# Spark skips files that start with an underscore, so markers do not disturb whoever reads ``table/*``.
 MARKER_PREFIX = "_committed/_"
 LABEL = r"[A-Za-z0-9_.-]*"
 VERSION_NAME = re.compile(rf"_?v(\d+)-([a-z]+)(?:-({LABEL}))?")

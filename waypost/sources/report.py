@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.operators.ranking import number_rows
 from waypost.schemas import DOUBLE, INT, LONG, TEXT, TEXT_MAP, record, records
 from waypost.sources.store import JSON, Table
 
@@ -24,11 +23,9 @@ SECTIONS = {
     },
 }
 ENTRY_COLUMNS = {"label": TEXT, "detail": TEXT, "n": LONG, "grade_a_count": LONG}
-ENTRIES_PER_PAGE = 200_000
 
 CLUSTERED_DISTRICTS = records(District=TEXT, prediction=INT, profile=records(Type=TEXT, count=LONG), cluster_label=TEXT)
 DOCUMENT = record(
-    page=LONG,
     n_places=LONG,
     **{
         section: records(**{name: ENTRY_COLUMNS[column] for column, name in fields.items()})
@@ -41,9 +38,7 @@ DOCUMENT = record(
 class ReportStore(Table):
     """The analytics document, assembled and written by the executors.
 
-    A document is a single row, so its size has to be bounded. Should a catalogue ever have more
-    districts and grades than a page holds, the lists continue in further records of the same
-    shape, numbered by ``page``.
+    It holds only aggregates, so its size follows the numbers of districts, types and grades, not of places.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -55,12 +50,9 @@ class ReportStore(Table):
         ``entries`` have a ``section`` and the ``ENTRY_COLUMNS``. Those of the section 'clusters'
         add ``cluster_id``, ``profile`` and ``training_cost``.
         """
-        section_order = F.array_position(F.lit(["n_places", *SECTIONS, "clusters"]), F.col("section"))
-        type_first = F.expr("if(section = 'grade_by_type', label, NULL)")
-        ordered = number_rows(entries, [section_order, type_first, F.desc("n"), "label", "detail"], "position").rows
         district = {"label": "District", "cluster_id": "prediction", "profile": "profile", "detail": "cluster_label"}
         labels = "collect_set(struct(string(cluster_id), detail)) FILTER (WHERE section = 'clusters')"
-        pages = ordered.groupBy(F.expr(f"(position - 1) DIV {ENTRIES_PER_PAGE} + 1 AS page")).agg(
+        document = entries.agg(
             F.expr("max(n) FILTER (WHERE section = 'n_places') AS n_places"),
             *(_listed(section, fields).alias(section) for section, fields in SECTIONS.items()),
             F.struct(
@@ -69,7 +61,7 @@ class ReportStore(Table):
                 _listed("clusters", district).alias("districts"),
             ).alias("clusters"),
         )
-        self.replace(pages, label)
+        self.replace(document, label)
 
     def entries(self) -> DataFrame:
         """The document's counts as flat rows of ``section`` and the ``ENTRY_COLUMNS``."""
@@ -78,9 +70,11 @@ class ReportStore(Table):
 
 
 def _listed(section: str, fields: dict[str, str]) -> Column:
-    """Aggregate one page's entries of a section into an ordered list, under their published field names."""
+    """Aggregate the entries of a section into a list by falling count, under their published field names."""
     entry = F.struct(*(F.col(column).alias(name) for column, name in fields.items()))
-    in_section = F.when(F.col("section") == section, F.struct("position", entry.alias("entry")))
+    order = [(-F.col("n")).alias("falling"), "label", "detail"]
+    type_first = [F.col("label").alias("type")] if section == "grade_by_type" else []
+    in_section = F.when(F.col("section") == section, F.struct(*type_first, *order, entry.alias("entry")))
     return F.sort_array(F.collect_list(in_section))["entry"]
 
 

@@ -2,7 +2,8 @@
 
 Every write goes to a folder of its own and counts only once it is committed. So a stopped job
 leaves the earlier content readable, a half-written folder is never read, and a labelled write
-is applied at most once. Nothing is overwritten or deleted.
+is applied at most once. No data is overwritten or deleted. Other programs find the current folder
+of a replaced table by reading the name in its ``_current`` file.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ FULL = "full"
 CHANGE = "change"
 COMPACTED = "compacted"
 REMOVED = "is_removed"
+POINTER = "_current"
 KEY_PREFIX = "_key-"
 MAX_PENDING_CHANGES = 16
 
@@ -105,7 +107,8 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> None:
         """Publish ``rows`` in place of the current content."""
-        self._write(self._declared(rows), FULL, label, partition_by)
+        version = self._write(self._declared(rows), FULL, label, partition_by)
+        Folder(self.spark, self.path).write_note(POINTER, version.name)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless the write with this label has happened already."""
@@ -129,10 +132,11 @@ class Table:
         reader = self.spark.read.format(self.file_format.name).options(**self.file_format.options)
         return reader.schema(schema).load([self._folder_of(version) for version in versions])
 
-    def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> None:
+    def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> Version:
         with self.ledger.writing(kind, label) as version:
             writer = self._stamp(rows, version).write.format(self.file_format.name).mode("append")
             writer.options(**self.file_format.options).partitionBy(*partition_by).save(self._folder_of(version))
+        return version
 
     def _stamp(self, rows: DataFrame, version: Version) -> DataFrame:
         return rows

@@ -9,15 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from waypost.functions.listings import city_of
 from waypost.operators import changes
 from waypost.operators.cleaning import trim_fields
-from waypost.schemas import BOOLEAN, LISTING_FIELDS, LISTING_KEY, LONG, TEXT, TIME, TYPE_COUNTS, record
+from waypost.schemas import LISTING_KEY, LISTING_STATES, LONG, TEXT, TYPE_COUNTS, record
 from waypost.sources.exports import parse_listings, split_records
 from waypost.sources.store import KeyedTable, Table
-from waypost.streaming.job import StreamJob, each_batch, upserts
+from waypost.streaming.job import StreamJob, each_batch
 from waypost.workspace import cached, pin_counted
 
 SEEN_LISTINGS = record(place_name=TEXT, address=TEXT, city=TEXT, n_records=LONG, first_file_id=LONG)
 MALFORMED_RECORDS = record(file_id=LONG, malformed_record=TEXT)
-LISTING_STATES = record(**LISTING_FIELDS, is_closed=BOOLEAN, changed_at=TIME, update_id=LONG)
 
 
 class DistinctListings(StreamJob):
@@ -29,20 +28,29 @@ class DistinctListings(StreamJob):
         self.quarantine = Table(spark, f"{self.folder}/quarantine", MALFORMED_RECORDS)
 
     def sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        records = parse_listings(split_records(arrivals))
-        seen = (
-            trim_fields(records.where("malformed_record IS NULL"))
-            .groupBy(*LISTING_KEY)
-            .agg(F.count("*").alias("n_records"), F.min("file_id").alias("first_file_id"))
-        )
-        return {
-            "listings": upserts(seen.withColumn("city", city_of("address")), self.listings),
-            "quarantine": each_batch(records.select(*MALFORMED_RECORDS.names).dropna(), self.quarantine.append),
-        }
+        return {"listings": each_batch(arrivals, self._store)}
 
     def result(self) -> DataFrame:
         return self.listings.read_or_empty()
 
+    def _store(self, files: DataFrame, label: str) -> None:
+        records, n_records = pin_counted(parse_listings(split_records(files)))
+        self.quarantine.append(records.select(*MALFORMED_RECORDS.names).dropna(), label)
+        arrived = trim_fields(records.where("malformed_record IS NULL"))
+        arrived = arrived.selectExpr(*LISTING_KEY, "1L AS n_records", "file_id AS first_file_id")
+        stored = self.listings.read_near(arrived, n_records).drop("city")
+        seen = (
+            arrived.withColumn("has_arrived", F.lit(True))
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy(*LISTING_KEY)
+            .agg(
+                F.sum("n_records").alias("n_records"),
+                F.min("first_file_id").alias("first_file_id"),
+                F.bool_or("has_arrived").alias("has_arrived"),
+            )
+        )
+        self.listings.upsert(seen.where("has_arrived").drop("has_arrived").withColumn("city", city_of("address")), label)
+
 
 class OpenListingCounts(StreamJob):
     """From the change feed to the number of open listings per district and type.

@@ -49,18 +49,17 @@ class DistinctRatings(StreamJob):
             .when(F.col("rated_at").isNull(), "undated")
             .when(is_late(), "too_late")
         )
-        judged = arrivals.withColumn("reason", reason)
-        return {
-            "ratings": each_batch(judged.where("reason IS NULL").select(*DATED_RATINGS.names), self._store),
-            "quarantine": each_batch(judged.where("reason IS NOT NULL"), self.quarantine.append),
-        }
+        return {"ratings": each_batch(arrivals.withColumn("reason", reason), self._store)}
 
     def result(self) -> DataFrame:
         return self.ratings.read().select(*DATED_RATINGS.names)
 
-    def _store(self, accepted: DataFrame, label: str) -> None:
-        distinct = accepted.distinct().withColumn("week", week_of("rated_at"))
-        arrived, batch = pin_measured(distinct, size=F.count("*"), weeks=F.collect_set("week"))
+    def _store(self, judged: DataFrame, label: str) -> None:
+        with cached(judged):
+            self.quarantine.append(judged.where("reason IS NOT NULL"), label)
+            accepted = judged.where("reason IS NULL").select(*DATED_RATINGS.names)
+            distinct = accepted.distinct().withColumn("week", week_of("rated_at"))
+            arrived, batch = pin_measured(distinct, size=F.count("*"), weeks=F.collect_set("week"))
         stored = near_keys(self.ratings.read(batch["weeks"]), arrived, batch["size"], DATED_RATINGS.names)
         self.ratings.append(arrived.join(stored, DATED_RATINGS.names, "left_anti"), label)
 
