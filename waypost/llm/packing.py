@@ -27,7 +27,7 @@ DOCUMENTS_PER_BATCH = 1024
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = 2048, dimensions: int = 4, seed: int = 42
+    docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = 2048, dimensions: int = 6, seed: int = 42
 ) -> DataFrame:
     """Lay the documents' token ids end to end along a Hilbert curve, and cut them into sequences of ``capacity``.
 
