@@ -1,30 +1,68 @@
-"""Placing documents on a Hilbert curve, so that similar ones come close together in one sort order."""
+"""Placing documents on a Hilbert curve, so that similar ones come close together in one sort order.
+
+A document's hashed vector is first shrunk to a short sketch by a random projection. The few directions
+in which the sketches of the whole corpus vary most are then the axes of the curve. All sums are of whole
+numbers, so that no key depends on how the documents are split into batches.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
 from waypost.llm.words import scramble
 
-HASHED_DIMENSIONS = 512
+HASHED_DIMENSIONS = 1024
+SKETCH_LENGTH = 64
 KEY_BITS = 60
+# Whole-number steps per unit: of a sketch's coordinates, which are about standard normal, and of other fractions.
+SKETCH_STEPS = 32
+FINE_STEPS = 2**12
 
 
-def curve_keys(ids: np.ndarray, counts: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
-    """The Hilbert key of each document, from the token ids of all documents end to end and their ``counts``.
+def sketch_documents(ids: np.ndarray, counts: np.ndarray, seed: int) -> np.ndarray:
+    """A row of signed bytes for each document, from the token ids of all documents end to end and their ``counts``.
 
-    A document's vector holds the roots of its hashed token counts, at unit length. A fixed Gaussian
-    projection takes it to a few coordinates of about unit variance, which are squashed into a cube.
+    The vector that is sketched holds the roots of the document's hashed token counts, at unit length.
     """
     buckets = scramble(np.arange(ids.max(initial=0) + 1)) % HASHED_DIMENSIONS
     cells = np.repeat(np.arange(len(counts)) * HASHED_DIMENSIONS, counts) + buckets[ids]
     hashed = np.bincount(cells, minlength=len(counts) * HASHED_DIMENSIONS).reshape(-1, HASHED_DIMENSIONS)
-    vectors = np.sqrt(hashed / np.maximum(counts, 1)[:, None])
-    directions = np.random.default_rng(seed).standard_normal((dimensions, HASHED_DIMENSIONS))
-    # Summed row by row, since the rounding of a matrix product depends on the other rows of the batch.
-    projected = np.array([(vectors * direction).sum(axis=1) for direction in directions])
-    bits = min(KEY_BITS // dimensions, 30)
-    return hilbert_keys(((2**bits - 1) / (1 + np.exp(-projected))).astype(np.int64), bits)
+    vectors = np.rint(np.sqrt(hashed / np.maximum(counts, 1)[:, None]) * FINE_STEPS)
+    signs = np.random.default_rng(seed).choice([-1.0, 1.0], (HASHED_DIMENSIONS, SKETCH_LENGTH))
+    return np.rint(vectors @ signs * (SKETCH_STEPS / FINE_STEPS)).clip(-127, 127).astype(np.int8)
+
+
+def sketch_moments(sketches: np.ndarray) -> np.ndarray:
+    """The summed products of all coordinates and a last one that is 1. Those of several batches add up."""
+    extended = np.column_stack([sketches, np.ones(len(sketches))])
+    return (extended.T @ extended).astype(np.int64)
+
+
+@dataclass(frozen=True)
+class Curve:
+    """A Hilbert curve along the principal ``axes`` of some sketches. The widest axis has deviation ``spread``."""
+
+    centre: np.ndarray
+    axes: np.ndarray
+    spread: float
+
+    @classmethod
+    def fitted_to(cls, moments: np.ndarray, dimensions: int) -> Curve:
+        """From the ``sketch_moments`` of all documents."""
+        means = moments / max(moments[-1, -1], 1)
+        centre = means[-1, :-1]
+        variances, axes = np.linalg.eigh(means[:-1, :-1] - np.outer(centre, centre))
+        spread = max(variances[-1], 1) ** 0.5 * FINE_STEPS
+        return cls(np.rint(centre), np.rint(axes[:, ::-1][:, :dimensions] * FINE_STEPS), spread)
+
+    def keys(self, sketches: np.ndarray) -> np.ndarray:
+        """How far along the curve each sketch lies."""
+        bits = min(KEY_BITS // self.axes.shape[1], 30)
+        deviations = (sketches - self.centre) @ self.axes / self.spread
+        # The centre goes to a third of each side, where no cell has a border, so narrow axes split nothing early.
+        return hilbert_keys(((2**bits - 1) / (1 + 2 * np.exp(-deviations.T.clip(-40)))).astype(np.int64), bits)
 
 
 def hilbert_keys(axes: np.ndarray, bits: int) -> np.ndarray:

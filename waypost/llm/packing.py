@@ -11,23 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.llm.columns import whole_text
-from waypost.llm.curves import curve_keys
+from waypost.llm.curves import SKETCH_LENGTH, Curve, sketch_documents, sketch_moments
 from waypost.llm.shipping import ship_library
 from waypost.llm.tokenising import Vocabulary
 from waypost.operators.joins import is_few
 from waypost.operators.ranking import sum_of_earlier_rows
 from waypost.scratch import write_and_reread
-from waypost.workspace import new_folder, pin_counted
+from waypost.workspace import new_folder, pin, pin_counted
 
 ID_TYPE = np.dtype("<u4")
-ENCODED = "doc_id bigint, text_hash bigint, curve_key bigint, doc_tokens bigint, compressed_ids binary"
+ENCODED = "doc_id bigint, text_hash bigint, sketch binary, doc_tokens bigint, compressed_ids binary"
 PIECE_NUMBERS = ("doc_id", "doc_tokens", "curve_key", "start", "length", "sequence_id", "offset")
 PIECE_SCHEMA = pa.schema({**dict.fromkeys(PIECE_NUMBERS, pa.int64()), "ids": pa.binary()})
 DOCUMENTS_PER_BATCH = 1024
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = 2048, dimensions: int = 6, seed: int = 42
+    docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = 2048, dimensions: int = 4, seed: int = 42
 ) -> DataFrame:
     """Lay the documents' token ids end to end along a Hilbert curve, and cut them into sequences of ``capacity``.
 
@@ -45,14 +45,15 @@ def pack_documents(
     """
     ship_library(docs.sparkSession)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), whole_text().alias("text"))
-    encoded = texts.mapInArrow(lambda batches: _encode(batches, vocabulary, end_id, dimensions, seed), ENCODED)
+    encoded = texts.mapInArrow(lambda batches: _encode(batches, vocabulary, end_id, seed), ENCODED)
     # The row numbers are fixed by being written, so that a retried task cannot change them.
     numbered = encoded.withColumn("row", F.monotonically_increasing_id())
     encoded = write_and_reread(numbered, new_folder(docs.sparkSession, "token-ids"))
-    order = ["curve_key", "doc_id", "text_hash", "row"]
-    placed = sum_of_earlier_rows(encoded.drop("compressed_ids"), order, "doc_tokens", "position")
-    positions, n_docs = pin_counted(placed.select("row", "position"))
-    located = encoded.join(positions.hint("broadcast" if is_few(n_docs) else "shuffle_hash"), "row")
+    keyed = pin(_with_curve_keys(encoded.drop("compressed_ids"), dimensions))
+    placed = sum_of_earlier_rows(keyed, ["curve_key", "doc_id", "text_hash", "row"], "doc_tokens", "position")
+    positions, n_docs = pin_counted(placed.select("row", "curve_key", "position"))
+    contents = encoded.drop("text_hash", "sketch")
+    located = contents.join(positions.hint("broadcast" if is_few(n_docs) else "shuffle_hash"), "row")
     schema = ", ".join([*(f"{name} bigint" for name in PIECE_NUMBERS), "ids binary"])
     return located.mapInArrow(lambda batches: _cut(batches, capacity), schema)
 
@@ -72,8 +73,32 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _with_curve_keys(sketched: DataFrame, dimensions: int) -> DataFrame:
+    """Replace each ``sketch`` by its ``curve_key``, on a curve that is fitted to all of them."""
+    moments = np.zeros((SKETCH_LENGTH + 1, SKETCH_LENGTH + 1))
+    partial_sums = sketched.select("sketch").mapInArrow(_sum_moments, "cell bigint, total bigint")
+    for cell, total in partial_sums.groupBy("cell").sum("total").collect():
+        moments.flat[cell] = total
+    curve = Curve.fitted_to(moments, dimensions)
+
+    @F.arrow_udf("bigint")
+    def curve_key(sketches: pa.Array) -> pa.Array:
+        return pa.array(curve.keys(_unpacked(sketches)))
+
+    return sketched.withColumn("curve_key", curve_key("sketch")).drop("sketch")
+
+
+def _sum_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = np.ravel(sum(sketch_moments(_unpacked(batch["sketch"])) for batch in batches))
+    yield pa.record_batch({"cell": np.arange(len(totals)), "total": totals})
+
+
+def _unpacked(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.int8).reshape(-1, SKETCH_LENGTH)
+
+
 def _encode(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, dimensions: int, seed: int
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
     # Ids are compressed per document, so that they stay small in a shuffle as well as in the table.
     compress, end = zstandard.ZstdCompressor(level=1).compress, np.array([end_id], ID_TYPE)
@@ -86,7 +111,7 @@ def _encode(
                 {
                     "doc_id": batch["doc_id"].slice(done, len(counts)),
                     "text_hash": batch["text_hash"].slice(done, len(counts)),
-                    "curve_key": curve_keys(ids, counts, dimensions, seed),
+                    "sketch": pa.array(map(bytes, sketch_documents(ids, counts, seed)), pa.binary()),
                     "doc_tokens": counts + 1,
                     "compressed_ids": pa.array(packed, pa.binary()),
                 }
