@@ -44,7 +44,7 @@ def test_descent_turns_a_poor_graph_into_one_that_outside_queries_can_search(spa
     # Small batches split circles, which the tasks must put together again.
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
         graph = build_neighbour_graph(embeddings(spark, vectors.items()), degree=12, iterations=4)
-    links = [(node - 1, 0, other - 1) for node, other in graph.nodes.selectExpr("node", "explode(neighbours)").collect()]
+    links = graph.nodes.selectExpr("node - 1", "0", "explode(transform(neighbours, node -> node - 1))").collect()
     assert recall(links, brute_force(vectors, {n: vectors[n] for n in range(100)})) >= 0.9
     found = search_graph(graph, embeddings(spark, queries.items()), beam_width=20).collect()
     assert recall(found, brute_force(vectors, queries)) >= 0.9

@@ -51,7 +51,7 @@ def test_every_stage_takes_effect_even_if_executors_are_lost_after_each_write(sp
         monkeypatch.setattr(module, "write_and_reread", write_and_lose)
     pieces = corpus_pipeline.run(spark, str(tmp_path))
 
-    kept = [{row[0] for row in rows}, *({row.doc_id for row in written[n].collect()} for n, _ in corpus_pipeline.STAGES)]
+    kept = [{row[0] for row in table} for table in (rows, *(written[n].collect() for n, _ in corpus_pipeline.STAGES))]
     unidentified, emptied, copies, surplus, unpacked = (before - after for before, after in zip(kept, kept[1:]))
     assert (unidentified, emptied, copies, unpacked) == ({300}, {301}, {302}, set())
     assert len(surplus) > 80 and min(surplus) >= 1000
@@ -74,6 +74,6 @@ def test_each_stage_copes_with_awkward_rows(spark, stage, n_dropped):
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    for name, schema in {"documents": DOCUMENTS, "embeddings": EMBEDDINGS, "labels": "doc_id bigint, toxic int"}.items():
+    for name, schema in (("documents", DOCUMENTS), ("embeddings", EMBEDDINGS), ("labels", "doc_id bigint, toxic int")):
         frame(spark, [], schema).write.parquet(f"{tmp_path}/{name}.parquet")
     assert query(spark, str(tmp_path)).collect() == []

@@ -15,9 +15,11 @@ from tokenizers import Tokenizer
 from waypost.llm import tokenising
 from waypost.llm.tokenising import Vocabulary
 
-PIECES = [*" \n\r\t\x1c\x00\x85\xa0 ᠎  　﻿́'.,1éΣİ文\U0001f600", "  ", "s", "The", "'ll"]
+SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\N{MONGOLIAN VOWEL SEPARATOR}", "\N{BOM}"]
+PIECES = [*SPACES, *"    \n\x00\N{COMBINING ACUTE ACCENT}'.,1éΣİ文\U0001f600", "  ", "s", "The", "'ll"]
 PIECES += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
-awkward_texts = st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join) | st.text(), min_size=1, max_size=20)
+awkward_text = st.lists(st.sampled_from(PIECES), max_size=12).map("".join)
+awkward_texts = st.lists(awkward_text | st.text(), min_size=1, max_size=20)
 
 
 def ids_by_text(vocabulary: Vocabulary, texts: list[str]) -> list[list[int]]:

@@ -56,11 +56,12 @@ def test_the_risk_on_negatives_does_not_sink_far_below_zero():
 
 def test_held_out_labels_are_predicted_but_never_read(spark, small_dir, tmp_path):
     scores = toxicity_scores(spark, small_dir)
-    judged = scores.where("held_out").toPandas().merge(sample_table(small_dir, "labels"))
-    assert judged.toxic[judged.predicted == 1].mean() >= 0.9
-    assert judged.predicted[judged.toxic == 1].mean() >= 0.6
+    labelled = scores.where("held_out").toPandas().merge(sample_table(small_dir, "labels"))
+    assert labelled.toxic[labelled.predicted == 1].mean() >= 0.9
+    assert labelled.predicted[labelled.toxic == 1].mean() >= 0.6
 
     flipped = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    read_corpus_table(spark, small_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = read_corpus_table(spark, small_dir, "labels")
+    labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     read_corpus_table(spark, small_dir, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(toxicity_scores(spark, tmp_path), scores)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.llm.columns import row_key, unused_name
@@ -32,7 +32,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, sketch_bits: int =
 
 
 def clean_documents(docs: DataFrame, min_sites: int = 10, sketch_bits: int = 12) -> DataFrame:
-    """As ``remove_boilerplate``, but adds no column, keeps ``n_chars`` true, and drops the texts that it leaves blank."""
+    """As ``remove_boilerplate``, but adds no column, keeps ``n_chars`` true, and drops texts that it leaves blank."""
     n_lines, n_removed = unused_name(docs, "n_lines"), unused_name(docs, "n_removed")
     cleaned = _without_lines(docs, _removals(docs, min_sites, sketch_bits), n_lines, n_removed)
     is_changed = F.col(n_removed) > 0

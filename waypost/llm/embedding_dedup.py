@@ -21,6 +21,7 @@ from waypost.llm.shipping import ship_library
 from waypost.llm.vectors import as_matrix, is_comparable, usual_length
 from waypost.operators.components import connected_components
 from waypost.operators.joins import join_salted
+from waypost.operators.kernels import first_connected
 from waypost.scratch import Scratch
 from waypost.workspace import pin
 
@@ -29,6 +30,7 @@ MIN_PLANES = 2
 # A bucket is compared in tiles of two parts of about this size, which bounds a task's memory.
 PART_SIZE = 2048
 COMPONENTS_PER_STEP = 2**20
+LINKED = "node bigint, other bigint, n_links bigint"
 
 
 def near_duplicate_vectors(
@@ -56,7 +58,7 @@ def near_duplicate_vectors(
         largest = points.groupBy("scope").count().agg(F.max("count")).first()[0] or 1
         matcher = _Matcher.random(length, largest, threshold, miss_chance, seed)
         tiles = _tiles(scratch.keep(matcher.with_codes(points)), scratch).groupBy("band", "bucket", "low", "high")
-        found = scratch.keep(tiles.applyInArrow(lambda tile: matcher.match(tile), "node long, other long, n_links long"))
+        found = scratch.keep(tiles.applyInArrow(lambda tile: matcher.match(tile), LINKED))
         outcomes, n_outcomes = _outcomes(points, found, scratch)
         # Rows that take no part get a key of their own, so that they do not pile up in the join.
         keyed = rows.select("vec_id", F.coalesce("point", F.xxhash64("vec_id")).alias("point"))
@@ -72,7 +74,7 @@ def near_duplicate_vectors(
 
 
 def _tiles(coded: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each point once for each ``band``, and in a large ``bucket`` once for each tile ``(low, high)`` of its ``part``."""
+    """Each point once per ``band``, and in a large ``bucket`` once for each tile ``(low, high)`` of its ``part``."""
     banded = coded.select("*", F.posexplode("keys").alias("band", "key"))
     banded = banded.withColumn("bucket", F.xxhash64("scope", "band", "key"))
     n_parts = F.ceil(F.count("*") / PART_SIZE).alias("n_parts")
@@ -120,7 +122,8 @@ class _Matcher:
         meeting_chance = (1 - math.acos(threshold) / math.pi) ** n_planes
         n_bands = math.ceil(math.log(miss_chance) / math.log1p(-meeting_chance))
         generator = np.random.default_rng(seed)
-        return cls(Quantiser.random(length, generator), generator.standard_normal((length, n_bands, n_planes)), threshold)
+        quantiser = Quantiser.random(length, generator)
+        return cls(quantiser, generator.standard_normal((length, n_bands, n_planes)), threshold)
 
     def with_codes(self, points: DataFrame) -> DataFrame:
         """Add each point's ``code``, its correction ``factor`` and its bucket ``keys``, one for each band."""
@@ -146,7 +149,8 @@ class _Matcher:
             is_link[step] = products / (norms[left[step]] * norms[right[step]]) >= self.threshold
         ends, partners = np.append(left[is_link], right[is_link]), np.append(right[is_link], left[is_link])
         n_links = np.bincount(ends, tile["n_copies"].to_numpy()[partners], len(tile)).astype(np.int64)
-        points, roots = tile["point"].to_numpy(), _roots(ends, partners, len(tile))
+        # Links are merged here, so that a tile reports a row per point and not one per link.
+        points, roots = tile["point"].to_numpy(), first_connected(ends, partners, len(tile))
         return pa.table({"node": points, "other": points[roots], "n_links": n_links}).filter(n_links > 0)
 
     def _undecided_pairs(self, tile: pa.Table, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,13 +178,3 @@ def _with_norms(embeddings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.
 
 def _steps(n: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, n, size))
-
-
-def _roots(ends: np.ndarray, partners: np.ndarray, n_rows: int) -> np.ndarray:
-    """The first row that each row is connected with. So a tile reports a row per point, not one per link."""
-    roots = np.arange(n_rows)
-    while (roots[ends] != roots[partners]).any():
-        np.minimum.at(roots, roots[ends], roots[partners])
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots

@@ -20,7 +20,7 @@ BEAM = "array<struct<distance: double, node: bigint, vec_ids: array<bigint>>>"
 def search_graph(
     graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam_width: int = 200, max_hops: int = 6
 ) -> DataFrame:
-    """The ``k`` nearest rows found for each query, leaving out its own id: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """The ``k`` nearest rows found for each query, besides its own: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     A walk keeps the ``beam_width`` nearest nodes that it has seen, and in each hop visits the neighbours
     of those that have just joined them. It starts at random nodes, and at the query's own if the graph has

@@ -104,7 +104,7 @@ def _slot_of(block: str, period: int) -> Column:
 
 
 def _one_period(spark: SparkSession, streams: list[tuple[int, ...]], period: int, block_size: int) -> DataFrame:
-    """For each ``stream``, ``first``, ``size`` and ``share``: its ``slots`` in a period, and the mixture's ``horizon``."""
+    """Each ``stream``, ``first``, ``size`` and ``share``, with its ``slots`` in a period and the ``horizon``."""
     listed = F.from_json(F.lit(str([list(stream) for stream in streams])), "array<array<bigint>>")
     given = spark.range(1, numPartitions=1).select(listed.alias("streams"))
     winners = _earliest_deadline_first(F.transform("streams", lambda stream: stream[3]), period)

@@ -33,7 +33,7 @@ COMPONENTS_PER_TASK = 2**23
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``nodes`` has a row for each different vector: ``node`` (1 to ``size``), ``embedding``, ``vec_ids``, ``neighbours``.
+    """``nodes`` has ``node`` (1 to ``size``), ``embedding``, ``vec_ids`` and ``neighbours`` of each different vector.
 
     ``vec_ids`` are the smallest ``degree + 1`` ids with that vector. Ties go to smaller ids, so further
     copies are in no answer of up to ``degree`` neighbours.

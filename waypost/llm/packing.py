@@ -59,7 +59,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids`` end to end, and the ``doc_ids`` and ``lengths`` of its pieces in order."""
+    """One row per ``sequence_id``: its ``ids`` end to end, and the ``doc_ids`` and ``lengths`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
     return (
         pieces.groupBy("sequence_id")

@@ -68,7 +68,7 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TEXTS_WITHOUT_BOILERPLATE_SQL = r"""
-WITH docs AS (SELECT row_number() OVER () AS n, doc_id, source, text, string_split(text, chr(10)) AS lines FROM documents),
+WITH docs AS (SELECT row_number() OVER () AS n, doc_id, source, string_split(text, chr(10)) AS lines FROM documents),
 lines AS (SELECT n, source, unnest(lines) AS line, generate_subscripts(lines, 1) AS position FROM docs),
 keyed AS (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM lines),
 shared AS (SELECT content FROM keyed WHERE content != '' GROUP BY content HAVING count(DISTINCT [source]) >= 10),
@@ -96,7 +96,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT n, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS s
+    SELECT DISTINCT n,
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS s
     FROM worded WHERE len(words) > 0
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY n) AS size FROM shingles),
@@ -150,7 +151,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bytes and tokens of every document, and whether it has over 512 tokens. Each run starts a cache of its own."""
+    """The bytes and tokens of every document, and whether it has over 512 tokens. Each run starts a new cache."""
     docs = read_corpus_table(spark, data_dir, "documents")
     counted = token_counts.count_tokens(docs, Vocabulary.read(COUNTING_TOKENIZER), new_folder(spark, "token-counts"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))

@@ -55,7 +55,8 @@ def count_tokens(
             fresh = scratch.keep(missing.mapInArrow(lambda batches: _count(batches, vocabulary), CACHE_SCHEMA))
             fresh.hint("rebalance").write.mode("append").parquet(folder)
             counts = counts.union(fresh.withColumn("was_cached", F.lit(False)))
-        return pin(join_salted(digests, counts, "digest", source=digests, n_table=measured["n_distinct"]).drop("digest"))
+        counted = join_salted(digests, counts, "digest", source=digests, n_table=measured["n_distinct"])
+        return pin(counted.drop("digest"))
 
 
 def _holder() -> Column:

@@ -53,7 +53,7 @@ class Vocabulary:
 
     @classmethod
     def read(cls, name: str, folder: str | None = None) -> Vocabulary:
-        """Read a ``.json`` file of tokenizers or a ``.model`` of sentencepiece. The folder defaults to TOKENIZER_DIR."""
+        """Read a ``.json`` of tokenizers or a ``.model`` of sentencepiece. The folder defaults to TOKENIZER_DIR."""
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
         if path.suffix not in LIBRARIES or path.stat().st_size > MAX_FILE_BYTES:
             raise ValueError(f"{path} is not a .json or .model tokenizer of at most {MAX_FILE_BYTES} bytes")

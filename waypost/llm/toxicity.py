@@ -94,7 +94,8 @@ def _present_features(texts: pa.Array, known: pd.Index | None) -> tuple[np.ndarr
     numbers, features = pd.factorize(hashes) if known is None else (known.get_indexer(hashes), known.to_numpy())
 
     numbers, holders = numbers[numbers >= 0], holders[numbers >= 0]
-    by_word, per_word = numbers[np.argsort(holders, kind="stable")], np.bincount(holders, minlength=len(distinct.lengths))
+    by_word = numbers[np.argsort(holders, kind="stable")]
+    per_word = np.bincount(holders, minlength=len(distinct.lengths))
     used = by_word[run_indices(run_starts(per_word)[codes], per_word[codes])]
     pairs = np.sort(np.repeat(words.owners, per_word[codes]) << 32 | used)
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
