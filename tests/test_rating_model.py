@@ -86,7 +86,7 @@ def test_factors_depend_neither_on_row_order_nor_on_blocks_nor_on_which_ids_are_
     monkeypatch.setattr(factorisation, "PAIRS_PER_BLOCK", 4_000)
     with training_set(ratings.orderBy(F.rand(1)).repartition(3)) as prepared:
         for side, layout in prepared.layouts.items():
-            largest = valid_ratings(small_dir).drop_duplicates(["user_id", "place_id"])[f"{side}_id"].value_counts().max()
+            largest = recommending.rated_pairs(ratings).groupBy(f"{side}_id").count().agg(F.max("count")).first()[0]
             assert layout.groupBy("own").count().agg(F.max("count")).first()[0] < largest / 2
         with recorded_plans() as plans:
             split_up = prepared.fit().factors
@@ -255,7 +255,9 @@ def plain_blend(factors, data_dir: str, type_discount: float = 0.93, name_discou
     ("folder", "first_places", "discounts"),
     [("small_dir", hybrid.FIRST_PLACES, (0.93, 0.5)), ("odd_dir", 1, (0.93, 0.5)), ("odd_dir", 1, (1.0, 0.9))],
 )
-def test_hybrid_lists_equal_a_blend_over_the_whole_catalogue(request, spark, monkeypatch, folder, first_places, discounts):
+def test_hybrid_lists_equal_a_blend_over_the_whole_catalogue(
+    request, spark, monkeypatch, folder, first_places, discounts
+):
     monkeypatch.setattr(hybrid, "FIRST_PLACES", first_places)
     data_dir = request.getfixturevalue(folder)
     ratings, places, travellers = read_tables(spark, data_dir, "ratings", "places", "travellers")

@@ -85,9 +85,10 @@ def test_rating_bias_baseline(spark, tmp_path):
 
 def test_recommendation_hit_rates(spark, tmp_path):
     ratings = [(1, 1, 4.0), (1, 1, 5.0), (1, 9, 5.0), (1, 4, 4.5), (1, 2, 3.5), (2, 3, 5.0), (3, 1, 6.0)]
+    data_dir = write_tables(tmp_path, candidate_scores=CANDIDATES, ratings=ratings)
     ndcg = (1 / log2(3) + 1 / 2) / (1 + 1 / log2(3) + 1 / 2)
     assert_same_rows(
-        QUERIES["recommendation_hit_rates"](spark, write_tables(tmp_path, candidate_scores=CANDIDATES, ratings=ratings)),
+        QUERIES["recommendation_hit_rates"](spark, data_dir),
         [(1, 3, 2, 2 / 10, 2 / 3, ndcg), (2, 1, 0, 0.0, 0.0, 0.0)],
     )
 
@@ -102,7 +103,7 @@ def test_recommendation_coverage(spark, tmp_path):
 def test_two_hundred_prolific_users_are_counted_but_never_followed(spark, monkeypatch):
     random = Random(5)
     histories = [{0, *random.choices(range(300), range(300, 0, -1), k=80 if n < 200 else 4)} for n in range(600)]
-    raters = {place: {n for n, history in enumerate(histories) if place in history} for place in set().union(*histories)}
+    raters = {place: {n for n, rated in enumerate(histories) if place in rated} for place in set().union(*histories)}
     expected = []
     for place, own in raters.items():
         shared = {other: len(own & users) for other, users in raters.items() if other != place}

@@ -98,7 +98,7 @@ class TrainingSet:
         is_solved = F.col("block") == SOLVED
         users = self._step("user", from_places.where(~is_solved), Step(settings.regularisation, False, reports=True))
         solved = users.withColumn("side", F.lit("user")).union(from_places.where(is_solved).select("*", F.lit("place")))
-        factors = solved.selectExpr("side", "id AS entity_id", "n AS n_ratings", "cast(values AS array<float>) AS factors")
+        factors = solved.selectExpr("side", "id", "n", "cast(values AS array<float>)").toDF(*FACTORS.names)
         return RatingModel(pin(factors), settings)
 
     def _start_vectors(self, settings: ModelSettings) -> DataFrame:

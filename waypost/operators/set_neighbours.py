@@ -91,7 +91,9 @@ def _offers_by_subset(kinds: DataFrame, scope: Sequence[str], keep: int, min_sha
     return offered.selectExpr("kind", "size", "size(subset) AS n_shared", "inline(leaders)")
 
 
-def _offers_by_tile(asking: DataFrame, offered: DataFrame, scope: Sequence[str], scorer: Scorer, keep: int) -> DataFrame:
+def _offers_by_tile(
+    asking: DataFrame, offered: DataFrame, scope: Sequence[str], scorer: Scorer, keep: int
+) -> DataFrame:
     """For each asking kind, the items of its best offered kinds. Only those leave the tiles."""
     queries = asking.selectExpr(*scope, "kind AS query", "members", "size")
     items = offered.selectExpr(*scope, "kind AS item", "members", "size")

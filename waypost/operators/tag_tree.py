@@ -24,10 +24,10 @@ BOUNDS_AT_ONCE = 2**18
 
 
 class TagTree:
-    """The tag sets of a column of items. Node 0 is the empty set, and each other node adds a tag to its parent."""
+    """The tag sets of a column of items. Node 0 is the empty set, and a child adds a more common tag."""
 
     def __init__(self, sets: pa.ChunkedArray):
-        uses = pc.value_counts(pc.list_flatten(sets)).sort("descending", by="counts")
+        uses = pc.value_counts(pc.list_flatten(sets)).sort("ascending", by="counts")
         self.vocabulary, self.n_items = uses.field("values"), len(sets)
         numbers = {tag: number for number, tag in enumerate(self.vocabulary.to_pylist())}
         nodes, children, holders = {(): 0}, defaultdict(list), defaultdict(list)
@@ -42,7 +42,7 @@ class TagTree:
                 first_items.setdefault(node, item)
             holders[node].append(item)
         self._tags = np.array([path[-1] if path else -1 for path in nodes])
-        self._heights, self._first_items = (np.array([of[n] for n in range(len(nodes))]) for of in (heights, first_items))
+        self._heights, self._first_items = (np.array([of[n] for n in nodes.values()]) for of in (heights, first_items))
         self._children, self._holders = (_Lists([of[n] for n in range(len(nodes))]) for of in (children, holders))
 
     def queries_at_once(self) -> int:
@@ -66,7 +66,7 @@ class TagTree:
         return queries[best], items[best], scores[best]
 
     def reach(self, weights: np.ndarray, bars: np.ndarray, width: int | None) -> tuple[np.ndarray, ...]:
-        """Query, item and score of the items on all branches that may reach a bar, or on ``width`` of them per level."""
+        """Query, item and score on all branches that may reach a bar, or on the ``width`` best of each level."""
         # gains[h, q, t] is the most that h tags from t on can add for query q.
         gains = np.zeros((self._heights[0], len(weights), weights.shape[1] + 1), np.int64)
         for fewer, more in zip(gains, gains[1:]):
@@ -83,8 +83,9 @@ class TagTree:
             if width:
                 alive = alive[_ranks(queries[alive], hopes[alive]) < width]
             queries, nodes, scores = queries[alive], nodes[alive], scores[alive]
-            reached, items = self._holders.of(nodes)
-            found.append((queries[reached], items, scores[reached]))
+            own = np.flatnonzero(self._merit(scores, self._first_items[nodes]) >= bars[queries])
+            reached, items = self._holders.of(nodes[own])
+            found.append((queries[own[reached]], items, scores[own[reached]]))
         return tuple(map(np.concatenate, zip(*found)))
 
     def _merit(self, scores: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -93,7 +94,7 @@ class TagTree:
 
 
 def heaviest_items(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
-    """``query``, ``item`` and ``score`` of the ``k`` items of one tile whose ``tags`` have each query's most ``weights``.
+    """``query``, ``item`` and ``score`` of the ``k`` items of a tile whose ``tags`` weigh most for each query.
 
     The rows of ``asking`` that name an item are not queries but pairs that may not match.
     """

@@ -11,7 +11,7 @@ from waypost.operators.joins import join_null_safe
 from waypost.plans.outputs import Outputs
 from waypost.schemas import LISTING_KEY
 from waypost.sources.store import REMOVED
-from waypost.workspace import pin_counted
+from waypost.workspace import pin, pin_counted
 
 
 def merge_place_updates(updates: DataFrame, outputs: Outputs) -> None:
@@ -22,7 +22,8 @@ def merge_place_updates(updates: DataFrame, outputs: Outputs) -> None:
     """
     states = outputs.listing_states
     arrived, n_arrived = pin_counted(changes.latest_updates(updates))
-    stored = join_null_safe(states.read_near(arrived, n_arrived), arrived.select(*LISTING_KEY), LISTING_KEY, "left_semi")
+    nearby = states.read_near(arrived, n_arrived)
+    stored = join_null_safe(nearby, arrived.select(*LISTING_KEY), LISTING_KEY, "left_semi")
     winners = pin(changes.latest_per_key(arrived.unionByName(stored), LISTING_KEY, changes.UPDATE_ORDER))
     states.upsert(winners)
     changed = changes.catalogue_changes(outputs.places.read_or_empty(), winners)

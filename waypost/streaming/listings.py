@@ -49,7 +49,8 @@ class DistinctListings(StreamJob):
                 F.bool_or("has_arrived").alias("has_arrived"),
             )
         )
-        self.listings.upsert(seen.where("has_arrived").drop("has_arrived").withColumn("city", city_of("address")), label)
+        changed = seen.where("has_arrived").drop("has_arrived")
+        self.listings.upsert(changed.withColumn("city", city_of("address")), label)
 
 
 class OpenListingCounts(StreamJob):

@@ -23,7 +23,7 @@ from waypost.schemas import DATE, DATED_RATINGS, DOUBLE, INT, LONG, RATINGS, TEX
 from waypost.sources.daily import DailyTable
 from waypost.sources.store import KeyedTable, Table
 from waypost.streaming.job import StreamJob, each_batch, upserts
-from waypost.workspace import pin_measured, shuffle_partitions
+from waypost.workspace import cached, pin_measured, shuffle_partitions
 
 REJECTED_RATINGS = StructType([*RATINGS, *record(reason=TEXT)])
 DAILY_FIGURES = record(rated_on=DATE, district=TEXT, n_ratings=LONG, rating_sum=DOUBLE, n_late=LONG)
