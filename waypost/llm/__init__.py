@@ -2,5 +2,5 @@
 
 Operators read ``doc_id``, ``text``, ``lang`` and ``source`` of documents, or ``vec_id``, ``embedding``
 and ``label`` of vectors. Other columns may have any name. Each operator's docstring says what
-becomes of nulls, empty and very long texts, ties, repeated rows and empty tables.
+becomes of nulls, empty and very long texts, ties and repeated rows. An empty table gives an empty result.
 """

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.llm.neighbour_graph import NeighbourGraph
-from waypost.llm.vectors import is_comparable
+from waypost.llm.vectors import is_comparable, usual_length
 from waypost.operators.joins import join_salted
+from waypost.operators.kernels import negated_distances
+from waypost.operators.tiles import best_matches
 from waypost.scratch import Scratch
 from waypost.workspace import pin
 
@@ -52,6 +54,24 @@ def search_graph(
         )
 
 
+def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 10) -> float:
+    """The share of the true ``k`` nearest ``vectors`` of ``queries`` that is in ``found``; 1 if there are none.
+
+    Every query meets every vector, in tiles, so pass a sample of the queries when tuning a large graph.
+    """
+    is_usable = F.col("vec_id").isNotNull() & is_comparable(usual_length(vectors))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where(is_usable).selectExpr(f"vec_id AS {name}", "embedding AS vector").distinct()
+
+    asking = side(queries, "query")
+    themselves = asking.selectExpr("query", "query AS item")
+    truth = best_matches(asking, side(vectors, "item"), [], negated_distances, k, themselves)
+    hits = found.selectExpr("query_id AS query", "vec_id AS item", "1 AS hit").distinct()
+    share = truth.join(hits, ["query", "item"], "left").agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
+    return 1.0 if share is None else share
+
+
 def _distance(one: str, other: str) -> Column:
     gaps = F.zip_with(one, other, lambda a, b: a.cast("double") - b.cast("double"))
     return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
