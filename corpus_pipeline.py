@@ -7,12 +7,15 @@ and texts are read whole, however long.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.llm import boilerplate, jaccard, language, mixing, packing
 from waypost.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_corpus_table
 from waypost.llm.tokenising import Vocabulary
 from waypost.scratch import write_and_reread
+from waypost.session import get_session
 from waypost.workspace import new_folder
 
 
@@ -68,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_and_reread(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    arguments = parser.parse_args()
+    run(get_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
