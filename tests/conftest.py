@@ -6,10 +6,10 @@ import pytest
 
 from tests.odd_tables import odd_tables, planted_ratings
 from tests.support import settings, write_tables
-from waypost.operators import content, joins, overlaps, peers, profiles, set_neighbours, similarity, tiles
+from waypost.operators import components, content, joins, overlaps, peers, profiles, set_neighbours, similarity, tiles
 from waypost.schemas import INPUT_TABLES
 from waypost.session import get_session
-from waypost.sources import report, store
+from waypost.sources import store
 
 
 @pytest.fixture(scope="session")
@@ -70,17 +70,17 @@ def as_if_huge(spark, monkeypatch):
     """Shrink every size bound, so that a few rows take the paths meant for very many."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 40)
+    monkeypatch.setattr(components, "EDGES_FOR_ONE_TASK", 8)
     monkeypatch.setattr(tiles, "TILE_SIZES", {"query": 7, "item": 11})
     monkeypatch.setattr(set_neighbours, "WIDEST_INDEXED_SET", 2)
     monkeypatch.setattr(similarity, "PROLIFIC_FROM", 12)
-    monkeypatch.setattr(similarity, "MAX_PROLIFIC", 9)
     monkeypatch.setattr(overlaps, "HISTORY_PART", 5)
     monkeypatch.setattr(overlaps, "PARTNERS_PER_BUCKET", 60)
     monkeypatch.setattr(overlaps, "MAX_PARTNERS_PER_PLACE", 60)
     monkeypatch.setattr(peers, "RUN_LENGTH", 5)
     monkeypatch.setattr(profiles, "COUNTS_PER_PARTITION", 20)
     monkeypatch.setattr(content, "SPARE_PLACES", 1)
-    monkeypatch.setattr(report, "ENTRIES_PER_PAGE", 16)
+    monkeypatch.setattr(content, "PLACES_PER_TREE", 11)
     monkeypatch.setattr(store, "MAX_PENDING_CHANGES", 1)
     with settings(
         spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}

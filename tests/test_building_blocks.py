@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
-from waypost.operators import joins
+from waypost.operators import components, joins
 from waypost.operators.components import connected_components
 from waypost.operators.ranking import number_rows, number_within
 from waypost.operators.tiles import Tiling
@@ -54,7 +55,9 @@ def test_every_query_meets_every_item_of_its_group_in_exactly_one_tile(spark, as
     assert met.groupBy(*tiling.key).count().agg(F.max("count")).first()[0] < met.count() / 10
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("edges_for_one_task", [0, 5, 1000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, monkeypatch, edges_for_one_task):
+    monkeypatch.setattr(components, "EDGES_FOR_ONE_TASK", edges_for_one_task)
     edges = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 140)] + [(201, 200)]
     expected = [(n, 0) for n in range(61)] + [(n, 100) for n in range(100, 140)] + [(200, 200), (201, 200)]
     assert_same_rows(connected_components(frame(spark, edges, "node bigint, other bigint")), expected)

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.operators.joins import join_salted
+from waypost.operators.kernels import merge_remaining
 from waypost.workspace import pin_counted
 
+EDGES_FOR_ONE_TASK = 100_000
+
 Counted = tuple[DataFrame, int]
 
 
@@ -19,8 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node merges into the neighbour, or itself, with the lowest hash, and the
     edges between merged nodes carry on. A fresh hash per pass shrinks any graph geometrically,
     long chains included (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via
-    Local Contractions", 2018). No task ever holds a whole neighbourhood, and the joins on a hub
-    or a large component are salted. The edges are read more than once, so pin costly ones first.
+    Local Contractions", 2018). The joins on a hub or a large component are salted. Once the passes
+    have left only a bounded number of edges, one task merges those, which saves the long tail of
+    nearly empty passes. The edges are read more than once, so pin costly ones first.
     """
     merges = []
     for step in count():
@@ -29,8 +33,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(pin_counted(around.groupBy("node").agg(lowest.alias("root"))))
         contracted = _follow(_follow(edges, "node", merges[-1], edges), "other", merges[-1], edges)
         edges, n_left = pin_counted(contracted.where("node != other").distinct())
-        if not n_left:
+        if n_left <= EDGES_FOR_ONE_TASK:
             break
+    if n_left:
+        merges.append(pin_counted(edges.coalesce(1).mapInArrow(merge_remaining, merges[0][0].schema)))
 
     # Later passes are smaller, so working backwards joins the full set of nodes only once.
     roots, n_roots = merges.pop()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from waypost.operators.frequent import frequent_values
-from waypost.workspace import pin, pin_counted, shuffle_partitions
+from waypost.workspace import pin, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 1_500_000
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -77,18 +77,28 @@ def join_salted(
 ) -> DataFrame:
     """Look ``rows`` up in ``table`` when a few keys may hold most of them. Not for right or full joins.
 
-    A table that is measured small is broadcast. Otherwise each hot key is salted over as many tasks
-    as its share of the rows fills, and its rows of the table are copied to each. Hot keys are
-    sketched from ``source``, the stored table that the rows come from, or else from the pinned rows.
-    The table is read to measure it, so pin a costly one first and pass its count as ``n_table``.
+    A table that is measured small is broadcast, and any other goes to ``join_spread``. The table is
+    read to measure it, so pin a costly one first and pass its count as ``n_table``.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(table, n_table):
+        return _join(rows, F.broadcast(table), _names(on), how, null_safe)
+    return join_spread(rows, table, on, how, source, null_safe)
 
-    def join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
-        return join_null_safe(left, right, columns, how) if null_safe else left.join(right, columns, how)
 
-    if fits_broadcast(table, n_table):
-        return join(rows, F.broadcast(table), keys)
+def join_spread(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    source: DataFrame | None = None,
+    null_safe: bool = False,
+) -> DataFrame:
+    """A shuffle join in which each hot key is salted over as many tasks as its share of the rows fills.
+
+    The key's rows of the table are copied to each. Hot keys are sketched from ``source``, the stored
+    table that the rows come from, or else from the pinned rows.
+    """
+    keys = _names(on)
     if source is None:
         rows = source = pin(rows)
     hot = _hot_keys(source, keys)
@@ -100,7 +110,15 @@ def join_salted(
     # The partition number tells exact copies apart, and unlike a random number a retried task repeats it.
     salted = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("n_salts")))
     copies = with_salt(table, F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
-    return join(salted, copies, [*keys, "salt"]).drop("salt")
+    return _join(salted, copies, [*keys, "salt"], how, null_safe).drop("salt")
+
+
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
+    return join_null_safe(left, right, keys, how) if null_safe else left.join(right, keys, how)
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -112,16 +130,6 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return F.broadcast(pin(frequent_values(hashes, "key_hash", 1 / n_tasks).select("key_hash", n_salts)))
 
 
-def lookup(rows: DataFrame) -> DataFrame:
-    """Prepare narrow aggregated rows for a join in which the other side may have a hot key.
-
-    Spark splits a skewed join only if both sides come straight from a shuffle, which an
-    aggregate on the join key does not. Pinning restores that, and it gives the exact count
-    that decides whether to broadcast instead.
-    """
-    return broadcast_if_few(*pin_counted(rows))
-
-
 def near_keys(stored: DataFrame, arrived: DataFrame, n_arrived: int, keys: Sequence[str]) -> DataFrame:
     """A superset of the stored rows that share a key with a delivery.
 

@@ -14,6 +14,7 @@ from waypost.workspace import new_folder
 
 # Makes Spark drop a write's shuffle files when it ends, not at some later garbage collection.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FULL_HEAP_SHARE = 2 / 3
 
 
 class Scratch:
@@ -51,10 +52,11 @@ class Scratch:
         return kept, measured["n_rows"]
 
 
-def write_and_reread(rows: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
+def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to a path that does not exist yet, and read them back."""
     with _prompt_shuffle_cleanup(rows.sparkSession):
-        rows.write.parquet(path, compression=compression)
+        rows.write.parquet(path)
+    _free_finished_broadcasts(rows.sparkSession)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -66,3 +68,10 @@ def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def _free_finished_broadcasts(spark: SparkSession) -> None:
+    """Spark keeps a broadcast until a garbage collection finds it unused, so ask for one when the heap is large."""
+    runtime = spark._jvm.Runtime.getRuntime()
+    if runtime.totalMemory() > FULL_HEAP_SHARE * runtime.maxMemory():
+        runtime.gc()
