@@ -24,7 +24,7 @@ from waypost.llm.columns import row_key, unused_name, whole_text
 from waypost.llm.shingles import shingle_set
 from waypost.llm.shipping import ship_library
 from waypost.operators.components import connected_components
-from waypost.operators.joins import broadcast_if_few, join_salted
+from waypost.operators.joins import broadcast_if_few, join_salted, join_spread
 from waypost.operators.ranking import top_per_group
 from waypost.scratch import Scratch
 from waypost.workspace import pin, pin_measured
@@ -167,9 +167,8 @@ class _SetJoin:
         held = sets.select("set_id", "group", "size", F.explode("shingles").alias("shingle"))
         is_shared = (F.min("group") != F.max("group")).alias("is_shared")
         shared = held.groupBy("shingle").agg(F.count("*").alias("n_sets"), is_shared).where("is_shared")
-        shared, n_shared = self._scratch.keep_counted(shared.drop("is_shared"))
         return self._scratch.keep(
-            join_salted(held, shared, "shingle", source=held, n_table=n_shared)
+            join_spread(held, shared.drop("is_shared"), "shingle", source=held)
             .groupBy("set_id", "group", "size")
             .agg(F.sort_array(F.collect_list(F.struct("n_sets", "shingle")))["shingle"].alias("shingles"))
             .where(self._reaches(F.array_size("shingles"), F.col("size")))
