@@ -124,6 +124,15 @@ def stop_before_commit(table: str, label: str = ""):
         yield
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Drop every cached block and forget every shuffle file."""
+    context = spark.sparkContext._jsc
+    for held in context.getPersistentRDDs().values():
+        held.unpersist(True)
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def _in_order(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(

@@ -74,6 +74,8 @@ def test_another_program_finds_the_one_current_document_after_a_rerun_and_a_stop
     document = json.loads(file.read_text())
     assert document["n_places"] == headlines.places > 0
     assert len(document["clusters"]["districts"]) == len(document["district_summary"])
+    for district in document["clusters"]["districts"]:
+        assert list(district.values())[4:] == [entry["count"] for entry in district["profile"]]
     counts = [entry["count"] for entry in document["type_distribution"]]
     assert counts == sorted(counts, reverse=True)
     by_type = [(entry["Type"] is not None, entry["Type"], -entry["count"]) for entry in document["grade_by_type"]]

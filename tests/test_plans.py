@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, current_plan, executed_plan, recorded_plans, settings
 from waypost.operators import affinity, joins, rating_stats, serving, tiles, validation
+from waypost.operators.components import connected_components
 from waypost.operators.factor_search import top_places
 from waypost.operators.joins import join_salted
 from waypost.queries import all_queries
@@ -100,7 +101,7 @@ def test_ratings_meet_a_large_catalogue_in_a_salted_join(spark, odd_dir, as_if_h
 @pytest.mark.parametrize(
     ("name", "keys"),
     [
-        ("link_same_business", ["block", "node", "other", "root"]),
+        ("link_same_business", ["block"]),
         ("recommend_by_tags", ["item", "query"]),
         ("similar_places_by_ratings", ["user_id", "slot", "other_slot"]),
     ],
@@ -111,6 +112,12 @@ def test_joins_on_derived_hot_keys_are_salted(spark, odd_dir, as_if_huge, name,
     assert set(keys) <= set(re.findall(r"Join \[(\w+)#\d+L?, salt#", "".join(plans)))
 
 
+def test_the_joins_on_hubs_and_large_components_are_salted(spark, as_if_huge):
+    with recorded_plans() as plans:
+        plans.append(current_plan(connected_components(spark.range(2, 9).selectExpr("id AS node", "id % 2 AS other"))))
+    assert set(re.findall(r"Join \[(\w+)#\d+L, salt#", "".join(plans))) == {"node", "other", "root"}
+
+
 def test_seen_places_meet_the_tail_of_a_search_in_a_salted_join(spark, as_if_huge):
     users = spark.range(3).selectExpr("id AS user_id", "array(-1F) AS user_factors")
     places = spark.range(30).selectExpr("id AS place_id", "array(float(id)) AS place_factors")
@@ -121,7 +128,7 @@ def test_seen_places_meet_the_tail_of_a_search_in_a_salted_join(spark, as_if_hug
 def test_long_text_is_not_broadcast_to_draws_or_tiles(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 5)
     monkeypatch.setattr(tiles, "TILE_SIZES", {"query": 1, "item": 1})
-    rows = spark.range(4).selectExpr("'a long name' AS g", "id AS query", "id AS item")
+    rows = spark.range(4).selectExpr("'a long name ' || id % 2 AS g", "id AS query", "id AS item")
     with settings(spark, SHUFFLE_EVERYTHING | {"spark.sql.shuffle.partitions": "2"}):
         drawn = [QUERIES[name](spark, odd_dir) for name in ("sample_users", "sample_ratings")]
         assert "Broadcast" not in "".join(map(current_plan, [*drawn, tiles.Tiling(rows, rows, ["g"]).route(rows)]))

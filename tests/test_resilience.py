@@ -7,7 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, lose_executors, run_sql
 from waypost.operators.cleaning import build_catalogue
 from waypost.plans.outputs import Outputs
 from waypost.plans.quality import validate_ratings
@@ -27,15 +27,6 @@ def failing_once(rows: DataFrame) -> DataFrame:
     return rows.repartition(2).mapInArrow(pass_on, rows.schema)
 
 
-def lose_executors(spark) -> None:
-    """Drop every cached block and forget every shuffle file."""
-    context = spark.sparkContext._jsc
-    for held in context.getPersistentRDDs().values():
-        held.unpersist(True)
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-
 def test_a_retried_task_is_counted_once(spark):
     pinned, size = pin_counted(failing_once(spark.range(100)))
     assert size == pinned.count() == 100

@@ -32,8 +32,11 @@ class Profiles:
 
     def wide(self) -> DataFrame:
         """One count column per type."""
-        names = _column_names(self.types, self.key)
-        return self.rows.select(*self.key, *(F.col("counts")[i].alias(name) for i, name in enumerate(names)))
+        return self.rows.select(*self.key, *self.count_columns(self.key))
+
+    def count_columns(self, reserved: Sequence[str]) -> list[Column]:
+        """Each of the ``counts`` under the name of its type, made distinct from the ``reserved`` names."""
+        return [F.col("counts")[i].alias(name) for i, name in enumerate(_column_names(self.types, reserved))]
 
     def long(self, with_z_scores: bool = False) -> DataFrame:
         """One row per key and type, zeros included, without joining all keys to all types."""

@@ -14,6 +14,7 @@ from waypost.operators.clustering import N_CLUSTERS, cluster_districts
 from waypost.operators.profiles import Profiles, type_profiles
 from waypost.plans.outputs import Outputs
 from waypost.schemas import PLACES
+from waypost.sources.report import CLUSTERED_DISTRICTS
 from waypost.sources.store import Table
 from waypost.sources.tables import read_checked
 from waypost.workspace import pin
@@ -71,10 +72,14 @@ def write_district_profile(places: DataFrame, outputs: Outputs) -> Profiles:
 
 
 def _cluster_entries(profiles: Profiles, n_clusters: int) -> DataFrame:
+    """A district's ``record`` has its counts twice: as a list, which a schema can declare, and as a field per type."""
     profile = F.arrays_zip(profiles.type_array().alias("Type"), F.col("counts").alias("count"))
-    clustered = cluster_districts(profiles, n_clusters).withColumn("profile", profile)
+    names = CLUSTERED_DISTRICTS.elementType.names
+    values = [F.col("district"), F.col("cluster_id"), profile, F.col("cluster_label")]
+    record = F.struct(*(value.alias(name) for name, value in zip(names, values)), *profiles.count_columns(names))
+    clustered = cluster_districts(profiles, n_clusters).withColumn("record", record)
     return clustered.selectExpr(
-        "district AS label", "cluster_label AS detail", "total AS n", "cluster_id", "profile", "training_cost"
+        "district AS label", "cluster_label AS detail", "total AS n", "cluster_id", "record", "training_cost"
     )
 
 

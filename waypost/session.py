@@ -15,7 +15,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Many steps do much work per byte, so even small shuffles are worth all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # MLlib shuffles blocks of factors as objects.
+    # Checkpoints and k-means write their rows as objects.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Iterations and micro-batches repeat their plans, and should find the generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",

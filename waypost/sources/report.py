@@ -48,17 +48,16 @@ class ReportStore(Table):
         """Replace the document.
 
         ``entries`` have a ``section`` and the ``ENTRY_COLUMNS``. Those of the section 'clusters'
-        add ``cluster_id``, ``profile`` and ``training_cost``.
+        add ``cluster_id``, ``training_cost`` and the ``record`` to publish.
         """
-        district = {"label": "District", "cluster_id": "prediction", "profile": "profile", "detail": "cluster_label"}
         labels = "collect_set(struct(string(cluster_id), detail)) FILTER (WHERE section = 'clusters')"
         document = entries.agg(
             F.expr("max(n) FILTER (WHERE section = 'n_places') AS n_places"),
-            *(_listed(section, fields).alias(section) for section, fields in SECTIONS.items()),
+            *(_listed(section, _published(fields)).alias(section) for section, fields in SECTIONS.items()),
             F.struct(
                 F.expr(f"map_from_entries(sort_array({labels})) AS labels"),
                 F.max("training_cost").alias("training_cost"),
-                _listed("clusters", district).alias("districts"),
+                _listed("clusters", F.col("record")).alias("districts"),
             ).alias("clusters"),
         )
         self.replace(document, label)
@@ -69,9 +68,12 @@ class ReportStore(Table):
         return self.read().select(F.inline(F.concat(*lists))).dropna(subset="n")
 
 
-def _listed(section: str, fields: dict[str, str]) -> Column:
-    """Aggregate the entries of a section into a list by falling count, under their published field names."""
-    entry = F.struct(*(F.col(column).alias(name) for column, name in fields.items()))
+def _published(fields: dict[str, str]) -> Column:
+    return F.struct(*(F.col(column).alias(name) for column, name in fields.items()))
+
+
+def _listed(section: str, entry: Column) -> Column:
+    """Aggregate the entries of a section into a list by falling count."""
     order = [(-F.col("n")).alias("falling"), "label", "detail"]
     type_first = [F.col("label").alias("type")] if section == "grade_by_type" else []
     in_section = F.when(F.col("section") == section, F.struct(*type_first, *order, entry.alias("entry")))

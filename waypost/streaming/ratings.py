@@ -65,12 +65,15 @@ class DistinctRatings(StreamJob):
 
 
 class DailyDistrictRatings(StreamJob):
-    """Count and mean of the timely ratings per day and district, and the count of late ones."""
+    """Count and mean of the timely ratings per day and district, and the count of late ones.
+
+    A batch reads and rewrites only the days that it has ratings of.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, places: DataFrame):
         super().__init__(spark, folder)
         self.districts = places.select("place_id", "district")
-        self.figures = Table(spark, f"{self.folder}/daily_figures", DAILY_FIGURES)
+        self.figures = KeyedTable(spark, f"{self.folder}/daily_figures", DAILY_FIGURES, ["rated_on", "district"])
 
     def sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         dated = arrivals.where(is_valid()).dropna(subset="rated_at")
@@ -92,10 +95,14 @@ class DailyDistrictRatings(StreamJob):
             F.sum("rating").alias("rating_sum"),
             F.count_if(F.col("rating").isNull()).alias("n_late"),
         )
-        arrived = per_place.join(self.districts, "place_id", "left").fillna({"district": UNKNOWN}).drop("place_id")
-        combined = self.figures.read_or_empty().unionByName(arrived)
+        placed = per_place.join(self.districts, "place_id", "left").fillna({"district": UNKNOWN})
+        arrived, batch = pin_measured(self._summed(placed), days=F.collect_set("rated_on"))
+        stored = self.figures.read_or_empty().where(F.col("rated_on").isin(batch["days"]))
+        self.figures.upsert(self._summed(stored.unionByName(arrived)), label)
+
+    def _summed(self, figures: DataFrame) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in ("n_ratings", "rating_sum", "n_late"))
-        self.figures.replace(combined.groupBy("rated_on", "district").agg(*totals), label)
+        return figures.groupBy(*self.figures.key).agg(*totals)
 
 
 class PlaceRatingStats(StreamJob):
