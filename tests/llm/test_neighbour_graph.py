@@ -10,7 +10,7 @@ import pytest
 from tests.llm.corpus import embeddings, sample_table
 from tests.support import assert_same_rows, frame, settings
 from waypost.llm import neighbour_graph
-from waypost.llm.graph_search import measure_recall, search_graph
+from waypost.llm.graph_search import measure_recall, search_graph, search_to_recall
 from waypost.llm.neighbour_graph import build_neighbour_graph
 from waypost.llm.queries import nearest_vectors
 
@@ -50,6 +50,16 @@ def test_descent_turns_a_poor_graph_into_one_that_outside_queries_can_search(spa
     assert recall(found, brute_force(vectors, queries)) >= 0.9
 
 
+def test_the_beam_is_widened_until_the_recall_is_reached(spark, caplog):
+    points = np.random.default_rng(3).normal(size=(430, 40)).astype(np.float32).tolist()
+    vectors, queries = dict(enumerate(points[:400])), dict(enumerate(points[400:], start=5000))
+    graph = build_neighbour_graph(embeddings(spark, vectors.items()), degree=10, iterations=1)
+    with caplog.at_level("INFO", logger="waypost"):
+        found = search_to_recall(graph, embeddings(spark, queries.items()), beam_width=11).collect()
+    assert "a beam of 22" in caplog.text
+    assert recall(found, brute_force(vectors, queries)) >= 0.92
+
+
 def test_ties_copies_and_unusable_rows(spark):
     vectors = {n: [float(n % 5 + 1), float(n // 5)] for n in range(25)} | {n: [3.0, 2.0] for n in range(100, 400)}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
@@ -68,4 +78,4 @@ def test_recall_is_measured_against_an_exact_search(spark):
     vectors = dict(enumerate(np.random.default_rng(2).normal(size=(60, 4)).astype(np.float32).tolist()))
     best_seven = frame(spark, brute_force(vectors, vectors, 7), "query_id bigint, rank int, vec_id bigint")
     rows = embeddings(spark, [*vectors.items(), (70, None)])
-    assert measure_recall(best_seven, rows, rows) == pytest.approx(0.7)
+    assert measure_recall(build_neighbour_graph(rows), rows, best_seven) == pytest.approx(0.7)

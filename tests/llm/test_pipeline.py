@@ -8,8 +8,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, EMBEDDINGS, SYLLABLES, documents, prose
-from tests.support import frame
-from tests.test_resilience import lose_executors
+from tests.support import frame, lose_executors
 from waypost import scratch
 from waypost.llm import queries
 

@@ -2,31 +2,39 @@
 
 from __future__ import annotations
 
+import logging
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypost.llm.neighbour_graph import NeighbourGraph
-from waypost.llm.vectors import is_comparable, usual_length
+from waypost.llm.neighbour_graph import NeighbourGraph, links_across
+from waypost.llm.vectors import is_comparable
 from waypost.operators.joins import join_salted
-from waypost.operators.kernels import negated_distances
-from waypost.operators.tiles import best_matches
+from waypost.operators.kernels import negated_distances, tile_winners
+from waypost.operators.ranking import top_per_group
+from waypost.operators.tiles import search_tiles
 from waypost.scratch import Scratch
 from waypost.workspace import pin
 
+log = logging.getLogger(__name__)
+
 RANDOM_ENTRIES = 32
+MAX_BEAM_WIDTH = 6_400
+AUDITED_QUERIES = 128
+ROWS_PER_AUDIT_TILE = 512
 BEAM = "array<struct<distance: double, node: bigint, vec_ids: array<bigint>>>"
 
 
 def search_graph(
-    graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam_width: int = 200, max_hops: int = 6
+    graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam_width: int = 200, max_hops: int | None = None
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query, besides its own: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     A walk keeps the ``beam_width`` nearest nodes that it has seen, and in each hop visits the neighbours
     of those that have just joined them. It starts at random nodes, and at the query's own if the graph has
-    it. It ends when nothing new joins or after ``max_hops``; allow more for queries from outside a large graph.
+    it. It ends when nothing new joins or after ``max_hops``, by default twice the links across the graph.
 
     ``score`` is the exact Euclidean distance in double precision, and ties go to the smaller id. Queries are
     rows of ``vec_id`` and ``embedding``. Those that could not be in the graph get no rows, and a repeated one
@@ -34,12 +42,10 @@ def search_graph(
     """
     if not k <= min(graph.degree, beam_width - 1):
         raise ValueError("k must be at most the graph's degree, and less than beam_width")
-    usable = queries.where(F.col("vec_id").isNotNull() & is_comparable(graph.length))
-    asked = usable.selectExpr("vec_id AS query_id", "embedding AS target", "xxhash64(embedding) AS walk").distinct()
     with Scratch(queries.sparkSession) as scratch:
-        asked = scratch.keep(asked)
+        asked = scratch.keep(_asked(queries, graph))
         walks, n_walks = scratch.keep_counted(_start(asked.select("walk", "target").distinct(), graph))
-        for _ in range(max_hops):
+        for _ in range(max_hops or 2 * links_across(graph.size, graph.degree)):
             is_walking = F.array_size("frontier") > 0
             walks, measured = scratch.keep_measured(_hop(walks, graph, beam_width), n_walking=F.count_if(is_walking))
             if not measured["n_walking"]:
@@ -54,24 +60,47 @@ def search_graph(
         )
 
 
-def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 10) -> float:
-    """The share of the true ``k`` nearest ``vectors`` of ``queries`` that is in ``found``; 1 if there are none.
+def search_to_recall(
+    graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam_width: int = 200, min_recall: float = 0.92
+) -> DataFrame:
+    """``search_graph``, repeated with twice the beam and hops for as long as its measured recall is too low.
 
-    Every query meets every vector, in tiles, so pass a sample of the queries when tuning a large graph.
+    Raises a ``ValueError`` if even the widest beam is not enough, which calls for a graph of higher degree.
     """
-    is_usable = F.col("vec_id").isNotNull() & is_comparable(usual_length(vectors))
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.where(is_usable).selectExpr(f"vec_id AS {name}", "embedding AS vector").distinct()
-
-    asking = side(queries, "query")
-    themselves = asking.selectExpr("query", "query AS item")
-    truth = best_matches(asking, side(vectors, "item"), [], negated_distances, k, themselves)
-    hits = found.selectExpr("query_id AS query", "vec_id AS item", "1 AS hit").distinct()
+    max_hops = 2 * links_across(graph.size, graph.degree)
+    while True:
+        found = search_graph(graph, queries, k, beam_width, max_hops)
+        recall = measure_recall(graph, queries, found, k)
+        log.info("a beam of %d found %.1f%% of the nearest neighbours", beam_width, 100 * recall)
+        if recall >= min_recall:
+            return found
+        if beam_width >= MAX_BEAM_WIDTH:
+            raise ValueError(f"a beam of {beam_width} reaches a recall of only {recall:.3f}")
+        beam_width, max_hops = 2 * beam_width, 2 * max_hops
+
+
+def measure_recall(graph: NeighbourGraph, queries: DataFrame, found: DataFrame, k: int = 10) -> float:
+    """The share of the true ``k`` nearest rows that is in ``found``, for a sample of the queries; 1 if there are none.
+
+    The ``AUDITED_QUERIES`` with the lowest hashes meet every node, in tiles, so the work is linear in the graph.
+    """
+    audited = _asked(queries, graph).orderBy(F.xxhash64("query_id", "walk")).limit(AUDITED_QUERIES)
+    audited = pin(audited.selectExpr("query_id AS query", "target AS vector"))
+    rows = graph.nodes.selectExpr("explode(vec_ids) AS item", "embedding AS vector")
+    scan = partial(tile_winners, scorer=negated_distances, k=k + 1, decimals=None)
+    nearby = search_tiles(audited, rows, [], scan, items_per_tile=ROWS_PER_AUDIT_TILE).where("query != item")
+    truth = top_per_group(nearby, ["query"], [F.desc("score"), "item"], k)
+    hits = found.selectExpr("query_id AS query", "vec_id AS item", "1 AS hit")
     share = truth.join(hits, ["query", "item"], "left").agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
     return 1.0 if share is None else share
 
 
+def _asked(queries: DataFrame, graph: NeighbourGraph) -> DataFrame:
+    """Each usable ``query_id`` with its ``target`` vector, and the ``walk`` that looks for that vector."""
+    usable = queries.where(F.col("vec_id").isNotNull() & is_comparable(graph.length))
+    return usable.selectExpr("vec_id AS query_id", "embedding AS target", "xxhash64(embedding) AS walk").distinct()
+
+
 def _distance(one: str, other: str) -> Column:
     gaps = F.zip_with(one, other, lambda a, b: a.cast("double") - b.cast("double"))
     return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))

@@ -46,14 +46,16 @@ class NeighbourGraph:
 
 
 def build_neighbour_graph(
-    vectors: DataFrame, degree: int = 32, iterations: int = 3, tolerance: float = 0.02, seed: int = 42
+    vectors: DataFrame, degree: int = 32, iterations: int | None = None, tolerance: float = 0.02, seed: int = 42
 ) -> NeighbourGraph:
     """Link each vector with about its ``degree`` nearest by Euclidean distance, and with up to as many that chose it.
 
-    Stops after ``iterations``, or once one changes less than ``tolerance`` of the links. Rows take no
-    part if their id is null, or their vector is null, zero, not of the table's usual length, or has a
-    null or non-finite component. Copies of a vector and repeated rows share one node. Other columns are
-    not read. The graph is written to the shared folder.
+    Stops after ``iterations``, by default as many as the graph is links across, or once one changes less
+    than ``tolerance`` of the links.
+
+    Rows take no part if their id is null, or their vector is null, zero, not of the table's usual length,
+    or has a null or non-finite component. Copies of a vector and repeated rows share one node. Other
+    columns are not read. The graph is written to the shared folder.
     """
     spark, length = vectors.sparkSession, usual_length(vectors)
     ship_library(spark)
@@ -69,7 +71,7 @@ def build_neighbour_graph(
         members = nodes.withColumns({"radius": F.lit(math.inf), "is_new": F.lit(True)})
         members = members.withColumn("circle", F.explode(F.array(*draws)))
         links = scratch.keep(_best_links(_proposals(members, math.ceil(degree / RANDOM_CIRCLES), n_tasks), degree))
-        for _ in range(iterations):
+        for _ in range(links_across(size, degree) if iterations is None else iterations):
             improved = _best_links(links.drop("rank").union(_second_neighbours(links, nodes, degree, n_tasks)), degree)
             links, measured = scratch.keep_measured(improved, changed=F.avg(F.col("is_new").cast("int")))
             if (measured["changed"] or 0) < tolerance:
@@ -80,6 +82,11 @@ def build_neighbour_graph(
         return NeighbourGraph(write_and_reread(linked, new_folder(spark, "neighbour-graph")), size, length, degree)
 
 
+def links_across(size: int, degree: int) -> int:
+    """About how many random links lead from any of ``size`` nodes to any other; never under three."""
+    return max(3, round(math.log(max(size, 1), max(degree, 2))))
+
+
 def _both_ways(links: DataFrame, degree: int) -> DataFrame:
     """Each ``node`` with each ``circle`` that it is in: those of its neighbours, and of the nearest that chose it."""
     chosen_by = top_per_group(links, ["other"], ["distance", "node"], degree)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from waypost.llm import boilerplate, jaccard, language, mixing, packing, personal_data, token_counts, toxicity
 from waypost.llm.embedding_dedup import near_duplicate_vectors
-from waypost.llm.graph_search import search_graph
+from waypost.llm.graph_search import search_to_recall
 from waypost.llm.neighbour_graph import build_neighbour_graph
 from waypost.llm.tokenising import Vocabulary
 from waypost.sources.tables import table_path
@@ -115,7 +115,7 @@ FROM worded
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding, found in a graph of all embeddings."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return search_graph(build_neighbour_graph(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+    return search_to_recall(build_neighbour_graph(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
