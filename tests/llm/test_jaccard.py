@@ -63,18 +63,26 @@ def test_the_query_equals_its_sql(spark, small_dir):
     assert_same_rows(near_duplicate_documents(spark, small_dir), expected)
 
 
-def test_one_row_of_each_group_stays_and_a_large_family_costs_linear_work(spark, monkeypatch):
-    comparisons, open_groups = [], jaccard._SetJoin._open_groups
+def test_a_family_that_frays_at_its_edge_is_gathered_around_its_centre(spark, monkeypatch):
+    random, visits, open_groups = Random(2), [], jaccard._SetJoin._open_groups
+    base = numbered_words("w", 0, 150).split()
+    texts = [" ".join(f"edit{n}" if random.random() < 0.03 else word for word in base) for n in range(600)]
 
-    def counting(join, visits, members, sets):
-        comparisons.append(visits.join(members, "group").count())
-        return open_groups(join, visits, members, sets)
+    def counting(join, asking, members, sets):
+        visits.append(asking.count())
+        return open_groups(join, asking, members, sets)
 
     monkeypatch.setattr(jaccard._SetJoin, "_open_groups", counting)
+    rows = list(enumerate(dict.fromkeys(texts)))
+    found = near_duplicate_components(documents(spark, rows))
+    assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), brute_force(rows, 75, 5))
+    assert sum(visits) < 2 * len(rows)
+
+
+def test_one_row_of_each_group_stays(spark):
     base = prose(Random(1), 80)
     rows = [(n, f"{base} variant{n}") for n in range(10, 1010)] + [(n, base) for n in range(2000, 2500)]
     docs = documents(spark, [*rows, rows[0], (None, base), (1, None), (2, None), (3, "alone"), (3, "same id")])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert Counter(row.doc_id for row in kept.collect()) == {10: 1, 1: 1, 2: 1, 3: 2}
-    assert sum(comparisons) < 5 * len(rows)

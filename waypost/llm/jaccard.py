@@ -21,15 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.llm.columns import row_key, unused_name, whole_text
-from waypost.llm.shingles import shingle_set
+from waypost.llm.shingles import most_central, shingle_set
 from waypost.llm.shipping import ship_library
 from waypost.operators.components import connected_components
 from waypost.operators.joins import broadcast_if_few, join_salted, join_spread
-from waypost.operators.ranking import top_per_group
+from waypost.operators.ranking import in_rank_order, top_per_group
 from waypost.scratch import Scratch
 from waypost.workspace import pin, pin_measured
 
 MEMBERS_PER_PART = 64
+# A group's leader is chosen among so many sets, each known by its lowest hashes. Neither bound affects the result.
+CANDIDATES_FOR_LEADER = 128
+SHINGLES_PER_BALLOT = 128
 # The screen looks at this many times the share of shingles that a set may hold alone and still link.
 SCREEN_SLACK = 1.4
 
@@ -53,10 +56,11 @@ def near_duplicate_components(docs: DataFrame, threshold: float = 0.75, width: i
         join = _SetJoin(scratch, Fraction(threshold).limit_denominator(10_000), width)
         rows = scratch.keep(join.sets_of(texts).select("doc_id", "row_key", "set_id", "size"))
         holder = F.struct(F.col("doc_id").isNull().alias("is_nameless"), "doc_id", "row_key")
-        distinct = rows.where("size > 0").groupBy("set_id", "size").agg(F.min(holder).alias("first"), F.count("*").alias("n"))
-        distinct = scratch.keep(distinct)
+        distinct = rows.where("size > 0").groupBy("set_id", "size")
+        distinct = scratch.keep(distinct.agg(F.min(holder).alias("first"), F.count("*").alias("n_copies")))
 
-        linked = distinct.join(join.components(texts, distinct), "set_id", "left").where("n > 1 OR component IS NOT NULL")
+        linked = distinct.join(join.components(texts, distinct), "set_id", "left")
+        linked = linked.where("n_copies > 1 OR component IS NOT NULL")
         linked, n_linked = scratch.keep_counted(linked.withColumn("component", F.coalesce("component", "set_id")))
         heads, n_heads = scratch.keep_counted(linked.groupBy("component").agg(F.min("first").alias("head")))
         named = join_salted(linked, heads, "component", source=linked, n_table=n_heads)
@@ -84,11 +88,29 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
 
     staying = rows_of(kept.where("count = 1"), sizes["single"])
     if sizes["repeated"]:
-        repeated = rows_of(kept.where("count > 1"), sizes["repeated"]).withColumn(rank, F.hash(F.to_json(F.struct("*"))))
+        repeated = rows_of(kept.where("count > 1"), sizes["repeated"])
+        repeated = repeated.withColumn(rank, F.hash(F.to_json(F.struct("*"))))
         staying = staying.union(top_per_group(repeated, [key], [rank], 1, rank).drop(rank))
     return staying.drop(key)
 
 
+def _leaders(anchored: DataFrame) -> DataFrame:
+    """For each ``anchor`` that several sets have, the one to name their ``group``.
+
+    The more central it is, the more of them it gathers; any choice gives the same components. The sets
+    with the fewest shingles of their own stand for election, and the one most like the others wins.
+    """
+    order = [F.col("n_own") / F.col("size"), F.desc("n_copies"), "set_id"]
+    ballots = anchored.withColumn("shingles", F.slice("shingles", 1, SHINGLES_PER_BALLOT))
+    return (
+        top_per_group(ballots, ["anchor"], order, CANDIDATES_FOR_LEADER)
+        .groupBy("anchor")
+        .agg(in_rank_order(F.struct("set_id", "shingles")).alias("sets"))
+        .where(F.array_size("sets") > 1)
+        .select("anchor", F.get("sets.set_id", most_central("sets.shingles")).alias("group"))
+    )
+
+
 class _SetJoin:
     """The join of the different sets. A set is a row of ``set_id``, ``size`` and ``shingles``."""
 
@@ -138,29 +160,28 @@ class _SetJoin:
         )
         counted = distinct.join(own, "set_id", "left").fillna(0, "n_own")
         hopeful = counted.where(self._reaches(F.col("size") - F.col("n_own"), F.col("size")))
-        hopeful, n_hopeful = self._scratch.keep_counted(hopeful.select("first.row_key", "n_own"))
+        hopeful, n_hopeful = self._scratch.keep_counted(hopeful.select("first.row_key", "n_own", "n_copies"))
         sets = self.sets_of(texts.join(broadcast_if_few(hopeful, n_hopeful), "row_key"))
         return self._scratch.keep(top_per_group(sets, ["set_id"], ["row_key"], 1).drop("doc_id", "row_key", "rank"))
 
     def _groups(self, sets: DataFrame) -> tuple[DataFrame, int]:
         """``set_id`` and ``group`` of every set, and their number.
 
-        Sets with the same least or greatest hash are compared with the most typical among them, which
-        has the smallest share of shingles of its own. Groups are what the confirmed links connect.
+        Sets with the same least or greatest hash are compared with the most typical among them.
+        Groups are what the confirmed links connect.
         """
-        anchor = F.explode(F.array(F.element_at("shingles", 1), F.element_at("shingles", -1))).alias("anchor")
-        anchored = self._scratch.keep(sets.select("set_id", (F.col("n_own") / F.col("size")).alias("oddity"), anchor))
-        leaders = anchored.groupBy("anchor").agg(F.min(F.struct("oddity", "set_id")).alias("best"), F.count("*").alias("n"))
-        leaders, n_leaders = self._scratch.keep_counted(leaders.where("n > 1").selectExpr("anchor", "best.set_id AS group"))
-        followers = join_salted(anchored, leaders, "anchor", source=anchored, n_table=n_leaders).where("set_id != group")
-        followers = self._scratch.keep(followers.select("group", "set_id").distinct())
+        anchor = F.explode(F.array(F.element_at("shingles", 1), F.element_at("shingles", -1)))
+        anchored = sets.withColumn("anchor", anchor)
+        leaders, n_leaders = self._scratch.keep_counted(_leaders(anchored))
+        followers = join_salted(anchored.select("set_id", "anchor"), leaders, "anchor", n_table=n_leaders)
+        followers = self._scratch.keep(followers.where("set_id != group").select("group", "set_id").distinct())
         links = self._open_groups(leaders.selectExpr("group AS query", "group").distinct(), followers, sets)
         connected, _ = self._connect(links.selectExpr("query AS node", "set_id AS other"))
         grouped = sets.join(connected.toDF("set_id", "group"), "set_id", "left")
         return self._scratch.keep_counted(grouped.select("set_id", F.coalesce("group", "set_id").alias("group")))
 
     def _shared_parts(self, sets: DataFrame) -> DataFrame:
-        """The sets that may link outside their ``group``, cut down to the shingles that other groups have, rarest first.
+        """The sets that may link outside their ``group``, cut to the shingles that other groups have, rarest first.
 
         ``size`` stays that of the whole set, so similarities between groups are still exact.
         """
@@ -177,40 +198,42 @@ class _SetJoin:
     def _matrix(self, sets: DataFrame) -> DataFrame:
         """A row for each ``group`` and each ``shingle`` of its union, with the size of the ``smallest`` holder.
 
-        If two sets link, the rarest shingle that they share has enough shingles after it in both.
-        ``can_start`` tells whether it has so in some member, and ``can_start_smaller`` whether it has
-        in a member that is the smaller of the two, which needs more.
+        If two sets link, the rarest shingle that they share has enough shingles after it in both. ``reach`` is
+        the size of the largest set that a holder could link with if this were that shingle.
         """
         held = sets.select(
             "group", "size", F.array_size("shingles").alias("n"), F.posexplode("shingles").alias("index", "shingle")
         )
-        size, remaining = F.col("size"), F.col("n") - F.col("index")
-        return self._scratch.keep(
-            held.groupBy("shingle", "group").agg(
-                F.min(size).alias("smallest"),
-                F.bool_or(self._reaches(remaining, size)).alias("can_start"),
-                F.bool_or(self._reaches(remaining, 2 * size - remaining)).alias("can_start_smaller"),
-            )
+        numerator, denominator = self._threshold.as_integer_ratio()
+        reach = F.expr(f"bigint(n - index) * {numerator + denominator} DIV {numerator} - size")
+        by_holders = F.min("size").alias("smallest"), F.max(reach).alias("reach")
+        return self._scratch.keep(held.groupBy("shingle", "group").agg(*by_holders))
+
+    def _meetings(self, matrix: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs of a ``group`` and a larger one to be ``asked``, of ``n_asked`` sets, where a link could start."""
+        sizes, n_groups = self._scratch.keep_counted(sets.groupBy("group").count())
+        starts = matrix.where(self._reaches(F.col("reach"), F.col("smallest")))
+        starts = join_salted(starts, sizes, "group", source=starts, n_table=n_groups)
+        starts = starts.select("shingle", F.struct("count", "group", "smallest", "reach").alias("one"))
+        return (
+            starts.where("one.reach >= one.smallest")
+            .join(starts.toDF("shingle", "two"), "shingle")
+            .where("one.group != two.group AND one.reach >= two.smallest AND two.reach >= one.smallest")
+            .selectExpr("least(one, two).group", "greatest(one, two).group", "greatest(one, two).count")
+            .toDF("group", "asked", "n_asked")
+            .distinct()
         )
 
     def _qualifying_groups(self, sets: DataFrame) -> DataFrame:
-        """Each ``query`` set with each other ``group`` that its bound does not rule out. The smaller group asks."""
+        """Each ``query`` set with each other ``group`` that its bound does not rule out.
+
+        For a group of one set the bound would be the comparison itself, so such a group is opened directly.
+        """
         matrix = self._matrix(sets)
-        weights, n_groups = self._scratch.keep_counted(sets.groupBy("group").count())
-        starts = matrix.where("can_start")
-        starts = join_salted(starts, weights, "group", source=starts, n_table=n_groups)
-        starts = starts.select("shingle", F.struct("count", "group").alias("one"), "can_start_smaller")
-        meetings = (
-            starts.where("can_start_smaller")
-            .join(starts.selectExpr("shingle", "one AS two"), "shingle")
-            .where("one != two")
-            .selectExpr("least(one, two).group AS group", "greatest(one, two).group AS asked")
-            .distinct()
-        )
-        meetings, n_meetings = self._scratch.keep_counted(meetings)
-        probes = join_salted(sets, meetings, "group", source=sets, n_table=n_meetings).selectExpr(
-            "set_id AS query", "size", "asked AS group", "explode(shingles) AS shingle"
-        )
+        meetings, n_meetings = self._scratch.keep_counted(self._meetings(matrix, sets))
+        asking = join_salted(sets, meetings, "group", source=sets, n_table=n_meetings)
+        asking = asking.selectExpr("set_id AS query", "size", "asked AS group", "n_asked", "shingles")
+        probes = asking.where("n_asked > 1").withColumn("shingle", F.explode("shingles"))
         overlap = F.col("overlap")
         return (
             probes.join(matrix, ["shingle", "group"])
@@ -218,6 +241,7 @@ class _SetJoin:
             .agg(F.count("*").alias("overlap"), F.min("smallest").alias("smallest"))
             .where(self._reaches(overlap, F.col("size") + F.greatest("smallest", overlap) - overlap))
             .select("query", "group")
+            .union(asking.where("n_asked = 1").select("query", "group"))
         )
 
     def _open_groups(self, visits: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -239,4 +263,5 @@ class _SetJoin:
         sizes, threshold = (F.col("size"), F.col("query_size")), self._threshold
         overlap = F.array_size(F.array_intersect("shingles", "query_shingles")).cast("bigint")
         is_link = overlap * (threshold.numerator + threshold.denominator) >= sum(sizes) * threshold.numerator
-        return pairs.where(self._reaches(F.least(*sizes), F.greatest(*sizes)) & is_link).select("query", "group", "set_id")
+        has_close_sizes = self._reaches(F.least(*sizes), F.greatest(*sizes))
+        return pairs.where(has_close_sizes & is_link).select("query", "group", "set_id")

@@ -21,6 +21,24 @@ def shingle_set(text: Column, width: int) -> Column:
     return shingles.asNondeterministic()(text)
 
 
+def most_central(sets: str) -> Column:
+    """Which of an array of sets has the highest cosine with their sum, from 0. Of two, or of equals, the first."""
+
+    @F.arrow_udf("int")
+    def central(families: pa.Array) -> pa.Array:
+        return pa.array((_most_central(family.values) for family in families), pa.int32())
+
+    return central(sets)
+
+
+def _most_central(sets: pa.ListArray) -> int:
+    if len(sets) <= 2:
+        return 0
+    _, which, n_holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    sizes = sets.value_lengths().to_numpy()
+    return int(np.argmax(np.add.reduceat(n_holders[which], run_starts(sizes)) / np.sqrt(sizes)))
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
     words = spaced_words(texts)
     n_words = np.bincount(words.owners, minlength=len(texts))
