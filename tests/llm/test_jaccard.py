@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import combinations
+from itertools import chain, combinations
 from random import Random
 
 import pytest
 
 from tests.llm.corpus import documents, prose, smallest_reachable
 from tests.support import assert_same_rows, run_sql
-from waypost.llm import jaccard
+from waypost.llm import token_groups
 from waypost.llm.jaccard import drop_near_duplicates, near_duplicate_components
 from waypost.llm.queries import NEAR_DUPLICATE_DOCUMENTS_SQL, near_duplicate_documents
 
@@ -20,8 +20,8 @@ def brute_force(rows: list[tuple], percent: int, width: int) -> list[tuple]:
     sets = [{tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))} for words in texts]
     pairs = combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)]
-    ids = [doc_id for doc_id, _ in rows]
-    return list(zip(ids, map(len, sets), smallest_reachable(ids, links)))
+    ids, n_links = [doc_id for doc_id, _ in rows], Counter(chain.from_iterable(links))
+    return list(zip(ids, map(len, sets), smallest_reachable(ids, links), (n_links[row] for row in range(len(rows)))))
 
 
 def numbered_words(prefix: str, first: int, last: int) -> str:
@@ -48,13 +48,13 @@ def hard_rows() -> list[tuple]:
 
 
 @pytest.mark.parametrize(("percent", "width", "is_huge"), [(75, 5, True), (50, 3, False)])
-def test_components_equal_those_of_all_pairs(request, spark, monkeypatch, percent, width, is_huge):
+def test_components_and_link_counts_equal_those_of_all_pairs(request, spark, monkeypatch, percent, width, is_huge):
     if is_huge:
         request.getfixturevalue("as_if_huge")
-    monkeypatch.setattr(jaccard, "MEMBERS_PER_PART", 4)
+    monkeypatch.setattr(token_groups, "MEMBERS_PER_PART", 4)
     rows = hard_rows()
-    found = near_duplicate_components(documents(spark, rows), percent / 100, width)
-    assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), brute_force(rows, percent, width))
+    found = near_duplicate_components(documents(spark, rows), percent / 100, width, count_links=True)
+    assert_same_rows(found.drop("kept", "row_key"), brute_force(rows, percent, width))
 
 
 def test_the_query_equals_its_sql(spark, small_dir):
@@ -64,7 +64,7 @@ def test_the_query_equals_its_sql(spark, small_dir):
 
 
 def test_a_family_that_frays_at_its_edge_is_gathered_around_its_centre(spark, monkeypatch):
-    random, visits, open_groups = Random(2), [], jaccard._SetJoin._open_groups
+    random, visits, open_groups = Random(2), [], token_groups.TokenGroupJoin._open_groups
     base = numbered_words("w", 0, 150).split()
     texts = [" ".join(f"edit{n}" if random.random() < 0.03 else word for word in base) for n in range(600)]
 
@@ -72,10 +72,10 @@ def test_a_family_that_frays_at_its_edge_is_gathered_around_its_centre(spark, mo
         visits.append(asking.count())
         return open_groups(join, asking, members, sets)
 
-    monkeypatch.setattr(jaccard._SetJoin, "_open_groups", counting)
+    monkeypatch.setattr(token_groups.TokenGroupJoin, "_open_groups", counting)
     rows = list(enumerate(dict.fromkeys(texts)))
     found = near_duplicate_components(documents(spark, rows))
-    assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), brute_force(rows, 75, 5))
+    assert_same_rows(found.drop("kept", "row_key"), [row[:3] for row in brute_force(rows, 75, 5)])
     assert sum(visits) < 2 * len(rows)
 
 

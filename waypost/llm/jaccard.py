@@ -1,47 +1,29 @@
-"""An exact Jaccard self-join on word shingles, through a token-group matrix.
-
-After Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity Search", 2021. The steps:
-
-1. Documents with equal shingle sets become one set.
-2. A set is dropped if so many of its shingles occur nowhere else that it cannot link.
-3. Similar sets are put into groups, each of which is held together by verified links.
-4. The matrix stores each group's union of shingles. What a set shares with a union bounds what it
-   shares with any member, and only the groups whose bound reaches the threshold are opened.
-
-Since a group is known to be connected, its members are never compared with each other, and a family
-of near copies costs work in proportion to its size. Shingles and sets are known by 64-bit hashes;
-but for their collisions, no link that would join two components is missed.
-"""
+"""Near-duplicate documents by the Jaccard similarity of their word shingles. ``token_groups`` holds the join."""
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.llm.columns import row_key, unused_name, whole_text
-from waypost.llm.shingles import most_central, shingle_set
 from waypost.llm.shipping import ship_library
-from waypost.operators.components import connected_components
-from waypost.operators.joins import broadcast_if_few, join_salted, join_spread
-from waypost.operators.ranking import in_rank_order, top_per_group
+from waypost.llm.token_groups import TokenGroupJoin
+from waypost.operators.joins import broadcast_if_few, join_salted
+from waypost.operators.ranking import top_per_group
 from waypost.scratch import Scratch
 from waypost.workspace import pin, pin_measured
 
-MEMBERS_PER_PART = 64
-# A group's leader is chosen among so many sets, each known by its lowest hashes. Neither bound affects the result.
-CANDIDATES_FOR_LEADER = 128
-SHINGLES_PER_BALLOT = 128
-# The screen looks at this many times the share of shingles that a set may hold alone and still link.
-SCREEN_SLACK = 1.4
 
-
-def near_duplicate_components(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
+def near_duplicate_components(
+    docs: DataFrame, threshold: float = 0.75, width: int = 5, count_links: bool = False
+) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Returns for every row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach)
-    and its ``row_key``, and whether it is the one text of its component that is ``kept``.
+    and its ``row_key``, and whether it is the one text of its component that is ``kept``. ``count_links``
+    adds ``n_links``, the other rows linked directly, at the price of comparing near copies with one another.
 
     Words are split at ASCII white space, with A-Z in lower case, over the whole text. A text of fewer
     words than ``width`` has one shingle; a null or blank one has none and links with nothing. A similarity
@@ -53,23 +35,23 @@ def near_duplicate_components(docs: DataFrame, threshold: float = 0.75, width: i
     ship_library(docs.sparkSession)
     texts = docs.select("doc_id", row_key().alias("row_key"), whole_text().alias("text"))
     with Scratch(docs.sparkSession) as scratch:
-        join = _SetJoin(scratch, Fraction(threshold).limit_denominator(10_000), width)
+        join = TokenGroupJoin(scratch, Fraction(threshold).limit_denominator(10_000), width)
         rows = scratch.keep(join.sets_of(texts).select("doc_id", "row_key", "set_id", "size"))
         holder = F.struct(F.col("doc_id").isNull().alias("is_nameless"), "doc_id", "row_key")
         distinct = rows.where("size > 0").groupBy("set_id", "size")
         distinct = scratch.keep(distinct.agg(F.min(holder).alias("first"), F.count("*").alias("n_copies")))
 
-        linked = distinct.join(join.components(texts, distinct), "set_id", "left")
-        linked = linked.where("n_copies > 1 OR component IS NOT NULL")
-        linked, n_linked = scratch.keep_counted(linked.withColumn("component", F.coalesce("component", "set_id")))
-        heads, n_heads = scratch.keep_counted(linked.groupBy("component").agg(F.min("first").alias("head")))
-        named = join_salted(linked, heads, "component", source=linked, n_table=n_heads)
-        named = named.selectExpr("set_id", "head.doc_id AS head_id", "head.row_key AS head_key")
+        grouping = join.group(texts, distinct)
+        linked = distinct.join(join.components(grouping), "set_id", "left")
+        if count_links:
+            linked = linked.join(join.link_counts(grouping), "set_id", "left")
+        named, n_named = _with_heads(linked.where("n_copies > 1 OR component IS NOT NULL"), scratch)
         return pin(
-            join_salted(rows, named, "set_id", "left", source=rows, n_table=n_linked).selectExpr(
+            join_salted(rows, named, "set_id", "left", source=rows, n_table=n_named).selectExpr(
                 "doc_id",
                 "size AS n_shingles",
                 "coalesce(head_id, doc_id) AS component_id",
+                *["coalesce(n_links, 0) + coalesce(n_copies, 1) - 1 AS n_links"] * count_links,
                 "coalesce(head_key = row_key, true) AS kept",
                 "row_key",
             )
@@ -94,174 +76,9 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
     return staying.drop(key)
 
 
-def _leaders(anchored: DataFrame) -> DataFrame:
-    """For each ``anchor`` that several sets have, the one to name their ``group``.
-
-    The more central it is, the more of them it gathers; any choice gives the same components. The sets
-    with the fewest shingles of their own stand for election, and the one most like the others wins.
-    """
-    order = [F.col("n_own") / F.col("size"), F.desc("n_copies"), "set_id"]
-    ballots = anchored.withColumn("shingles", F.slice("shingles", 1, SHINGLES_PER_BALLOT))
-    return (
-        top_per_group(ballots, ["anchor"], order, CANDIDATES_FOR_LEADER)
-        .groupBy("anchor")
-        .agg(in_rank_order(F.struct("set_id", "shingles")).alias("sets"))
-        .where(F.array_size("sets") > 1)
-        .select("anchor", F.get("sets.set_id", most_central("sets.shingles")).alias("group"))
-    )
-
-
-class _SetJoin:
-    """The join of the different sets. A set is a row of ``set_id``, ``size`` and ``shingles``."""
-
-    def __init__(self, scratch: Scratch, threshold: Fraction, width: int):
-        self._scratch = scratch
-        self._threshold = threshold
-        self._width = width
-
-    def sets_of(self, texts: DataFrame) -> DataFrame:
-        """Replace ``text`` by its set."""
-        shingled = texts.withColumn("shingles", shingle_set(F.col("text"), self._width)).drop("text")
-        return shingled.withColumns({"set_id": F.xxhash64("shingles"), "size": F.array_size("shingles").cast("bigint")})
-
-    def components(self, texts: DataFrame, distinct: DataFrame) -> DataFrame:
-        """``set_id`` and ``component`` for at least the sets that have a link."""
-        sets = self._linkable_sets(texts, distinct)
-        members, n_members = self._groups(sets)
-        exposed = self._shared_parts(sets.join(broadcast_if_few(members, n_members), "set_id"))
-        bridges = self._open_groups(self._qualifying_groups(exposed), exposed.select("group", "set_id"), exposed)
-        bridges = bridges.join(members.toDF("query", "node"), "query").select("node", F.col("group").alias("other"))
-        merged, n_merged = self._connect(bridges.distinct())
-        labelled = join_salted(members, merged.toDF("group", "merged"), "group", "left", members, n_table=n_merged)
-        return labelled.select("set_id", F.coalesce("merged", "group").alias("component"))
-
-    def _reaches(self, overlap: Column, union: Column) -> Column:
-        return overlap.cast("bigint") * self._threshold.denominator >= union * self._threshold.numerator
-
-    def _connect(self, edges: DataFrame) -> tuple[DataFrame, int]:
-        return self._scratch.keep_counted(connected_components(self._scratch.keep(edges)))
-
-    def _linkable_sets(self, texts: DataFrame, distinct: DataFrame) -> DataFrame:
-        """The sets that may have a link, each with ``n_own``, a lower bound on its shingles that no other has.
-
-        Only the shingles in the lowest part of the hash range are shuffled, and all others are taken
-        to be shared. That is enough to rule out most sets, and never rules out one that links.
-        """
-        highest = min(int(SCREEN_SLACK * (1 - self._threshold) * 2**64), 2**64 - 1) - 2**63
-        own = (
-            self.sets_of(texts.select("text"))
-            .select("set_id", F.explode("shingles").alias("shingle"))
-            .where(F.col("shingle") <= highest)
-            .groupBy("shingle")
-            .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
-            .where("set_id = last")
-            .groupBy("set_id")
-            .agg(F.count("*").alias("n_own"))
-        )
-        counted = distinct.join(own, "set_id", "left").fillna(0, "n_own")
-        hopeful = counted.where(self._reaches(F.col("size") - F.col("n_own"), F.col("size")))
-        hopeful, n_hopeful = self._scratch.keep_counted(hopeful.select("first.row_key", "n_own", "n_copies"))
-        sets = self.sets_of(texts.join(broadcast_if_few(hopeful, n_hopeful), "row_key"))
-        return self._scratch.keep(top_per_group(sets, ["set_id"], ["row_key"], 1).drop("doc_id", "row_key", "rank"))
-
-    def _groups(self, sets: DataFrame) -> tuple[DataFrame, int]:
-        """``set_id`` and ``group`` of every set, and their number.
-
-        Sets with the same least or greatest hash are compared with the most typical among them.
-        Groups are what the confirmed links connect.
-        """
-        anchor = F.explode(F.array(F.element_at("shingles", 1), F.element_at("shingles", -1)))
-        anchored = sets.withColumn("anchor", anchor)
-        leaders, n_leaders = self._scratch.keep_counted(_leaders(anchored))
-        followers = join_salted(anchored.select("set_id", "anchor"), leaders, "anchor", n_table=n_leaders)
-        followers = self._scratch.keep(followers.where("set_id != group").select("group", "set_id").distinct())
-        links = self._open_groups(leaders.selectExpr("group AS query", "group").distinct(), followers, sets)
-        connected, _ = self._connect(links.selectExpr("query AS node", "set_id AS other"))
-        grouped = sets.join(connected.toDF("set_id", "group"), "set_id", "left")
-        return self._scratch.keep_counted(grouped.select("set_id", F.coalesce("group", "set_id").alias("group")))
-
-    def _shared_parts(self, sets: DataFrame) -> DataFrame:
-        """The sets that may link outside their ``group``, cut to the shingles that other groups have, rarest first.
-
-        ``size`` stays that of the whole set, so similarities between groups are still exact.
-        """
-        held = sets.select("set_id", "group", "size", F.explode("shingles").alias("shingle"))
-        is_shared = (F.min("group") != F.max("group")).alias("is_shared")
-        shared = held.groupBy("shingle").agg(F.count("*").alias("n_sets"), is_shared).where("is_shared")
-        return self._scratch.keep(
-            join_spread(held, shared.drop("is_shared"), "shingle", source=held)
-            .groupBy("set_id", "group", "size")
-            .agg(F.sort_array(F.collect_list(F.struct("n_sets", "shingle")))["shingle"].alias("shingles"))
-            .where(self._reaches(F.array_size("shingles"), F.col("size")))
-        )
-
-    def _matrix(self, sets: DataFrame) -> DataFrame:
-        """A row for each ``group`` and each ``shingle`` of its union, with the size of the ``smallest`` holder.
-
-        If two sets link, the rarest shingle that they share has enough shingles after it in both. ``reach`` is
-        the size of the largest set that a holder could link with if this were that shingle.
-        """
-        held = sets.select(
-            "group", "size", F.array_size("shingles").alias("n"), F.posexplode("shingles").alias("index", "shingle")
-        )
-        numerator, denominator = self._threshold.as_integer_ratio()
-        reach = F.expr(f"bigint(n - index) * {numerator + denominator} DIV {numerator} - size")
-        by_holders = F.min("size").alias("smallest"), F.max(reach).alias("reach")
-        return self._scratch.keep(held.groupBy("shingle", "group").agg(*by_holders))
-
-    def _meetings(self, matrix: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs of a ``group`` and a larger one to be ``asked``, of ``n_asked`` sets, where a link could start."""
-        sizes, n_groups = self._scratch.keep_counted(sets.groupBy("group").count())
-        starts = matrix.where(self._reaches(F.col("reach"), F.col("smallest")))
-        starts = join_salted(starts, sizes, "group", source=starts, n_table=n_groups)
-        starts = starts.select("shingle", F.struct("count", "group", "smallest", "reach").alias("one"))
-        return (
-            starts.where("one.reach >= one.smallest")
-            .join(starts.toDF("shingle", "two"), "shingle")
-            .where("one.group != two.group AND one.reach >= two.smallest AND two.reach >= one.smallest")
-            .selectExpr("least(one, two).group", "greatest(one, two).group", "greatest(one, two).count")
-            .toDF("group", "asked", "n_asked")
-            .distinct()
-        )
-
-    def _qualifying_groups(self, sets: DataFrame) -> DataFrame:
-        """Each ``query`` set with each other ``group`` that its bound does not rule out.
-
-        For a group of one set the bound would be the comparison itself, so such a group is opened directly.
-        """
-        matrix = self._matrix(sets)
-        meetings, n_meetings = self._scratch.keep_counted(self._meetings(matrix, sets))
-        asking = join_salted(sets, meetings, "group", source=sets, n_table=n_meetings)
-        asking = asking.selectExpr("set_id AS query", "size", "asked AS group", "n_asked", "shingles")
-        probes = asking.where("n_asked > 1").withColumn("shingle", F.explode("shingles"))
-        overlap = F.col("overlap")
-        return (
-            probes.join(matrix, ["shingle", "group"])
-            .groupBy("query", "size", "group")
-            .agg(F.count("*").alias("overlap"), F.min("smallest").alias("smallest"))
-            .where(self._reaches(overlap, F.col("size") + F.greatest("smallest", overlap) - overlap))
-            .select("query", "group")
-            .union(asking.where("n_asked = 1").select("query", "group"))
-        )
-
-    def _open_groups(self, visits: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Compare each ``query`` with all members of the ``group`` it visits; a row for each ``set_id`` that links.
-
-        A large group is split into parts, and its visitors are copied to each.
-        """
-        n_parts = F.ceil(F.count("*") / MEMBERS_PER_PART).alias("n_parts")
-        large, n_large = self._scratch.keep_counted(members.groupBy("group").agg(n_parts).where("n_parts > 1"))
-
-        def in_parts(rows: DataFrame, part: str) -> DataFrame:
-            sized = join_salted(rows, large, "group", "left", n_table=n_large).fillna(1, "n_parts")
-            return sized.selectExpr(*rows.columns, f"{part} AS part")
-
-        contents = sets.select("set_id", "size", "shingles")
-        hosts = in_parts(members, "pmod(set_id, n_parts)").join(contents, "set_id")
-        guests = visits.join(contents.toDF("query", "query_size", "query_shingles"), "query")
-        pairs = hosts.join(in_parts(guests, "explode(sequence(0, n_parts - 1))"), ["group", "part"])
-        sizes, threshold = (F.col("size"), F.col("query_size")), self._threshold
-        overlap = F.array_size(F.array_intersect("shingles", "query_shingles")).cast("bigint")
-        is_link = overlap * (threshold.numerator + threshold.denominator) >= sum(sizes) * threshold.numerator
-        has_close_sizes = self._reaches(F.least(*sizes), F.greatest(*sizes))
-        return pairs.where(has_close_sizes & is_link).select("query", "group", "set_id")
+def _with_heads(linked: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """Give each set the ``head_id`` and ``head_key`` of the first document of its component, and count the sets."""
+    linked, n_linked = scratch.keep_counted(linked.withColumn("component", F.coalesce("component", "set_id")))
+    heads = linked.groupBy("component").agg(F.min("first").alias("head"))
+    heads, n_heads = scratch.keep_counted(heads.selectExpr("component", "head.doc_id head_id", "head.row_key head_key"))
+    return join_salted(linked.drop("size", "first"), heads, "component", source=linked, n_table=n_heads), n_linked
