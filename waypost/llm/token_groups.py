@@ -28,8 +28,10 @@ from waypost.operators.ranking import in_rank_order, top_per_group
 from waypost.scratch import Scratch
 
 MEMBERS_PER_PART = 64
-# A group's leader is chosen among so many sets, each known by its lowest hashes. Neither bound affects the result.
-CANDIDATES_FOR_LEADER = 128
+# A group's leader is chosen among a few sets from each of several lots, and a set is known there by its lowest hashes.
+# None of these bounds affects the result.
+LOTS = 16
+CANDIDATES_PER_LOT = 16
 SHINGLES_PER_BALLOT = 128
 # The screen looks at this many times the share of shingles that a set may hold alone and still link.
 SCREEN_SLACK = 1.4
@@ -221,7 +223,7 @@ def _leaders(anchored: DataFrame) -> DataFrame:
     order = [F.col("n_own") / F.col("size"), F.desc("n_copies"), "set_id"]
     ballots = anchored.withColumn("shingles", F.slice("shingles", 1, SHINGLES_PER_BALLOT))
     return (
-        top_per_group(ballots, ["anchor"], order, CANDIDATES_FOR_LEADER)
+        top_per_group(ballots.withColumn("lot", F.pmod("set_id", LOTS)), ["anchor", "lot"], order, CANDIDATES_PER_LOT)
         .groupBy("anchor")
         .agg(in_rank_order(F.struct("set_id", "shingles")).alias("sets"))
         .where(F.array_size("sets") > 1)
