@@ -52,6 +52,7 @@ def test_components_and_link_counts_equal_those_of_all_pairs(request, spark, mon
     if is_huge:
         request.getfixturevalue("as_if_huge")
     monkeypatch.setattr(token_groups, "MEMBERS_PER_PART", 4)
+    monkeypatch.setattr(token_groups, "CROWD", 100 if is_huge else 3)
     rows = hard_rows()
     found = near_duplicate_components(documents(spark, rows), percent / 100, width, count_links=True)
     assert_same_rows(found.drop("kept", "row_key"), brute_force(rows, percent, width))
@@ -63,7 +64,8 @@ def test_the_query_equals_its_sql(spark, small_dir):
     assert_same_rows(near_duplicate_documents(spark, small_dir), expected)
 
 
-def test_a_family_that_frays_at_its_edge_is_gathered_around_its_centre(spark, monkeypatch):
+@pytest.mark.parametrize("has_original", [True, False])
+def test_the_frayed_edge_of_a_family_is_not_compared_in_pairs(spark, monkeypatch, has_original):
     random, visits, open_groups = Random(2), [], token_groups.TokenGroupJoin._open_groups
     base = numbered_words("w", 0, 150).split()
     texts = [" ".join(f"edit{n}" if random.random() < 0.03 else word for word in base) for n in range(600)]
@@ -73,7 +75,7 @@ def test_a_family_that_frays_at_its_edge_is_gathered_around_its_centre(spark, mo
         return open_groups(join, asking, members, sets)
 
     monkeypatch.setattr(token_groups.TokenGroupJoin, "_open_groups", counting)
-    rows = list(enumerate(dict.fromkeys(texts)))
+    rows = list(enumerate(dict.fromkeys(text for text in texts if has_original or "edit" in text)))
     found = near_duplicate_components(documents(spark, rows))
     assert_same_rows(found.drop("kept", "row_key"), [row[:3] for row in brute_force(rows, 75, 5)])
     assert sum(visits) < 2 * len(rows)

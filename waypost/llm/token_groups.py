@@ -35,6 +35,10 @@ CANDIDATES_PER_LOT = 16
 SHINGLES_PER_BALLOT = 128
 # The screen looks at this many times the share of shingles that a set may hold alone and still link.
 SCREEN_SLACK = 1.4
+# Where a link could start for more groups than this, they are first merged rather than all made to meet.
+CROWD = 32
+LIKE_SIZES = 1.15
+MERGING_PASSES = 2
 
 
 class Grouping(NamedTuple):
@@ -63,16 +67,21 @@ class TokenGroupJoin:
         sets = self._linkable_sets(texts, distinct)
         members, n_members = self._groups(sets)
         exposed = self._shared_parts(sets.join(broadcast_if_few(members, n_members), "set_id"))
-        visits = self._qualifying_groups(exposed)
+        starts = self._starts(exposed)
+        for _ in range(MERGING_PASSES):
+            merged, n_merged = self._merge_crowds(starts, exposed)
+            if not n_merged:
+                break
+            members, exposed = (self._scratch.keep(_regrouped(rows, merged, n_merged)) for rows in (members, exposed))
+            starts = self._starts(exposed)
+        rivals = starts.where("one.reach >= one.smallest").join(starts.toDF("shingle", "two"), "shingle")
+        visits = self._qualifying_groups(exposed, _meetings(rivals))
         return Grouping(sets, members, self._open_groups(visits, exposed.select("group", "set_id"), exposed))
 
     def components(self, grouping: Grouping) -> DataFrame:
         """``set_id`` and ``component`` for at least the sets that have a link."""
-        _, members, bridges = grouping
-        edges = bridges.select("query", F.col("group").alias("other")).distinct()
-        merged, n_merged = self._connect(edges.join(members.toDF("query", "node"), "query").select("node", "other"))
-        labelled = join_salted(members, merged.toDF("group", "merged"), "group", "left", members, n_table=n_merged)
-        return labelled.select("set_id", F.coalesce("merged", "group").alias("component"))
+        merged = self._connect_groups(grouping.bridges, grouping.members)
+        return _regrouped(grouping.members, *merged).toDF("set_id", "component")
 
     def link_counts(self, grouping: Grouping) -> DataFrame:
         """For each linked ``set_id``, the ``n_links`` to the copies of other sets. Each set opens its own group too."""
@@ -88,6 +97,10 @@ class TokenGroupJoin:
     def _connect(self, edges: DataFrame) -> tuple[DataFrame, int]:
         return self._scratch.keep_counted(connected_components(self._scratch.keep(edges)))
 
+    def _connect_groups(self, links: DataFrame, members: DataFrame) -> tuple[DataFrame, int]:
+        edges = links.selectExpr("query AS set_id", "group AS other").distinct().join(members, "set_id")
+        return self._connect(edges.selectExpr("group AS node", "other"))
+
     def _linkable_sets(self, texts: DataFrame, distinct: DataFrame) -> DataFrame:
         """The sets that may have a link, each with ``n_own``, a lower bound on its shingles that no other has.
 
@@ -142,42 +155,54 @@ class TokenGroupJoin:
             .where(self._reaches(F.array_size("shingles"), F.col("size")))
         )
 
-    def _matrix(self, sets: DataFrame) -> DataFrame:
-        """A row for each ``group`` and each ``shingle`` of its union, with the size of the ``smallest`` holder.
+    def _starts(self, sets: DataFrame) -> DataFrame:
+        """Each ``shingle`` with ``one`` group in which a link could start at it.
 
-        If two sets link, the rarest shingle that they share has enough shingles after it in both. ``reach`` is
-        the size of the largest set that a holder could link with if this were that shingle.
+        If two sets link, the rarest shingle that they share has enough shingles after it in both. The group
+        comes with its ``count`` of sets, the size of the ``smallest`` for which this shingle could be that
+        one, and its ``reach``, the size of the largest set that any of them could then link with.
         """
-        held = sets.select(
-            "group", "size", F.array_size("shingles").alias("n"), F.posexplode("shingles").alias("index", "shingle")
-        )
         numerator, denominator = self._threshold.as_integer_ratio()
-        reach = F.expr(f"bigint(n - index) * {numerator + denominator} DIV {numerator} - size")
-        by_holders = F.min("size").alias("smallest"), F.max(reach).alias("reach")
-        return self._scratch.keep(held.groupBy("shingle", "group").agg(*by_holders))
-
-    def _meetings(self, matrix: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs of a ``group`` and a larger one to be ``asked``, of ``n_asked`` sets, where a link could start."""
         sizes, n_groups = self._scratch.keep_counted(sets.groupBy("group").count())
-        starts = matrix.where(self._reaches(F.col("reach"), F.col("smallest")))
-        starts = join_salted(starts, sizes, "group", source=starts, n_table=n_groups)
-        starts = starts.select("shingle", F.struct("count", "group", "smallest", "reach").alias("one"))
-        return (
-            starts.where("one.reach >= one.smallest")
-            .join(starts.toDF("shingle", "two"), "shingle")
-            .where("one.group != two.group AND one.reach >= two.smallest AND two.reach >= one.smallest")
-            .selectExpr("least(one, two).group", "greatest(one, two).group", "greatest(one, two).count")
-            .toDF("group", "asked", "n_asked")
-            .distinct()
+        return self._scratch.keep(
+            join_salted(sets, sizes, "group", source=sets, n_table=n_groups)
+            .select("*", F.posexplode("shingles").alias("index", "shingle"))
+            .withColumn("left", (F.array_size("shingles") - F.col("index")).cast("bigint"))
+            .where(self._reaches(F.col("left"), F.col("size")))
+            .groupBy("shingle", "count", "group")
+            .agg(F.min("size"), F.expr(f"max(left * {numerator + denominator} DIV {numerator} - size)"))
+            .toDF("shingle", "count", "group", "smallest", "reach")
+            .select("shingle", F.struct("count", "group", "smallest", "reach").alias("one"))
         )
 
-    def _qualifying_groups(self, sets: DataFrame) -> DataFrame:
-        """Each ``query`` set with each other ``group`` that its bound does not rule out.
+    def _merge_crowds(self, starts: DataFrame, sets: DataFrame) -> tuple[DataFrame | None, int]:
+        """Where groups of like size crowd a shingle, let them meet only the one with the most reach to spare.
 
+        Returns the groups that this connects, and their number.
+        """
+        spare = F.col("one.reach") - F.col("one.smallest")
+        starts = starts.withColumn("crowd", F.xxhash64("shingle", F.floor(F.log(LIKE_SIZES, "one.smallest"))))
+        crowds = starts.where(spare >= 0).groupBy("crowd").agg(F.count("*"), F.max(F.struct(spare, "one"))["one"])
+        hosts = crowds.toDF("crowd", "n_groups", "two").where(F.col("n_groups") > CROWD)
+        hosts, n_hosts = self._scratch.keep_counted(hosts)
+        if not n_hosts:
+            return None, 0
+        meetings = _meetings(join_salted(starts, hosts, "crowd", source=starts, n_table=n_hosts))
+        meetings, n_meetings = self._scratch.keep_counted(meetings)
+        members = sets.select("set_id", "group")
+        visits = join_salted(members, meetings, "group", source=sets, n_table=n_meetings)
+        links = self._open_groups(visits.selectExpr("set_id AS query", "asked AS group"), members, sets)
+        return self._connect_groups(links, members)
+
+    def _qualifying_groups(self, sets: DataFrame, meetings: DataFrame) -> DataFrame:
+        """Each ``query`` set with each ``group`` that its own meets and that its bound does not rule out.
+
+        The matrix has a row for each group and each shingle of its union, with the size of the smallest holder.
         For a group of one set the bound would be the comparison itself, so such a group is opened directly.
         """
-        matrix = self._matrix(sets)
-        meetings, n_meetings = self._scratch.keep_counted(self._meetings(matrix, sets))
+        held = sets.select("group", "size", F.explode("shingles").alias("shingle"))
+        matrix = self._scratch.keep(held.groupBy("shingle", "group").agg(F.min("size").alias("smallest")))
+        meetings, n_meetings = self._scratch.keep_counted(meetings)
         asking = join_salted(sets, meetings, "group", source=sets, n_table=n_meetings)
         asking = asking.selectExpr("set_id AS query", "size", "asked AS group", "n_asked", "shingles")
         probes = asking.where("n_asked > 1").withColumn("shingle", F.explode("shingles"))
@@ -214,6 +239,22 @@ class TokenGroupJoin:
         return pairs.where(has_close_sizes & is_link).select("query", "group", "set_id")
 
 
+def _meetings(rivals: DataFrame) -> DataFrame:
+    """For starts ``one`` and ``two`` within reach: the smaller ``group``, and the ``asked`` one of ``n_asked`` sets."""
+    return (
+        rivals.where("one.group != two.group AND one.reach >= two.smallest AND two.reach >= one.smallest")
+        .selectExpr("least(one, two).group", "greatest(one, two).group", "greatest(one, two).count")
+        .toDF("group", "asked", "n_asked")
+        .distinct()
+    )
+
+
+def _regrouped(rows: DataFrame, merged: DataFrame, n_merged: int) -> DataFrame:
+    """Replace each ``group`` by the one that it was merged into."""
+    found = join_salted(rows, merged.toDF("group", "merged"), "group", "left", source=rows, n_table=n_merged)
+    return found.withColumn("group", F.coalesce("merged", "group")).select(*rows.columns)
+
+
 def _leaders(anchored: DataFrame) -> DataFrame:
     """For each ``anchor`` that several sets have, the one to name their ``group``.
 
