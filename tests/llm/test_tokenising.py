@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 from waypost.llm import tokenising
 from waypost.llm.tokenising import Vocabulary
+from waypost.llm.worker_memory import KeptWhileUsed
 
 SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\N{MONGOLIAN VOWEL SEPARATOR}", "\N{BOM}"]
 PIECES = [*SPACES, *"    \n\x00\N{COMBINING ACUTE ACCENT}'.,1éΣİ文\U0001f600", "  ", "s", "The", "'ll"]
@@ -52,3 +54,10 @@ def test_other_tokenizers_get_whole_texts():
     library = Tokenizer.from_str(json.dumps(config))
     found = ids_by_text(Vocabulary("tokenizers", json.dumps(config).encode()), texts)
     assert found == [library.encode(text).ids for text in texts]
+
+
+def test_a_worker_keeps_a_tokenizer_only_while_it_is_used():
+    busy, idle = (KeptWhileUsed(lambda key: [key], idle_seconds) for idle_seconds in (60, 0.01))
+    kept, dropped = busy("a"), idle("a")
+    time.sleep(0.5)
+    assert busy("a") is kept and idle("a") is not dropped

@@ -8,7 +8,6 @@ import os
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from importlib.metadata import version
 from itertools import batched, chain, pairwise
 from pathlib import Path
@@ -20,12 +19,14 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from waypost.llm.words import SLICE_BYTES, Words, run_indices, run_starts, slices
+from waypost.llm.worker_memory import KeptWhileUsed
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 MAX_FILE_BYTES = 64 * 2**20
 # Words plus ids that a worker remembers, which take about 80 MB.
 MAX_REMEMBERED = 14_000_000
 TEXTS_PER_CALL = 128
+IDLE_SECONDS = 15
 
 # Steps of a tokenizer file that are known never to look across the end of a word into the white space after it.
 WORD_LOCAL_NORMALISERS = (
@@ -68,7 +69,7 @@ class Vocabulary:
 
         The ids are the library's for the whole text, without added special tokens, truncation or padding.
         """
-        return map(_encoder(self).encode, slices(texts, 2 * SLICE_BYTES))
+        return (_encoder(self).encode(part) for part in slices(texts, 2 * SLICE_BYTES))
 
 
 class _Memory:
@@ -144,7 +145,7 @@ class _Encoder:
         return np.asarray(ids, np.uint32), np.asarray(counts, np.int64)
 
 
-_encoder = lru_cache(maxsize=1)(_Encoder)
+_encoder = KeptWhileUsed(_Encoder, IDLE_SECONDS)
 
 
 def _is_word_local(config: dict) -> bool:

@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from waypost.llm.worker_memory import release_unused
+
 SLICE_BYTES = 2**20
 # What a row counts for besides its text. It bounds the number of rows in a slice of short texts.
 ROW_BYTES = 512
@@ -23,6 +25,8 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
     for start, end in pairwise([0, *cuts, len(texts)]):
         yield texts.slice(start, end - start)
+    if len(cuts):
+        release_unused()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
