@@ -118,12 +118,7 @@ def training_set(ratings: DataFrame) -> Iterator[TrainingSet]:
     totals = F.count("*").alias("n_ratings"), F.sum("rating").alias("total")
     pairs, n_pairs = pin_counted(ratings.where(is_valid()).groupBy(*IDS).agg(*totals))
     n_blocks = partitions_for(ratings.sparkSession, n_pairs, PAIRS_PER_BLOCK)
-    sizes = pairs.unpivot([], list(IDS), "key", "id").groupBy("key", "id").count()
-    hot, n_hot = pin_counted(sizes.where(F.col("count") >= HOT_FROM_PAIRS))
-    marked = pairs
-    for side in SIDES:
-        ids = hot.where(f"key = '{side}_id'").selectExpr(f"id AS {side}_id", f"true AS is_hot_{side}")
-        marked = join_salted(marked, ids, f"{side}_id", "left", source=pairs, n_table=n_hot).fillna(False)
+    marked = _with_hot_flags(pairs)
     with cached(_laid_out(marked, "user", n_blocks)) as users, cached(_laid_out(marked, "place", n_blocks)) as places:
         # Only of a filled cache does Spark know the partitioning, and so refrain from shuffling it again.
         in_parallel(ratings.sparkSession, lambda layout: layout.count(), [users, places])
@@ -165,6 +160,19 @@ def solve_side(model: RatingModel, ratings: DataFrame, side: str) -> DataFrame:
     return moments.select(F.lit(side).alias("side"), "*").mapInArrow(solve, FACTORS)
 
 
+def _with_hot_flags(pairs: DataFrame) -> DataFrame:
+    """Add ``is_hot_user`` and ``is_hot_place``."""
+    sizes = pairs.unpivot([], list(IDS), "key", "id").groupBy("key", "id").count()
+    hot, n_hot = pin_counted(sizes.where(F.col("count") >= HOT_FROM_PAIRS))
+    if not n_hot:
+        return pairs.withColumns({f"is_hot_{side}": F.lit(False) for side in SIDES})
+    marked = pairs
+    for side in SIDES:
+        ids = hot.where(f"key = '{side}_id'").selectExpr(f"id AS {side}_id", f"true AS is_hot_{side}")
+        marked = join_salted(marked, ids, f"{side}_id", "left", source=pairs, n_table=n_hot).fillna(False)
+    return marked
+
+
 def _laid_out(pairs: DataFrame, side: str, n_blocks: int) -> DataFrame:
     """Each pair in the ``home`` block of its ``own`` id.
 
