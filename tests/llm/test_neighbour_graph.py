@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import embeddings, sample_table
 from tests.support import assert_same_rows, frame, settings
-from waypost.llm import neighbour_graph
+from waypost.llm import graph_search, neighbour_graph
 from waypost.llm.graph_search import measure_recall, search_graph, search_to_recall
 from waypost.llm.neighbour_graph import build_neighbour_graph
 from waypost.llm.queries import nearest_vectors
@@ -74,7 +74,8 @@ def test_fewer_candidates_than_asked_for_are_all_returned(spark, n_vectors):
     assert_same_rows(search_graph(build_neighbour_graph(rows), rows), brute_force(vectors, vectors))
 
 
-def test_recall_is_measured_against_an_exact_search(spark):
+def test_recall_is_measured_against_an_exact_search(spark, monkeypatch):
+    monkeypatch.setattr(graph_search, "NODES_PER_AUDIT_PART", 16)
     vectors = dict(enumerate(np.random.default_rng(2).normal(size=(60, 4)).astype(np.float32).tolist()))
     best_seven = frame(spark, brute_force(vectors, vectors, 7), "query_id bigint, rank int, vec_id bigint")
     rows = embeddings(spark, [*vectors.items(), (70, None)])

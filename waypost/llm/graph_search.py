@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 RANDOM_ENTRIES = 32
 MAX_BEAM_WIDTH = 6_400
 AUDITED_QUERIES = 128
-ROWS_PER_AUDIT_TILE = 512
+NODES_PER_AUDIT_PART = 512
 BEAM = "array<struct<distance: double, node: bigint, vec_ids: array<bigint>>>"
 
 
@@ -86,9 +86,12 @@ def measure_recall(graph: NeighbourGraph, queries: DataFrame, found: DataFrame,
     """
     audited = _asked(queries, graph).orderBy(F.xxhash64("query_id", "walk")).limit(AUDITED_QUERIES)
     audited = pin(audited.selectExpr("query_id AS query", "target AS vector"))
-    rows = graph.nodes.selectExpr("explode(vec_ids) AS item", "embedding AS vector")
+    audited = audited.withColumn("part", F.expr(f"explode(sequence(0L, {graph.size // NODES_PER_AUDIT_PART}L))"))
+    rows = graph.nodes.selectExpr(
+        f"node DIV {NODES_PER_AUDIT_PART} AS part", "explode(vec_ids) AS item", "embedding AS vector"
+    )
     scan = partial(tile_winners, scorer=negated_distances, k=k + 1, decimals=None)
-    nearby = search_tiles(audited, rows, [], scan, items_per_tile=ROWS_PER_AUDIT_TILE).where("query != item")
+    nearby = search_tiles(audited, rows, ["part"], scan).where("query != item")
     truth = top_per_group(nearby, ["query"], [F.desc("score"), "item"], k)
     hits = found.selectExpr("query_id AS query", "vec_id AS item", "1 AS hit")
     share = truth.join(hits, ["query", "item"], "left").agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
