@@ -75,6 +75,12 @@ def test_fewer_clusters_only_if_fewer_profiles_differ(spark):
     )
 
 
+def test_fewer_districts_than_clusters_may_have_many_types(spark):
+    rows = [{"district": "North", "place_type": f"Type {n}"} for n in range(6)] + [{"district": "South"}]
+    clustered = clustering.cluster_districts(type_profiles(frame(spark, rows, PLACES), ["district"]))
+    assert_same_rows(clustered.select("cluster_id", "training_cost"), [(0, 0.0), (1, 0.0)])
+
+
 def test_a_single_district_has_z_scores_of_zero(spark):
     profiles = type_profiles(district_places(spark, {"a": {"Inns": 3, "Tea": 1}}), ["district"])
     assert_same_rows(profiles.long(with_z_scores=True), [("a", "Inns", 3, 0.0), ("a", "Tea", 1, 0.0)])

@@ -21,13 +21,15 @@ from waypost.operators.factorisation import STANDARD_MODEL, ModelSettings
 from waypost.operators.sampling import Sampling
 from waypost.operators.serving import numbered_users
 from waypost.plans import ingest, merge, quality
+from waypost.plans.history import write_place_history
 from waypost.plans.outputs import Outputs
 from waypost.plans.prepare import prepare_data
 from waypost.plans.recommend import publish_candidates, recommend_places
 from waypost.plans.refresh import full_refresh, reconcile
+from waypost.plans.release import publish_release
 from waypost.plans.report import analytics_report
 from waypost.queries import all_queries
-from waypost.schemas import CANDIDATE_SCORES, DISTRICTS, PLACE_UPDATES, PLACES, RATINGS, TRAVELLERS
+from waypost.schemas import CANDIDATE_SCORES, DATED_RATINGS, DISTRICTS, PLACE_UPDATES, PLACES, RATINGS, TRAVELLERS
 from waypost.session import get_session
 from waypost.sources.feeds import csv_file_feed, parquet_feed
 from waypost.sources.lists import UnknownUser
@@ -122,6 +124,13 @@ def publish(spark: SparkSession, candidates: str, catalogue: str, output: str) -
     print(json.dumps({"users_served": n_users}))
 
 
+def release(spark: SparkSession, candidates: str, catalogue: str, output: str, clusters: int = N_CLUSTERS) -> None:
+    """Publish the analytics and the lists together at the dashboard's fixed paths, and print those."""
+    outputs, scores = Outputs(spark, output), read_checked(spark, candidates, CANDIDATE_SCORES)
+    publish_release(read_checked(spark, catalogue, PLACES), scores, outputs, clusters)
+    print(json.dumps({"analytics": outputs.dashboard.document_path, "recommendations": outputs.dashboard.lists_path}))
+
+
 def ingest_places(spark: SparkSession, source: str, output: str) -> None:
     """Read the registry's CSV exports into a table, quarantining malformed records."""
     _print_record(ingest.ingest_place_files(source, Outputs(spark, output)))
@@ -168,6 +177,14 @@ def merge_places(spark: SparkSession, updates: str, output: str, start_from: str
     _print_rows(merge.refresh_district_summary(outputs).where("total_change != 0"))
 
 
+def place_history(spark: SparkSession, catalogue: str, updates: str, ratings: str, output: str) -> None:
+    """Write every listing's dated versions with the ratings given under each, and print their folder."""
+    outputs, places = Outputs(spark, output), read_checked(spark, catalogue, PLACES)
+    feed = read_checked(spark, updates, PLACE_UPDATES)
+    write_place_history(places, feed, read_checked(spark, ratings, DATED_RATINGS), outputs)
+    print(outputs.place_history.location())
+
+
 def merge_ratings(spark: SparkSession, delivery: str, label: str, output: str) -> None:
     """Add a delivery to the rating history and merge it into the current ratings, once per label."""
     outputs, ratings = Outputs(spark, output), read_checked(spark, delivery, RATINGS)
@@ -242,12 +259,14 @@ COMMANDS = (
     analyse,
     recommend,
     publish,
+    release,
     ingest_places,
     ingest_ratings,
     export_csv,
     validate_places,
     validate_ratings,
     merge_places,
+    place_history,
     merge_ratings,
     stream,
     show_analytics,

@@ -38,10 +38,14 @@ def newer_than_stored(arrived: DataFrame, stored: DataFrame, key: Sequence[str],
     return join_null_safe(arrived, held, key, "left").where(F.col("stored").isNull() | beats_stored)
 
 
+def clean_updates(updates: DataFrame) -> DataFrame:
+    """Updates cleaned as listings are. One that does not say whether it closes its listing does not."""
+    return clean_fields(updates).fillna({"is_closed": False}).drop("received_at")
+
+
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Each listing's cleaned, winning update, whatever the order of arrival."""
-    cleaned = clean_fields(updates).fillna({"is_closed": False})
-    return latest_per_key(cleaned.drop("received_at"), LISTING_KEY, UPDATE_ORDER)
+    return latest_per_key(clean_updates(updates), LISTING_KEY, UPDATE_ORDER)
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:

@@ -38,7 +38,9 @@ def kmeans(points: DataFrame, k: int, seed: int = DEFAULT_SEED, restarts: int =
     def fit(restart: int) -> KMeansModel:
         for attempt in range(TRIES_FOR_FULL_CLUSTERS):
             trial_seed = seed + restart + attempt * restarts
-            model = KMeans(k=k, seed=trial_seed, maxIter=MAX_ITERATIONS, initSteps=2 + attempt * k).fit(vectors)
+            # The block solver, which MLlib may pick by itself, fails if the start has fewer than k centres.
+            trainer = KMeans(k=k, seed=trial_seed, maxIter=MAX_ITERATIONS, initSteps=2 + attempt * k, solver="row")
+            model = trainer.fit(vectors)
             if np.count_nonzero(model.summary.clusterSizes) == k or model.summary.trainingCost < ROUNDING_NOISE:
                 return model
         raise RuntimeError(f"k-means found no {k} non-empty clusters")

@@ -32,11 +32,15 @@ class Profiles:
 
     def wide(self) -> DataFrame:
         """One count column per type."""
-        return self.rows.select(*self.key, *self.count_columns(self.key))
+        return self.rows.select(*self.key, *self.count_columns(["", *self.key]))
+
+    def count_names(self, reserved: Sequence[str]) -> list[str]:
+        """The name of each type, made distinct from the others and from the ``reserved`` names."""
+        return _column_names(self.types, reserved)
 
     def count_columns(self, reserved: Sequence[str]) -> list[Column]:
-        """Each of the ``counts`` under the name of its type, made distinct from the ``reserved`` names."""
-        return [F.col("counts")[i].alias(name) for i, name in enumerate(_column_names(self.types, reserved))]
+        """Each of the ``counts`` under its name in ``count_names``."""
+        return [F.col("counts")[i].alias(name) for i, name in enumerate(self.count_names(reserved))]
 
     def long(self, with_z_scores: bool = False) -> DataFrame:
         """One row per key and type, zeros included, without joining all keys to all types."""
@@ -81,7 +85,7 @@ def type_profiles(rows: DataFrame, key: Sequence[str], weight: str | None = None
 
 def _column_names(types: Sequence[str | None], reserved: Sequence[str]) -> list[str]:
     """A column name per type. Spark ignores case in names, so clashes get a trailing underscore."""
-    taken, names = {"", *(name.lower() for name in reserved)}, []
+    taken, names = {name.lower() for name in reserved}, []
     for place_type in types:
         name = NULL_TYPE_NAME if place_type is None else place_type
         while name.lower() in taken:

@@ -15,7 +15,7 @@ from waypost.operators.ranking import Numbered, number_rows, top_per_group
 from waypost.operators.recommending import rated_pairs
 from waypost.operators.set_neighbours import nearest_sets
 from waypost.operators.tiles import best_matches
-from waypost.workspace import pin, pin_measured
+from waypost.workspace import pin, pin_counted, pin_measured
 
 N_SIMILAR = 10
 MIN_SHARED_RATERS = 2
@@ -51,6 +51,28 @@ def similar_by_raters(ratings: DataFrame, k: int = N_SIMILAR, min_shared: int =
     return _merged(best, _rivals_with_long_lists(listed, best, k, min_shared), k)
 
 
+def with_rater_similarity(pairs: DataFrame, ratings: DataFrame, min_shared: int = MIN_SHARED_RATERS) -> DataFrame:
+    """Add ``n_shared`` and ``similarity``, as in ``similar_by_raters``, to rows of two different places.
+
+    They are named by ``place_id`` and ``other_place_id``. Rows whose places share too few raters go. The users are
+    followed once for all pairs, which unlike intersecting each pair's raters costs nothing extra for popular places.
+    """
+    ends = ["place_id", "other_place_id"]
+    visits, n_prolific, n_partners = _visits(ratings)
+    places = _rated_places(visits, min_shared)
+    measured = _followed_pairs(visits.where("NOT is_prolific"), places, n_partners, min_shared)
+    if n_prolific >= min_shared:
+        wanted = pairs.select(*ends).where("place_id != other_place_id").distinct()
+        measured = _fullest(measured.unionByName(_listed_pairs(wanted, places, min_shared)))
+    measured, n_measured = pin_counted(measured)
+    return join_salted(pairs, measured, ends, n_table=n_measured)
+
+
+def rounded_similarity() -> Column:
+    """A number that orders as the rounded ``similarity`` does. ``F.round`` goes through a decimal for every row."""
+    return F.floor(F.col("similarity") * 10**SIMILARITY_DECIMALS + 0.5)
+
+
 def _visits(ratings: DataFrame) -> tuple[DataFrame, int, float]:
     """The distinct rated pairs, the number of prolific users, and what following the others costs.
 
@@ -106,6 +128,16 @@ def _followed_pairs(visits: DataFrame, places: Numbered, n_partners: float, min_
     )
 
 
+def _listed_pairs(pairs: DataFrame, places: Numbered, min_shared: int) -> DataFrame:
+    """``n_shared`` and ``similarity`` of the given pairs by their prolific raters alone."""
+    own = places.rows.where(F.size("members") >= min_shared).select("place_id", "size", "members")
+    for side in (own, own.toDF("other_place_id", "other_size", "other_members")):
+        pairs = join_salted(pairs, side, side.columns[0])
+    similarity = cosine(F.col("n_shared"), F.col("size"), F.col("other_size")).alias("similarity")
+    counted = pairs.withColumn("n_shared", F.size(F.array_intersect("members", "other_members")).cast("bigint"))
+    return counted.where(F.col("n_shared") >= min_shared).select("place_id", "other_place_id", "n_shared", similarity)
+
+
 def _rivals_with_long_lists(listed: DataFrame, best: DataFrame, k: int, min_shared: int) -> DataFrame:
     """The best pairs by prolific raters alone in which at least one place has too many for the set search.
 
@@ -139,14 +171,16 @@ def _rivals_with_long_lists(listed: DataFrame, best: DataFrame, k: int, min_shar
 
 
 def _merged(best: DataFrame, more: DataFrame, k: int) -> DataFrame:
+    return _most_similar(_fullest(best.union(more)), k)
+
+
+def _fullest(pairs: DataFrame) -> DataFrame:
     """A pair that two searches found has its true overlap in the one that counted all users."""
-    either = best.union(more).groupBy("place_id", "other_place_id")
-    return _most_similar(either.agg(F.max("n_shared").alias("n_shared"), F.max("similarity").alias("similarity")), k)
+    figures = (F.max(name).alias(name) for name in ("n_shared", "similarity"))
+    return pairs.groupBy("place_id", "other_place_id").agg(*figures)
 
 
 def _most_similar(pairs: DataFrame, k: int) -> DataFrame:
-    # This orders as ``F.round`` would, which goes through a decimal for every row.
-    rounded = F.floor(F.col("similarity") * 10**SIMILARITY_DECIMALS + 0.5)
     narrow = pairs.select("place_id", "other_place_id", "n_shared", "similarity")
-    ranked = top_per_group(narrow, ["place_id"], [rounded.desc(), "other_place_id"], k)
+    ranked = top_per_group(narrow, ["place_id"], [rounded_similarity().desc(), "other_place_id"], k)
     return ranked.select("place_id", "rank", "other_place_id", "n_shared", "similarity")

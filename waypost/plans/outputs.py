@@ -15,6 +15,7 @@ from waypost.schemas import (
     LISTING_KEY,
     LISTING_STATES,
     LONG,
+    PLACE_HISTORY,
     PLACES,
     RATING_VALUES,
     RATINGS,
@@ -24,6 +25,7 @@ from waypost.schemas import (
     record,
 )
 from waypost.sources.daily import DailyTable
+from waypost.sources.dashboard import Dashboard
 from waypost.sources.lists import ListStore
 from waypost.sources.models import ModelStore
 from waypost.sources.report import ReportStore
@@ -51,6 +53,7 @@ class Outputs:
         self.analytics = ReportStore(spark, self.path("analytics"))
         self.model = ModelStore(spark, self.path("model"))
         self.recommendations = ListStore(spark, self.path("recommendations"))
+        self.dashboard = Dashboard(spark, self.path("dashboard"))
 
         self.places_csv = Table(spark, self.path("places_csv"), PLACES, CSV)
         self.users_csv = Table(spark, self.path("users_csv"), TRAVELLERS, CSV)
@@ -58,6 +61,7 @@ class Outputs:
 
         self.place_problems = Table(spark, self.path("place_problems"), record(place_id=LONG, problem=TEXT))
         self.listing_states = KeyedTable(spark, self.path("listing_states"), LISTING_STATES, LISTING_KEY)
+        self.place_history = Table(spark, self.path("place_history"), PLACE_HISTORY)
         self.district_counts = Table(spark, self.path("district_counts"), TYPE_COUNTS)
         self.ingested_ratings = ScreenedTable(spark, self.path("ingested_ratings"), INGESTED_RATINGS)
         self.screened_ratings = ScreenedTable(spark, self.path("screened_ratings"), SCREENED_RATINGS)

@@ -77,10 +77,12 @@ def _cluster_entries(profiles: Profiles, n_clusters: int) -> DataFrame:
     names = CLUSTERED_DISTRICTS.elementType.names
     values = [F.col("district"), F.col("cluster_id"), profile, F.col("cluster_label")]
     record = F.struct(*(value.alias(name) for name, value in zip(names, values)), *profiles.count_columns(names))
+    fields = F.lit(profiles.count_names(names)).cast("array<string>").alias("field")
     clustered = cluster_districts(profiles, n_clusters).withColumn("record", record)
-    return clustered.selectExpr(
+    entries = clustered.selectExpr(
         "district AS label", "cluster_label AS detail", "total AS n", "cluster_id", "record", "training_cost"
     )
+    return entries.withColumn("type_fields", F.arrays_zip(profiles.type_array().alias("Type"), fields))
 
 
 def _headlines(document: DataFrame) -> Headlines:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waypost.operators import repair
 from waypost.operators.rating_stats import daily_arrivals
 from waypost.operators.validation import daily_status_counts
-from waypost.plans import ingest, merge, quality
+from waypost.plans import history, ingest, merge, quality
 from waypost.plans.outputs import Outputs
 from waypost.queries import sql_parts as sql
 from waypost.schemas import LISTING_COLUMNS, PLACES
@@ -180,6 +180,37 @@ FULL JOIN (SELECT district, count(*) AS earlier_total FROM places GROUP BY 1) US
 """
 
 
+def place_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every listing's dated versions from the change feed, with how it was rated under each."""
+    outputs = Outputs.fresh(spark, "place-history")
+    history.write_place_history(*read_tables(spark, data_dir, "places", "place_updates", "ratings"), outputs)
+    return outputs.place_history.read()
+
+
+PLACE_HISTORY_SQL = f"""
+WITH updates AS (
+    SELECT [place_name, address] AS listing, place_type, grade, district, coalesce(is_closed, false) AS is_closed,
+           changed_at AS valid_from
+    FROM {sql.cleaned("place_updates")}
+    QUALIFY row_number() OVER (PARTITION BY place_name, address, changed_at ORDER BY update_id DESC) = 1
+), stored AS (SELECT *, [place_name, address] AS listing FROM places), states AS (
+    SELECT place_id, updates.* FROM updates LEFT JOIN stored USING (listing)
+    UNION ALL SELECT place_id, listing, place_type, grade, district, false, NULL FROM stored
+), starts AS (
+    SELECT *, [place_type, grade, district, is_closed::VARCHAR] AS state FROM states
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY place_id, listing ORDER BY valid_from NULLS FIRST)
+), versions AS (
+    SELECT place_id, listing[1] AS place_name, listing[2] AS address, (row_number() OVER history)::INT AS version,
+           place_type, grade, district, is_closed, valid_from, lead(valid_from) OVER history AS valid_to
+    FROM starts WINDOW history AS (PARTITION BY place_id, listing ORDER BY valid_from NULLS FIRST)
+)
+SELECT versions.*, count(rating) AS n_ratings, avg(rating) AS mean_rating
+FROM versions LEFT JOIN {sql.VALID_RATINGS} rated ON rated.place_id = versions.place_id
+     AND rated_at >= coalesce(valid_from, '-infinity') AND rated_at < coalesce(valid_to, 'infinity')
+GROUP BY ALL
+"""
+
+
 def upsert_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's current rating of each place, merging one monthly delivery after another."""
     outputs = Outputs.fresh(spark, "current-ratings")

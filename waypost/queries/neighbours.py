@@ -15,18 +15,10 @@ def similar_places_by_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SIMILAR_PLACES_BY_RATINGS_SQL = f"""
-WITH raters AS (
-    SELECT *, count(*) OVER (PARTITION BY place_id) AS n
-    FROM (SELECT DISTINCT user_id, place_id FROM {sql.VALID_RATINGS})
-), pairs AS (
-    SELECT a.place_id, b.place_id AS other_place_id, count(*) AS n_shared, count(*) / sqrt(a.n * b.n) AS similarity
-    FROM raters a JOIN raters b ON a.user_id = b.user_id AND a.place_id <> b.place_id
-    GROUP BY a.place_id, b.place_id, a.n, b.n HAVING count(*) >= 2
-)
 SELECT place_id,
        row_number() OVER (PARTITION BY place_id ORDER BY round(similarity, 9) DESC, other_place_id)::INT AS rank,
        other_place_id, n_shared, similarity
-FROM pairs QUALIFY rank <= 10
+FROM {sql.RATER_OVERLAPS} QUALIFY rank <= 10
 """
 
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypost.operators import serving
+from waypost.operators import reasons, serving
+from waypost.plans import merge, release
 from waypost.plans.outputs import Outputs
 from waypost.plans.recommend import publish_candidates
 from waypost.queries import sql_parts as sql
+from waypost.queries.loading import UPSERT_PLACES_SQL
 from waypost.sources.tables import read_table, read_tables
+from waypost.workspace import side_by_side
 
 
 def publish_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +27,31 @@ FROM {sql.LIST_ENTRIES} LEFT JOIN places USING (place_id)
 """
 
 
+def republish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboard before and after the registry's changes, and count what its fixed paths then hold."""
+    outputs = Outputs.fresh(spark, "dashboard")
+    places, updates, candidates = read_tables(spark, data_dir, "places", "place_updates", "candidate_scores")
+    outputs.places.replace(places)
+    side_by_side(
+        spark,
+        lambda: release.publish_release(places, candidates, outputs),
+        lambda: merge.merge_place_updates(updates, outputs),
+    )
+    release.publish_release(outputs.places.read(), candidates, outputs)
+    return release.released_counts(outputs)
+
+
+REPUBLISH_DASHBOARD_SQL = f"""
+WITH merged AS (SELECT place_id, district, [place_type] AS kind FROM ({UPSERT_PLACES_SQL})), cells AS (
+    SELECT district, kind, count(DISTINCT place_id) AS n_places, count(rank) AS n_entries
+    FROM merged LEFT JOIN {sql.LIST_ENTRIES} USING (place_id) GROUP BY district, kind
+)
+SELECT district, kind[1] AS place_type, coalesce(n_places, 0) AS n_places, coalesce(n_entries, 0) AS n_entries
+FROM (SELECT * FROM (SELECT DISTINCT district FROM cells), (SELECT DISTINCT kind FROM cells))
+LEFT JOIN cells USING (district, kind)
+"""
+
+
 def lookup_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a request for every traveller from the stored lists, with a clear not-found outcome."""
     store = Outputs.fresh(spark, "lookup-lists").recommendations
@@ -62,6 +90,25 @@ FROM {sql.LIST_ENTRIES} LEFT JOIN places USING (place_id)
 """
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every served entry its reason: the user's liked place whose raters overlap most with the listed one's."""
+    return reasons.explain_entries(_entries(spark, data_dir), *read_tables(spark, data_dir, "ratings", "places"))
+
+
+EXPLAIN_RECOMMENDATIONS_SQL = f"""
+WITH likes AS (
+    SELECT DISTINCT user_id, place_id AS other_place_id, place_name
+    FROM {sql.VALID_RATINGS} JOIN places USING (place_id) WHERE rating >= 4
+), reasons AS (
+    SELECT user_id, rank, other_place_id AS reason_place_id, place_name AS reason_name, n_shared, similarity
+    FROM {sql.LIST_ENTRIES} JOIN likes USING (user_id) JOIN {sql.RATER_OVERLAPS} USING (place_id, other_place_id)
+    QUALIFY row_number() OVER (PARTITION BY user_id, rank ORDER BY round(similarity, 9) DESC, other_place_id) = 1
+)
+SELECT user_id, rank, place_id, reason_place_id, reason_name, n_shared, similarity
+FROM {sql.LIST_ENTRIES} LEFT JOIN reasons USING (user_id, rank)
+"""
+
+
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every traveller ten places, filling short lists with popular ones at home, then anywhere."""
     travellers, ratings, places = read_tables(spark, data_dir, "travellers", "ratings", "places")

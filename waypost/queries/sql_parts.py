@@ -6,6 +6,16 @@ from waypost.functions.listings import STANDARD_KEYWORDS
 
 VALID_RATINGS = "(SELECT * FROM ratings WHERE user_id IS NOT NULL AND place_id IS NOT NULL AND rating BETWEEN 1 AND 5)"
 
+RATER_OVERLAPS = f"""(
+    WITH raters AS (
+        SELECT *, count(*) OVER (PARTITION BY place_id) AS n
+        FROM (SELECT DISTINCT user_id, place_id FROM {VALID_RATINGS})
+    )
+    SELECT a.place_id, b.place_id AS other_place_id, count(*) AS n_shared, count(*) / sqrt(a.n * b.n) AS similarity
+    FROM raters a JOIN raters b ON a.user_id = b.user_id AND a.place_id <> b.place_id
+    GROUP BY a.place_id, b.place_id, a.n, b.n HAVING count(*) >= 2
+)"""
+
 IS_TIMELY = "received_at <= rated_at + INTERVAL 168 HOUR"
 
 TAG_USES = """(

@@ -43,6 +43,20 @@ DISTRICTS = record(district=TEXT, province=TEXT)
 TAG_RULES = record(rule_id=LONG, keyword=TEXT, tag=TEXT)
 LIST_ENTRIES = record(user_id=LONG, rank=INT, place_id=LONG, pred_rating=DOUBLE)
 TYPE_COUNTS = record(district=TEXT, place_type=TEXT, n_places=LONG, grade_a_count=LONG)
+PLACE_HISTORY = record(
+    place_id=LONG,
+    place_name=TEXT,
+    address=TEXT,
+    version=INT,
+    place_type=TEXT,
+    grade=TEXT,
+    district=TEXT,
+    is_closed=BOOLEAN,
+    valid_from=TIME,
+    valid_to=TIME,
+    n_ratings=LONG,
+    mean_rating=DOUBLE,
+)
 
 INPUT_TABLES = {
     "raw_places": LISTINGS,

@@ -34,6 +34,16 @@ class Folder:
         """The full paths inside the folder that match a glob."""
         return [status.getPath().toString() for status in self._glob(pattern) or ()]
 
+    def names(self, pattern: str) -> list[str]:
+        """The last part of each path that matches a glob."""
+        return [path.rsplit("/", 1)[-1] for path in self.matches(pattern)]
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder inside this one another name; fail if that is taken."""
+        old, new = (self._to_path(f"{self.path}/{each}") for each in (name, new_name))
+        if self._system.exists(new) or not self._system.rename(old, new):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
+
     def make_folder(self, name: str) -> None:
         """Create a folder inside this one, unless it is there already."""
         self._system.mkdirs(self._to_path(f"{self.path}/{name}"))

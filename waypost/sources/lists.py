@@ -14,6 +14,7 @@ from waypost.workspace import shuffle_partitions
 PUBLISHED_NAMES = {"place_name": "Name", "place_type": "Type", "city": "City", "district": "District", "tags": "Tags"}
 
 ENTRIES = records(place_id=LONG, **dict.fromkeys(PUBLISHED_NAMES.values(), TEXT), pred_rating=DOUBLE)
+USER_LISTS = record(user_id=LONG, recommendations=ENTRIES)
 LISTS = record(user_id=LONG, recommendations=ENTRIES, buckets=INT, bucket=INT)
 
 
@@ -32,13 +33,7 @@ class ListStore(Table):
 
         The buckets are the partitions that grouping by user makes anyway, so they cost no shuffle.
         """
-        details = (
-            (F.col(own) if own in entries.columns else F.lit(None).cast(TEXT)).alias(published)
-            for own, published in PUBLISHED_NAMES.items()
-        )
-        entry = F.struct("place_id", *details, "pred_rating")
-        lists = entries.groupBy("user_id").agg(in_rank_order(entry).alias("recommendations"))
-        lists = lists.withColumn("buckets", F.lit(shuffle_partitions(self.spark)))
+        lists = user_lists(entries).withColumn("buckets", F.lit(shuffle_partitions(self.spark)))
         lists = lists.withColumn("bucket", _bucket(F.col("user_id")))
         served = Observation()
         self.replace(lists.observe(served, F.count("*").alias("users")), label, partition_by=["buckets", "bucket"])
@@ -46,12 +41,7 @@ class ListStore(Table):
 
     def entries(self) -> DataFrame:
         """All lists, one row per entry, under the library's own column names."""
-        return (
-            self.read()
-            .selectExpr("user_id", "posexplode(recommendations) AS (position, entry)")
-            .selectExpr("user_id", "position + 1 AS rank", "entry.*")
-            .withColumnsRenamed({published: own for own, published in PUBLISHED_NAMES.items()})
-        )
+        return flatten_lists(self.read())
 
     def lookup(self, user_id: int) -> list[Row]:
         """One user's list. Raises ``MissingTable`` if nothing is published, else ``UnknownUser``."""
@@ -77,5 +67,24 @@ class ListStore(Table):
         )
 
 
+def user_lists(entries: DataFrame) -> DataFrame:
+    """``USER_LISTS`` from ranked entries. Details that they lack are null."""
+    details = (
+        (F.col(own) if own in entries.columns else F.lit(None).cast(TEXT)).alias(published)
+        for own, published in PUBLISHED_NAMES.items()
+    )
+    entry = F.struct("place_id", *details, "pred_rating")
+    return entries.groupBy("user_id").agg(in_rank_order(entry).alias("recommendations"))
+
+
+def flatten_lists(lists: DataFrame) -> DataFrame:
+    """The ranked entries of ``USER_LISTS``, under the library's own column names."""
+    return (
+        lists.selectExpr("user_id", "posexplode(recommendations) AS (position, entry)")
+        .selectExpr("user_id", "position + 1 AS rank", "entry.*")
+        .withColumnsRenamed({published: own for own, published in PUBLISHED_NAMES.items()})
+    )
+
+
 def _bucket(user_id: Column) -> Column:
     return F.pmod(F.hash(user_id), F.col("buckets"))

@@ -25,13 +25,15 @@ SECTIONS = {
 ENTRY_COLUMNS = {"label": TEXT, "detail": TEXT, "n": LONG, "grade_a_count": LONG}
 
 CLUSTERED_DISTRICTS = records(District=TEXT, prediction=INT, profile=records(Type=TEXT, count=LONG), cluster_label=TEXT)
+# Which field of a district's record counts each type: its own name, unless that is null or taken.
+TYPE_FIELDS = records(Type=TEXT, field=TEXT)
 DOCUMENT = record(
     n_places=LONG,
     **{
         section: records(**{name: ENTRY_COLUMNS[column] for column, name in fields.items()})
         for section, fields in SECTIONS.items()
     },
-    clusters=record(labels=TEXT_MAP, training_cost=DOUBLE, districts=CLUSTERED_DISTRICTS),
+    clusters=record(labels=TEXT_MAP, training_cost=DOUBLE, districts=CLUSTERED_DISTRICTS, type_fields=TYPE_FIELDS),
 )
 
 
@@ -45,22 +47,8 @@ class ReportStore(Table):
         super().__init__(spark, path, DOCUMENT, JSON)
 
     def publish(self, entries: DataFrame, label: str = "") -> None:
-        """Replace the document.
-
-        ``entries`` have a ``section`` and the ``ENTRY_COLUMNS``. Those of the section 'clusters'
-        add ``cluster_id``, ``training_cost`` and the ``record`` to publish.
-        """
-        labels = "collect_set(struct(string(cluster_id), detail)) FILTER (WHERE section = 'clusters')"
-        document = entries.agg(
-            F.expr("max(n) FILTER (WHERE section = 'n_places') AS n_places"),
-            *(_listed(section, _published(fields)).alias(section) for section, fields in SECTIONS.items()),
-            F.struct(
-                F.expr(f"map_from_entries(sort_array({labels})) AS labels"),
-                F.max("training_cost").alias("training_cost"),
-                _listed("clusters", F.col("record")).alias("districts"),
-            ).alias("clusters"),
-        )
-        self.replace(document, label)
+        """Replace the document with the ``analytics_document`` of ``entries``."""
+        self.replace(analytics_document(entries), label)
 
     def entries(self) -> DataFrame:
         """The document's counts as flat rows of ``section`` and the ``ENTRY_COLUMNS``."""
@@ -68,6 +56,25 @@ class ReportStore(Table):
         return self.read().select(F.inline(F.concat(*lists))).dropna(subset="n")
 
 
+def analytics_document(entries: DataFrame) -> DataFrame:
+    """The document as one row.
+
+    ``entries`` have a ``section`` and the ``ENTRY_COLUMNS``. Those of the section 'clusters'
+    add ``cluster_id``, ``training_cost``, ``type_fields`` and the ``record`` to publish.
+    """
+    labels = "collect_set(struct(string(cluster_id), detail)) FILTER (WHERE section = 'clusters')"
+    return entries.agg(
+        F.expr("max(n) FILTER (WHERE section = 'n_places') AS n_places"),
+        *(_listed(section, _published(fields)).alias(section) for section, fields in SECTIONS.items()),
+        F.struct(
+            F.expr(f"map_from_entries(sort_array({labels})) AS labels"),
+            F.max("training_cost").alias("training_cost"),
+            _listed("clusters", F.col("record")).alias("districts"),
+            F.coalesce(F.first("type_fields", ignorenulls=True), F.array()).alias("type_fields"),
+        ).alias("clusters"),
+    )
+
+
 def _published(fields: dict[str, str]) -> Column:
     return F.struct(*(F.col(column).alias(name) for column, name in fields.items()))
 
