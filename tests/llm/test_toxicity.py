@@ -65,3 +65,16 @@ def test_held_out_labels_are_predicted_but_never_read(spark, small_dir, tmp_path
     labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     read_corpus_table(spark, small_dir, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(toxicity_scores(spark, tmp_path), scores)
+
+
+def test_the_repeats_of_a_drawn_row_do_not_swell_the_sample(spark, monkeypatch):
+    sizes = []
+
+    def note_sizes(positives, unlabelled, prior, n_features):
+        sizes.extend([positives.size, unlabelled.size])
+        return [0.0] * n_features, 0.0
+
+    monkeypatch.setattr("waypost.llm.toxicity.fit_non_negative_pu", note_sizes)
+    docs = spark.range(3_000).selectExpr("if(id < 20, id, NULL) AS doc_id", "'one text for all' AS text")
+    train_toxicity_model(docs, docs.where("doc_id < 5"), prior=0.2)
+    assert sizes == [5, 21]

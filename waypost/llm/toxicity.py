@@ -51,8 +51,8 @@ def train_toxicity_model(
     corpus: the ``max_features`` that are most surely more frequent in the toxic examples. The weights
     are then fitted on about ``max_examples`` toxic and as many unlabelled documents at most, drawn by hash.
 
-    Null texts are empty, null ids are never toxic, and repeated documents count again. Without a toxic
-    example, or with a prior of 0, every score is practically 0.
+    Null texts are empty and null ids are never toxic. Rows with the same id and text count again in choosing the
+    features, but are one example. Without a toxic example, or with a prior of 0, every score is practically 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must lie between 0 and 1")
@@ -144,6 +144,7 @@ def _draw_examples(marked: DataFrame, features: pd.Index, toxic_rate: float, rat
     draw = F.pmod(row_key(), F.lit(2**52)) / 2**52
     roles = {"is_positive": F.col("is_toxic") & (draw < toxic_rate), "is_unlabelled": draw < rate}
     drawn = marked.withColumns(roles).where("is_positive OR is_unlabelled")
-    rows = drawn.select(draw.alias("draw"), *roles, features_of(whole_text()).alias("features")).toArrow()
-    rows = rows.sort_by("draw")
+    rows = drawn.select(draw.alias("draw"), *roles, features_of(whole_text()).alias("features"))
+    # The repeats of a row share its draw, so all of them would come along, however many they are.
+    rows = rows.distinct().toArrow().sort_by("draw")
     return tuple(Examples.of(rows.filter(rows[role])["features"].combine_chunks()) for role in roles)
