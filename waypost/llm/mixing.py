@@ -11,38 +11,40 @@ worked out from the weights alone, and every block finds its slot by arithmetic
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.llm.columns import unused_name
-from waypost.operators.joins import broadcast_if_few
+from waypost.llm.deadlines import BLOCKS_PER_TASK, earliest_deadline_first
+from waypost.operators.joins import broadcast_if_few, join_null_safe, join_salted
 from waypost.operators.ranking import number_rows
-from waypost.workspace import pin, pin_counted
+from waypost.workspace import partitions_for, pin, pin_counted, pin_measured
 
 # The weights by source. All sources that are not named, the null source among them, share the weight of None.
 Weights = Mapping[str | None, int]
 
-MAX_PERIOD = 4096
+MAX_SOURCES = 4096
 BLOCK_SIZE = 4
+# A source's turns are listed in runs of this length, so that a heavy one is spread over the tasks.
+TURNS_PER_RUN = 64
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5, block_size: int = BLOCK_SIZE) -> Weights:
     """Weights that follow the sizes of the sources raised to ``exponent``, but ask no source for more than it has.
 
     Below 1 the exponent holds the large sources back. Sources too small for a share of their own are
-    pooled under None, so at most ``MAX_PERIOD`` sizes are collected however many sources there are.
+    pooled under None, so at most ``MAX_SOURCES`` sizes are collected however many sources there are.
     """
     sizes = pin(docs.groupBy("source").count())
     n_docs = sizes.agg(F.sum("count")).first()[0] or 0
-    stream = F.when(F.col("count") * MAX_PERIOD > n_docs, F.col("source"))
+    stream = F.when(F.col("count") * MAX_SOURCES > n_docs, F.col("source"))
     blocks = {name: math.ceil(size / block_size) for name, size in sizes.groupBy(stream).sum("count").collect()}
     scale = sum(blocks.values()) / (math.fsum(n**exponent for n in blocks.values()) or 1)
-    quotas = {name: min(n, math.ceil(scale * n**exponent)) for name, n in blocks.items()}
-    n_periods = math.ceil(sum(quotas.values()) / MAX_PERIOD)
-    return {name: quota // n_periods for name, quota in quotas.items() if quota >= n_periods}
+    return {name: min(n, math.ceil(scale * n**exponent)) for name, n in blocks.items()}
 
 
 def schedule_sources(docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE, seed: int = 42) -> DataFrame:
@@ -56,34 +58,35 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_size: int = BLOCK_
     Equal deadlines go to the alphabetically first source, None first. A source without a weight gets
     nulls and is not in the mixture; a weight without documents is left out and the others grow in
     proportion. A source's last block may be short. Repeated rows and null ids count as documents, and
-    texts and other columns are not read.
+    texts and other columns are not read. The work on the period grows with the sum of the weights.
     """
-    if not all(isinstance(n, int) and n >= 0 for n in weights.values()) or sum(weights.values()) > MAX_PERIOD:
-        raise ValueError(f"weights must be whole numbers from 0 that sum to at most {MAX_PERIOD}")
-    names = [None, *sorted(name for name in weights if name is not None)]
-    stream = F.coalesce(F.array_position(F.lit(names[1:]).cast("array<string>"), F.col("source")), F.lit(0))
-    rows = docs.select("doc_id", "source", stream.alias("stream"))
+    shares = _as_table(docs.sparkSession, weights).withColumn("stream", F.col("source"))
+    rows = join_salted(docs.select("doc_id", "source"), shares.drop("share"), "source", "left", source=docs)
     shuffled = number_rows(rows, ["stream", F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "source"], "number").rows
 
-    extents = shuffled.groupBy("stream").agg(F.min("number"), F.count("*")).collect()
-    streams = [(n, first, size, weights[names[n]]) for n, first, size in sorted(extents) if weights.get(names[n])]
-    period = sum(share for *_, share in streams) or 1
-    turns = F.broadcast(pin(_one_period(docs.sparkSession, streams, period, block_size)))
-    return (
-        shuffled.join(turns, "stream", "left")
-        .withColumn("block", F.expr(f"(number - first) DIV {block_size}"))
-        .withColumn("slot", _slot_of("block", period))
-        .selectExpr(
-            "doc_id",
-            "source",
-            f"share / {period} AS weight",
-            "block",
-            f"block * {period} DIV share AS release",
-            f"((block + 1) * {period} + share - 1) DIV share AS deadline",
-            "slot",
-            f"slot * {block_size} + (number - first) % {block_size} AS position",
-            "coalesce(slot < horizon, false) AS in_mixture",
-        )
+    extents = shuffled.groupBy("stream").agg(F.min("number").alias("first"), F.count("*").alias("size"))
+    weighted = join_null_safe(extents, shares.where("share > 0").drop("source"), ["stream"])
+    streams, measured = pin_measured(weighted, n_streams=F.count("*"), period=F.sum("share"))
+    period = measured["period"] or 1
+    turns = pin(_one_period(streams, period))
+
+    def with_slot(blocks: DataFrame, block: str) -> DataFrame:
+        keyed = blocks.withColumn("block", F.expr(block)).withColumn("turn", F.expr("block % share"))
+        found = join_salted(keyed, turns, ["first", "turn"], "left", n_table=period)
+        return found.withColumn("slot", F.expr(f"block DIV share * {period} + slot"))
+
+    horizon = with_slot(streams, f"(size + {block_size} - 1) DIV {block_size}").agg(F.min("slot")).first()[0] or 0
+    placed = join_salted(shuffled, streams, "stream", "left", shuffled, null_safe=True, n_table=measured["n_streams"])
+    return with_slot(placed, f"(number - first) DIV {block_size}").selectExpr(
+        "doc_id",
+        "source",
+        f"share / {period} AS weight",
+        "block",
+        f"block * {period} DIV share AS release",
+        f"((block + 1) * {period} + share - 1) DIV share AS deadline",
+        "slot",
+        f"slot * {block_size} + (number - first) % {block_size} AS position",
+        f"coalesce(slot < {horizon}, false) AS in_mixture",
     )
 
 
@@ -99,43 +102,26 @@ def mix_sources(docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE,
     return docs.join(broadcast_if_few(*places), identity == F.col(key)).orderBy(position).drop(key, position)
 
 
-def _slot_of(block: str, period: int) -> Column:
-    return F.expr(f"{block} DIV share * {period} + slots[int({block} % share)]")
+def _as_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """Each ``source`` with its ``share``."""
+    if not all(isinstance(n, int) and n >= 0 for n in weights.values()):
+        raise ValueError("weights must be whole numbers from 0")
+    listed = F.lit(json.dumps([{"source": name, "share": int(n)} for name, n in weights.items()]))
+    shares = F.from_json(listed, "array<struct<source: string, share: bigint>>")
+    return spark.range(1, numPartitions=1).select(F.inline(shares))
 
 
-def _one_period(spark: SparkSession, streams: list[tuple[int, ...]], period: int, block_size: int) -> DataFrame:
-    """Each ``stream``, ``first``, ``size`` and ``share``, with its ``slots`` in a period and the ``horizon``."""
-    listed = F.from_json(F.lit(str([list(stream) for stream in streams])), "array<array<bigint>>")
-    given = spark.range(1, numPartitions=1).select(listed.alias("streams"))
-    winners = _earliest_deadline_first(F.transform("streams", lambda stream: stream[3]), period)
-    return (
-        given.select("streams", F.posexplode(winners).alias("slot", "winner"))
-        .select("slot", F.get("streams", "winner").alias("of"))
-        .groupBy(*(F.col("of")[i].alias(name) for i, name in enumerate(["stream", "first", "size", "share"])))
-        .agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-        .withColumn("n_blocks", F.expr(f"(size + {block_size} - 1) DIV {block_size}"))
-        .withColumn("horizon", F.min(_slot_of("n_blocks", period)).over(Window.partitionBy()))
+def _one_period(streams: DataFrame, period: int) -> DataFrame:
+    """The ``slot`` of each ``turn`` that a stream has in a period. The number of its ``first`` row names the stream."""
+    turns = (
+        streams.selectExpr("first", "share", f"explode(sequence(0, share - 1, {TURNS_PER_RUN})) AS run")
+        .repartition(partitions_for(streams.sparkSession, period, BLOCKS_PER_TASK), "first", "run")
+        .selectExpr("first", "share", f"explode(sequence(run, least(run + {TURNS_PER_RUN}, share) - 1)) AS turn")
+        .selectExpr(
+            "first",
+            "turn",
+            f"turn * {period} DIV share AS release",
+            f"((turn + 1) * {period} + share - 1) DIV share AS deadline",
+        )
     )
-
-
-def _earliest_deadline_first(shares: Column, period: int) -> Column:
-    """For each slot of a period, the index of the share that gets it."""
-
-    def give_slot(state: Column, slot: Column) -> Column:
-        def bid(queue: Column, index: Column) -> Column:
-            is_released = F.floor(queue["placed"] * period / queue["share"]) <= slot
-            deadline = F.ceil((queue["placed"] + 1) * period / queue["share"])
-            return F.when(is_released, F.struct(deadline.alias("deadline"), index.alias("index")))
-
-        def advance(winner: Column) -> Column:
-            queues = F.transform(
-                state["queues"], lambda queue, i: queue.withField("placed", queue["placed"] + (i == winner).cast("int"))
-            )
-            return F.struct(queues.alias("queues"), F.array_append(state["winners"], winner).alias("winners"))
-
-        # Mapping over a one-element array finds the winner once, not once for each of its uses.
-        return F.transform(F.array(F.array_min(F.transform(state["queues"], bid))["index"]), advance)[0]
-
-    queues = F.transform(shares, lambda share: F.struct(share.alias("share"), F.lit(0).alias("placed")))
-    start = F.struct(queues.alias("queues"), F.array().cast("array<int>").alias("winners"))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, give_slot)["winners"]
+    return earliest_deadline_first(turns, ["first", "turn"]).select("first", "turn", "slot")
