@@ -46,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources by the square roots of their sizes, and drop what a large one has beyond its weight.
 
-    Null and very small sources are mixed in as one.
+    Every source has a weight of its own, however small it is. Documents without a source count as one source.
     """
     return mixing.mix_sources(docs, mixing.tempered_weights(docs))
 

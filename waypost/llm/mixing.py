@@ -24,27 +24,26 @@ from waypost.operators.joins import broadcast_if_few, join_null_safe, join_salte
 from waypost.operators.ranking import number_rows
 from waypost.workspace import partitions_for, pin, pin_counted, pin_measured
 
-# The weights by source. All sources that are not named, the null source among them, share the weight of None.
-Weights = Mapping[str | None, int]
+# The weights by source, or a table with one row for each ``source`` and its ``share``. All sources that are not
+# named, the null source among them, share the weight of None.
+Weights = Mapping[str | None, int] | DataFrame
 
-MAX_SOURCES = 4096
 BLOCK_SIZE = 4
 # A source's turns are listed in runs of this length, so that a heavy one is spread over the tasks.
 TURNS_PER_RUN = 64
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, block_size: int = BLOCK_SIZE) -> Weights:
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Weights that follow the sizes of the sources raised to ``exponent``, but ask no source for more than it has.
 
-    Below 1 the exponent holds the large sources back. Sources too small for a share of their own are
-    pooled under None, so at most ``MAX_SOURCES`` sizes are collected however many sources there are.
+    Below 1 the exponent holds the large sources back. Every ``source``, the null one included, gets a
+    ``share`` of its own: its quota of blocks, which is at least one however many sources there are.
     """
-    sizes = pin(docs.groupBy("source").count())
-    n_docs = sizes.agg(F.sum("count")).first()[0] or 0
-    stream = F.when(F.col("count") * MAX_SOURCES > n_docs, F.col("source"))
-    blocks = {name: math.ceil(size / block_size) for name, size in sizes.groupBy(stream).sum("count").collect()}
-    scale = sum(blocks.values()) / (math.fsum(n**exponent for n in blocks.values()) or 1)
-    return {name: min(n, math.ceil(scale * n**exponent)) for name, n in blocks.items()}
+    sizes = pin(docs.groupBy("source").agg(F.ceil(F.count("*") / block_size).alias("n_blocks")))
+    # However many sources hold n blocks in all, they have fewer than sqrt(2n) different sizes.
+    tally = sizes.groupBy("n_blocks").count().collect()
+    scale = sum(n * times for n, times in tally) / (math.fsum(n**exponent * times for n, times in tally) or 1)
+    return sizes.select("source", F.least("n_blocks", F.ceil(scale * F.pow("n_blocks", exponent))).alias("share"))
 
 
 def schedule_sources(docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE, seed: int = 42) -> DataFrame:
@@ -104,6 +103,11 @@ def mix_sources(docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE,
 
 def _as_table(spark: SparkSession, weights: Weights) -> DataFrame:
     """Each ``source`` with its ``share``."""
+    if isinstance(weights, DataFrame):
+        sound = F.count_if(F.expr("share >= 0 AND share % 1 = 0")).alias("n_sound")
+        if not weights.groupBy("source").agg(sound, F.count("*").alias("n")).where("n > 1 OR n_sound = 0").isEmpty():
+            raise ValueError("weights must be whole numbers from 0, one for each source")
+        return weights.select("source", F.col("share").cast("bigint"))
     if not all(isinstance(n, int) and n >= 0 for n in weights.values()):
         raise ValueError("weights must be whole numbers from 0")
     listed = F.lit(json.dumps([{"source": name, "share": int(n)} for name, n in weights.items()]))
