@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,16 @@ def test_toxic_documents_among_the_unlabelled_are_found_too(spark):
     assert {row.text: row.score >= 0.7 for row in scored} == expected
 
 
+def test_every_word_of_a_large_toxic_vocabulary_counts(spark):
+    # The insults are random letters, made up for the test.
+    insults = ["".join(Random(n).choices(ascii_lowercase, k=9)) for n in range(600)]
+    texts = [f"some {insult}" for insult in insults] * 8 + ["some kindness"] * 19_200
+    corpus = documents(spark, enumerate(texts))
+    model = train_toxicity_model(corpus, corpus.where("doc_id < 4800"), prior=0.2)
+    assert (model.predict(pa.array(insults)) >= 0.7).sum() == len(insults)
+    assert model.predict(pa.array(["some kindness"]))[0] < 0.3
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "words")])
     model = train_toxicity_model(docs, docs.limit(0), prior=0.1)

@@ -43,12 +43,12 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, toxic_ids: DataFrame, prior: float, max_features: int = 2048, max_examples: int = 40_000
+    docs: DataFrame, toxic_ids: DataFrame, prior: float, max_examples: int = 40_000
 ) -> ToxicityModel:
     """Learn from the ``docs`` whose ``doc_id`` is in ``toxic_ids``, against all ``docs`` as unlabelled text.
 
     ``prior`` is the share of toxic documents among all. Features are chosen from counts over the whole
-    corpus: the ``max_features`` that are most surely more frequent in the toxic examples. The weights
+    corpus: all that are surely more frequent in the toxic examples, however many they are. The weights
     are then fitted on about ``max_examples`` toxic and as many unlabelled documents at most, drawn by hash.
 
     Null texts are empty and null ids are never toxic. Rows with the same id and text count again in choosing the
@@ -63,7 +63,7 @@ def train_toxicity_model(
         n_docs, n_toxic = marked.agg(F.count("*"), F.count_if("is_toxic")).first()
         if not n_toxic or not prior:
             return ToxicityModel(pd.Index([], dtype=np.int64), np.zeros(0), NO_TOXICITY)
-        features = _telling_features(marked, n_toxic / n_docs, max_features)
+        features = _telling_features(marked, n_toxic / n_docs)
         positives, unlabelled = _draw_examples(marked, features, max_examples / n_toxic, max_examples / n_docs)
     return ToxicityModel(features, *fit_non_negative_pu(positives, unlabelled, prior, len(features)))
 
@@ -118,7 +118,7 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             is_toxic = is_toxic[len(texts) :]
 
 
-def _telling_features(marked: DataFrame, toxic_share: float, max_features: int) -> pd.Index:
+def _telling_features(marked: DataFrame, toxic_share: float) -> pd.Index:
     """The features that are held by toxic examples more often than chance allows, by a binomial test."""
     counts = (
         marked.select("is_toxic", whole_text().alias("text"))
@@ -130,8 +130,7 @@ def _telling_features(marked: DataFrame, toxic_share: float, max_features: int)
     observed_and_expected = [(n_toxic, n_all * toxic_share), (n_all - n_toxic, n_all * (1 - toxic_share))]
     evidence = sum(F.when(n > 0, n * F.log(n / expected)).otherwise(0) for n, expected in observed_and_expected)
     telling = counts.where((n_toxic > n_all * toxic_share) & (evidence >= MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "feature").limit(max_features).select("feature")
-    return pd.Index([feature for (feature,) in best.collect()], dtype=np.int64)
+    return pd.Index(np.sort(telling.select("feature").toArrow()["feature"].to_numpy()), dtype=np.int64)
 
 
 def _draw_examples(marked: DataFrame, features: pd.Index, toxic_rate: float, rate: float) -> tuple[Examples, Examples]:
