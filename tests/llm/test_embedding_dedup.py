@@ -40,9 +40,10 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     units = {}
     for row, (_, vector, label) in enumerate(rows):
         values = np.array(vector or [], float)
-        if label is not None and len(values) == LENGTH and np.isfinite(values).all() and values.any():
+        if label is not None and np.isfinite(values).all() and values.any():
             units[row] = unit(values)
-    links = [(i, j) for i, j in combinations(units, 2) if rows[i][2] == rows[j][2] and units[i] @ units[j] >= 0.98]
+    scopes = {row: (rows[row][2], len(values)) for row, values in units.items()}
+    links = [(i, j) for i, j in combinations(units, 2) if scopes[i] == scopes[j] and units[i] @ units[j] >= 0.98]
     ids, n_links = [row[0] for row in rows], Counter(chain.from_iterable(links))
     return [
         (vec_id, n_links[row], first, vec_id is not None and vec_id == first)
@@ -60,6 +61,17 @@ def test_many_planes_and_split_buckets_give_the_same_links(spark, as_if_huge, mo
     assert_same_rows(near_duplicate_vectors(embeddings(spark, hard_rows())), brute_force(hard_rows()))
 
 
+def test_vectors_of_every_length_link_with_those_of_their_own(spark):
+    random, vectors = np.random.default_rng(4), []
+    for length in (1, 3, LENGTH, LENGTH, 65, 50_000):
+        near = np.float32(random.normal(size=length) + random.normal(0, 0.05, (3, length))).tolist()
+        vectors += [*near, near[0], [-x for x in near[0]]]
+    rows = [(int(n), vectors[n], 0) for n in random.permutation(len(vectors))]
+    expected = brute_force(rows)
+    assert sum(n_links == 3 for _, n_links, *_ in expected) == 24
+    assert_same_rows(near_duplicate_vectors(embeddings(spark, rows)), expected)
+
+
 def test_estimates_are_unbiased_over_rotations():
     random = np.random.default_rng(1)
     pair = unit(np.eye(32)[:1] + [[0], [0.2]])

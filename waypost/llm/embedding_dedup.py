@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from waypost.llm.binary_codes import Quantiser
 from waypost.llm.shipping import ship_library
-from waypost.llm.vectors import as_matrix, is_comparable, usual_length
+from waypost.llm.vectors import as_matrix, is_sound
 from waypost.operators.components import connected_components
 from waypost.operators.joins import join_salted
 from waypost.operators.kernels import first_connected
@@ -30,33 +31,35 @@ MIN_PLANES = 2
 # A bucket is compared in tiles of two parts of about this size, which bounds a task's memory.
 PART_SIZE = 2048
 COMPONENTS_PER_STEP = 2**20
+# A rotation grows with the square of the length. Longer vectors get no code: each pair in a bucket gets its cosine.
+LONGEST_CODED = 4096
 LINKED = "node bigint, other bigint, n_links bigint"
 
 
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.98, miss_chance: float = 1e-6, seed: int = 42
 ) -> DataFrame:
-    """Link vectors with the same ``label`` whose cosine, in double precision, is ``threshold`` or more.
+    """Link vectors with the same ``label`` and length whose cosine, in double precision, is ``threshold`` or more.
 
     Returns for every row ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id`` (the
     smallest id that links reach) and whether it is ``kept`` for being that id. No link is below the
     threshold; one exactly at it is missed with ``miss_chance``, and closer ones more rarely.
 
-    A row links with nothing if its label is null, or its vector is null, zero, not of the table's usual
-    length, or has a null or non-finite component. Repeated rows link with each other like any copies,
+    A row links with nothing if its label is null, or its vector is null, empty or zero,
+    or has a null or non-finite component. Repeated rows link with each other like any copies,
     which are compared only once. A null id names no component and is not kept. Other columns are not read.
     """
     if not (0 < threshold < 1 and 0 < miss_chance < 1):
         raise ValueError("threshold and miss_chance must lie between 0 and 1")
     ship_library(vectors.sparkSession)
-    length = usual_length(vectors)
-    point = F.when(F.col("label").isNotNull() & is_comparable(length), F.xxhash64("label", "embedding"))
-    rows = vectors.select("vec_id", "embedding", F.xxhash64("label").alias("scope"), point.alias("point"))
+    scope = F.xxhash64("label", F.array_size("embedding"))
+    point = F.when(F.col("label").isNotNull() & is_sound(), F.xxhash64("label", "embedding"))
+    rows = vectors.select("vec_id", "embedding", scope.alias("scope"), point.alias("point"))
     with Scratch(vectors.sparkSession) as scratch:
         copies = rows.where("point IS NOT NULL").groupBy("point", "scope", "embedding")
         points = scratch.keep(copies.agg(F.count("*").alias("n_copies"), F.min("vec_id").alias("first_id")))
         largest = points.groupBy("scope").count().agg(F.max("count")).first()[0] or 1
-        matcher = _Matcher.random(length, largest, threshold, miss_chance, seed)
+        matcher = _Matcher.sized(largest, threshold, miss_chance, seed)
         tiles = _tiles(scratch.keep(matcher.with_codes(points)), scratch).groupBy("band", "bucket", "low", "high")
         found = scratch.keep(tiles.applyInArrow(lambda tile: matcher.match(tile), LINKED))
         outcomes, n_outcomes = _outcomes(points, found, scratch)
@@ -110,31 +113,29 @@ def _outcomes(points: DataFrame, found: DataFrame, scratch: Scratch) -> tuple[Da
 
 @dataclass(frozen=True)
 class _Matcher:
-    """What tasks need: the quantiser, the hyperplanes as dimensions by bands by planes, and the threshold."""
+    """What tasks need: how many bands and planes to draw for each length, their seed, and the threshold."""
 
-    quantiser: Quantiser
-    planes: np.ndarray
+    n_bands: int
+    n_planes: int
+    seed: int
     threshold: float
 
     @classmethod
-    def random(cls, length: int, largest_scope: int, threshold: float, miss_chance: float, seed: int) -> _Matcher:
+    def sized(cls, largest_scope: int, threshold: float, miss_chance: float, seed: int) -> _Matcher:
         n_planes = max(MIN_PLANES, math.ceil(math.log2(largest_scope / BUCKET_SIZE)))
         meeting_chance = (1 - math.acos(threshold) / math.pi) ** n_planes
         n_bands = math.ceil(math.log(miss_chance) / math.log1p(-meeting_chance))
-        generator = np.random.default_rng(seed)
-        quantiser = Quantiser.random(length, generator)
-        return cls(quantiser, generator.standard_normal((length, n_bands, n_planes)), threshold)
+        return cls(n_bands, n_planes, seed, threshold)
 
     def with_codes(self, points: DataFrame) -> DataFrame:
         """Add each point's ``code``, its correction ``factor`` and its bucket ``keys``, one for each band."""
 
         @F.arrow_udf("code binary, factor float, keys array<bigint>")
         def encode(embeddings: pa.Array) -> pa.Array:
-            values, norms = _with_norms(embeddings)
-            codes, factors = self.quantiser.encode(values / norms[:, None])
-            keys = (np.tensordot(values, self.planes, 1) >= 0) @ (1 << np.arange(self.planes.shape[2]))
-            columns = [pa.array(map(bytes, codes), pa.binary()), pa.array(factors), pa.array(list(keys))]
-            return pa.StructArray.from_arrays(columns, ["code", "factor", "keys"])
+            lengths = embeddings.value_lengths().to_numpy()
+            groups = [np.flatnonzero(lengths == length) for length in np.unique(lengths)]
+            encoded = pa.concat_arrays([self._encode(embeddings.take(group)) for group in groups])
+            return encoded.take(np.argsort(np.concatenate(groups)))
 
         coded = points.select("point", "scope", "embedding", "n_copies", encode("embedding").alias("coded"))
         return coded.select("*", "coded.*").drop("coded")
@@ -153,14 +154,29 @@ class _Matcher:
         points, roots = tile["point"].to_numpy(), first_connected(ends, partners, len(tile))
         return pa.table({"node": points, "other": points[roots], "n_links": n_links}).filter(n_links > 0)
 
+    def _encode(self, embeddings: pa.Array) -> pa.StructArray:
+        """The codes, factors and keys of equally long vectors."""
+        values, norms = _with_norms(embeddings)
+        quantiser, planes = _projections(self, values.shape[1])
+        codes, factors = np.zeros((len(values), 0), np.uint8), np.ones(len(values), np.float32)
+        if quantiser:
+            codes, factors = quantiser.encode(values / norms[:, None])
+        keys = (np.tensordot(values, planes, 1) >= 0) @ (1 << np.arange(self.n_planes))
+        columns = [pa.array(map(bytes, codes), pa.binary()), pa.array(factors), pa.array(list(keys))]
+        return pa.StructArray.from_arrays(columns, ["code", "factor", "keys"])
+
     def _undecided_pairs(self, tile: pa.Table, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of rows that the codes cannot rule out, and that have not met in an earlier band."""
         band, low, high = (tile[name][0].as_py() for name in ("band", "low", "high"))
         coded, queries = (np.flatnonzero(tile["part"].to_numpy() == part) for part in (low, high))
-        codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8).reshape(len(tile), -1)[coded]
-        factors = tile["factor"].to_numpy()[coded]
-        estimates = self.quantiser.estimate(codes, factors, units[queries])
-        rows, columns = np.nonzero(estimates >= self.quantiser.least_estimate(factors, self.threshold)[:, None])
+        quantiser, _ = _projections(self, units.shape[1])
+        if quantiser:
+            codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8).reshape(len(tile), -1)[coded]
+            factors = tile["factor"].to_numpy()[coded]
+            estimates = quantiser.estimate(codes, factors, units[queries])
+            rows, columns = np.nonzero(estimates >= quantiser.least_estimate(factors, self.threshold)[:, None])
+        else:
+            rows, columns = np.nonzero(np.ones((len(coded), len(queries)), bool))
         is_first = (rows < columns) | (low != high)
         left, right = coded[rows[is_first]], queries[columns[is_first]]
         for keys in as_matrix(tile["keys"]).T[:band]:
@@ -169,6 +185,14 @@ class _Matcher:
         return left, right
 
 
+@lru_cache(maxsize=8)
+def _projections(matcher: _Matcher, length: int) -> tuple[Quantiser | None, np.ndarray]:
+    """A length's quantiser, and its hyperplanes as dimensions by bands by planes. Every task draws the same ones."""
+    generator = np.random.default_rng(matcher.seed)
+    quantiser = Quantiser.random(length, generator) if length <= LONGEST_CODED else None
+    return quantiser, generator.standard_normal((length, matcher.n_bands, matcher.n_planes))
+
+
 def _with_norms(embeddings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Vectors in double precision and their lengths, scaled by powers of two so that squares cannot overflow."""
     values = as_matrix(embeddings).astype(np.float64)

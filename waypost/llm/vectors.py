@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 def usual_length(vectors: DataFrame) -> int:
     """The most common number of components of the sound embeddings; the smaller if two tie, and 1 if there are none."""
-    lengths = vectors.where(_is_sound()).groupBy(F.array_size("embedding").alias("length")).count()
+    lengths = vectors.where(is_sound()).groupBy(F.array_size("embedding").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     return commonest.length if commonest else 1
 
 
 def is_comparable(length: int) -> Column:
     """Whether ``embedding`` has this length, only finite components, and one that is not zero."""
-    return _is_sound() & (F.array_size("embedding") == length)
+    return is_sound() & (F.array_size("embedding") == length)
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -26,7 +26,8 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
 
 
-def _is_sound() -> Column:
+def is_sound() -> Column:
+    """Whether ``embedding`` has only finite components, and one that is not zero."""
     # Spark orders NaN above infinity, so the extremes show every component that is not finite.
     low, high = F.array_min("embedding"), F.array_max("embedding")
     has_no_null = F.sort_array("embedding")[0].isNotNull()
