@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from random import Random
 
 import pytest
 
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, executed_plan, frame, recorded_plans, settings
 from waypost.plans.ingest import ingest_place_files, ingest_rating_files
 from waypost.plans.outputs import Outputs
 from waypost.schemas import EXPORT_FILES, LISTING_COLUMNS, PLACES, RATING_VALUES
@@ -108,6 +109,17 @@ def test_files_read_in_blocks_by_many_tasks_give_the_records_of_the_whole_text(s
         assert_same_rows(split(lines), split(frame(spark, enumerate(texts), EXPORT_FILES)))
 
 
+def test_the_lines_of_a_file_are_sorted_only_within_blocks_even_if_a_field_spans_many(spark, tmp_path):
+    rows = [*awkward_rows(7, 200), ("Inns", "Long", 'say "hi",\n' * 3_000, "A", "d", "e", "x" * 20_000)] * 2
+    source = land(tmp_path / "in", file_1=as_csv(rows))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}), recorded_plans() as plans:
+        records = split_records(read_export_files(spark, source, PLACE_HEADER))
+        plans.append(executed_plan(records))
+        assert_same_rows(parse_listings(records), parsed(spark, as_csv(rows)))
+    line_windows = re.findall(r"windowspecdefinition\(([^()]*), order#\d+L ASC", "".join(plans))
+    assert line_windows and all(re.fullmatch(r"path#\d+, block#\d+L", keys) for keys in line_windows)
+
+
 def test_files_without_the_expected_columns_are_refused(spark, tmp_path):
     with pytest.raises(InputError, match="has the columns Type,Name"):
         ingest_place_files(land(tmp_path / "in", file_1="Type,Name\nInns,Mill\n"), Outputs(spark, tmp_path / "out"))

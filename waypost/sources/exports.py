@@ -10,12 +10,13 @@ records are spread evenly over the tasks before they are parsed, which costs far
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waypost.functions.ratings import is_on_scale
 from waypost.schemas import EXPORT_FILES, LISTING_COLUMNS, LISTINGS, RATING_VALUES
 from waypost.sources.tables import CSV_FILES, InputError, holds_csv, read_checked
+from waypost.workspace import pin
 
 # The header lines of the two kinds of export.
 PLACE_HEADER = "Type,Name,Address,Grade,District,AGA Division,PS/MC/UC"
@@ -82,25 +83,56 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
 
     Whether a line ends inside a quote depends on whether it began in one, so both cases are tried. If they
     agree, the line settles the matter. Otherwise it keeps or reverses the state, and reversals are counted.
+    Each block of a file is summed by itself for both cases, and ``_block_starts`` tells which one holds.
     """
-    in_file = Window.partitionBy("path").orderBy("block", "order")
-    so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy("path", "block").orderBy("order")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
     opens, stays = (F.concat(F.lit(start), "line").rlike(ENDS_IN_QUOTE).cast("int") for start in ("", '"'))
-    settled = F.last(F.expr("if(opens = stays, opens + reversals, NULL)"), ignorenulls=True).over(so_far)
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("n", "line")))["line"], "\n")
-    return (
+    lines = (
         lines.withColumns({"order": F.monotonically_increasing_id(), "opens": opens, "stays": stays})
-        .withColumn("n", F.row_number().over(in_file))
-        .where("n > 1")
-        .withColumn("reversals", F.count_if(F.col("opens") > F.col("stays")).over(so_far))
-        .withColumn("ends", 1 - (F.coalesce(settled, F.lit(0)) + F.col("reversals")) % 2)
-        .withColumn("number", F.sum("ends").over(so_far) - F.col("ends"))
-        .groupBy("path", "file_id", "number")
+        .withColumn("n", F.row_number().over(in_block))
+        .where("block > 0 OR n > 1")
+    )
+    ended = {f"ended_{case}": F.sum(1 - F.col(f"quoted_{case}")).over(so_far) for case in (0, 1)}
+    # Pinned, so that both uses see the files cut into the same blocks.
+    summed = pin(_with_quote_states(lines, so_far).withColumns(ended).drop("order", "opens", "stays"))
+    number = F.expr("earlier + if(start = 0, ended_0 + quoted_0, ended_1 + quoted_1)").alias("number")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "n", "line")))["line"], "\n")
+    return (
+        summed.join(_block_starts(summed), ["path", "block"])
+        .groupBy("path", "file_id", number)
         .agg(_as_record(text))
         .select("file_id", "record")
     )
 
 
+def _with_quote_states(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Add whether a quote is open after each step: ``quoted_0`` if none was before the first, else ``quoted_1``."""
+    settled = F.last(F.expr("if(opens = stays, opens + reversals, NULL)"), ignorenulls=True).over(so_far)
+    return (
+        steps.withColumn("reversals", F.count_if(F.col("opens") > F.col("stays")).over(so_far))
+        .withColumns({f"quoted_{case}": (F.coalesce(settled, F.lit(case)) + F.col("reversals")) % 2 for case in (0, 1)})
+        .drop("reversals")
+    )
+
+
+def _block_starts(summed: DataFrame) -> DataFrame:
+    """One row for each block: whether a quote is open at its ``start``, and how many records ended ``earlier``."""
+    blocks = summed.groupBy("path", "block").agg(
+        F.max_by("quoted_0", "n").alias("opens"),
+        F.max_by("quoted_1", "n").alias("stays"),
+        *(F.max(name).alias(name) for name in ("ended_0", "ended_1")),
+    )
+    in_file = Window.partitionBy("path").orderBy("block")
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
+    ended = F.expr("if(start = 0, ended_0, ended_1)")
+    return (
+        _with_quote_states(blocks, so_far)
+        .withColumn("start", F.lag("quoted_0", default=0).over(in_file))
+        .select("path", "block", "start", (F.sum(ended).over(so_far) - ended).alias("earlier"))
+    )
+
+
 def parse_listings(records: DataFrame) -> DataFrame:
     """The seven listing columns of whole records; the others keep their text in ``malformed_record``."""
     checked = records.withColumn("is_whole", F.col("record").rlike(WHOLE_LISTING))
