@@ -60,6 +60,24 @@ def test_the_beam_is_widened_until_the_recall_is_reached(spark, caplog):
     assert recall(found, brute_force(vectors, queries)) >= 0.92
 
 
+def test_many_queries_walk_once_with_the_beam_that_the_audited_ones_needed(spark, monkeypatch):
+    points = np.random.default_rng(3).normal(size=(430, 40)).astype(np.float32).tolist()
+    graph = build_neighbour_graph(embeddings(spark, enumerate(points[:400])), degree=10, iterations=1)
+    queries, searches = embeddings(spark, enumerate(points[400:], start=5000)), []
+
+    def recorded_search(graph, asking, k, beam_width, max_hops):
+        searches.append((asking.count(), beam_width))
+        return search_graph(graph, asking, k, beam_width, max_hops=1 if len(searches) == 1 else 3)
+
+    monkeypatch.setattr(graph_search, "search_graph", recorded_search)
+    monkeypatch.setattr(graph_search, "AUDITED_QUERIES", 5)
+    monkeypatch.setattr(graph_search, "REHEARSE_FROM", 20)
+    monkeypatch.setattr(graph_search, "NODES_PER_SHARD", 60)
+    found = search_to_recall(graph, queries)
+    assert searches == [(5, 200), (5, 400), (30, 400)]
+    assert_same_rows(found, brute_force(dict(enumerate(points[:400])), dict(enumerate(points[400:], start=5000))))
+
+
 def test_ties_copies_and_unusable_rows(spark):
     vectors = {n: [float(n % 5 + 1), float(n // 5)] for n in range(25)} | {n: [3.0, 2.0] for n in range(100, 400)}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 1.0, 1.0]]

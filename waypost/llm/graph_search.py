@@ -1,22 +1,29 @@
-"""Greedy search of a neighbour graph. All queries take each hop together, as one join with the graph."""
+"""Greedy search of a neighbour graph. All queries take each hop together, by joins with the graph's shards."""
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waypost.llm import graph_walks
+from waypost.llm.graph_walks import ARRIVALS, FRONTIERS, REQUESTS, VISITS, WALKS
 from waypost.llm.neighbour_graph import NeighbourGraph, links_across
+from waypost.llm.shipping import ship_library
 from waypost.llm.vectors import is_comparable
 from waypost.operators.joins import join_salted
 from waypost.operators.kernels import negated_distances, tile_winners
 from waypost.operators.ranking import top_per_group
 from waypost.operators.tiles import search_tiles
 from waypost.scratch import Scratch
-from waypost.workspace import pin
+from waypost.workspace import cached, partitions_for, pin
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +31,10 @@ RANDOM_ENTRIES = 32
 MAX_BEAM_WIDTH = 6_400
 AUDITED_QUERIES = 128
 NODES_PER_AUDIT_PART = 512
-BEAM = "array<struct<distance: double, node: bigint, vec_ids: array<bigint>>>"
+# From so many queries on, the beam is chosen on the audited ones before the others set out.
+REHEARSE_FROM = 8 * AUDITED_QUERIES
+NODES_PER_SHARD = 2**14
+BEAM_ENTRIES_PER_TASK = 2**19
 
 
 def search_graph(
@@ -42,16 +52,27 @@ def search_graph(
     """
     if not k <= min(graph.degree, beam_width - 1):
         raise ValueError("k must be at most the graph's degree, and less than beam_width")
-    with Scratch(queries.sparkSession) as scratch:
+    spark = queries.sparkSession
+    ship_library(spark)
+    n_shards = partitions_for(spark, graph.size, NODES_PER_SHARD)
+    shard_size = math.ceil(graph.size / n_shards) or 1
+    in_shards = graph.nodes.selectExpr(f"(node - 1) DIV {shard_size} AS shard", "node", "embedding", "neighbours")
+    in_shards = in_shards.repartition(n_shards, "shard").sortWithinPartitions("shard")
+    with Scratch(spark) as scratch, cached(in_shards) as shards:
+        # Only of a filled cache does Spark know the partitioning, and so refrain from shuffling it again.
+        shards.count()
         asked = scratch.keep(_asked(queries, graph))
         walks, n_walks = scratch.keep_counted(_start(asked.select("walk", "target").distinct(), graph))
+        n_tasks = partitions_for(spark, n_walks * beam_width, BEAM_ENTRIES_PER_TASK)
+        hops = _Hops(shards, n_shards, shard_size, n_tasks, beam_width)
+        visits = hops.first_visits(walks)
         for _ in range(max_hops or 2 * links_across(graph.size, graph.degree)):
-            is_walking = F.array_size("frontier") > 0
-            walks, measured = scratch.keep_measured(_hop(walks, graph, beam_width), n_walking=F.count_if(is_walking))
+            is_walking = F.array_size("fresh") > 0
+            walks, measured = scratch.keep_measured(hops.take(walks, visits), n_walking=F.count_if(is_walking))
             if not measured["n_walking"]:
                 break
-        by_row = "transform(beam, n -> transform(n.vec_ids, id -> struct(n.distance AS score, id AS vec_id)))"
-        answers = walks.selectExpr("walk", f"slice(sort_array(flatten({by_row})), 1, {2 * k}) AS found")
+            visits = hops.next_visits(walks)
+        answers = scratch.keep(_nearest_rows(walks, graph, 2 * k))
         others = F.slice(F.filter("found", lambda row: row["vec_id"] != F.col("query_id")), 1, k)
         return pin(
             join_salted(asked, answers, "walk", source=asked, n_table=n_walks)
@@ -65,15 +86,19 @@ def search_to_recall(
 ) -> DataFrame:
     """``search_graph``, repeated with twice the beam and hops for as long as its measured recall is too low.
 
+    Walks do not affect one another, so of many queries only the audited ones are repeated, and the others walk once.
     Raises a ``ValueError`` if even the widest beam is not enough, which calls for a graph of higher degree.
     """
     max_hops = 2 * links_across(graph.size, graph.degree)
+    audited = _audited(queries, graph)
+    truth = pin(_true_nearest(graph, audited, k))
+    rehearses = queries.count() >= REHEARSE_FROM
     while True:
-        found = search_graph(graph, queries, k, beam_width, max_hops)
-        recall = measure_recall(graph, queries, found, k)
+        found = search_graph(graph, audited if rehearses else queries, k, beam_width, max_hops)
+        recall = _share_found(truth, found)
         log.info("a beam of %d found %.1f%% of the nearest neighbours", beam_width, 100 * recall)
         if recall >= min_recall:
-            return found
+            return search_graph(graph, queries, k, beam_width, max_hops) if rehearses else found
         if beam_width >= MAX_BEAM_WIDTH:
             raise ValueError(f"a beam of {beam_width} reaches a recall of only {recall:.3f}")
         beam_width, max_hops = 2 * beam_width, 2 * max_hops
@@ -84,15 +109,26 @@ def measure_recall(graph: NeighbourGraph, queries: DataFrame, found: DataFrame,
 
     The ``AUDITED_QUERIES`` with the lowest hashes meet every node, in tiles, so the work is linear in the graph.
     """
+    return _share_found(_true_nearest(graph, _audited(queries, graph), k), found)
+
+
+def _audited(queries: DataFrame, graph: NeighbourGraph) -> DataFrame:
     audited = _asked(queries, graph).orderBy(F.xxhash64("query_id", "walk")).limit(AUDITED_QUERIES)
-    audited = pin(audited.selectExpr("query_id AS query", "target AS vector"))
+    return pin(audited.selectExpr("query_id AS vec_id", "target AS embedding"))
+
+
+def _true_nearest(graph: NeighbourGraph, audited: DataFrame, k: int) -> DataFrame:
+    audited = audited.selectExpr("vec_id AS query", "embedding AS vector")
     audited = audited.withColumn("part", F.expr(f"explode(sequence(0L, {graph.size // NODES_PER_AUDIT_PART}L))"))
     rows = graph.nodes.selectExpr(
         f"node DIV {NODES_PER_AUDIT_PART} AS part", "explode(vec_ids) AS item", "embedding AS vector"
     )
     scan = partial(tile_winners, scorer=negated_distances, k=k + 1, decimals=None)
     nearby = search_tiles(audited, rows, ["part"], scan).where("query != item")
-    truth = top_per_group(nearby, ["query"], [F.desc("score"), "item"], k)
+    return top_per_group(nearby, ["query"], [F.desc("score"), "item"], k)
+
+
+def _share_found(truth: DataFrame, found: DataFrame) -> float:
     hits = found.selectExpr("query_id AS query", "vec_id AS item", "1 AS hit")
     share = truth.join(hits, ["query", "item"], "left").agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
     return 1.0 if share is None else share
@@ -110,35 +146,76 @@ def _distance(one: str, other: str) -> Column:
 
 
 def _start(targets: DataFrame, graph: NeighbourGraph) -> DataFrame:
-    """Walks with an empty ``beam``, their first ``frontier`` to visit, and the nodes ``seen`` in any frontier."""
+    """``WALKS`` with an empty beam, whose ``fresh`` nodes are the first to visit. An empty graph has no walks."""
     homes = graph.nodes.selectExpr("xxhash64(embedding) AS walk", "array_append(neighbours, node) AS home")
     stride, first = max(1, graph.size // RANDOM_ENTRIES), F.pmod("walk", max(1, graph.size))
     entries = F.transform(F.sequence(F.lit(1), F.lit(RANDOM_ENTRIES)), lambda i: first + i.cast("bigint") * stride)
     entries = F.transform(entries, lambda entry: entry % max(1, graph.size) + 1)
-    frontier = F.array_union(entries, F.coalesce("home", F.array()))
-    return targets.join(homes, "walk", "left").select(
-        "walk", "target", F.array().cast(BEAM).alias("beam"), frontier.alias("frontier"), frontier.alias("seen")
+    walks = targets.where(F.lit(graph.size > 0)).join(homes, "walk", "left")
+    return walks.select(
+        "walk",
+        F.col("target").cast("array<double>"),
+        F.array().cast("array<bigint>").alias("nodes"),
+        F.array().cast("array<double>").alias("distances"),
+        F.array_union(entries, F.coalesce("home", F.array())).alias("fresh"),
     )
 
 
-def _hop(walks: DataFrame, graph: NeighbourGraph, beam_width: int) -> DataFrame:
-    """Measure each walk's frontier, let the nearest into its beam, and make their neighbours the next frontier."""
-    bar = F.coalesce(F.get("beam", beam_width - 1)["distance"], F.lit(math.inf)).alias("bar")
-    arrival = F.struct(F.struct("distance", "node", "vec_ids").alias("entry"), "neighbours")
-    arrivals = (
-        walks.select("walk", "target", bar, F.explode("frontier").alias("node"))
+def _nearest_rows(walks: DataFrame, graph: NeighbourGraph, n: int) -> DataFrame:
+    """The ``score`` and ``vec_id`` of the ``n`` nearest rows that each walk has ``found``."""
+    return (
+        walks.select("walk", "target", F.explode(F.slice("nodes", 1, n)).alias("node"))
         .join(graph.nodes, "node")
-        .withColumn("distance", _distance("target", "embedding"))
-        .where("distance <= bar")
+        .select("walk", _distance("target", "embedding").alias("score"), F.explode("vec_ids").alias("vec_id"))
         .groupBy("walk")
-        .agg(F.collect_list(arrival).alias("arrivals"))
-    )
-    admitted = F.filter("arrivals", lambda each: each["entry"]["distance"] <= F.col("bar"))
-    return (
-        walks.join(arrivals, "walk", "left")
-        .withColumn("arrivals", F.coalesce("arrivals", F.array()))
-        .withColumn("beam", F.slice(F.sort_array(F.concat("beam", "arrivals.entry")), 1, beam_width))
-        .select("*", bar)
-        .withColumn("frontier", F.array_except(F.flatten(admitted["neighbours"]), "seen"))
-        .select("walk", "target", "beam", "frontier", F.concat("seen", "frontier").alias("seen"))
+        .agg(F.slice(F.sort_array(F.collect_list(F.struct("score", "vec_id"))), 1, n).alias("found"))
     )
+
+
+@dataclass(frozen=True)
+class _Hops:
+    """The joins between walks and the cached ``shards`` of a graph, which never move.
+
+    A walk need not remember where it has been. Its bar only falls, so a node that is out stays out.
+    """
+
+    shards: DataFrame
+    n_shards: int
+    shard_size: int
+    n_walk_tasks: int
+    beam_width: int
+
+    def first_visits(self, walks: DataFrame) -> DataFrame:
+        """The ``VISITS`` to the fresh nodes themselves."""
+        return self._deal(walks.select("walk", "target", self._bar(), "fresh"), VISITS)
+
+    def next_visits(self, walks: DataFrame) -> DataFrame:
+        """The ``VISITS`` to the neighbours of the fresh nodes."""
+        walking, node_type = walks.where(F.array_size("fresh") > 0), np.min_scalar_type(self.n_shards * self.shard_size)
+        requests = self._deal(walking.select("walk", "fresh"), REQUESTS)
+        listing = partial(graph_walks.list_neighbours, node_type=node_type)
+        frontiers = self._by_shard(requests, "neighbours", listing, FRONTIERS)
+        dealing = partial(graph_walks.deal_frontier, node_type=node_type, shard_size=self.shard_size)
+        return self._by_walk(walking.select("walk", "target", self._bar()), frontiers, dealing, VISITS)
+
+    def take(self, walks: DataFrame, visits: DataFrame) -> DataFrame:
+        """Measure the visited nodes, and let the nearest into each walk's beam."""
+        measuring = partial(graph_walks.measure_visits, beam_width=self.beam_width)
+        arrivals = self._by_shard(visits, "embedding", measuring, ARRIVALS)
+        admitting = partial(graph_walks.admit, beam_width=self.beam_width)
+        return self._by_walk(walks.drop("fresh"), arrivals, admitting, WALKS)
+
+    def _bar(self) -> Column:
+        return F.coalesce(F.get("distances", self.beam_width - 1), F.lit(math.inf)).alias("bar")
+
+    def _deal(self, walks: DataFrame, schema: str) -> DataFrame:
+        return walks.mapInArrow(partial(graph_walks.deal_fresh, shard_size=self.shard_size), schema)
+
+    def _by_shard(self, rows: DataFrame, column: str, meet: Callable[..., pa.Table], schema: str) -> DataFrame:
+        shards = self.shards.select("shard", "node", column).groupBy("shard")
+        groups = rows.repartition(self.n_shards, "shard").groupBy("shard").cogroup(shards)
+        return groups.applyInArrow(lambda asking, shard: meet(asking, shard), schema)
+
+    def _by_walk(self, walks: DataFrame, rows: DataFrame, meet: Callable[..., pa.Table], schema: str) -> DataFrame:
+        left, right = (side.repartition(self.n_walk_tasks, "walk").groupBy("walk") for side in (walks, rows))
+        return left.cogroup(right).applyInArrow(lambda walk, answers: meet(walk, answers), schema)
