@@ -2,73 +2,23 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.functions.ratings import is_valid
-from waypost.operators.joins import is_few, shard_hot_keys
-from waypost.workspace import cached, partitions_for, pin, pin_counted, pin_measured
+from waypost.operators.factorisation import training_set
+from waypost.operators.least_squares import DampedMean
+from waypost.workspace import pin
 
 PASSES = 10
 DAMPING = 10
-PASSES_PER_CHECKPOINT = 3
-PAIRS_PER_TASK = 4_000_000
-OTHER_SIDE = {"user": "place", "place": "user"}
 
 
 def rating_biases(ratings: DataFrame, passes: int = PASSES, damping: float = DAMPING) -> DataFrame:
     """``side``, ``entity_id``, ``n_ratings`` and damped ``bias`` of every user and place.
 
-    Each pass refits the places and then the users. The ratings are reduced to pairs and laid out
-    once by user and once by place, hot keys in shards. After that only biases and partial sums
-    move, never the pairs. A side that is counted small is broadcast to the other side's layout,
-    where the sums are all but complete; a large one is shuffled to its own.
+    Each pass refits the places and then the users. The pairs are laid out as for the rating model.
+    After that only biases and the partial sums of hot ids move, by shuffles and never through the driver.
     """
-    pairs, n_pairs = _centred_pairs(ratings)
-    pairs, has_shards = shard_hot_keys(pairs, ["user_id", "place_id"], n_pairs)
-    keys = {side: [f"{side}_id", f"{side}_id_shard"] if has_shards else [f"{side}_id"] for side in OTHER_SIDE}
-    n_partitions = partitions_for(ratings.sparkSession, n_pairs, PAIRS_PER_TASK)
-
-    with ExitStack() as caches:
-        laid_out = {side: caches.enter_context(cached(pairs.repartition(n_partitions, *keys[side]))) for side in keys}
-
-        def with_bias(side: str, biases: DataFrame, n_biases: int) -> DataFrame:
-            key = f"{side}_id"
-            if is_few(n_biases):
-                return laid_out[OTHER_SIDE[side]].join(F.broadcast(biases.select(key, "bias")), key)
-            per_shard = biases.withColumn(f"{key}_shard", F.expr("explode(sequence(0, last_shard))"))
-            return laid_out[side].join(per_shard.select(*keys[side], "bias").hint("shuffle_hash"), keys[side])
-
-        places, n_places = pin_counted(_refit("place", pairs.withColumn("bias", F.lit(0.0)), damping))
-        users, n_users = pin_counted(_refit("user", with_bias("place", places, n_places), damping))
-        for remaining in reversed(range(passes - 1)):
-            places = _refit("place", with_bias("user", users, n_users), damping)
-            if remaining % PASSES_PER_CHECKPOINT == 0:
-                places = pin(places)
-            users = _refit("user", with_bias("place", places, n_places), damping)
-        users = pin(users)
-
-    return users.selectExpr("'user' AS side", "user_id AS entity_id", "n_ratings", "bias").union(
-        places.selectExpr("'place'", "place_id", "n_ratings", "bias")
-    )
-
-
-def _centred_pairs(ratings: DataFrame) -> tuple[DataFrame, int]:
-    """Each rated pair with its ``n`` ratings and their summed ``excess`` over the mean, and how many there are."""
-    totals = ratings.where(is_valid()).groupBy("user_id", "place_id").agg(
-        F.count("*").alias("n"), F.sum("rating").alias("total")
-    )
-    pairs, overall = pin_measured(totals, n_pairs=F.count("*"), mean=F.sum("total") / F.sum("n"))
-    excess = F.col("total") - F.col("n") * F.lit(overall["mean"])
-    return pairs.withColumn("excess", excess).drop("total"), overall["n_pairs"]
-
-
-def _refit(side: str, pairs: DataFrame, damping: float) -> DataFrame:
-    """One side's biases, from pairs that carry the other side's ``bias``."""
-    return pairs.groupBy(f"{side}_id").agg(
-        F.expr("sum(n) AS n_ratings"),
-        F.expr(f"sum(excess - n * bias) / (sum(n) + {damping}) AS bias"),
-        F.expr(f"max({side}_id_shard) AS last_shard"),
-    )
+    with training_set(ratings) as prepared:
+        solved = prepared.alternate(DampedMean(prepared.mean_rating, damping), F.array(F.lit(0.0)), passes)
+        return pin(solved.select("side", "entity_id", "n_ratings", F.col("vector")[0].alias("bias")))
