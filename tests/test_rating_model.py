@@ -267,6 +267,26 @@ def test_hybrid_lists_equal_a_blend_over_the_whole_catalogue(
     assert_same_rows(found.select("user_id", "rank", "place_id", "score"), expected)
 
 
+def test_hybrid_lists_are_exact_in_parts_and_waves_that_hand_on_few_entries(spark, odd_dir, monkeypatch):
+    ratings, places, travellers = read_tables(spark, odd_dir, "ratings", "places", "travellers")
+    model, search, handed_on = train(ratings, ModelSettings(iterations=2)), hybrid._search, []
+
+    def recorded_search(*arguments):
+        entries = search(*arguments).checkpoint()
+        handed_on.append(max(Counter(row.query for row in entries.collect()).values(), default=0))
+        return entries
+
+    monkeypatch.setattr(hybrid, "_search", recorded_search)
+    monkeypatch.setattr(hybrid, "PLACES_PER_PART", places.count() - 1)
+    monkeypatch.setattr(hybrid, "LARGEST_COHORT", travellers.count() - 1)
+    monkeypatch.setattr(hybrid, "SMALLEST_COHORT", 4)
+    monkeypatch.setattr(hybrid, "TASKS_PER_CORE", 0)
+    monkeypatch.setattr(hybrid, "SPARE_ENTRIES", 0)
+    found = hybrid_recommendations(model, ratings, places, travellers)
+    assert_same_rows(found.select("user_id", "rank", "place_id", "score"), plain_blend(model.factors, odd_dir))
+    assert len(handed_on) >= 2 and handed_on[0] == 20
+
+
 def test_the_backtest_scores_lists_from_earlier_ratings_on_later_likes(spark, odd_dir):
     training, held_out = split(valid_ratings(odd_dir))
     travellers = pd.read_parquet(table_path(odd_dir, "travellers")).user_id
