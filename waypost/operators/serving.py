@@ -16,14 +16,16 @@ from waypost.functions.numeric import is_finite, two_decimals
 from waypost.functions.ratings import is_like
 from waypost.functions.text import or_default
 from waypost.operators.factor_search import LIST_LENGTH
-from waypost.operators.joins import join_salted
+from waypost.operators.joins import broadcast_if_few, fits_broadcast, join_salted
 from waypost.operators.ranking import in_rank_order, number_rows, top_per_group, top_rows
 from waypost.operators.rating_stats import with_popularity
-from waypost.workspace import pin
+from waypost.scratch import Scratch
+from waypost.workspace import pin, pin_counted, shuffle_partitions
 
 DETAILS = ("place_name", "place_type", "city", "district", "tags")
 UNNAMED_PLACE = "Unknown Place"
 TAGS_PER_CARD = 4
+ENTRIES_PER_TASK = 500_000
 
 
 def usable_candidates(candidates: DataFrame) -> DataFrame:
@@ -44,6 +46,22 @@ def with_details(entries: DataFrame, places: DataFrame) -> DataFrame:
     return detailed.select("user_id", "rank", "place_id", *DETAILS, "pred_rating")
 
 
+def with_details_by_user(entries: DataFrame, places: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows of ``with_details``, partitioned by user and in tasks small enough to group them in memory.
+
+    Lists tend to name a small part of the catalogue. If that part fits on every executor, the entries are
+    shuffled bare and get their text afterwards. The partitions subdivide those of a plain shuffle by user.
+    """
+    entries, n_entries = scratch.keep_counted(entries)
+    listed = broadcast_if_few(*pin_counted(entries.select("place_id").distinct()))
+    shown = pin(places.select("place_id", *DETAILS).join(listed, "place_id", "left_semi"))
+    n_plain = shuffle_partitions(entries.sparkSession)
+    n_tasks = n_plain * max(1, math.ceil(n_entries / ENTRIES_PER_TASK / n_plain))
+    if fits_broadcast(shown):
+        return with_details(entries.repartition(n_tasks, "user_id"), shown)
+    return with_details(entries, shown).repartition(n_tasks, "user_id")
+
+
 def numbered_users(rows: DataFrame) -> DataFrame:
     """The distinct users of ``rows``, with their ``position`` in numeric order."""
     return number_rows(rows.select("user_id").distinct(), ["user_id"], "position").rows

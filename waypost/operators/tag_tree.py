@@ -21,6 +21,7 @@ from waypost.operators.kernels import membership, positions
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BOUNDS_AT_ONCE = 2**18
+SETS_AT_ONCE = 2**12
 
 
 class TagTree:
@@ -32,7 +33,8 @@ class TagTree:
         numbers = {tag: number for number, tag in enumerate(self.vocabulary.to_pylist())}
         nodes, children, holders = {(): 0}, defaultdict(list), defaultdict(list)
         heights, first_items = defaultdict(int), {0: 0}
-        for item, tags in enumerate(sets.to_pylist()):
+        slices = (sets[start : start + SETS_AT_ONCE].to_pylist() for start in range(0, len(sets), SETS_AT_ONCE))
+        for item, tags in enumerate(chain.from_iterable(slices)):
             path, node = tuple(sorted(map(numbers.get, tags))), 0
             for depth in range(1, len(path) + 1):
                 heights[node] = max(heights[node], len(path) - depth + 1)
@@ -56,8 +58,9 @@ class TagTree:
         A first descent along the most promising branches sets the bar for the exact one.
         """
         bars = np.ones(len(weights), np.int64)
+        per_set = k + np.bincount(barred[barred >= 0] // self.n_items, minlength=len(weights))
         for width in (k, None):
-            queries, items, scores = self.reach(weights, bars, width)
+            queries, items, scores = self.reach(weights, bars, width, per_set)
             merits = self._merit(scores, items)
             allowed = np.flatnonzero((merits >= bars[queries]) & ~np.isin(queries * self.n_items + items, barred))
             ranks = _ranks(queries[allowed], merits[allowed])
@@ -65,8 +68,13 @@ class TagTree:
             bars[queries[last]] = merits[last]
         return queries[best], items[best], scores[best]
 
-    def reach(self, weights: np.ndarray, bars: np.ndarray, width: int | None) -> tuple[np.ndarray, ...]:
-        """Query, item and score on all branches that may reach a bar, or on the ``width`` best of each level."""
+    def reach(
+        self, weights: np.ndarray, bars: np.ndarray, width: int | None, per_set: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Query, item and score on all branches that may reach a bar, or on the ``width`` best of each level.
+
+        Items with equal tags tie, so a query needs only the first ``per_set`` of them: a list and all that it bars.
+        """
         # gains[h, q, t] is the most that h tags from t on can add for query q.
         gains = np.zeros((self._heights[0], len(weights), weights.shape[1] + 1), np.int64)
         for fewer, more in zip(gains, gains[1:]):
@@ -84,7 +92,7 @@ class TagTree:
                 alive = alive[_ranks(queries[alive], hopes[alive]) < width]
             queries, nodes, scores = queries[alive], nodes[alive], scores[alive]
             own = np.flatnonzero(self._merit(scores, self._first_items[nodes]) >= bars[queries])
-            reached, items = self._holders.of(nodes[own])
+            reached, items = self._holders.of(nodes[own], per_set[queries[own]])
             found.append((queries[own[reached]], items, scores[own[reached]]))
         return tuple(map(np.concatenate, zip(*found)))
 
@@ -118,14 +126,15 @@ class _Lists:
 
     def __init__(self, lists: list[list[int]]):
         self._sizes = np.array(list(map(len, lists)))
-        self._ends = np.cumsum(self._sizes)
+        self._starts = np.cumsum(self._sizes) - self._sizes
         self._values = np.fromiter(chain.from_iterable(lists), np.int64)
 
-    def of(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every value of the lists of ``nodes``, after the position in ``nodes`` that it comes from."""
-        sizes = self._sizes[nodes]
+    def of(self, nodes: np.ndarray, first: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """All or the ``first`` values of the lists of ``nodes``, after the position in ``nodes`` of each."""
+        sizes = self._sizes[nodes] if first is None else np.minimum(self._sizes[nodes], first)
         sources = np.repeat(np.arange(len(nodes)), sizes)
-        return sources, self._values[(self._ends[nodes] - np.cumsum(sizes))[sources] + np.arange(len(sources))]
+        shifts = self._starts[nodes] + sizes - np.cumsum(sizes)
+        return sources, self._values[shifts[sources] + np.arange(len(sources))]
 
 
 def _ranks(queries: np.ndarray, merits: np.ndarray) -> np.ndarray:

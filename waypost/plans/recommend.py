@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from waypost.operators.factor_search import LIST_LENGTH
 from waypost.operators.factorisation import STANDARD_MODEL, ModelSettings, RatingModel, train
 from waypost.operators.recommending import recommend, recommend_unseen
-from waypost.operators.serving import top_candidates, with_details
+from waypost.operators.serving import top_candidates, with_details_by_user
 from waypost.operators.shortlist import nearly_top_places
 from waypost.plans.outputs import Outputs
 from waypost.schemas import PLACES, RATING_VALUES
+from waypost.scratch import Scratch
 from waypost.sources.store import Table
 from waypost.sources.tables import InputError, read_checked
 
@@ -70,6 +71,7 @@ def write_approximate_lists(ratings: DataFrame, outputs: Outputs, settings: Mode
 
 
 def _publish(entries: DataFrame, places: DataFrame, outputs: Outputs, label: str = "") -> int:
-    n_users = outputs.recommendations.publish(with_details(entries, places), label)
+    with Scratch(outputs.spark) as scratch:
+        n_users = outputs.recommendations.publish(with_details_by_user(entries, places, scratch), label)
     log.info("published recommendations for %d users", n_users)
     return n_users
