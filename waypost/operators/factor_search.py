@@ -47,8 +47,9 @@ def top_places(
     edge, first_in_tail = longest["length"][head_size].as_py(), longest["item"][head_size].as_py()
     in_tail = (F.col("length") < edge) | ((F.col("length") == edge) & (F.col("item") >= first_in_tail))
     is_open = F.col("shortest_rival") <= edge
+    scanned = _scan(_with_skipped(users, seen, places.where(~in_tail)), longest[:head_size], k)
     scanned, measured = pin_measured(
-        _scan(_with_skipped(users, seen, places.where(~in_tail)), longest[:head_size], k),
+        scanned.withColumn("vector", F.when(is_open, F.col("vector"))),
         shortest=F.min(F.when(is_open, F.col("shortest_rival"))),
     )
     if measured["shortest"] is None:
