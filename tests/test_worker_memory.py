@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import mmap
+import os
 import tracemalloc
 from concurrent.futures import ProcessPoolExecutor
 from multiprocessing import get_context
@@ -11,6 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
+from waypost.operators import factorisation
 from waypost.operators.least_squares import Ridge, Step, pack_blocks
 from waypost.operators.tag_tree import TagTree
 
@@ -58,6 +60,13 @@ def test_a_worker_gives_back_the_memory_in_which_it_packed_a_block():
     assert in_fresh_process(kept_after_packing, 2_000_000) < 20e6
 
 
+def test_a_block_has_a_task_of_its_own_with_a_single_python_worker(spark):
+    seats = [spark.sparkContext.parallelize([(0, block)], 1).partitionBy(1) for block in range(3)]
+    solved = factorisation._in_all(seats, lambda records: ((block, os.getpid()) for _, block in records))
+    tasks = solved.mapValues(lambda solver: solver == os.getpid()).glom().collect()
+    assert list(filter(None, tasks)) == [[(block, True)] for block in range(3)]
+
+
 def test_many_places_with_equal_tags_are_not_listed_for_every_traveller():
     n_places, n_travellers = 50_000, 40
     sets = pa.chunked_array([pa.array([["beach", "spa"]] * n_places)])

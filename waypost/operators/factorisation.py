@@ -216,8 +216,14 @@ def _seated(blocks: DataFrame, n_blocks: int, n_groups: int) -> list[RDD]:
 
 
 def _in_all(seats: list[RDD], work: Callable[[Iterator[tuple]], Iterator[tuple]]) -> RDD:
-    """Run ``work`` on every block, each in a task of its own."""
-    return seats[0].context.union([seat.mapPartitions(work) for seat in seats])
+    """Run ``work`` on every block, each in a task of its own.
+
+    It comes after the union, so that whatever follows it shares its Python worker instead of starting another.
+    """
+    context = seats[0].context
+    # An empty RDD that is partitioned differently keeps the union from joining the seats' partitions.
+    divider = context.emptyRDD().partitionBy(1, hash)
+    return context.union([*seats, divider]).mapPartitions(work)
 
 
 def _hot_ids(pairs: DataFrame, n_pairs: int) -> tuple[DataFrame | None, int]:
