@@ -80,3 +80,18 @@ def test_many_places_with_equal_tags_are_not_listed_for_every_traveller():
     assert peak < n_places * n_travellers * 4
     expected = [(query, item + 25 * (query == 1), 2) for query in range(n_travellers) for item in range(3)]
     assert sorted(zip(queries, items, scores)) == expected
+
+
+def test_a_tree_of_different_tag_sets_takes_a_few_numbers_for_each_tag():
+    tags = np.random.default_rng(1).random((20_000, 60)).argsort(axis=1)[:, :6]
+    sets = pa.chunked_array([pa.array(part.astype(str).tolist()) for part in np.split(tags, 2)])
+
+    tracemalloc.start()
+    tree = TagTree(sets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+
+    assert peak < tags.size * 100
+    weights = np.array([[int(tag) for tag in tree.vocabulary.to_pylist()]])
+    _, items, scores = tree.best(weights, np.zeros(0, np.int64), 5)
+    assert sorted(zip(-scores, items)) == sorted(zip(-tags.sum(axis=1), range(len(tags))))[:5]

@@ -8,8 +8,6 @@ travels with the tasks.
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +19,6 @@ from waypost.operators.kernels import membership, positions
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BOUNDS_AT_ONCE = 2**18
-SETS_AT_ONCE = 2**12
 
 
 class TagTree:
@@ -30,22 +27,23 @@ class TagTree:
     def __init__(self, sets: pa.ChunkedArray):
         uses = pc.value_counts(pc.list_flatten(sets)).sort("ascending", by="counts")
         self.vocabulary, self.n_items = uses.field("values"), len(sets)
-        numbers = {tag: number for number, tag in enumerate(self.vocabulary.to_pylist())}
-        nodes, children, holders = {(): 0}, defaultdict(list), defaultdict(list)
-        heights, first_items = defaultdict(int), {0: 0}
-        slices = (sets[start : start + SETS_AT_ONCE].to_pylist() for start in range(0, len(sets), SETS_AT_ONCE))
-        for item, tags in enumerate(chain.from_iterable(slices)):
-            path, node = tuple(sorted(map(numbers.get, tags))), 0
-            for depth in range(1, len(path) + 1):
-                heights[node] = max(heights[node], len(path) - depth + 1)
-                if path[:depth] not in nodes:
-                    children[node].append(nodes.setdefault(path[:depth], len(nodes)))
-                node = nodes[path[:depth]]
-                first_items.setdefault(node, item)
-            holders[node].append(item)
-        self._tags = np.array([path[-1] if path else -1 for path in nodes])
-        self._heights, self._first_items = (np.array([of[n] for n in nodes.values()]) for of in (heights, first_items))
-        self._children, self._holders = (_Lists([of[n] for n in range(len(nodes))]) for of in (children, holders))
+        sizes, n_tags = pc.list_value_length(sets).to_numpy().astype(np.int64), len(self.vocabulary)
+        starts, offsets = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sets)) * n_tags, sizes)
+        paths = np.sort(offsets + positions(pc.list_flatten(sets), self.vocabulary)) - offsets
+
+        # All items descend together. A level has the parent, tag, height and first item of each of its nodes.
+        levels, reached, n_nodes = [([-1], [-1], [sizes.max(initial=0)], [0])], np.zeros(len(sets), np.int64), 1
+        for depth in range(sizes.max(initial=0)):
+            items = np.flatnonzero(sizes > depth)
+            taken = reached[items] * n_tags + paths[starts[items] + depth]
+            branches, firsts, nodes = np.unique(taken, return_index=True, return_inverse=True)
+            heights = np.zeros(len(branches), np.int64)
+            np.maximum.at(heights, nodes, sizes[items] - depth - 1)
+            levels.append((*np.divmod(branches, n_tags), heights, items[firsts]))
+            reached[items], n_nodes = n_nodes + nodes, n_nodes + len(branches)
+        parents, self._tags, self._heights, self._first_items = map(np.concatenate, zip(*levels))
+        del levels
+        self._children, self._holders = _Lists(parents, n_nodes), _Lists(reached, n_nodes)
 
     def queries_at_once(self) -> int:
         """For how many queries the bounds fit in a few megabytes."""
@@ -122,12 +120,12 @@ def heaviest_items(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
 
 
 class _Lists:
-    """A list of numbers for each node, stored end to end."""
+    """For each node, the rising positions at which ``owners`` names it, stored end to end."""
 
-    def __init__(self, lists: list[list[int]]):
-        self._sizes = np.array(list(map(len, lists)))
+    def __init__(self, owners: np.ndarray, n_nodes: int):
+        self._sizes = np.bincount(owners[owners >= 0], minlength=n_nodes)
         self._starts = np.cumsum(self._sizes) - self._sizes
-        self._values = np.fromiter(chain.from_iterable(lists), np.int64)
+        self._values = np.argsort(owners, kind="stable")[np.count_nonzero(owners < 0) :]
 
     def of(self, nodes: np.ndarray, first: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All or the ``first`` values of the lists of ``nodes``, after the position in ``nodes`` of each."""
