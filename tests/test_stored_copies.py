@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, current_plan, frame
 from waypost.operators.factor_search import top_places
+from waypost.operators.joins import salt_by_value
+from waypost.operators.recommending import count_seen
 
 
 @pytest.fixture
@@ -26,3 +30,13 @@ def test_a_search_stores_the_vectors_only_of_users_whose_lists_are_unfinished(sp
     places = spark.range(1, 31).selectExpr("id AS place_id", "array(float(id)) AS place_factors")
     assert_same_rows(top_places(users, places, k=1, head_size=12), [(1, 1, 30, 30.0), (2, 1, 1, -1.0)])
     assert_same_rows(checkpoints[0].select("user_id", "vector"), [(1, None), (2, [-1.0])])
+
+
+def test_seen_places_are_counted_in_one_task_unless_their_user_is_hot(spark):
+    ratings = spark.range(600).selectExpr("if(id < 400, 0, id DIV 10) AS user_id", "id DIV 2 AS place_id", "3D rating")
+    counts = count_seen(ratings)
+    assert re.search(r"Exchange hashpartitioning\(user_id#\d+L, salt#", current_plan(counts))
+    assert not re.search(r"hashpartitioning\([^)]*place_id", current_plan(counts))
+    assert_same_rows(counts, [(0, 200), *((user, 5) for user in range(40, 60))])
+    salts = salt_by_value(ratings, "user_id", "place_id").select("user_id", "salt").distinct()
+    assert_same_rows(salts.groupBy("user_id").count().where("count > 1").select("user_id"), [(0,)])
