@@ -9,8 +9,13 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tests.support import assert_same_rows, current_plan, frame
 from waypost.operators.factor_search import top_places
+from waypost.operators.factorisation import ModelSettings, train
 from waypost.operators.joins import salt_by_value
 from waypost.operators.recommending import count_seen
+from waypost.plans.outputs import Outputs
+from waypost.plans.recommend import train_and_save
+
+SMALL_MODEL = ModelSettings(n_factors=2, iterations=1)
 
 
 @pytest.fixture
@@ -40,3 +45,10 @@ def test_seen_places_are_counted_in_one_task_unless_their_user_is_hot(spark):
     assert_same_rows(counts, [(0, 200), *((user, 5) for user in range(40, 60))])
     salts = salt_by_value(ratings, "user_id", "place_id").select("user_id", "salt").distinct()
     assert_same_rows(salts.groupBy("user_id").count().where("count > 1").select("user_id"), [(0,)])
+
+
+def test_a_model_is_saved_without_a_second_copy_of_its_factors(spark, checkpoints, tmp_path):
+    ratings = spark.range(60).selectExpr("id % 7 AS user_id", "id % 9 AS place_id", "1D + id % 5 AS rating")
+    saved = train_and_save(ratings, Outputs(spark, tmp_path), SMALL_MODEL)
+    assert not any("factors" in rows.columns for rows in checkpoints)
+    assert_same_rows(saved.factors, train(ratings, SMALL_MODEL).factors)

@@ -103,11 +103,14 @@ class TrainingSet:
 
     def fit(self, settings: ModelSettings = STANDARD_MODEL) -> RatingModel:
         """Fit one model, from user vectors that depend only on the seed and the id."""
+        return RatingModel(pin(self.factors(settings)), settings)
+
+    def factors(self, settings: ModelSettings = STANDARD_MODEL) -> DataFrame:
+        """The ``FACTORS`` of one model. Pin or save them while the training set is open."""
         draw = Draws(settings.seed, ("id",))
         start = F.array(*(draw.uniform(f"factor {i}") for i in range(settings.n_factors)))
         solved = self.alternate(Ridge(settings.n_factors, settings.regularisation), start, settings.iterations)
-        factors = solved.withColumn("vector", F.col("vector").cast("array<float>")).toDF(*FACTORS.names)
-        return RatingModel(pin(factors), settings)
+        return solved.withColumn("vector", F.col("vector").cast("array<float>")).toDF(*FACTORS.names)
 
     def alternate(self, rule: Ridge | DampedMean, start: Column, iterations: int) -> DataFrame:
         """Refit the places and the users in turn, from each user's ``start`` vector, which may depend on their ``id``.

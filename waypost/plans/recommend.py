@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from waypost.operators.factor_search import LIST_LENGTH
-from waypost.operators.factorisation import STANDARD_MODEL, ModelSettings, RatingModel, train
+from waypost.operators.factorisation import STANDARD_MODEL, ModelSettings, RatingModel, train, training_set
 from waypost.operators.recommending import recommend, recommend_unseen
 from waypost.operators.serving import top_candidates, with_details_by_user
 from waypost.operators.shortlist import nearly_top_places
@@ -57,7 +57,8 @@ def publish_candidates(candidates: DataFrame, places: DataFrame, outputs: Output
 
 def train_and_save(ratings: DataFrame, outputs: Outputs, settings: ModelSettings = STANDARD_MODEL) -> RatingModel:
     """Replace ``model`` and return it as later jobs will find it."""
-    outputs.model.save(train(ratings, settings))
+    with training_set(ratings) as prepared:
+        outputs.model.save(RatingModel(prepared.factors(settings), settings))
     return outputs.model.load()
 
 
