@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tests.support import assert_same_rows, current_plan, frame
+from waypost.operators.evaluation import predict_held_out
 from waypost.operators.factor_search import top_places
 from waypost.operators.factorisation import ModelSettings, train
 from waypost.operators.joins import salt_by_value
@@ -52,3 +53,11 @@ def test_a_model_is_saved_without_a_second_copy_of_its_factors(spark, checkpoint
     saved = train_and_save(ratings, Outputs(spark, tmp_path), SMALL_MODEL)
     assert not any("factors" in rows.columns for rows in checkpoints)
     assert_same_rows(saved.factors, train(ratings, SMALL_MODEL).factors)
+
+
+def test_held_out_pairs_are_not_stored_with_a_vector_each(spark, checkpoints, as_if_huge):
+    rated_at = "if(id < 63, NULL, TIMESTAMP_NTZ '2025-03-01') AS rated_at"
+    ratings = spark.range(70).selectExpr("id % 7 AS user_id", "id % 9 AS place_id", "3D AS rating", rated_at)
+    predicted = predict_held_out(ratings, SMALL_MODEL)
+    assert not any("place_factors" in rows.columns for rows in checkpoints)
+    assert_same_rows(predicted.dropna().drop("pred_rating"), [(i, i, 1, 3.0) for i in range(7)])
